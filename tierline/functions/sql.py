@@ -1,0 +1,71 @@
+"""Quoting and naming, so that any column name or value is safe inside a SQL expression."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The dollar sign is escaped because Spark substitutes ${...} even inside string literals.
+_TEXT_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+Value = str | int | date | datetime | None
+
+
+def quote(name: str) -> str:
+    """An identifier that may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    return [quote(name) for name in names]
+
+
+def listed(names: Iterable[str]) -> str:
+    """Quoted identifiers, separated by commas."""
+    return ", ".join(quoted(names))
+
+
+def literal(value: Value) -> str:
+    """A SQL literal. Datetimes should carry their time zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return f"'{value.translate(_TEXT_ESCAPES)}'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_LTZ '{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return str(value)
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns from SQL text, each named after its keyword: ``agg(*named(runs="count(*)"))``."""
+    return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]
+
+
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for an added column: the stem, with underscores if the data has such a column."""
+    lowered = {name.lower() for name in taken}
+    name = stem
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
+def tagged_name(name: str) -> str:
+    """A plain lower-case identifier for any text. Different texts get different identifiers."""
+    stem = re.sub(r"[^a-z0-9]+", "_", name.lower())[:40]
+    return f"{stem}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+
+
+def storable_name(name: str) -> str:
+    """A table name for text that comes from data.
+
+    Catalogs ignore case and allow few characters, so ``Posts`` must not land in ``posts``.
+    """
+    return name if re.fullmatch(r"[a-z0-9_]{1,100}", name) else tagged_name(name)

@@ -1,0 +1,234 @@
+"""Bringing silver and gold up to date from new bronze rows alone.
+
+The result equals a full rebuild, in whatever order the increments arrive. Every increment has an
+id. After a failure, apply the same rows under the same id again before any others: the changes are
+journaled before they are applied, so the retry completes them exactly once.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tierline.functions.sql import named, quoted, unused_name
+from tierline.lakehouse import Lakehouse
+from tierline.operators.skew import HotKeys
+from tierline.operators.split import CLEAN, DUPLICATES, QUARANTINE, Split, SplitRules, split
+from tierline.plans.audit import GOLD, SILVER, audited
+from tierline.plans.gold import (
+    COMMENTS_PER_POST,
+    COUNT_TABLES,
+    GOLD_AGGREGATION,
+    USER_ACTIVITY,
+    USER_ENGAGEMENT,
+    CountTable,
+    read_counts,
+)
+from tierline.plans.silver import RUN_ID, silver_table
+from tierline.reports.counts import authors
+from tierline.session import side_by_side
+from tierline.sources.keyed_tables import BucketLayout, KeyedTable, join_on_keys, journaled
+
+
+@dataclass(frozen=True)
+class CleanChanges:
+    """The rows that entered (``sign`` 1) or left (-1) a clean table, and how many there are."""
+
+    rows: DataFrame
+    count: int
+
+    def net(self, *keys: str) -> DataFrame:
+        """The keys whose number of clean rows changed, with the difference as ``change``."""
+        return self.rows.groupBy(*keys).agg(*named(change="sum(sign)")).where("change != 0")
+
+
+def merge_increment(
+    lake: Lakehouse,
+    table_name: str,
+    increment: DataFrame,
+    increment_id: str,
+    keys: Sequence[str] = ("id",),
+    required: Sequence[str] | Mapping[str, str] | None = None,
+    keep_duplicates: bool = False,
+    layout: BucketLayout = BucketLayout(),
+) -> CleanChanges:
+    """Merge bronze rows into ``<table>_clean`` and ``<table>_quarantine``.
+
+    Together the two tables hold the latest row of every key. A quarantined row is what keeps an
+    older, valid row that arrives late from bringing its key back. Only the stored rows of the
+    increment's keys are ranked again, and only buckets in which something changes are rewritten.
+
+    With ``keep_duplicates``, every superseded row is appended to ``<table>_duplicates``. The audit
+    row counts the rows that entered the clean table.
+    """
+    rules = SplitRules(keys, required)
+    origin = unused_name("origin", increment.columns)
+    destination, reason = Split.label_names(increment.columns)
+    table = partial(silver_table, lake, table_name)
+
+    with audited(lake, SILVER, table_name) as run:
+        rules.reasons(increment.columns)
+        with_reason = StructType([*increment.schema, StructField(reason, StringType())])
+        current = {
+            CLEAN: KeyedTable(table(CLEAN), increment.schema, keys, layout),
+            QUARANTINE: KeyedTable(table(QUARANTINE), with_reason, keys, layout),
+        }
+
+        def find_moves() -> DataFrame:
+            buckets, hot = side_by_side(
+                lake.spark,
+                partial(current[CLEAN].buckets_of, increment),
+                partial(HotKeys.find, increment, quoted(keys)),
+            )
+            clean, quarantined = (
+                stored.read(buckets).drop(reason).selectExpr("*", f"'{name}' AS {origin}")
+                for name, stored in current.items()
+            )
+            touched = increment.selectExpr(*quoted(keys)).distinct()
+            holders = join_on_keys(clean.unionByName(quarantined, True), touched, keys, "semi")
+            ranked = split(holders.unionByName(increment, True), rules, [origin], hot).rows
+            stays = origin if keep_duplicates else f"coalesce({origin}, '{DUPLICATES}')"
+            return ranked.where(f"NOT {destination} <=> {stays}")
+
+        moves = journaled(table("changes"), increment_id, find_moves)
+        arrivals = Split(moves.drop(origin), destination, reason)
+        traffic = moves.groupBy(
+            *named(origin=origin, destination=destination, bucket=current[CLEAN].bucket)
+        ).agg(*named(rows="count(*)")).collect()
+
+        def update(name: str) -> None:
+            buckets = {row.bucket for row in traffic if name in (row.origin, row.destination)}
+            changed = moves.where(f"'{name}' IN ({origin}, {destination})")
+            current[name].replace_keys(changed, arrivals.part(name), buckets)
+
+        def set_aside() -> None:
+            if keep_duplicates:
+                run_id = unused_name(RUN_ID, increment.columns)
+                table(DUPLICATES).replace_partition(arrivals.duplicates, run_id, increment_id)
+
+        side_by_side(lake.spark, partial(update, CLEAN), partial(update, QUARANTINE), set_aside)
+        run.record_count = sum(row.rows for row in traffic if row.destination == CLEAN)
+
+    signed = moves.where(f"'{CLEAN}' IN ({origin}, {destination})").drop("sign")
+    return CleanChanges(
+        signed.selectExpr("*", f"if({destination} = '{CLEAN}', 1, -1) AS sign"),
+        sum(row.rows for row in traffic if CLEAN in (row.origin, row.destination)),
+    )
+
+
+def refresh_gold(
+    lake: Lakehouse,
+    new_posts: DataFrame,
+    new_comments: DataFrame,
+    increment_id: str,
+    layout: BucketLayout = BucketLayout(),
+) -> None:
+    """Merge new bronze posts and comments into silver, and adjust all three gold tables.
+
+    An author's engagement changes in two ways: comments come or go on posts that are now theirs,
+    and posts come or go with the comments that they had before.
+    """
+    posts, comments = side_by_side(
+        lake.spark,
+        partial(merge_increment, lake, "posts", new_posts, increment_id, layout=layout),
+        partial(merge_increment, lake, "comments", new_comments, increment_id, layout=layout),
+    )
+
+    def changes() -> dict[CountTable, DataFrame]:
+        by_post = comments.net("postid")
+        owners = authors(silver_table(lake, "posts", CLEAN).read())
+        through_comments = by_post.join(owners, "postid").selectExpr("userid", "change")
+        through_posts = (
+            posts.rows.selectExpr("id AS postid", "userid", "sign")
+            .join(read_counts(lake, COMMENTS_PER_POST), "postid")
+            .selectExpr("userid", "sign * total_comments AS change")
+        )
+        by_author = (
+            through_comments.union(through_posts).groupBy("userid").agg(*named(change="sum(change)"))
+        )
+        return {
+            USER_ACTIVITY: posts.net("userid"),
+            COMMENTS_PER_POST: by_post,
+            USER_ENGAGEMENT: by_author.where("change != 0"),
+        }
+
+    anything_changed = posts.count + comments.count > 0
+    _adjust_counts(lake, COUNT_TABLES, increment_id, changes if anything_changed else None, layout)
+
+
+def refresh_comments_per_post(
+    lake: Lakehouse,
+    new_comments: DataFrame,
+    increment_id: str,
+    layout: BucketLayout = BucketLayout(),
+) -> None:
+    """Merge new bronze comments into silver and adjust their counts, in a lake without posts."""
+    comments = merge_increment(lake, "comments", new_comments, increment_id, layout=layout)
+
+    def changes() -> dict[CountTable, DataFrame]:
+        return {COMMENTS_PER_POST: comments.net("postid")}
+
+    _adjust_counts(lake, [COMMENTS_PER_POST], increment_id, changes if comments.count else None, layout)
+
+
+def _adjust_counts(
+    lake: Lakehouse,
+    tables: Sequence[CountTable],
+    increment_id: str,
+    changes: Callable[[], dict[CountTable, DataFrame]] | None,
+    layout: BucketLayout,
+) -> None:
+    """Add the changes to the stored counts and remove the keys that fall to 0.
+
+    The journal holds new totals rather than differences, so applying it twice does no harm. The
+    audit row counts the totals that changed.
+    """
+    stored = {
+        table: KeyedTable(
+            lake.gold(table.name),
+            StructType().add(table.key, LongType()).add(table.total, LongType()),
+            [table.key],
+            layout,
+        )
+        for table in tables
+    }
+
+    def new_totals(table: CountTable, change: DataFrame) -> DataFrame:
+        return (
+            join_on_keys(stored[table].read(), change, [table.key], "semi")
+            .union(change)
+            .groupBy(table.key)
+            .agg(*named(total=f"sum({table.total})"))
+            .selectExpr(
+                f"'{table.name}' AS gold_table",
+                f"{stored[table].bucket} AS bucket",
+                f"{table.key} AS key_id",
+                "total",
+            )
+        )
+
+    def all_new_totals() -> DataFrame:
+        return reduce(DataFrame.union, (new_totals(*entry) for entry in changes().items()))
+
+    with audited(lake, GOLD, GOLD_AGGREGATION) as run:
+        run.record_count = 0
+        if changes is None:
+            return
+        totals = journaled(lake.gold("count_changes"), increment_id, all_new_totals)
+        buckets = defaultdict(list)
+        for name, bucket, rows in totals.groupBy("gold_table", "bucket").count().collect():
+            buckets[name].append(bucket)
+            run.record_count += rows
+
+        def update(table: CountTable) -> None:
+            changed = totals.where(f"gold_table = '{table.name}'").selectExpr(
+                f"key_id AS {table.key}", f"total AS {table.total}"
+            )
+            stored[table].replace_keys(changed, changed.where(f"{table.total} > 0"), buckets[table.name])
+
+        side_by_side(lake.spark, *(partial(update, table) for table in tables))
