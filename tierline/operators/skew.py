@@ -10,29 +10,33 @@ Which keys are taken for hot affects only the speed of an operator, never its re
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, named, quote, quoted, unused_name
 
-MIN_PIECE_ROWS_SETTING = "spark.tierline.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 5_000
-PIECES_PER_PARTITION = 4
+# A key is hot if it fills over a quarter of a shuffle partition and has more rows than this.
+MIN_HOT_ROWS_SETTING = "spark.tierline.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 5_000
+SHARES_PER_PARTITION = 4
+PIECES_PER_SHARE = 4
+SLOTS_PER_SHARE = 8
 MAX_PIECES = 8_192
-SLOTS_PER_PIECE = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than ``piece_rows`` rows, and into how many pieces each should be cut.
+    """A census of a table's keys: which are hot, and into how many pieces each should be cut.
 
-    Keys are hashed into a fixed number of slots and only the slots are counted. The census
-    therefore has a bounded size, however many keys there are and however long they are.
+    Keys are hashed into at most 65,536 slots and only the slots are counted. The census therefore
+    has a bounded size, however many keys there are and however long they are.
     """
 
     keys: tuple[str, ...]
     slots: int
+    row_count: int
     piece_rows: int
     pieces_by_slot: dict[int, int]
 
@@ -41,14 +45,17 @@ class HotKeys:
         """Take the census in one pass over the key columns. ``keys`` are SQL expressions."""
         settings = rows.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
-        slots = SLOTS_PER_PIECE * pieces
-        census = dict(rows.groupBy(*named(slot=_slot(keys, slots))).count().collect())
-        least = int(settings.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-        piece_rows = max(least, sum(census.values()) // pieces)
-        biggest_first = sorted(census.items(), key=lambda entry: -entry[1])
-        hot = {slot: -(-count // piece_rows) for slot, count in biggest_first if count > piece_rows}
-        return cls(tuple(keys), slots, piece_rows, hot)
+        shares = min(SHARES_PER_PARTITION * partitions, MAX_PIECES)
+        slots = SLOTS_PER_SHARE * shares
+        census = rows.groupBy(*named(slot=_slot(keys, slots))).count().collect()
+
+        row_count = sum(count for _, count in census)
+        least = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        hot_rows = max(least, row_count // shares)
+        piece_rows = max(hot_rows // PIECES_PER_SHARE, row_count // MAX_PIECES, 1)
+        biggest_first = sorted(census, key=lambda entry: -entry["count"])
+        hot = {slot: ceil(count / piece_rows) for slot, count in biggest_first if count > hot_rows}
+        return cls(tuple(keys), slots, row_count, piece_rows, hot)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_slot)
@@ -71,11 +78,12 @@ class HotKeys:
         The input partition is part of the hash, so that exact copies spread too. Unlike a random
         number, it is the same when a lost task is run again.
         """
-        values = "".join(f"{value}, " for value in scatter_by)
-        return f"CAST(pmod(xxhash64({values}spark_partition_id()), {self.pieces}) AS INT)"
+        scatter = f"xxhash64({', '.join([*scatter_by, 'spark_partition_id()'])})"
+        return f"if({self.is_hot}, int(pmod({scatter}, {self.pieces})), 0)"
 
 
 def _slot(keys: Sequence[str], slots: int) -> str:
+    """Several keys have the same slot as a struct of them."""
     return f"pmod(xxhash64({', '.join(['0', *keys])}), {slots})"
 
 
@@ -108,28 +116,17 @@ def with_key_aggregates(
     Ordinary keys take one window. Hot keys are aggregated and joined back in pieces.
     """
     hot = HotKeys.find(rows, quoted(keys))
-    windowed = [
+    windowed = (
         f"{aggregate} OVER (PARTITION BY {listed(keys)}) AS {quote(name)}"
         for name, aggregate in aggregates.items()
-    ]
+    )
+    ordinary = rows.where(f"NOT {hot.is_hot}").selectExpr("*", *windowed)
     if not hot:
-        return rows.selectExpr("*", *windowed)
+        return ordinary
 
     # Structs are equal even where their fields are null, so they make the join null-safe.
-    whole_key = unused_name("key", rows.columns)
-    salt = unused_name("salt", rows.columns)
-    hot_rows = rows.where(hot.is_hot)
-    totals = (
-        hot_rows.groupBy(*quoted(keys))
-        .agg(*named(**aggregates))
-        .selectExpr(
-            *quoted(aggregates),
-            f"struct({listed(keys)}) AS {whole_key}",
-            f"explode(sequence(0, {hot.pieces} - 1)) AS {salt}",
-        )
-    )
-    scattered = hot_rows.selectExpr(
-        "*", f"struct({listed(keys)}) AS {whole_key}", f"{hot.salt(quoted(scatter_by))} AS {salt}"
-    )
-    joined = scattered.join(totals, [whole_key, salt]).drop(whole_key, salt)
-    return rows.where(f"NOT {hot.is_hot}").selectExpr("*", *windowed).unionByName(joined)
+    key = unused_name("key", rows.columns)
+    hot_rows = rows.where(hot.is_hot).selectExpr("*", f"struct({listed(keys)}) AS {key}")
+    totals = hot_rows.groupBy(key).agg(*named(**aggregates))
+    joined = lookup_join(hot_rows, totals, [key], replace(hot, keys=(key,)), scatter_by)
+    return ordinary.unionByName(joined.drop(key))

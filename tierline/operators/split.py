@@ -52,10 +52,14 @@ class SplitRules:
     quarantine_null_keys: bool = False
     keep_duplicates: bool = True
 
+    def check(self, columns: Sequence[str]) -> None:
+        """Raise ``UnknownColumnError`` unless the rules fit a table with these columns."""
+        named = [INGESTION_TIME, *self.keys, *self.tie_break, *(self.required or ())]
+        require_columns(columns, named)
+
     def reasons(self, columns: Sequence[str]) -> dict[str, str]:
         """The error reason for each required column of a table with these columns."""
         required = source_columns(columns) if self.required is None else self.required
-        require_columns(columns, [INGESTION_TIME, *self.keys, *self.tie_break, *required])
         names = [*required, *self.keys] if self.quarantine_null_keys else required
         given = required if isinstance(required, Mapping) else {}
         return {name: given.get(name, f"{name} is NULL") for name in names}
@@ -106,6 +110,7 @@ def split(
     are equal otherwise. ``hot`` saves the search for hot keys if the caller knows them.
     """
     columns = [name for name in rows.columns if name not in carried]
+    rules.check(columns)
     reasons = rules.reasons(columns)
     ranking = [*recency_columns(columns, rules.keys, rules.tie_break), *carried]
     judged = unused_name("judged", rows.columns)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tierline.functions.sql import literal, storable_name
 from tierline.lakehouse import Lakehouse
 from tierline.plans.audit import BRONZE, FAILED, SUCCESS, append_audit_rows, audited
-from tierline.schemas import ID_FIELDS, INGESTION_DATE
+from tierline.schemas import ID_FIELDS, INGESTION_DATE, stamped
 from tierline.session import cached, side_by_side
 from tierline.sources.fetch import fetch_urls
 from tierline.sources.inference import observe_field_types, record_schema
@@ -118,12 +118,15 @@ def ingest_landing_folder(
     run_time: datetime | None = None,
 ) -> int:
     """Append a folder of JSON Lines files; lines that don't fit go to ``<table_name>_corrupt``."""
+    table = lake.bronze(table_name)
     clock = literal(run_time or datetime.now(UTC))
     with audited(lake, BRONZE, table_name) as run:
+        # All rows belong to one day, so they are appended without being shuffled by day.
+        table.create(stamped(schema), BY_DAY)
         with cached(parse_lines(read_lines(lake.spark, folder), schema, clock)) as parsed:
             run.record_count, _ = side_by_side(
                 lake.spark,
-                partial(lake.bronze(table_name).append, good_records(parsed), BY_DAY),
+                partial(table.append, good_records(parsed)),
                 partial(corrupt_table(lake, table_name).append, corrupt_lines(parsed)),
             )
     return run.record_count

@@ -1,14 +1,13 @@
 """Bringing silver and gold up to date from new bronze rows alone.
 
 The result equals a full rebuild, in whatever order the increments arrive. Every increment has an
-id. After a failure, apply the same rows under the same id again before any others: the changes are
-journaled before they are applied, so the retry completes them exactly once.
+id of its own. After a failure, apply the same rows under the same id again before any others: the
+changes are journaled before they are applied, so the retry completes them exactly once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -32,19 +31,20 @@ from tierline.plans.gold import (
 from tierline.plans.silver import RUN_ID, silver_table
 from tierline.reports.counts import authors
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import BucketLayout, KeyedTable, join_on_keys, journaled
+from tierline.sources.keyed_tables import BucketLayout, KeyedTable, KeySet, journaled
 
 
 @dataclass(frozen=True)
 class CleanChanges:
-    """The rows that entered (``sign`` 1) or left (-1) a clean table, and how many there are."""
+    """The rows that an increment put into or took out of a clean table."""
 
     rows: DataFrame
-    count: int
+    sign: str
+    row_count: int
 
-    def net(self, *keys: str) -> DataFrame:
-        """The keys whose number of clean rows changed, with the difference as ``change``."""
-        return self.rows.groupBy(*keys).agg(*named(change="sum(sign)")).where("change != 0")
+    def signed(self, *columns: str) -> DataFrame:
+        """The columns and ``change``: 1 for a row that entered, -1 for one that left."""
+        return self.rows.selectExpr(*columns, f"{self.sign} AS change")
 
 
 def merge_increment(
@@ -66,59 +66,78 @@ def merge_increment(
     With ``keep_duplicates``, every superseded row is appended to ``<table>_duplicates``. The audit
     row counts the rows that entered the clean table.
     """
-    rules = SplitRules(keys, required)
-    origin = unused_name("origin", increment.columns)
-    destination, reason = Split.label_names(increment.columns)
-    table = partial(silver_table, lake, table_name)
-
     with audited(lake, SILVER, table_name) as run:
-        rules.reasons(increment.columns)
-        with_reason = StructType([*increment.schema, StructField(reason, StringType())])
-        current = {
-            CLEAN: KeyedTable(table(CLEAN), increment.schema, keys, layout),
-            QUARANTINE: KeyedTable(table(QUARANTINE), with_reason, keys, layout),
+        merge = _SilverMerge(lake, table_name, increment, SplitRules(keys, required), layout)
+        changes, run.record_count = merge.apply(increment_id, keep_duplicates)
+    return changes
+
+
+class _SilverMerge:
+    """A move is a row with the table it is in (its origin, null if new) and the one it goes to."""
+
+    def __init__(
+        self,
+        lake: Lakehouse,
+        table_name: str,
+        increment: DataFrame,
+        rules: SplitRules,
+        layout: BucketLayout,
+    ):
+        rules.check(increment.columns)
+        self._spark = lake.spark
+        self._table = partial(silver_table, lake, table_name)
+        self._increment = increment
+        self._rules = rules
+        self._origin = unused_name("origin", increment.columns)
+        self._destination, self._reason = Split.label_names(increment.columns)
+        with_reason = StructType([*increment.schema, StructField(self._reason, StringType())])
+        self._current = {
+            CLEAN: KeyedTable(self._table(CLEAN), increment.schema, rules.keys, layout),
+            QUARANTINE: KeyedTable(self._table(QUARANTINE), with_reason, rules.keys, layout),
         }
 
-        def find_moves() -> DataFrame:
-            buckets, hot = side_by_side(
-                lake.spark,
-                partial(current[CLEAN].buckets_of, increment),
-                partial(HotKeys.find, increment, quoted(keys)),
-            )
-            clean, quarantined = (
-                stored.read(buckets).drop(reason).selectExpr("*", f"'{name}' AS {origin}")
-                for name, stored in current.items()
-            )
-            touched = increment.selectExpr(*quoted(keys)).distinct()
-            holders = join_on_keys(clean.unionByName(quarantined, True), touched, keys, "semi")
-            ranked = split(holders.unionByName(increment, True), rules, [origin], hot).rows
-            stays = origin if keep_duplicates else f"coalesce({origin}, '{DUPLICATES}')"
-            return ranked.where(f"NOT {destination} <=> {stays}")
-
-        moves = journaled(table("changes"), increment_id, find_moves)
-        arrivals = Split(moves.drop(origin), destination, reason)
-        traffic = moves.groupBy(
-            *named(origin=origin, destination=destination, bucket=current[CLEAN].bucket)
-        ).agg(*named(rows="count(*)")).collect()
+    def apply(self, increment_id: str, keep_duplicates: bool) -> tuple[CleanChanges, int]:
+        facts = {"entered": f"count_if({self._destination} = '{CLEAN}')"}
+        for name, table in self._current.items():
+            facts[f"{name}_moves"] = f"count_if({self._touches(name)})"
+            facts[f"{name}_buckets"] = f"collect_set(if({self._touches(name)}, {table.bucket}, NULL))"
+        find_moves = partial(self._find_moves, keep_duplicates)
+        moves, found = journaled(self._table("changes"), increment_id, find_moves, **facts)
+        arrivals = Split(moves.drop(self._origin), self._destination, self._reason)
 
         def update(name: str) -> None:
-            buckets = {row.bucket for row in traffic if name in (row.origin, row.destination)}
-            changed = moves.where(f"'{name}' IN ({origin}, {destination})")
-            current[name].replace_keys(changed, arrivals.part(name), buckets)
+            touching = moves.where(self._touches(name))
+            keys = KeySet(touching, found[f"{name}_buckets"], found[f"{name}_moves"])
+            self._current[name].replace(keys, arrivals.part(name))
 
         def set_aside() -> None:
             if keep_duplicates:
-                run_id = unused_name(RUN_ID, increment.columns)
-                table(DUPLICATES).replace_partition(arrivals.duplicates, run_id, increment_id)
-
-        side_by_side(lake.spark, partial(update, CLEAN), partial(update, QUARANTINE), set_aside)
-        run.record_count = sum(row.rows for row in traffic if row.destination == CLEAN)
-
-    signed = moves.where(f"'{CLEAN}' IN ({origin}, {destination})").drop("sign")
-    return CleanChanges(
-        signed.selectExpr("*", f"if({destination} = '{CLEAN}', 1, -1) AS sign"),
-        sum(row.rows for row in traffic if CLEAN in (row.origin, row.destination)),
-    )
+                run_id = unused_name(RUN_ID, self._increment.columns)
+                self._table(DUPLICATES).replace_partition(arrivals.duplicates, run_id, increment_id)
+
+        side_by_side(self._spark, partial(update, CLEAN), partial(update, QUARANTINE), set_aside)
+        sign = f"if({self._destination} = '{CLEAN}', 1, -1)"
+        changes = CleanChanges(moves.where(self._touches(CLEAN)), sign, found["clean_moves"])
+        return changes, found["entered"]
+
+    def _touches(self, name: str) -> str:
+        return f"'{name}' IN ({self._origin}, {self._destination})"
+
+    def _find_moves(self, keep_duplicates: bool) -> DataFrame:
+        keys, hot = side_by_side(
+            self._spark,
+            partial(self._current[CLEAN].keys_of, self._increment),
+            partial(HotKeys.find, self._increment, quoted(self._rules.keys)),
+        )
+        clean, quarantined = (
+            table.lookup(keys).drop(self._reason).selectExpr("*", f"'{name}' AS {self._origin}")
+            for name, table in self._current.items()
+        )
+        contenders = clean.unionByName(quarantined, True).unionByName(self._increment, True)
+        # The origin breaks the last tie, so a stored row isn't replaced by a copy of itself.
+        ranked = split(contenders, self._rules, carried=[self._origin], hot=hot).rows
+        no_move = self._origin if keep_duplicates else f"coalesce({self._origin}, '{DUPLICATES}')"
+        return ranked.where(f"NOT {self._destination} <=> {no_move}")
 
 
 def refresh_gold(
@@ -131,34 +150,30 @@ def refresh_gold(
     """Merge new bronze posts and comments into silver, and adjust all three gold tables.
 
     An author's engagement changes in two ways: comments come or go on posts that are now theirs,
-    and posts come or go with the comments that they had before.
+    and posts come or go with the comments that they had before. The audit row of gold counts the
+    totals that changed.
     """
-    posts, comments = side_by_side(
+    posts, comments, counts = side_by_side(
         lake.spark,
         partial(merge_increment, lake, "posts", new_posts, increment_id, layout=layout),
         partial(merge_increment, lake, "comments", new_comments, increment_id, layout=layout),
+        partial(_StoredCounts, lake, COUNT_TABLES, layout),
     )
-
-    def changes() -> dict[CountTable, DataFrame]:
-        by_post = comments.net("postid")
-        owners = authors(silver_table(lake, "posts", CLEAN).read())
-        through_comments = by_post.join(owners, "postid").selectExpr("userid", "change")
-        through_posts = (
-            posts.rows.selectExpr("id AS postid", "userid", "sign")
-            .join(read_counts(lake, COMMENTS_PER_POST), "postid")
-            .selectExpr("userid", "sign * total_comments AS change")
+    with audited(lake, GOLD, GOLD_AGGREGATION) as run:
+        by_post = _net(comments.signed("postid"))
+        through_comments = by_post.join(authors(silver_table(lake, "posts", CLEAN).read()), "postid")
+        through_posts = posts.signed("id AS postid", "userid").join(
+            read_counts(lake, COMMENTS_PER_POST), "postid"
         )
-        by_author = (
-            through_comments.union(through_posts).groupBy("userid").agg(*named(change="sum(change)"))
+        by_author = through_comments.selectExpr("userid", "change").union(
+            through_posts.selectExpr("userid", "change * total_comments")
         )
-        return {
-            USER_ACTIVITY: posts.net("userid"),
+        changes = {
+            USER_ACTIVITY: _net(posts.signed("userid")),
             COMMENTS_PER_POST: by_post,
-            USER_ENGAGEMENT: by_author.where("change != 0"),
+            USER_ENGAGEMENT: _net(by_author),
         }
-
-    anything_changed = posts.count + comments.count > 0
-    _adjust_counts(lake, COUNT_TABLES, increment_id, changes if anything_changed else None, layout)
+        run.record_count = counts.adjust(increment_id, changes, posts.row_count + comments.row_count)
 
 
 def refresh_comments_per_post(
@@ -169,66 +184,67 @@ def refresh_comments_per_post(
 ) -> None:
     """Merge new bronze comments into silver and adjust their counts, in a lake without posts."""
     comments = merge_increment(lake, "comments", new_comments, increment_id, layout=layout)
+    with audited(lake, GOLD, GOLD_AGGREGATION) as run:
+        counts = _StoredCounts(lake, [COMMENTS_PER_POST], layout)
+        changes = {COMMENTS_PER_POST: _net(comments.signed("postid"))}
+        run.record_count = counts.adjust(increment_id, changes, comments.row_count)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """One row per key whose changes don't cancel out."""
+    key, _ = changes.columns
+    return changes.groupBy(key).agg(*named(change="sum(change)")).where("change != 0")
+
+
+class _StoredCounts:
+    def __init__(self, lake: Lakehouse, tables: Sequence[CountTable], layout: BucketLayout):
+        self._spark = lake.spark
+        self._journal = lake.gold("count_changes")
+        self._all_buckets = range(layout.buckets)
+        self._stored = {
+            table: KeyedTable(
+                lake.gold(table.name),
+                StructType().add(table.key, LongType()).add(table.total, LongType()),
+                [table.key],
+                layout,
+            )
+            for table in tables
+        }
 
-    def changes() -> dict[CountTable, DataFrame]:
-        return {COMMENTS_PER_POST: comments.net("postid")}
-
-    _adjust_counts(lake, [COMMENTS_PER_POST], increment_id, changes if comments.count else None, layout)
-
-
-def _adjust_counts(
-    lake: Lakehouse,
-    tables: Sequence[CountTable],
-    increment_id: str,
-    changes: Callable[[], dict[CountTable, DataFrame]] | None,
-    layout: BucketLayout,
-) -> None:
-    """Add the changes to the stored counts and remove the keys that fall to 0.
-
-    The journal holds new totals rather than differences, so applying it twice does no harm. The
-    audit row counts the totals that changed.
-    """
-    stored = {
-        table: KeyedTable(
-            lake.gold(table.name),
-            StructType().add(table.key, LongType()).add(table.total, LongType()),
-            [table.key],
-            layout,
-        )
-        for table in tables
-    }
+    def adjust(self, increment_id: str, changes: dict[CountTable, DataFrame], most_keys: int) -> int:
+        """Add the changes, of at most ``most_keys`` rows each, and remove keys that fall to 0.
 
-    def new_totals(table: CountTable, change: DataFrame) -> DataFrame:
-        return (
-            join_on_keys(stored[table].read(), change, [table.key], "semi")
-            .union(change)
-            .groupBy(table.key)
-            .agg(*named(total=f"sum({table.total})"))
-            .selectExpr(
-                f"'{table.name}' AS gold_table",
-                f"{stored[table].bucket} AS bucket",
-                f"{table.key} AS key_id",
-                "total",
-            )
-        )
+        The journal holds new totals rather than differences, so applying it twice does no harm.
+        """
+        if not most_keys:
+            return 0
 
-    def all_new_totals() -> DataFrame:
-        return reduce(DataFrame.union, (new_totals(*entry) for entry in changes().items()))
+        def new_totals() -> DataFrame:
+            parts = (self._new_totals(table, rows, most_keys) for table, rows in changes.items())
+            return reduce(DataFrame.union, parts)
 
-    with audited(lake, GOLD, GOLD_AGGREGATION) as run:
-        run.record_count = 0
-        if changes is None:
-            return
-        totals = journaled(lake.gold("count_changes"), increment_id, all_new_totals)
-        buckets = defaultdict(list)
-        for name, bucket, rows in totals.groupBy("gold_table", "bucket").count().collect():
-            buckets[name].append(bucket)
-            run.record_count += rows
+        buckets = {
+            table.name: f"collect_set(if(gold_table = '{table.name}', bucket, NULL))"
+            for table in changes
+        }
+        totals, found = journaled(self._journal, increment_id, new_totals, rows="count(*)", **buckets)
 
         def update(table: CountTable) -> None:
             changed = totals.where(f"gold_table = '{table.name}'").selectExpr(
                 f"key_id AS {table.key}", f"total AS {table.total}"
             )
-            stored[table].replace_keys(changed, changed.where(f"{table.total} > 0"), buckets[table.name])
+            keys = KeySet(changed, found[table.name], found["rows"])
+            self._stored[table].replace(keys, changed.where(f"{table.total} > 0"))
 
-        side_by_side(lake.spark, *(partial(update, table) for table in tables))
+        side_by_side(self._spark, *(partial(update, table) for table in changes))
+        return found["rows"]
+
+    def _new_totals(self, table: CountTable, changes: DataFrame, most_keys: int) -> DataFrame:
+        stored = self._stored[table]
+        return (
+            stored.lookup(KeySet(changes, self._all_buckets, most_keys))
+            .union(changes)
+            .groupBy(table.key)
+            .agg(*named(total=f"sum({table.total})", bucket=stored.bucket))
+            .selectExpr(f"'{table.name}' AS gold_table", f"{table.key} AS key_id", "total", "bucket")
+        )

@@ -15,6 +15,7 @@ from tierline.plans.audit import BRONZE, audited
 from tierline.schemas import INGESTION_DATE
 from tierline.session import cached, side_by_side
 from tierline.sources.responses import for_table, read_records
+from tierline.sources.tables import clustered
 
 
 def reload_days(
@@ -32,7 +33,7 @@ def reload_days(
     )
     fetched = for_table(responses, table_name).where(f"fetched_at >= {opens} AND fetched_at < {closes}")
     with audited(lake, BRONZE, table_name) as run:
-        records = read_records(fetched, schema)
+        records = clustered(read_records(fetched, schema), INGESTION_DATE)
         run.record_count = lake.bronze(table_name).replace_partitions(records, INGESTION_DATE, days)
     return run.record_count
 
@@ -55,7 +56,7 @@ def purge_superseded(
                 lambda: _rows_per_day(survivors),
             )
             shrinking = [day for day, rows in stored.items() if rows > kept.get(day, 0)]
-            table.replace_partitions(survivors, INGESTION_DATE, shrinking)
+            table.replace_partitions(clustered(survivors, INGESTION_DATE), INGESTION_DATE, shrinking)
         run.record_count = sum(stored.values()) - sum(kept.values())
     return run.record_count
 

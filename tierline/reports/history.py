@@ -131,7 +131,12 @@ def daily_volume(history: DataFrame, key: str = "id") -> DataFrame:
 
 
 def fold_resubmissions(history: DataFrame, keys: Sequence[str], id_column: str = "id") -> DataFrame:
-    """The latest row per composite key, with the number of rows and of ids that it stands for."""
+    """The latest row per composite key, with the number of rows and of ids that it stands for.
+
+    Counting distinct ids takes Spark two shuffles, which only hot keys need.
+    """
+    if not HotKeys.find(history, quoted(keys)):
+        history = history.repartition(*quoted(keys))
     return latest_per_key(
         history, keys, row_count="count(*)", distinct_ids=f"count(DISTINCT {quote(id_column)})"
     )

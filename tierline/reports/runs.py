@@ -24,20 +24,34 @@ SECONDS = seconds_between("start_time", "end_time")
 
 
 def health_rollup(runs: DataFrame) -> DataFrame:
-    """Runs, failures, records and mean run time per layer and day, per layer, and in all."""
-    measures = {
+    """Runs, failures, records and mean run time per layer and day, per layer, and in all.
+
+    The subtotals are added up from the days, so every run is aggregated only once.
+    """
+    sums = {
         "runs": "count(*)",
         "failed_runs": f"count_if({FAILED})",
-        "failure_rate": f"count_if({FAILED}) / count(*)",
-        "records": f"coalesce(sum(record_count) FILTER (WHERE {SUCCEEDED}), 0)",
-        "avg_seconds": f"avg({SECONDS}) FILTER (WHERE {TIMED})",
+        "records": f"sum(record_count) FILTER (WHERE {SUCCEEDED})",
+        "seconds": f"sum({SECONDS}) FILTER (WHERE {TIMED})",
+        "timed_runs": f"count_if({TIMED})",
     }
-    grain = "CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'layer' ELSE 'all' END"
+    grains = """stack(3, 'day', layer, run_date, 'layer', layer, NULL, 'all', NULL, NULL)
+        AS (grain, layer, run_date)"""
+    days = runs.groupBy("layer", *named(run_date=utc_date("start_time"))).agg(*named(**sums))
+    no_runs = runs.sparkSession.sql("SELECT 'all' AS grain, 0L AS runs, 0L AS failed_runs")
     return (
-        runs.selectExpr("*", f"{utc_date('start_time')} AS run_date")
-        .rollup("layer", "run_date")
-        .agg(*named(grain=grain, **measures))
-        .selectExpr("grain", "layer", "run_date", *measures)
+        days.selectExpr(grains, *sums)
+        .unionByName(no_runs, allowMissingColumns=True)
+        .groupBy("grain", "layer", "run_date")
+        .agg(
+            *named(
+                runs="sum(runs)",
+                failed_runs="sum(failed_runs)",
+                failure_rate="try_divide(sum(failed_runs), sum(runs))",
+                records="coalesce(sum(records), 0)",
+                avg_seconds="try_divide(sum(seconds), sum(timed_runs))",
+            )
+        )
     )
 
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
-from tierline.functions.sql import quote, quoted
-from tierline.sources.tables import SchemaConflictError, Table
+from tierline.functions.sql import named, quote, quoted
+from tierline.sources.tables import SchemaConflictError, Table, clustered
 
 KEY_BUCKET = "key_bucket"
-_RECORDED_INCREMENT = "tierline.increment"
+MAX_BROADCAST_KEYS = 500_000
+_JOURNAL_ENTRY = "tierline.increment"
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,25 @@ class BucketLayout:
         return f"pmod(hash({', '.join(runs)}), {self.buckets})"
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """The keys that occur in ``rows``, with the buckets they fall into and the number of rows."""
+
+    rows: DataFrame
+    buckets: Collection[int]
+    row_count: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.row_count <= MAX_BROADCAST_KEYS
+
+
 class KeyedTable:
-    """A table partitioned by key bucket. A change rewrites only the buckets of its keys."""
+    """A table partitioned by key bucket. Null keys match each other.
+
+    A change reads and rewrites only the buckets of its keys. If the keys are few enough to be
+    broadcast, no stored row is shuffled; otherwise both sides are.
+    """
 
     def __init__(
         self,
@@ -48,7 +68,7 @@ class KeyedTable:
         layout: BucketLayout = BucketLayout(),
     ):
         self._table = table
-        self._keys = list(keys)
+        self._keys = quoted(keys)
         self.bucket = layout.bucket([schema[key] for key in keys])
         bucket_field = StructField(KEY_BUCKET, IntegerType(), metadata={"comment": self.bucket})
         if not table.exists():
@@ -56,45 +76,55 @@ class KeyedTable:
         elif bucket_field not in table.read().schema.fields:
             raise SchemaConflictError(f"{table} exists, but is not partitioned by {self.bucket}")
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        rows = self._table.read()
-        if buckets is not None:
-            rows = rows.where(f"{KEY_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
-        return rows.drop(KEY_BUCKET)
+    def keys_of(self, rows: DataFrame) -> KeySet:
+        ((buckets, row_count),) = rows.selectExpr(f"collect_set({self.bucket})", "count(*)").collect()
+        return KeySet(rows, buckets, row_count)
 
-    def buckets_of(self, keys: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in keys.selectExpr(self.bucket).distinct().collect()]
+    def lookup(self, keys: KeySet) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        return self._join(keys, "semi").drop(KEY_BUCKET)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, buckets: Collection[int]) -> None:
-        """Delete the stored rows of ``keys`` and insert ``rows``. Repeating this changes nothing.
+    def replace(self, keys: KeySet, rows: DataFrame) -> None:
+        """Delete the stored rows of ``keys`` and insert ``rows``, whose keys must be among them.
 
-        ``keys`` must include the keys of ``rows``, and ``buckets`` must be those of ``keys``.
+        Repeating this changes nothing.
         """
-        if not buckets:
+        if not keys.buckets:
             return
-        untouched = join_on_keys(self.read(buckets), keys, self._keys, "anti")
-        merged = untouched.unionByName(rows, allowMissingColumns=True)
-        placed = merged.selectExpr("*", f"{self.bucket} AS {KEY_BUCKET}")
-        self._table.replace_partitions(placed, KEY_BUCKET, buckets)
-
-
-def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null keys match each other."""
-    same_key = " AND ".join(f"this.{key} <=> that.{key}" for key in quoted(keys))
-    return rows.alias("this").join(other.alias("that"), F.expr(same_key), how)
-
-
-def journaled(journal: Table, increment_id: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The changes of an increment, stored before any of them is applied.
+        inserted = rows.selectExpr("*", f"{self.bucket} AS {KEY_BUCKET}")
+        untouched = self._join(keys, "anti")
+        if keys.is_small:
+            merged = untouched.unionByName(clustered(inserted, KEY_BUCKET), True)
+        else:
+            merged = clustered(untouched.unionByName(inserted, True), KEY_BUCKET)
+        self._table.replace_partitions(merged, KEY_BUCKET, keys.buckets)
+
+    def _join(self, keys: KeySet, how: str) -> DataFrame:
+        buckets = ", ".join(map(str, keys.buckets)) or "NULL"
+        stored = self._table.read().where(f"{KEY_BUCKET} IN ({buckets})")
+        wanted = keys.rows.selectExpr(*self._keys)
+        wanted = F.broadcast(wanted) if keys.is_small else wanted.distinct()
+        same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in self._keys)
+        return stored.alias("stored").join(wanted.alias("wanted"), F.expr(same_key), how)
+
+
+def journaled(
+    journal: Table, increment_id: str, compute: Callable[[], DataFrame], **facts: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The changes of an increment, stored before any is applied, and aggregates ``facts`` of them.
 
     Changes are computed from the very tables that they then alter. If the job dies halfway, they
     can't be computed again, so a retry with the same id reads them from the journal instead. The
     journal holds the most recent increment only.
     """
+    entry = {}
     if journal.exists():
-        if journal.get_property(_RECORDED_INCREMENT) == increment_id:
-            return journal.read()
-        journal.set_property(_RECORDED_INCREMENT, "")
-    journal.overwrite(compute())
-    journal.set_property(_RECORDED_INCREMENT, increment_id)
-    return journal.read()
+        entry = json.loads(journal.get_property(_JOURNAL_ENTRY) or "{}")
+    if entry.get("id") != increment_id:
+        if entry:
+            journal.set_property(_JOURNAL_ENTRY, "{}")
+        observation = Observation()
+        journal.overwrite(compute().observe(observation, *named(**facts)))
+        entry = {"id": increment_id, "facts": observation.get}
+        journal.set_property(_JOURNAL_ENTRY, json.dumps(entry))
+    return journal.read(), entry["facts"]

@@ -17,6 +17,11 @@ class SchemaConflictError(ValueError):
     """A write would change the type of a stored column."""
 
 
+def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Shuffle rows so that a partition gets few files, while one that is too big is still split."""
+    return rows.hint("rebalance", *quoted(partition_by)) if partition_by else rows
+
+
 @dataclass(frozen=True)
 class Table:
     """One table. Every write matches columns by name and returns the number of rows written.
@@ -67,11 +72,11 @@ class Table:
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         self.accommodate(rows.schema, partition_by)
-        return self._insert(f"INTO {self}", rows, partition_by)["rows"]
+        return self._insert(f"INTO {self}", clustered(rows, *partition_by))["rows"]
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         self.accommodate(rows.schema, partition_by)
-        return self._insert(self._overwriting("static"), rows, partition_by)["rows"]
+        return self._insert(self._overwriting("static"), clustered(rows, *partition_by))["rows"]
 
     def replace_partition(self, rows: DataFrame, column: str, value: str) -> int:
         """Make the rows, which lack ``column``, the whole content of the partition ``value``.
@@ -85,6 +90,7 @@ class Table:
         """Rewrite exactly the given partitions; those that get no row end up empty.
 
         The rows may be computed from this table, since Spark swaps the files in on commit.
+        They are written as they lie, so cluster them first unless they already are.
         """
         chosen = set(values)
         self.accommodate(rows.schema, [column])
@@ -92,7 +98,7 @@ class Table:
             return 0
         inside = rows.where(f"{quote(column)} IN ({', '.join(map(literal, sorted(chosen)))})")
         written = self._insert(
-            self._overwriting("dynamic"), inside, [column], filled=f"collect_set({quote(column)})"
+            self._overwriting("dynamic"), inside, filled=f"collect_set({quote(column)})"
         )
         for value in chosen - set(written["filled"]):
             self._fill_partition(rows.drop(column).limit(0), column, value)
@@ -116,12 +122,7 @@ class Table:
         target = f"OVERWRITE {self} PARTITION ({quote(column)} = {literal(value)})"
         return self._insert(target, rows)["rows"]
 
-    def _insert(
-        self, target: str, rows: DataFrame, partition_by: Sequence[str] = (), **metrics: str
-    ) -> dict[str, Any]:
-        if partition_by:
-            # Few files per partition, while a partition that is too big is still split.
-            rows = rows.hint("rebalance", *quoted(partition_by))
+    def _insert(self, target: str, rows: DataFrame, **metrics: str) -> dict[str, Any]:
         observation = Observation()
         view = f"rows_{uuid.uuid4().hex}"
         session = rows.sparkSession

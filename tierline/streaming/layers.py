@@ -16,6 +16,7 @@ from tierline.plans.audit import FAILED, append_audit_rows, create_audit_table
 from tierline.plans.bronze import BY_DAY, corrupt_table, fetch_outcomes
 from tierline.plans.incremental import merge_increment, refresh_comments_per_post, refresh_gold
 from tierline.schemas import COMMENT, ID_FIELDS, POST, source_columns
+from tierline.session import cached
 from tierline.sources.keyed_tables import BucketLayout
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines
 from tierline.sources.responses import for_table, read_records
@@ -119,10 +120,15 @@ def refine_landed_comments(
     lake: Lakehouse, lines: DataFrame, sinks: Sinks, layout: BucketLayout = BucketLayout()
 ) -> list[StreamingQuery]:
     """Take a stream of ``landed_at, raw_line`` through bronze and silver to comments per post."""
+
+    def refresh(batch: DataFrame, increment_id: str) -> None:
+        with cached(batch):
+            refresh_comments_per_post(lake, batch, increment_id, layout)
+
     parsed = parse_lines(lines, COMMENT, clock="landed_at")
     records = good_records(parsed)
     return [
+        sinks.for_each_batch(records, "gold", refresh),
         sinks.append(records, lake.bronze("comments"), BY_DAY),
         sinks.append(corrupt_lines(parsed), corrupt_table(lake, "comments")),
-        sinks.for_each_batch(records, "gold", partial(refresh_comments_per_post, lake, layout=layout)),
     ]

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierline.functions.rows import none_null
-from tierline.functions.sql import literal, named, quote
+from tierline.functions.sql import named, quote
 from tierline.functions.times import MICROS_PER_HOUR, micros_between
 from tierline.lakehouse import Lakehouse
 from tierline.plans.silver import RUN_ID
 from tierline.reports.runs import FAILED, SOURCE
 from tierline.schemas import source_columns
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import BucketLayout, KeyedTable, join_on_keys, journaled
+from tierline.sources.keyed_tables import BucketLayout, KeyedTable, KeySet, journaled
 from tierline.streaming.sinks import Sinks
 
 FAILURE_BURSTS = "failure_bursts"
@@ -81,15 +79,20 @@ def watch_failures(
         stored = KeyedTable(lake.gold(FAILURE_BURSTS), fresh.schema, SOURCE, layout)
 
         def revise() -> DataFrame:
-            known = join_on_keys(stored.read(), fresh, SOURCE, "semi")
-            spans = known.selectExpr("*", "false AS changed").union(fresh.selectExpr("*", "true"))
-            return _unite_spans(spans, gap)
-
-        bursts = journaled(lake.gold("failure_burst_changes"), increment_id, revise)
+            known = stored.lookup(stored.keys_of(failures)).selectExpr("*", "false AS changed")
+            return _unite_spans(known.union(fresh.selectExpr("*", "true")), gap)
+
+        bursts, facts = journaled(
+            lake.gold("failure_burst_changes"),
+            increment_id,
+            revise,
+            buckets=f"collect_set({stored.bucket})",
+            row_count="count(*)",
+        )
         alerts = bursts.where(f"changed AND failures >= {min_failures}").drop("changed")
         side_by_side(
             lake.spark,
-            lambda: stored.replace_keys(bursts, bursts.drop("changed"), stored.buckets_of(bursts)),
+            lambda: stored.replace(KeySet(bursts, **facts), bursts.drop("changed")),
             lambda: lake.gold(FAILURE_ALERTS).replace_partition(alerts, RUN_ID, increment_id),
         )
 
@@ -133,7 +136,7 @@ class DailyCounts:
 
     def __init__(self, lake: Lakehouse, table_name: str, lateness_days: int = 2):
         self._spark = lake.spark
-        self._lateness = timedelta(lateness_days)
+        self._lateness_days = lateness_days
         self._journal = lake.gold(f"{table_name}_daily_changes")
         self.open_days = lake.gold(f"{table_name}_daily_open")
         self.final_days = lake.gold(f"{table_name}_daily_final")
@@ -159,19 +162,22 @@ class DailyCounts:
     def _route(self, batch: DataFrame, increment_id: str) -> None:
         def tally() -> DataFrame:
             counted = self.open_days.read()
-            (newest,) = counted.selectExpr("max(ingestion_date)").first()
             return (
                 counted.union(batch.groupBy("ingestion_date").count())
                 .groupBy("ingestion_date")
-                .agg(*named(row_count="sum(row_count)", newest_before=f"date({literal(newest)})"))
+                .agg(*named(row_count="sum(row_count)"))
+                .withColumn("reached", counted.select(F.max("ingestion_date")).scalar())
             )
 
-        days = journaled(self._journal, increment_id, tally)
-        was_closed, is_closed = (
-            self._closed(newest)
-            for newest in days.selectExpr("max(newest_before)", "max(ingestion_date)").first()
+        days, newest = journaled(
+            self._journal,
+            increment_id,
+            tally,
+            before="string(max(reached))",
+            now="string(max(ingestion_date))",
         )
-        counts = days.where(f"NOT {was_closed}").drop("newest_before")
+        was_closed, is_closed = self._closed(newest["before"]), self._closed(newest["now"])
+        counts = days.where(f"NOT {was_closed}").drop("reached")
         side_by_side(
             self._spark,
             lambda: self.late_rows.replace_partition(batch.where(was_closed), RUN_ID, increment_id),
@@ -179,6 +185,6 @@ class DailyCounts:
             lambda: self.open_days.overwrite(counts.where(f"NOT {is_closed}")),
         )
 
-    def _closed(self, newest: date | None) -> str:
+    def _closed(self, newest: str | None) -> str:
         """The days that are closed once the stream has reached the day ``newest``."""
-        return f"(ingestion_date < {literal(newest - self._lateness)})" if newest else "false"
+        return f"(ingestion_date < DATE '{newest}' - {self._lateness_days})" if newest else "false"
