@@ -1 +1 @@
-"""Builders of Spark SQL expressions. They return SQL text and never touch data."""
+"""Column expressions and names that several jobs share. Nothing here reads or writes data."""

@@ -1,20 +1,14 @@
-"""Quoting and naming, so that any column name or value is safe inside a SQL expression."""
+"""Column and table names that stay safe whatever characters the data puts into them."""
 
 from __future__ import annotations
 
 import hashlib
 import re
 from collections.abc import Iterable
-from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The dollar sign is escaped because Spark substitutes ${...} even inside string literals.
-_TEXT_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
-
-Value = str | int | date | datetime | None
-
 
 def quote(name: str) -> str:
     """An identifier that may hold dots, spaces or backticks."""
@@ -25,27 +19,9 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
-def listed(names: Iterable[str]) -> str:
-    """Quoted identifiers, separated by commas."""
-    return ", ".join(quoted(names))
-
-
-def literal(value: Value) -> str:
-    """A SQL literal. Datetimes should carry their time zone."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return f"'{value.translate(_TEXT_ESCAPES)}'"
-    if isinstance(value, datetime):
-        return f"TIMESTAMP_LTZ '{value.isoformat()}'"
-    if isinstance(value, date):
-        return f"DATE '{value.isoformat()}'"
-    return str(value)
-
-
-def named(**expressions: str) -> list[Column]:
-    """Columns from SQL text, each named after its keyword: ``agg(*named(runs="count(*)"))``."""
-    return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]
+def column(name: str) -> Column:
+    """The top-level column of exactly this name. ``F.col`` would take a dot for a nested field."""
+    return F.col(quote(name))
 
 
 def unused_name(stem: str, taken: Iterable[str]) -> str:

@@ -2,50 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from tierline.functions.sql import listed, literal, quote
+from tierline.functions.names import column, quote, quoted
 
+_FULL_PRECISION = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
-def none_null(columns: Iterable[str]) -> str:
+
+def none_null(columns: Sequence[str]) -> Column:
     """True if all columns are filled. Empty text, NaN and structs of nulls count as filled."""
-    return "(" + (" AND ".join(f"{quote(name)} IS NOT NULL" for name in columns) or "true") + ")"
+    return reduce(and_, map(F.isnotnull, quoted(columns))) if columns else F.lit(True)
 
 
-def first_null_reason(reasons: Mapping[str, str]) -> str:
+def first_null_reason(reasons: Mapping[str, str]) -> Column:
     """The reason given for the first null column, or null if all are filled."""
-    cases = " ".join(
-        f"WHEN {quote(name)} IS NULL THEN {literal(reason)}" for name, reason in reasons.items()
-    )
-    return f"CASE {cases} END" if cases else "CAST(NULL AS STRING)"
+    cases = [F.when(F.isnull(quote(name)), reason) for name, reason in reasons.items()]
+    return F.coalesce(*cases) if cases else F.lit(None).cast("string")
 
 
-def null_column_names(columns: Iterable[str]) -> str:
+def null_column_names(columns: Iterable[str]) -> Column:
     """The names of all null columns, separated by commas; empty if there is none."""
-    names = "".join(f", if({quote(name)} IS NULL, {literal(name)}, NULL)" for name in columns)
-    return f"concat_ws(','{names})"
+    return F.concat_ws(",", *(F.when(F.isnull(quote(name)), name) for name in columns))
 
 
-def fingerprint(columns: Iterable[str]) -> str:
+def fingerprint(columns: Iterable[str]) -> Column:
     """A SHA-256 digest that stands in for long values in comparisons. Null differs from empty."""
-    return f"unhex(sha2(to_json(struct({listed(columns)})), 256))"
-
-
-def sortable(field: StructField) -> str:
-    """The column itself, or a stand-in if Spark cannot order and group its type."""
-    column, data_type = quote(field.name), field.dataType
-    if _has_order(data_type):
-        return column
-    if isinstance(data_type, MapType) and _has_order(data_type.valueType):
-        return f"sort_array(map_entries({column}))"
-    return f"to_json({column})"
+    return F.unhex(F.sha2(F.to_json(F.struct(*quoted(columns)), _FULL_PRECISION), 256))
 
 
-def _has_order(data_type: DataType) -> bool:
+def has_order(data_type: DataType) -> bool:
+    """Whether Spark can sort and group values of this type."""
     if isinstance(data_type, ArrayType):
-        return _has_order(data_type.elementType)
+        return has_order(data_type.elementType)
     if isinstance(data_type, StructType):
-        return all(_has_order(field.dataType) for field in data_type)
+        return all(has_order(field.dataType) for field in data_type)
     return not isinstance(data_type, MapType | VariantType)
+
+
+def sortable(field: StructField) -> Column:
+    """The column itself, or a stand-in if its type has no order."""
+    value, data_type = column(field.name), field.dataType
+    if has_order(data_type):
+        return value
+    if isinstance(data_type, MapType) and has_order(data_type.valueType):
+        return F.sort_array(F.map_entries(value))
+    return F.to_json(value)

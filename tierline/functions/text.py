@@ -1,34 +1,40 @@
 """Normal forms of addresses and error messages."""
 
+from __future__ import annotations
+
 from string import ascii_lowercase, ascii_uppercase
 
-_TOKEN_CHARACTER = "[A-Za-z0-9_]"
-_TOKEN_START = f"(?<!{_TOKEN_CHARACTER})"
-_TOKEN_END = f"(?!{_TOKEN_CHARACTER})"
-_TOKEN_EDGE = f"{_TOKEN_START}(?={_TOKEN_CHARACTER})|(?<={_TOKEN_CHARACTER}){_TOKEN_END}"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case the letters A to Z only. Translating is slow, so text without them skips it."""
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
-def commenter(email: str) -> str:
+def commenter(email: Column | str) -> Column:
     """The person behind an address: spaces trimmed, ASCII letters lower-cased, null if empty."""
-    return f"nullif(translate(trim({email}), '{ascii_uppercase}', '{ascii_lowercase}'), '')"
+    trimmed = F.trim(email)
+    return F.when(trimmed != "", ascii_lower(trimmed))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column) -> Column:
     """True if the text holds nothing but spaces, tabs, carriage returns and line feeds."""
-    return rf"({text} RLIKE r'\A[ \t\r\n]*+\z')"
+    return text.rlike(r"\A[ \t\r\n]*+\z")
 
 
-def first_line(text: str) -> str:
-    return rf"regexp_extract({text}, r'\A[^\r\n]*+', 0)"
+def first_line(text: Column | str) -> Column:
+    return F.regexp_extract(text, r"\A[^\r\n]*+", 0)
 
 
-def mask_variable_tokens(text: str, table_name: str) -> str:
+def mask_variable_tokens(text: Column, table_name: Column) -> Column:
     """The text with '#' for each token that holds a digit or equals the table name.
 
     A token is a maximal series of ASCII letters, digits and underscores.
     """
-    is_variable = (
-        f"(piece RLIKE '[0-9]' OR piece = {table_name} AND piece RLIKE '{_TOKEN_CHARACTER}')"
-    )
-    pieces = f"split({text}, '{_TOKEN_EDGE}')"
-    return f"array_join(transform({pieces}, piece -> if({is_variable}, '#', piece)), '')"
+    names_table = table_name.rlike(r"\A[A-Za-z_]+\z") & text.contains(table_name)
+    table_token = F.concat(F.lit(r"(?<!\w)"), table_name, F.lit(r"(?!\w)"))
+    unnamed = F.when(names_table, F.regexp_replace(text, table_token, "#")).otherwise(text)
+    return F.regexp_replace(unnamed, r"(?<!\w)[A-Za-z_]*+\d\w*+", "#")

@@ -1,19 +1,23 @@
 """Time arithmetic that gives the same result in every session time zone."""
 
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def utc_date(instant: str) -> str:
-    micros = f"unix_micros({instant})"
-    days = f"({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY}"
-    return f"date_from_unix_date(CAST({days} AS INT))"
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+SECONDS_PER_DAY = 86_400
 
 
-def micros_between(start: str, end: str) -> str:
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def utc_date(instant: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def seconds_between(start: str, end: str) -> str:
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds as a double, fraction included."""
-    return f"({micros_between(start, end)} / 1000000D)"
+    return micros_between(start, end) / MICROS_PER_SECOND

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -12,47 +14,57 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tierline.functions.sql import literal
+# How Spark's name for the type of a VARIANT value begins, for each kind of JSON value.
+_TYPE_NAMES = {
+    "string": ["STRING"],
+    "integer": ["BIGINT"],
+    "decimal": ["DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+    "array": ["ARRAY"],
+    "object": ["OBJECT"],
+}
+_TELLING_LETTERS = 2
 
 
-def json_kind(value: str) -> str:
+def _is_of_kind(value: Column, *kinds: str) -> Column:
+    beginnings = [name[:_TELLING_LETTERS] for kind in kinds for name in _TYPE_NAMES[kind]]
+    return F.substring(F.schema_of_variant(value), 1, _TELLING_LETTERS).isin(beginnings)
+
+
+def json_kind(value: Column) -> Column:
     """'null', 'boolean', 'integer' (64 bits), 'decimal', 'string', 'array' or 'object'."""
-    return f"""try_element_at(
-        map('VOID', 'null', 'BOOLEAN', 'boolean', 'BIGINT', 'integer', 'DECIMAL', 'decimal',
-            'DOUBLE', 'decimal', 'STRING', 'string', 'ARRAY', 'array', 'OBJECT', 'object'),
-        regexp_extract(coalesce(schema_of_variant({value}), 'VOID'), '^[A-Z]+', 0))"""
+    kinds = (F.when(_is_of_kind(value, kind), kind) for kind in _TYPE_NAMES)
+    return F.coalesce(*kinds, F.lit("null"))
+
+
+def is_integer_or_null(value: Column) -> Column:
+    return F.isnull(value) | F.is_variant_null(value) | _is_of_kind(value, "integer")
 
 
-def typed_or_null(value: str, data_type: DataType, depth: int = 0) -> str:
+def typed_or_null(value: Column, data_type: DataType) -> Column:
     """The value as ``data_type``, with null for every part that is of another JSON kind.
 
     A plain cast would turn the number 7 into a city and the text "7" into a latitude.
     """
     if isinstance(data_type, StructType):
-        members = f"try_cast({value} AS MAP<STRING, VARIANT>)"
-        fields = ", ".join(
-            f"{literal(field.name)}, "
-            + typed_or_null(f"{members}[{literal(field.name)}]", field.dataType, depth)
-            for field in data_type
-        )
-        return f"if({members} IS NULL, NULL, named_struct({fields}))"
+        members = value.try_cast("map<string, variant>")
+        fields = (typed_or_null(members[f.name], f.dataType).alias(f.name) for f in data_type)
+        return F.when(members.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
-        item = f"item_{depth}"
-        typed_item = typed_or_null(item, data_type.elementType, depth + 1)
-        return f"transform(try_cast({value} AS ARRAY<VARIANT>), {item} -> {typed_item})"
-    cast = f"try_cast({value} AS {data_type.simpleString()})"
-    return f"if({json_kind(value)} IN ({_kinds_of(data_type)}), {cast}, NULL)"
+        items = value.try_cast("array<variant>")
+        return F.transform(items, lambda item: typed_or_null(item, data_type.elementType))
+    return F.when(_is_of_kind(value, *_kinds_of(data_type)), value.try_cast(data_type.simpleString()))
 
 
-def _kinds_of(data_type: DataType) -> str:
+def _kinds_of(data_type: DataType) -> list[str]:
     match data_type:
         case BooleanType():
-            return "'boolean'"
+            return ["boolean"]
         case IntegralType():
-            return "'integer'"
+            return ["integer"]
         case FractionalType():
-            return "'integer', 'decimal'"
+            return ["integer", "decimal"]
         case MapType():
-            return "'object'"
+            return ["object"]
         case _:
-            return "'string'"
+            return ["string"]

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.rows import sortable
-from tierline.functions.sql import named, quote, quoted, unused_name
+from tierline.functions.names import quote, quoted, unused_name
+from tierline.functions.rows import has_order, sortable
 from tierline.operators.skew import HotKeys
 from tierline.schemas import INGESTION_TIME
 
@@ -23,78 +24,89 @@ def recency_columns(
 ) -> list[str]:
     """The columns that rank the rows of one key, most significant first."""
     by_name = sorted(columns, key=lambda name: (name.lower(), name))
-    ranking = dict.fromkeys([INGESTION_TIME, *tie_break, *by_name])
-    return [name for name in ranking if name not in keys]
+    others = [name for name in [*tie_break, *by_name] if name not in keys]
+    return list(dict.fromkeys([INGESTION_TIME, *others]))
 
 
-def latest_row(schema: StructType, keys: Sequence[str], tie_break: Sequence[str] = ()) -> str:
-    """An aggregate over the rows of one key: a struct of the other columns of its latest row."""
-    ranking = [sortable(schema[name]) for name in recency_columns(schema.names, keys, tie_break)]
-    values = quoted(name for name in schema.names if name not in _plain(schema, keys))
-    if sorted(ranking) == sorted(values):
-        return f"max(struct({', '.join(ranking)}))"
-    return f"max_by(struct({', '.join(values)}), struct({', '.join(ranking)}))"
+def _sortable(schema: StructType, names: Sequence[str]) -> list[Column]:
+    return [sortable(schema[name]) for name in names]
 
 
-def _plain(schema: StructType, keys: Sequence[str]) -> list[str]:
-    """The keys that can be grouped by as they are."""
-    return [key for key in keys if sortable(schema[key]) == quote(key)]
+def _ranks_first(group: Sequence[Column | str], ranking: Sequence[Column]) -> Column:
+    greatest_first = Window.partitionBy(*group).orderBy(*(value.desc() for value in ranking))
+    return F.row_number().over(greatest_first) == 1
 
 
 def latest_per_key(
-    rows: DataFrame,
-    keys: Sequence[str] = ("id",),
-    tie_break: Sequence[str] = (),
-    **aggregates: str,
+    rows: DataFrame, keys: Sequence[str] = ("id",), tie_break: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per key, followed by any further ``aggregates`` over all rows of the key.
+    """One row per key.
+
+    Spark keeps one row per key in every task before the shuffle, so hot keys cost nothing extra.
+    """
+    schema, is_latest = rows.schema, unused_name("is_latest", rows.columns)
+    ranking = _sortable(schema, recency_columns(schema.names, keys, tie_break))
+    marked = rows.withColumn(is_latest, _ranks_first(_sortable(schema, keys), ranking))
+    return marked.where(is_latest).drop(is_latest)
+
+
+def latest_row(schema: StructType, keys: Sequence[str], among: Column | None = None) -> Column:
+    """An aggregate over the rows of one key: a struct of the other columns of its latest row.
 
-    Each task reduces its rows to one per key before the shuffle, so hot keys cost nothing extra.
+    ``among`` restricts the rows that count; the result is null if none does.
     """
-    schema = rows.schema
-    latest = unused_name("latest", [*schema.names, *aggregates])
-    grouped = rows.groupBy(*named(**{key: sortable(schema[key]) for key in keys}))
-    winners = grouped.agg(*named(**{latest: latest_row(schema, keys, tie_break)}, **aggregates))
-    if not keys:
-        winners = winners.where(f"{latest} IS NOT NULL")
-    columns = (
-        quote(name) if name in _plain(schema, keys) else f"{latest}.{quote(name)}"
-        for name in schema.names
+    names = recency_columns(schema.names, keys)
+    rank = F.struct(*_sortable(schema, names))
+    if among is not None:
+        rank = F.when(among, rank)
+    return F.max(rank) if has_order(schema) else F.max_by(F.struct(*quoted(names)), rank)
+
+
+def latest_with_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The latest row of every key, followed by ``aggregates`` over all rows of the key."""
+    latest = unused_name("latest", [*rows.columns, *aggregates])
+    winners = rows.groupBy(*quoted(keys)).agg(
+        latest_row(rows.schema, keys).alias(latest),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return winners.selectExpr(*columns, *quoted(aggregates))
+    columns = (quote(name) if name in keys else f"{latest}.{quote(name)}" for name in rows.columns)
+    return winners.select(*columns, *aggregates)
 
 
 def mark_latest(
     rows: DataFrame,
     keys: Sequence[str],
-    ranking: Sequence[str],
     flag: str,
+    tie_break: Sequence[str] = (),
     hot: HotKeys | None = None,
+    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
-    """All rows, with ``flag`` true on exactly one row per key: the greatest by ``ranking``.
+    """All rows, with the new column ``flag`` true on exactly one row per key: its latest.
 
     Ordinary keys are shuffled once. A hot key plays a tournament: its rows are ranked in pieces,
     and only the winners of the pieces meet in one task.
-    """
-    key_values = [sortable(rows.schema[key]) for key in keys]
-    rank_values = [sortable(rows.schema[name]) for name in ranking]
-    newest_first = ", ".join(f"{value} DESC" for value in rank_values) or "true"
-
-    def wins(*piece: str) -> str:
-        group = ", ".join([*key_values, *piece]) or "true"
-        return f"row_number() OVER (PARTITION BY {group} ORDER BY {newest_first}) = 1"
 
+    hot: saves the search for hot keys if the caller knows them.
+    shuffle_by: columns that depend on the key alone and by which the result should be laid out.
+    """
+    key = _sortable(rows.schema, keys)
+    ranking = _sortable(rows.schema, recency_columns(rows.columns, [*keys, *shuffle_by], tie_break))
     if hot is None:
-        hot = HotKeys.find(rows, key_values)
-    ordinary = rows.where(f"NOT {hot.is_hot}").selectExpr("*", f"{wins()} AS {quote(flag)}")
+        hot = HotKeys.find(rows, key)
+
+    ordinary = rows.where(~hot.is_hot)
+    if shuffle_by:
+        ordinary = ordinary.repartition(*shuffle_by)
+    ordinary = ordinary.withColumn(flag, _ranks_first([*key, *shuffle_by], ranking))
     if not hot:
         return ordinary
 
-    salt, won = (unused_name(stem, rows.columns) for stem in ("salt", "won"))
+    piece, won_piece = unused_name("piece", rows.columns), unused_name("won_piece", rows.columns)
+    final_or_own_piece = F.when(F.col(won_piece), -1).otherwise(F.col(piece))
     tournament = (
         rows.where(hot.is_hot)
-        .selectExpr("*", f"{hot.salt(rank_values)} AS {salt}")
-        .selectExpr("*", f"{wins(salt)} AS {won}")
-        .selectExpr("*", f"{won} AND {wins(f'if({won}, -1, {salt})')} AS {quote(flag)}")
+        .withColumn(piece, hot.salt(ranking))
+        .withColumn(won_piece, _ranks_first([*key, piece], ranking))
+        .withColumn(flag, F.col(won_piece) & _ranks_first([*key, final_or_own_piece], ranking))
     )
-    return ordinary.unionByName(tournament.drop(salt, won))
+    return ordinary.unionByName(tournament.drop(piece, won_piece))

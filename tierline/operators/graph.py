@@ -1,61 +1,75 @@
-"""Iterative graph algorithms as joins and aggregations, with their state in the shared folder."""
+"""Iterative graph algorithms as joins and aggregations, with their state in the shared folder.
+
+Nodes are 64-bit integers.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import named
-from tierline.operators.skew import HotKeys, lookup_join
+from tierline.operators.skew import HotKeys, lookup_join, salted_join
 from tierline.session import materialize, materialize_and_count, side_by_side
 
-HOPS_PER_JOB = 8
+HOPS_PER_JOB = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that an edge ``a, b`` links to another one.
 
-    A component is named after an arbitrary member. In each pass every node merges into the node
-    with the least hash among itself and its neighbours. Hashes put the nodes in random order, so
-    even a long chain takes a logarithmic number of passes, each on a smaller graph.
+    A component is named after an arbitrary member. In each pass every node merges into the first
+    node among itself and its neighbours, which leaves a smaller graph. The passes take turns
+    between two orders: by id, in which long-lived hubs tend to come first, and by a fresh hash,
+    with which even a long chain takes only a logarithmic number of passes.
     """
-    merges = []
-    edges, remaining = materialize_and_count(_simple(edges))
+    passes: list[tuple[DataFrame, int]] = []
+    edges, remaining = materialize_and_count(_simplified(edges))
     while remaining:
-        neighbours = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
-        merged, hubs = side_by_side(
-            edges.sparkSession,
-            partial(materialize, _merge_into_neighbours(neighbours)),
-            partial(HotKeys.find, neighbours, ["node"]),
-        )
-        for end, other in (("a", "b"), ("b", "a")):
-            ends = edges.selectExpr(f"{end} AS node", other)
-            edges = lookup_join(ends, merged, ["node"], hubs, [other]).selectExpr(
-                f"component AS {end}", other
-            )
-        edges, remaining = materialize_and_count(_simple(edges))
-        merges.append((merged, hubs))
-
-    components = edges.selectExpr("a AS node", "a AS component")
-    for merged, hubs in reversed(merges):
-        members = merged.selectExpr("node AS member", "component AS node")
-        components = lookup_join(members, components, ["node"], hubs, ["member"], "left").selectExpr(
-            "member AS node", "coalesce(component, node) AS component"
+        merges, nodes = materialize_and_count(_first_neighbours(edges, len(passes)))
+        edges, remaining = materialize_and_count(_simplified(_contracted(edges, merges, nodes)))
+        passes.append((merges, nodes))
+    if not passes:
+        return edges.toDF("node", "component")
+
+    components, nodes = passes.pop()
+    for merges, earlier_nodes in reversed(passes):
+        members = merges.toDF("member", "node")
+        traced = lookup_join(
+            members, components, ["node"], "left", scatter_by=["member"], lookup_rows=nodes
         )
+        components = traced.select("member", F.coalesce("component", "node"))
+        components, nodes = components.toDF("node", "component"), earlier_nodes
     return components
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
+    undirected = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    return undirected.where("a != b").distinct()
+
+
+def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """``node, component``: the node that each one merges into."""
 
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_no), node) if pass_no % 2 else F.col(node)
 
-def _merge_into_neighbours(neighbours: DataFrame) -> DataFrame:
-    choices = neighbours.selectExpr(
-        "node", "if((xxhash64(other) AS h, other AS v) < (xxhash64(node) AS h, node AS v), other, node) AS choice"
-    )
-    return choices.groupBy("node").agg(*named(component="min_by(choice, xxhash64(choice))"))
+    first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame, nodes: int) -> DataFrame:
+    moved = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        targets = merges.toDF(end, "component")
+        moved = lookup_join(
+            moved, targets, [end], scatter_by=[other], skewed_like=edges, lookup_rows=nodes
+        ).select(F.col("component").alias(end), other)
+    return moved
 
 
 def propagate(scores: DataFrame, hops: Sequence[DataFrame], iterations: int) -> DataFrame:
@@ -65,13 +79,10 @@ def propagate(scores: DataFrame, hops: Sequence[DataFrame], iterations: int) ->
     """
     spark = scores.sparkSession
     hubs = side_by_side(spark, *(partial(HotKeys.find, edges, ["node"]) for edges in hops))
-    steps = list(zip(hops, hubs)) * iterations
-    for step, (edges, hot) in enumerate(steps):
+    received = F.sum(F.col("score") * F.col("weight"))
+    for step, (edges, hot) in enumerate(list(zip(hops, hubs)) * iterations):
         if step and step % HOPS_PER_JOB == 0:
             scores = materialize(scores)
-        scores = (
-            lookup_join(edges, scores, ["node"], hot, ["target"])
-            .groupBy(*named(node="target"))
-            .agg(*named(score="sum(score * weight)"))
-        )
+        flows = salted_join(edges, scores, ["node"], hot, ["target"])
+        scores = flows.groupBy("target").agg(received).toDF("node", "score")
     return scores

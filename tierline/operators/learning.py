@@ -1,17 +1,18 @@
 """Small models fitted on any number of rows.
 
 Spark reduces the rows to exact sums over a bounded grid, only that grid is solved in memory, and
-the model goes back as a SQL expression. Exact sums make a rerun give the same model.
+the model goes back as a column expression. Unlike the floating-point sums of ``pyspark.ml``, exact
+sums don't depend on the partitioning, so a rerun gives the very same model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from tierline.functions.sql import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 GRID_CELLS_PER_AXIS = 256
 KMEANS_STARTS = 10
@@ -19,24 +20,16 @@ MAX_ITERATIONS = 100
 
 Point = tuple[float, float]
 
-_MEANS = {
-    "weight": "sum(weight)",
-    "x": "double(sum(CAST(x AS DECIMAL(18, 12)) * weight)) / sum(weight)",
-    "y": "double(sum(CAST(y AS DECIMAL(18, 12)) * weight)) / sum(weight)",
-}
-
 
-def _closest(centres: list[Point]) -> str:
-    candidates = ", ".join(
-        f"struct(pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2) AS distance, {index} AS cluster)"
+def nearest_centre(centres: Sequence[Point]) -> Column:
+    """``distance, cluster``: the centre that is closest to the columns ``x, y``, by its index."""
+    candidates = (
+        F.struct(
+            F.hypot(F.col("x") - x, F.col("y") - y).alias("distance"), F.lit(index).alias("cluster")
+        )
         for index, (x, y) in enumerate(centres)
     )
-    return f"array_min(array({candidates}))"
-
-
-def nearest_centre(centres: list[Point]) -> str:
-    """The index of the centre that is closest to the columns ``x, y``."""
-    return f"{_closest(centres)}.cluster" if centres else "CAST(NULL AS INT)"
+    return F.array_min(F.array(*candidates))
 
 
 def kmeans(points: DataFrame, k: int) -> list[Point]:
@@ -45,33 +38,43 @@ def kmeans(points: DataFrame, k: int) -> list[Point]:
     There are fewer only if there are fewer distinct points. The best of several solutions on a
     grid seeds Lloyd's algorithm, which then needs few passes over the points themselves.
     """
-    extent = points.selectExpr("greatest(max(x) - min(x), max(y) - min(y))").first()[0]
+    ((extent,),) = points.agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"))).collect()
     if extent is None:
         return []
     width = (extent or 1.0) / GRID_CELLS_PER_AXIS
-    grid = points.groupBy(*named(column=f"floor(x / {width!r}D)", row=f"floor(y / {width!r}D)"))
-    cells = np.array(sorted(grid.agg(*named(**_MEANS)).select("x", "y", "weight").collect()))
-    centres = _best_centres(cells[:, :2], cells[:, 2], min(k, len(cells)))
+    grid = points.groupBy(*(F.floor(F.col(axis) / width) for axis in "xy"))
+    cells = grid.agg(*_centre_of_mass(), F.sum("weight").alias("weight"))
+    cells = np.array(sorted(cells.select("x", "y", "weight").collect()))
 
+    centres = _best_centres(cells[:, :2], cells[:, 2], min(k, len(cells)))
     for _ in range(MAX_ITERATIONS):
-        clusters = (
-            points.selectExpr("*", f"{_closest(centres)} AS closest")
-            .groupBy("closest.cluster")
-            .agg(
-                *named(**_MEANS),
-                *named(outlier="max((closest.distance, x, y))", mixed="min((x, y)) < max((x, y))"),
-            )
-            .collect()
-        )
-        moved = [(cluster.x, cluster.y) for cluster in clusters]
-        outliers = sorted((cluster.outlier for cluster in clusters if cluster.mixed), reverse=True)
-        moved += [(outlier.x, outlier.y) for outlier in outliers[: k - len(moved)]]
-        previous, centres = centres, _rising(moved)
-        if len(previous) == len(centres) and np.allclose(previous, centres, rtol=0, atol=width / 1e4):
+        before, centres = centres, _moved_centres(points, centres, k)
+        if len(before) == len(centres) and np.allclose(before, centres, rtol=0, atol=width / 1e4):
             break
     return centres
 
 
+def _centre_of_mass() -> list[Column]:
+    moments = {axis: F.sum(F.col(axis).cast("decimal(18, 12)") * F.col("weight")) for axis in "xy"}
+    return [(moment.cast("double") / F.sum("weight")).alias(axis) for axis, moment in moments.items()]
+
+
+def _moved_centres(points: DataFrame, centres: Sequence[Point], k: int) -> list[Point]:
+    """One step of Lloyd's algorithm. The farthest points take the place of missing centres."""
+    clusters = (
+        points.withColumn("nearest", nearest_centre(centres))
+        .groupBy("nearest.cluster")
+        .agg(
+            *_centre_of_mass(),
+            F.max(F.struct("nearest.distance", "x", "y")).alias("farthest"),
+            (F.min(F.struct("x", "y")) < F.max(F.struct("x", "y"))).alias("divisible"),
+        )
+        .collect()
+    )
+    spares = sorted((cluster.farthest for cluster in clusters if cluster.divisible), reverse=True)
+    return _rising([(point.x, point.y) for point in [*clusters, *spares][:k]])
+
+
 def _rising(centres: list[Point]) -> list[Point]:
     return sorted(centres, key=lambda centre: (round(centre[1], 10), centre[0]))
 
@@ -101,31 +104,40 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> list[Point
     return _rising([tuple(centre) for centre in best.tolist()])
 
 
+class Factor(NamedTuple):
+    """An integer feature. Values outside 0 to ``levels`` - 1 count as the nearest level."""
+
+    value: Column
+    levels: int
+
+    def level(self) -> Column:
+        return F.least(F.greatest(self.value, F.lit(0)), F.lit(self.levels - 1)).cast("int")
+
+
 def fit_logistic(
-    rows: DataFrame, label: str, factors: Mapping[str, int], penalty: float = 1.0
-) -> str:
+    rows: DataFrame, label: str, factors: Sequence[Factor], penalty: float = 1.0
+) -> Column:
     """A ridge-penalized logistic regression, as an expression for the probability of ``label``.
 
-    ``factors`` maps each feature, an integer expression, to its number of levels; values outside
-    0 to levels - 1 count as the nearest level. The product of the levels bounds what is collected.
+    The product of the factors' levels bounds what is collected.
     """
-    levels = [f"int(least(greatest({factor}, 0), {count - 1}))" for factor, count in factors.items()]
-    grouped = rows.groupBy(*named(levels=f"array({', '.join(levels)})"))
-    cells = sorted(grouped.agg(*named(rows="count(*)", positives=f"count_if({label})")).collect())
+    levels = [factor.level() for factor in factors]
+    cells = rows.groupBy(F.array(*levels)).agg(F.count("*"), F.count_if(label))
+    cells = sorted(cells.toDF("levels", "trials", "positives").collect())
 
-    offsets = np.cumsum([1, *factors.values()])
+    offsets = np.cumsum([1, *(factor.levels for factor in factors)])
     design = np.zeros((len(cells), offsets[-1]))
     for index, cell in enumerate(cells):
         design[index, [0, *(offsets[:-1] + cell.levels)]] = 1
-    trials = np.array([cell.rows for cell in cells], dtype=float)
+    trials = np.array([cell.trials for cell in cells], dtype=float)
     positives = np.array([cell.positives for cell in cells], dtype=float)
     weights = _newton(design, trials, positives, penalty).tolist()
 
     effects = (
-        f"array({', '.join(f'{weight!r}D' for weight in weights[start:end])})[{level}]"
+        F.get(F.lit(weights[start:end]), level)
         for level, start, end in zip(levels, offsets, offsets[1:])
     )
-    return f"1 / (1 + exp(-({weights[0]!r}D + {' + '.join(effects)})))"
+    return 1 / (1 + F.exp(-sum(effects, F.lit(weights[0]))))
 
 
 def _newton(

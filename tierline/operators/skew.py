@@ -11,19 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import listed, named, quote, quoted, unused_name
+from tierline.functions.names import quoted, unused_name
+from tierline.session import shuffle_partitions
 
-# A key is hot if it fills over a quarter of a shuffle partition and has more rows than this.
+# A key is hot if it fills over half of a shuffle partition and has more rows than this setting.
 MIN_HOT_ROWS_SETTING = "spark.tierline.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 5_000
-SHARES_PER_PARTITION = 4
-PIECES_PER_SHARE = 4
-SLOTS_PER_SHARE = 8
+
+# Tables of a few numbers per row are broadcast up to this many rows.
+MAX_BROADCAST_ROWS_SETTING = "spark.tierline.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
 MAX_PIECES = 8_192
+_SHARES_PER_PARTITION = 2
+_PIECES_PER_SHARE = 8
+_SLOTS_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -34,99 +42,129 @@ class HotKeys:
     has a bounded size, however many keys there are and however long they are.
     """
 
-    keys: tuple[str, ...]
+    keys: Sequence[Column | str]
     slots: int
     row_count: int
     piece_rows: int
     pieces_by_slot: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Take the census in one pass over the key columns. ``keys`` are SQL expressions."""
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        shares = min(SHARES_PER_PARTITION * partitions, MAX_PIECES)
-        slots = SLOTS_PER_SHARE * shares
-        census = rows.groupBy(*named(slot=_slot(keys, slots))).count().collect()
+    def find(cls, rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
+        """Take the census in one pass over the key columns."""
+        spark = rows.sparkSession
+        shares = min(_SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+        slots = _SLOTS_PER_SHARE * shares
+        census = rows.groupBy(_slot(keys, slots)).count().collect()
 
         row_count = sum(count for _, count in census)
-        least = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
         hot_rows = max(least, row_count // shares)
-        piece_rows = max(hot_rows // PIECES_PER_SHARE, row_count // MAX_PIECES, 1)
+        piece_rows = max(hot_rows // _PIECES_PER_SHARE, row_count // MAX_PIECES, 1)
         biggest_first = sorted(census, key=lambda entry: -entry["count"])
         hot = {slot: ceil(count / piece_rows) for slot, count in biggest_first if count > hot_rows}
-        return cls(tuple(keys), slots, row_count, piece_rows, hot)
+        return cls(keys, slots, row_count, piece_rows, hot)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_slot)
 
-    @property
-    def is_hot(self) -> str:
+    @cached_property
+    def is_hot(self) -> Column:
         """A predicate on the key columns that is never null."""
-        slots = ", ".join(map(str, self.pieces_by_slot))
-        return f"({_slot(self.keys, self.slots)} IN ({slots}))" if slots else "false"
+        return _slot(self.keys, self.slots).isin(*self.pieces_by_slot) if self else F.lit(False)
 
-    @property
-    def pieces(self) -> str:
+    @cached_property
+    def pieces(self) -> Column:
         """The number of pieces for a row's key: 1 unless it is hot."""
-        entries = ", ".join(f"{slot}L, {pieces}" for slot, pieces in self.pieces_by_slot.items())
-        return f"if({self.is_hot}, map({entries})[{_slot(self.keys, self.slots)}], 1)"
+        by_slot = F.create_map(*(F.lit(n) for entry in self.pieces_by_slot.items() for n in entry))
+        return F.when(self.is_hot, by_slot[_slot(self.keys, self.slots)]).otherwise(1)
 
-    def salt(self, scatter_by: Sequence[str]) -> str:
+    def salt(self, scatter_by: Sequence[Column | str]) -> Column:
         """The piece of a row.
 
         The input partition is part of the hash, so that exact copies spread too. Unlike a random
         number, it is the same when a lost task is run again.
         """
-        scatter = f"xxhash64({', '.join([*scatter_by, 'spark_partition_id()'])})"
-        return f"if({self.is_hot}, int(pmod({scatter}, {self.pieces})), 0)"
+        scatter = F.hash(*scatter_by, F.spark_partition_id())
+        return F.when(self.is_hot, F.pmod(scatter, self.pieces)).otherwise(0)
 
 
-def _slot(keys: Sequence[str], slots: int) -> str:
+def _slot(keys: Sequence[Column | str], slots: int) -> Column:
     """Several keys have the same slot as a struct of them."""
-    return f"pmod(xxhash64({', '.join(['0', *keys])}), {slots})"
+    return F.pmod(F.xxhash64(F.lit(0), *keys), slots).cast("int")
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    hot: HotKeys,
-    scatter_by: Sequence[str] = (),
     how: str = "inner",
+    *,
+    scatter_by: Sequence[str],
+    skewed_like: DataFrame | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join rows to a table with few rows per key. ``how`` is inner, left, semi or anti.
 
-    Rows of a hot key are scattered by the given columns, and the lookup rows of that key are
-    repeated once per piece. Neither side has to be small.
+    Rows of a hot key are scattered, and the lookup rows of that key are repeated once per piece.
+    Neither side has to be small.
+
+    scatter_by: columns that vary among the rows of one key.
+    skewed_like: a frame with the same hot keys, to search instead of ``rows`` if those are costly.
+    lookup_rows: the counted size of a lookup table of numbers. A small one is broadcast instead.
     """
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
+    if lookup_rows is not None and lookup_rows <= int(limit):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = HotKeys.find(rows if skewed_like is None else skewed_like, quoted(keys))
+    return salted_join(rows, lookup, keys, hot, scatter_by, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    scatter_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """``lookup_join`` for hot keys that are already known."""
     if not hot:
         return rows.join(lookup, list(keys), how)
     salt = unused_name("salt", rows.columns + lookup.columns)
-    scattered = rows.selectExpr("*", f"{hot.salt(quoted(scatter_by))} AS {salt}")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {hot.pieces} - 1)) AS {salt}")
+    scattered = rows.withColumn(salt, hot.salt(quoted(scatter_by)))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return scattered.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def with_key_aggregates(
-    rows: DataFrame, keys: Sequence[str], scatter_by: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], *, scatter_by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Add aggregates over all rows of the same key to every row. Null keys are one key.
 
     Ordinary keys take one window. Hot keys are aggregated and joined back in pieces.
     """
     hot = HotKeys.find(rows, quoted(keys))
-    windowed = (
-        f"{aggregate} OVER (PARTITION BY {listed(keys)}) AS {quote(name)}"
-        for name, aggregate in aggregates.items()
+    same_key = Window.partitionBy(*quoted(keys))
+    ordinary = rows.where(~hot.is_hot).withColumns(
+        {name: aggregate.over(same_key) for name, aggregate in aggregates.items()}
     )
-    ordinary = rows.where(f"NOT {hot.is_hot}").selectExpr("*", *windowed)
     if not hot:
         return ordinary
 
     # Structs are equal even where their fields are null, so they make the join null-safe.
     key = unused_name("key", rows.columns)
-    hot_rows = rows.where(hot.is_hot).selectExpr("*", f"struct({listed(keys)}) AS {key}")
-    totals = hot_rows.groupBy(key).agg(*named(**aggregates))
-    joined = lookup_join(hot_rows, totals, [key], replace(hot, keys=(key,)), scatter_by)
+    hot_rows = rows.where(hot.is_hot).withColumn(key, F.struct(*quoted(keys)))
+    totals = hot_rows.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    joined = salted_join(hot_rows, totals, [key], replace(hot, keys=[key]), scatter_by)
     return ordinary.unionByName(joined.drop(key))
+
+
+def spread(rows: DataFrame, *scatter_by: str) -> DataFrame:
+    """Give every core a share of costly work on rows that come from only a few files.
+
+    Input that has enough files of its own, as any large table does, isn't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores / 2:
+        return rows
+    return rows.repartition(cores, *scatter_by)

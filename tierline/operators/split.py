@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tierline.functions.names import quoted, unused_name
 from tierline.functions.rows import first_null_reason, none_null
-from tierline.functions.sql import literal, quoted, unused_name
 from tierline.operators.dedup import latest_per_key, mark_latest, recency_columns
 from tierline.operators.skew import HotKeys
 from tierline.schemas import INGESTION_TIME, source_columns
@@ -18,17 +19,15 @@ QUARANTINE = "quarantine"
 DUPLICATES = "duplicates"
 DESTINATIONS = (CLEAN, QUARANTINE, DUPLICATES)
 
-ERROR_REASON = "error_reason"
-
 
 class UnknownColumnError(ValueError):
     """A job names a column that its table doesn't have."""
 
 
 def require_columns(columns: Sequence[str], wanted: Iterable[str]) -> None:
-    missing = [name for name in wanted if name not in columns]
-    if missing:
-        raise UnknownColumnError(f"No column {missing[0]!r} among {', '.join(columns)}")
+    for name in wanted:
+        if name not in columns:
+            raise UnknownColumnError(f"No column {name!r} among {', '.join(columns)}")
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class SplitRules:
     validate_first: quarantine every invalid row and deduplicate the rest. By default only the
         latest row is validated, so a broken resend takes its key out of the clean table.
     quarantine_null_keys: quarantine every row with a null key. By default they count as one key.
-    keep_duplicates: false discards superseded rows, which saves shuffling them.
+    keep_duplicates: false discards superseded rows, which saves shuffling many of them.
     """
 
     keys: Sequence[str] = ("id",)
@@ -64,6 +63,17 @@ class SplitRules:
         given = required if isinstance(required, Mapping) else {}
         return {name: given.get(name, f"{name} is NULL") for name in names}
 
+    def screened_columns(self, columns: Sequence[str]) -> list[str]:
+        """The columns in which a null quarantines a row before it competes with any other."""
+        if self.validate_first:
+            return list(self.reasons(columns))
+        return list(self.keys) if self.quarantine_null_keys else []
+
+
+def label_names(columns: Sequence[str]) -> tuple[str, str]:
+    """What ``split`` calls the destination and the error reason in a table with these columns."""
+    return unused_name("destination", columns), unused_name("error_reason", columns)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -73,73 +83,56 @@ class Split:
     destination: str
     reason: str
 
-    @staticmethod
-    def label_names(columns: Sequence[str]) -> tuple[str, str]:
-        """What the two added columns are called for a table with these columns."""
-        return unused_name("destination", columns), unused_name(ERROR_REASON, columns)
-
     def part(self, destination: str) -> DataFrame:
-        """The rows for one table. Only quarantined rows have the column ``error_reason``."""
-        part = self.rows.where(f"{self.destination} = {literal(destination)}")
-        if destination != QUARANTINE:
-            return part.drop(self.destination, self.reason)
-        return part.drop(self.destination)
-
-    @property
-    def clean(self) -> DataFrame:
-        return self.part(CLEAN)
-
-    @property
-    def quarantine(self) -> DataFrame:
-        return self.part(QUARANTINE)
-
-    @property
-    def duplicates(self) -> DataFrame:
-        return self.part(DUPLICATES)
+        """The rows for one destination. Only quarantined rows keep the error reason."""
+        part = self.rows.where(F.col(self.destination) == destination).drop(self.destination)
+        return part if destination == QUARANTINE else part.drop(self.reason)
 
 
 def split(
     rows: DataFrame,
     rules: SplitRules = SplitRules(),
+    *,
     carried: Sequence[str] = (),
     hot: HotKeys | None = None,
+    shuffle_by: Sequence[str] = (),
 ) -> Split:
     """Label all rows in one pass.
 
     ``carried`` names bookkeeping columns: they aren't validated and only decide between rows that
-    are equal otherwise. ``hot`` saves the search for hot keys if the caller knows them.
+    are equal otherwise. For ``hot`` and ``shuffle_by``, see ``mark_latest``.
     """
-    columns = [name for name in rows.columns if name not in carried]
+    columns = [name for name in rows.columns if name not in (*carried, *shuffle_by)]
     rules.check(columns)
-    reasons = rules.reasons(columns)
-    ranking = [*recency_columns(columns, rules.keys, rules.tie_break), *carried]
-    judged = unused_name("judged", rows.columns)
+    ranking = recency_columns(columns, rules.keys, rules.tie_break)
+    is_judged = unused_name("is_judged", rows.columns)
 
-    screened = reasons if rules.validate_first else rules.keys if rules.quarantine_null_keys else ()
-    contenders = rows.where(none_null(screened)) if screened else rows
+    screened = rules.screened_columns(columns)
+    competes = none_null(screened)
     if rules.keep_duplicates:
-        marked = mark_latest(contenders, rules.keys, ranking, judged, hot)
+        marked = mark_latest(rows.where(competes), rules.keys, is_judged, ranking, hot, shuffle_by)
     else:
-        marked = latest_per_key(contenders, rules.keys, ranking).selectExpr("*", f"true AS {judged}")
+        latest = latest_per_key(rows.where(competes), rules.keys, ranking)
+        marked = latest.withColumn(is_judged, F.lit(True))
     if screened:
-        rejected = rows.where(f"NOT {none_null(screened)}").selectExpr("*", f"true AS {judged}")
-        marked = marked.unionByName(rejected)
+        marked = marked.unionByName(rows.where(~competes).withColumn(is_judged, F.lit(True)))
 
-    destination, reason = Split.label_names(rows.columns)
-    labelled = marked.selectExpr(
+    fault = first_null_reason(rules.reasons(columns))
+    verdict = F.when(~F.col(is_judged), DUPLICATES).when(fault.isNull(), CLEAN)
+    destination, reason = label_names(rows.columns)
+    labelled = marked.select(
         *quoted(rows.columns),
-        f"""CASE WHEN NOT {judged} THEN '{DUPLICATES}'
-                 WHEN {none_null(reasons)} THEN '{CLEAN}'
-                 ELSE '{QUARANTINE}' END AS {destination}""",
-        f"if({judged}, {first_null_reason(reasons)}, NULL) AS {reason}",
+        verdict.otherwise(QUARANTINE).alias(destination),
+        F.when(F.col(is_judged), fault).alias(reason),
     )
     return Split(labelled, destination, reason)
 
 
-def clean_rows(history: DataFrame, keys: Sequence[str] = ("id",), **aggregates: str) -> DataFrame:
-    """What the clean table holds under the default rules: the latest rows without a null.
+def valid_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have no null outside the ingestion stamps."""
+    return rows.dropna(subset=quoted(source_columns(rows.columns)))
 
-    ``aggregates`` are taken over all rows of the key, valid or not.
-    """
-    latest = latest_per_key(history, keys, **aggregates)
-    return latest.where(none_null(source_columns(history.columns)))
+
+def clean_rows(history: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """What the clean table holds under the default rules: the latest rows that are valid."""
+    return valid_rows(latest_per_key(history, keys))

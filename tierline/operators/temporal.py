@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import named, quote, quoted, unused_name
+from tierline.functions.names import column, quoted, unused_name
 from tierline.operators.timeline import Fold, Timeline, greatest
 
 _MICROS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800_000_000
@@ -28,22 +29,23 @@ def as_of_join(
     The two sides are merged into one timeline, so the cost is that of sorting them.
     """
     columns = [*probes.columns, *events.columns]
-    turn, spread = unused_name("turn", columns), unused_name("spread", columns)
+    turn, scatter = unused_name("turn", columns), unused_name("scatter", columns)
     probe_turn = 0 if strictly_before else 1
     merged = (
-        probes.selectExpr("*", f"{probe_turn} AS {turn}")
-        .unionByName(events.selectExpr("*", f"{1 - probe_turn} AS {turn}"), True)
-        .selectExpr("*", f"xxhash64(*) AS {spread}")
+        probes.withColumn(turn, F.lit(probe_turn))
+        .unionByName(events.withColumn(turn, F.lit(1 - probe_turn)), allowMissingColumns=True)
+        .withColumn(scatter, F.xxhash64("*"))
     )
-    timeline = Timeline(merged, keys, [time, turn, spread])
-    summed_up = timeline.scan(merged, **folds).where(f"{turn} = {probe_turn}")
-    return summed_up.selectExpr(*quoted(probes.columns), *folds)
+    # Ordering by a hash as well lets the timeline cut between rows of one and the same instant.
+    summed_up = Timeline(merged, keys, [time, turn, scatter]).scan(merged, **folds)
+    return summed_up.where(F.col(turn) == probe_turn).select(*quoted(probes.columns), *folds)
 
 
 def covering_interval_join(
     points: DataFrame,
     intervals: DataFrame,
     keys: Sequence[str],
+    *,
     at: str,
     start: str,
     end: str,
@@ -55,36 +57,38 @@ def covering_interval_join(
     separates the two ends of an interval at exactly one level. There the interval is the tail of
     one block and the head of the next, so whether it contains a point of either block depends on
     one comparison only. That makes the search an as-of join per block, with two rows per interval
-    and one row per point and level in use.
+    and one row per point and level in use, of which there are fewer than 64.
     """
-    columns = [*points.columns, *intervals.columns]
     level, instant, block, depth, found = (
-        unused_name(stem, columns) for stem in ("level", "instant", "block", "depth", "found")
+        unused_name(stem, [*points.columns, *intervals.columns])
+        for stem in ("level", "instant", "block", "depth", "found")
     )
+    # The depth rises towards the border between the two blocks, from either side.
+    in_earlier_block = F.getbit(instant, level) == 0
     placement = [
-        f"shiftright({instant}, {level}) AS {block}",
-        f"if(getbit({instant}, {level}) = 0, {instant}, -{instant}) AS {depth}",
+        level,
+        F.call_function("shiftright", instant, level).alias(block),
+        F.when(in_earlier_block, F.col(instant)).otherwise(-F.col(instant)).alias(depth),
     ]
 
     first, last = _micros(start), _micros(end)
-    levelled = intervals.where(f"{quote(start)} <= {quote(end)}").selectExpr(
-        "*", f"length(bin({first} ^ {last})) - 1 AS {level}"
+    highest_differing_bit = F.length(F.bin(first.bitwiseXOR(last))) - 1
+    levelled = intervals.where(first <= last).withColumn(level, highest_differing_bit)
+    ends = levelled.withColumn(instant, F.explode(F.array(first, last)))
+
+    ((levels_in_use,),) = levelled.agg(F.sort_array(F.collect_set(level))).collect()
+    probes = points.withColumns({instant: _micros(at), level: F.explode(F.lit(levels_in_use or [0]))})
+
+    hits = as_of_join(
+        probes.select(*quoted(points.columns), *placement),
+        ends.select(*quoted([*keys, value]), *placement),
+        [*keys, level, block],
+        depth,
+        **{found: greatest(column(value))},
     )
-    ends = levelled.selectExpr("*", f"explode(array({first}, {last})) AS {instant}").selectExpr(
-        *quoted(keys), level, *placement, quote(value)
-    )
-
-    levels_in_use = levelled.selectExpr(f"collect_set({level})").first()[0] or [0]
-    probes = points.selectExpr(
-        "*",
-        f"{_micros(at)} AS {instant}",
-        f"explode(array({', '.join(map(str, sorted(levels_in_use)))})) AS {level}",
-    ).selectExpr(*quoted(points.columns), level, *placement)
-
-    hits = as_of_join(probes, ends, [*keys, level, block], depth, **{found: greatest(quote(value))})
-    return hits.groupBy(*quoted(points.columns)).agg(*named(**{value: f"max({found})"}))
+    return hits.groupBy(*quoted(points.columns)).agg(F.max(found).alias(value))
 
 
-def _micros(timestamp: str) -> str:
+def _micros(timestamp: str) -> Column:
     """A timestamp as a number that is never negative."""
-    return f"(unix_micros({quote(timestamp)}) + {_MICROS_FROM_YEAR_ONE_TO_1970})"
+    return F.unix_micros(column(timestamp)) + _MICROS_FROM_YEAR_ONE_TO_1970

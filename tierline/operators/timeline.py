@@ -7,77 +7,88 @@ pieces. Without hot keys it is a plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tierline.functions.sql import listed, literal, named, quoted, unused_name
+from tierline.functions.names import quoted, unused_name
 from tierline.operators.skew import HotKeys
 
 SAMPLES_PER_PIECE = 32
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Fold:
     """A summary of a stretch of rows. It must be associative, so that pieces can be chained.
 
     value: the summary of a single row.
-    over: given a summary column and a window specification, the summary of all preceding rows.
-    merge: the summary of two adjacent stretches, the farther one first.
+    before: given a column of summaries and a window, the summary of all preceding rows.
+    merge: the summary of two adjacent stretches; the farther one comes first and may be null.
     """
 
-    value: str
-    over: Callable[[str, str], str]
-    merge: Callable[[str, str], str]
-    direction: str = "ASC"
+    value: Column
+    before: Callable[[Column, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column]
+    looks_ahead: bool = False
+
+    def window(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        columns = quoted(order)
+        in_order = map(F.desc, columns) if self.looks_ahead else columns
+        return Window.partitionBy(*quoted(group)).orderBy(*in_order)
 
 
 def ahead(fold: Fold) -> Fold:
     """The same summary, taken over the later rows instead of the earlier ones."""
-    return replace(fold, direction="DESC")
+    return replace(fold, looks_ahead=True)
 
 
-def _preceding(window: str, rows: int | str = "UNBOUNDED") -> str:
-    return f"OVER ({window} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def total(value: str) -> Fold:
+def total(value: Column) -> Fold:
     """The sum of the values; 0 if there is none."""
+    zero = F.lit(0)
     return Fold(
-        f"coalesce({value}, 0)",
-        over=lambda summary, window: f"coalesce(sum({summary}) {_preceding(window)}, 0)",
-        merge=lambda far, near: f"coalesce({far}, 0) + {near}",
+        F.coalesce(value, zero),
+        before=lambda values, window: F.coalesce(F.sum(values).over(_preceding(window)), zero),
+        merge=lambda far, near: F.coalesce(far, zero) + near,
     )
 
 
-def greatest(value: str) -> Fold:
+def greatest(value: Column) -> Fold:
     """The greatest value that is not null."""
     return Fold(
         value,
-        over=lambda summary, window: f"max({summary}) {_preceding(window)}",
-        merge=lambda far, near: f"greatest({far}, {near})",
+        before=lambda values, window: F.max(values).over(_preceding(window)),
+        merge=F.greatest,
     )
 
 
-def nearest(value: str) -> Fold:
+def nearest(value: Column) -> Fold:
     """The closest value that is not null."""
     return Fold(
         value,
-        over=lambda summary, window: f"last({summary}, true) {_preceding(window)}",
-        merge=lambda far, near: f"coalesce({near}, {far})",
+        before=lambda values, window: F.last(values, ignorenulls=True).over(_preceding(window)),
+        merge=lambda far, near: F.coalesce(near, far),
     )
 
 
-def nearest_values(value: str, count: int) -> Fold:
-    """An array of the values of the closest ``count`` rows, the closest one last."""
-    return Fold(
-        f"array({value})",
-        over=lambda summary, window: f"flatten(collect_list({summary}) {_preceding(window, count)})",
-        merge=lambda far, near: (
-            f"reverse(slice(reverse(coalesce(concat({far}, {near}), {near})), 1, {count}))"
-        ),
-    )
+def nearest_values(value: Column, count: int) -> Fold:
+    """An array of the values of the closest ``count`` rows, the closest one first."""
+
+    def before(arrays: Column, window: WindowSpec) -> Column:
+        return F.flatten(F.reverse(F.collect_list(arrays).over(window.rowsBetween(-count, -1))))
+
+    def merge(far: Column, near: Column) -> Column:
+        return F.slice(F.coalesce(F.concat(near, far), near), 1, count)
+
+    return Fold(F.array(value), before, merge)
 
 
 class Timeline:
@@ -90,7 +101,7 @@ class Timeline:
     def __init__(self, layout: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._piece = self._plan_pieces(layout)
+        self._piece = _plan_pieces(layout, self._keys, self._order)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key if no key is hot, so that one shuffle serves a finer grouping as well."""
@@ -99,92 +110,76 @@ class Timeline:
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, which sums up the earlier (or later) rows of the same key."""
         if self._piece is None:
-            return rows.selectExpr("*", *self._summaries(folds, listed(self._keys)))
+            return self._scan_within(rows, self._keys, folds)
 
         key, piece = unused_name("key", rows.columns), unused_name("piece", rows.columns)
-        cut = rows.selectExpr(
-            "*", f"struct({listed(self._keys)}) AS {key}", f"{self._piece} AS {piece}"
-        )
-        inherited = self._inherited(cut.where(f"{piece} IS NOT NULL"), folds, key, piece)
+        cut = rows.withColumns({key: F.struct(*quoted(self._keys)), piece: self._piece})
+        own = self._scan_within(cut, [*self._keys, piece], folds).alias("own")
+        # This has one row per piece, and the census bounds the number of pieces.
+        inherited = F.broadcast(self._inherited(cut.where(F.isnotnull(piece)), folds, key, piece))
         merged = (
-            f"{fold.merge(f'inherited.{name}', f'own.{name}')} AS {name}"
+            fold.merge(F.col(f"inherited.{name}"), F.col(f"own.{name}")).alias(name)
             for name, fold in folds.items()
         )
-        return (
-            cut.selectExpr("*", *self._summaries(folds, f"{key}, {piece}"))
-            .alias("own")
-            .join(inherited.alias("inherited"), [key, piece], "left")
-            .selectExpr(*quoted(rows.columns), *merged)
+        joined = own.join(inherited.alias("inherited"), [key, piece], "left")
+        return joined.select(*quoted(rows.columns), *merged)
+
+    def _scan_within(
+        self, rows: DataFrame, group: Sequence[str], folds: Mapping[str, Fold]
+    ) -> DataFrame:
+        return rows.withColumns(
+            {name: f.before(f.value, f.window(group, self._order)) for name, f in folds.items()}
         )
 
-    def _window(self, group: str, fold: Fold) -> str:
-        order = ", ".join(f"{name} {fold.direction}" for name in quoted(self._order))
-        return f"PARTITION BY {group} ORDER BY {order}"
-
-    def _summaries(self, folds: dict[str, Fold], group: str) -> list[str]:
-        return [
-            f"{fold.over(fold.value, self._window(group, fold))} AS {name}"
-            for name, fold in folds.items()
-        ]
-
-    def _inherited(self, cut: DataFrame, folds: dict[str, Fold], key: str, piece: str) -> DataFrame:
+    def _inherited(
+        self, cut: DataFrame, folds: Mapping[str, Fold], key: str, piece: str
+    ) -> DataFrame:
         """One row per piece, with the summaries of the pieces before (or after) it."""
-        so_far, whole_piece, other_pieces = [], {}, []
+        so_far, whole_piece, other_pieces = [], [], []
         for name, fold in folds.items():
-            window = self._window(f"{key}, {piece}", fold)
-            summary = fold.merge(fold.over(fold.value, window), fold.value)
-            so_far.append(f"struct(row_number() OVER ({window}) AS n, {summary} AS summary) AS {name}")
-            whole_piece[name] = f"max_by({name}.summary, {name}.n)"
-            across = f"PARTITION BY {key} ORDER BY {piece} {fold.direction}"
-            other_pieces.append(f"{fold.over(name, across)} AS {name}")
-        return (
-            cut.selectExpr(key, piece, *so_far)
-            .groupBy(key, piece)
-            .agg(*named(**whole_piece))
-            .selectExpr(key, piece, *other_pieces)
-        )
+            window = fold.window([piece, key], self._order)
+            summary = fold.merge(fold.before(fold.value, window), fold.value).alias("summary")
+            so_far.append(F.struct(F.row_number().over(window).alias("rows"), summary).alias(name))
+            whole_piece.append(F.max_by(f"{name}.summary", f"{name}.rows").alias(name))
+            other_pieces.append(fold.before(F.col(name), fold.window([key], [piece])).alias(name))
+        pieces = cut.select(key, piece, *so_far).groupBy(piece, key).agg(*whole_piece)
+        return pieces.select(key, piece, *other_pieces)
 
-    def _plan_pieces(self, layout: DataFrame) -> str | None:
-        """An expression that numbers the pieces of each cut key in order, null for other keys.
-
-        As in range partitioning, the cuts are evenly spaced rows of a sorted sample.
-        """
-        hot = HotKeys.find(layout, quoted(self._keys))
-        if not hot:
-            return None
-        key_hash = f"xxhash64({listed(self._keys)})"
-        spacing = min(SAMPLES_PER_PIECE, hot.piece_rows)
-        cuts = sorted(
-            layout.where(hot.is_hot)
-            .sample(spacing / hot.piece_rows, seed=0)
-            .selectExpr(
-                f"{key_hash} AS key_hash",
-                f"row_number() OVER (PARTITION BY {key_hash} ORDER BY {listed(self._order)}) AS n",
-                f"array({', '.join(f'string({name})' for name in quoted(self._order))}) AS place",
-            )
-            .where(f"pmod(n, {spacing}) = 0")
-            .collect()
-        )
-        if not cuts:
-            return None
-        types = [layout.schema[name].dataType.simpleString() for name in self._order]
-
-        def position(key: str, values: Sequence[str]) -> str:
-            members = (
-                f"CAST({value} AS {data_type}) AS c{index}"
-                for index, (value, data_type) in enumerate(zip(values, types))
-            )
-            return f"struct({key} AS key_hash, {', '.join(members)})"
-
-        bounds = [position(f"{cut.key_hash}L", [literal(v) for v in cut.place]) for cut in cuts]
-        piece = _bounds_reached(bounds, position(key_hash, quoted(self._order)))
-        cut_keys = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
-        return f"if({key_hash} IN ({cut_keys}), {piece}, NULL)"
-
-
-def _bounds_reached(bounds: Sequence[str], value: str) -> str:
-    """How many of the sorted bounds are at most ``value``, by binary search."""
-    strides = ", ".join(str(1 << power) for power in reversed(range(len(bounds).bit_length())))
-    bound = f"get(array({', '.join(bounds)}), reached + stride - 1)"
-    advance = f"if({bound} <= {value}, reached + stride, reached)"
-    return f"aggregate(array({strides}), 0, (reached, stride) -> {advance})"
+
+def _plan_pieces(layout: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """An expression that numbers the pieces of each cut key in order, null for other keys.
+
+    As in range partitioning, the cuts are evenly spaced rows of a sorted sample.
+    """
+    hot = HotKeys.find(layout, quoted(keys))
+    if not hot:
+        return None
+    key_hash = F.xxhash64(*quoted(keys))
+    position = F.struct(key_hash.alias("key_hash"), F.struct(*quoted(order)).alias("place"))
+    spacing = min(SAMPLES_PER_PIECE, hot.piece_rows)
+    number = F.row_number().over(Window.partitionBy("cut.key_hash").orderBy("cut"))
+    cuts = (
+        layout.where(hot.is_hot)
+        .sample(spacing / hot.piece_rows, seed=0)
+        .select(position.alias("cut"))
+        .withColumn("chosen", number % spacing == 0)
+        .where("chosen")
+    )
+    ((as_json, count, cut_keys),) = cuts.agg(
+        F.to_json(F.collect_list("cut"), _EXACT_TIMES), F.count("*"), F.collect_set("cut.key_hash")
+    ).collect()
+    if not count:
+        return None
+    bounds = F.from_json(F.lit(as_json), ArrayType(cuts.schema["cut"].dataType), _EXACT_TIMES)
+    return F.when(key_hash.isin(cut_keys), _bounds_reached(F.sort_array(bounds), count, position))
+
+
+def _bounds_reached(bounds: Column, count: int, value: Column) -> Column:
+    """How many of the ``count`` sorted bounds are at most ``value``, by binary search."""
+
+    def advance(reached: Column, stride: Column) -> Column:
+        fits = F.get(bounds, reached + stride - 1) <= value
+        return F.when(fits, reached + stride).otherwise(reached)
+
+    strides = [1 << power for power in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

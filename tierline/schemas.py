@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -19,6 +21,16 @@ INGESTION_TIME = "ingestion_time"
 INGESTION_DATE = "ingestion_date"
 INGESTION_COLUMNS = (INGESTION_TIME, INGESTION_DATE)
 
+# Tables that accumulate have one partition per run, so that a replay can replace its own rows.
+RUN_ID = "run_id"
+
+BRONZE = "bronze"
+SILVER = "silver"
+GOLD = "gold"
+
+SUCCESS = "SUCCESS"
+FAILED = "FAILED"
+
 # The JSON fields that identify records. Where they are checked, they must be 64-bit integers.
 ID_FIELDS = ("id", "userId", "postId")
 
@@ -43,11 +55,16 @@ def is_lenient(field: StructField) -> bool:
     return field.metadata.get("lenient", False)
 
 
-def source_columns(columns: list[str]) -> list[str]:
+def source_columns(columns: Sequence[str]) -> list[str]:
     """The columns that came from the source: all but the ingestion stamps."""
     return [name for name in columns if name not in INGESTION_COLUMNS]
 
 
+def content_columns(columns: Sequence[str], key: str) -> list[str]:
+    """The columns in which two versions of a record can differ."""
+    return [name for name in source_columns(columns) if name != key]
+
+
 def stamped(record: StructType) -> StructType:
     """The schema of a bronze table that holds such records."""
     columns = [StructField(field.name, field.dataType) for field in record]
