@@ -8,8 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from tierline.session import new_folder
 from tierline.sources.tables import Table
+from tierline.staging import new_folder
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """A new, empty lakehouse in the shared folder, for runs that must not touch real tables."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", location=new_folder(spark, "lakehouse"))
+        catalog = f"scratch_{uuid.uuid4().hex[:12]}"
+        return cls(spark, catalog, location=new_folder(spark, "lakehouse"))
 
     def bronze(self, name: str) -> Table:
         return self._table(self.bronze_schema, name)
@@ -62,6 +63,7 @@ class Lakehouse:
         return any(row.catalog == self.catalog for row in self.spark.sql("SHOW CATALOGS").collect())
 
     def _table(self, schema: str, name: str) -> Table:
-        namespace = (self.catalog, schema) if self._catalog_is_known else (f"{self.catalog}_{schema}",)
+        known = self._catalog_is_known
+        namespace = (self.catalog, schema) if known else (f"{self.catalog}_{schema}",)
         folder = self.location and f"{self.location}/{schema}"
         return Table(self.spark, namespace, name, self.format, folder)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.skew import HotKeys, lookup_join, salted_join
-from tierline.session import materialize, materialize_and_count, side_by_side
+from tierline.session import side_by_side
+from tierline.staging import materialize, materialize_and_count
 
 HOPS_PER_JOB = 10
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.names import quoted, unused_name
@@ -93,6 +93,12 @@ def _slot(keys: Sequence[Column | str], slots: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(0), *keys), slots).cast("int")
 
 
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a table of that many rows, of a few numbers each, may be sent to every executor."""
+    limit = spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
+    return row_count <= int(limit)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -112,8 +118,7 @@ def lookup_join(
     skewed_like: a frame with the same hot keys, to search instead of ``rows`` if those are costly.
     lookup_rows: the counted size of a lookup table of numbers. A small one is broadcast instead.
     """
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
-    if lookup_rows is not None and lookup_rows <= int(limit):
+    if lookup_rows is not None and fits_broadcast(rows.sparkSession, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys.find(rows if skewed_like is None else skewed_like, quoted(keys))
     return salted_join(rows, lookup, keys, hot, scatter_by, how)

@@ -11,16 +11,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import literal
 from tierline.lakehouse import Lakehouse
-from tierline.schemas import AUDIT
-
-BRONZE = "bronze"
-SILVER = "silver"
-GOLD = "gold"
-
-SUCCESS = "SUCCESS"
-FAILED = "FAILED"
+from tierline.schemas import AUDIT, FAILED, SUCCESS
 
 # Concurrent appends to one file-based table would share, and clean up, one staging folder.
 _APPEND_LOCK = threading.Lock()
@@ -34,16 +26,16 @@ class Run:
 
 
 def create_audit_table(lake: Lakehouse) -> None:
-    lake.audit.create(AUDIT)
+    """Create the audit table if it is absent. An existing one keeps its rows."""
+    if not lake.audit.exists():
+        lake.audit.create(AUDIT)
 
 
 def append_audit_rows(lake: Lakehouse, rows: DataFrame) -> int:
-    """Append rows that have the eight audit columns, creating the table if it is absent."""
-    typed = rows.selectExpr(
-        *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in AUDIT)
-    )
+    """Append rows that have the eight audit columns."""
     with _APPEND_LOCK:
-        return lake.audit.append(typed)
+        create_audit_table(lake)
+        return lake.audit.insert(rows.select(*AUDIT.names))
 
 
 def log_run(
@@ -59,8 +51,9 @@ def log_run(
     """Append one audit row under a new id."""
     audit_id = f"{lake.audit_prefix}{uuid.uuid4()}"
     row = (audit_id, layer, table_name, status, record_count, start_time, end_time, error_message)
-    values = (f"{literal(value)} AS {name}" for name, value in zip(AUDIT.names, row, strict=True))
-    append_audit_rows(lake, lake.spark.sql(f"SELECT {', '.join(values)}"))
+    with _APPEND_LOCK:
+        create_audit_table(lake)
+        lake.audit.insert_values(dict(zip(AUDIT.names, row, strict=True)))
 
 
 @contextmanager

@@ -8,25 +8,32 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.sql import literal, storable_name
+from tierline.functions.names import storable_name
 from tierline.lakehouse import Lakehouse
-from tierline.plans.audit import BRONZE, FAILED, SUCCESS, append_audit_rows, audited
-from tierline.schemas import ID_FIELDS, INGESTION_DATE, stamped
-from tierline.session import cached, side_by_side
+from tierline.plans.audit import append_audit_rows, audited
+from tierline.schemas import BRONZE, FAILED, ID_FIELDS, INGESTION_DATE, SUCCESS, stamped
+from tierline.session import side_by_side
 from tierline.sources.fetch import fetch_urls
 from tierline.sources.inference import observe_field_types, record_schema
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines, read_lines
 from tierline.sources.responses import diagnose, for_table, read_records
-from tierline.sources.tables import Table
+from tierline.sources.tables import Table, clustered
+from tierline.staging import cached, collect_at_most, materialize
 
 BY_DAY = (INGESTION_DATE,)
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 FETCH_OUTCOMES = "fetch_outcomes"
+
 MAX_ENDPOINTS = 10_000
+# With more endpoints than this, sorting the responses out once beats scanning them for each.
+MAX_RESCANS = 6
 
 NO_DATA = "No data fetched from API"
+NOT_RECORDS = "The response is not an array of objects"
+BAD_ID = "An id in the response is not a 64-bit integer"
 
 
 class NoDataError(ValueError):
@@ -62,7 +69,8 @@ def ingest(
     table = lake.bronze(table_name)
     with audited(lake, BRONZE, table_name) as run:
         if not isinstance(source, DataFrame):
-            source = fetch_urls(lake.spark, endpoint, [source] if isinstance(source, str) else source)
+            urls = [source] if isinstance(source, str) else source
+            source = fetch_urls(lake.spark, endpoint, urls)
         responses = for_table(source, endpoint)
         if schema is None or keep_new_fields:
             observed = observe_field_types(responses, id_fields).get(endpoint, {})
@@ -73,6 +81,8 @@ def ingest(
 
 @dataclass(frozen=True)
 class LoadedEndpoint:
+    """An endpoint, the bronze table that holds its records, and the schema inferred for them."""
+
     name: str
     table_name: str
     schema: StructType
@@ -85,13 +95,11 @@ def ingest_every_endpoint(
 
     An endpoint without any loadable response is audited as FAILED and left out of the result.
     """
-    observed, names = side_by_side(
+    observed, endpoints = side_by_side(
         lake.spark,
         partial(observe_field_types, responses, id_fields),
-        partial(responses.select("table_name").distinct().take, MAX_ENDPOINTS + 1),
+        partial(_by_endpoint, responses),
     )
-    if len(names) > MAX_ENDPOINTS:
-        raise ValueError(f"Refusing to create more than {MAX_ENDPOINTS} tables in one run")
 
     def load(name: str) -> LoadedEndpoint | None:
         table = lake.bronze(storable_name(name))
@@ -100,16 +108,50 @@ def ingest_every_endpoint(
                 if name not in observed:
                     raise NoDataError
                 schema = record_schema(observed[name], stored=_stored_schema(table))
-                records = read_records(for_table(responses, name), schema, id_fields, lineage)
+                records = read_records(endpoints[name], schema, id_fields, lineage)
                 run.record_count = _load(table, records, "append")
         except NoDataError:
             return None
         return LoadedEndpoint(name, table.name, schema)
 
-    loaded = side_by_side(lake.spark, *(partial(load, name) for (name,) in sorted(names)))
+    loaded = side_by_side(lake.spark, *(partial(load, name) for name in endpoints))
     return [endpoint for endpoint in loaded if endpoint]
 
 
+def _by_endpoint(responses: DataFrame) -> dict[str, DataFrame]:
+    distinct = responses.select("table_name").distinct()
+    names = sorted(name for (name,) in collect_at_most(distinct, MAX_ENDPOINTS, "endpoints"))
+    if len(names) <= MAX_RESCANS:
+        return {name: for_table(responses, name) for name in names}
+    filed = responses.withColumn("name_hash", F.hash("table_name"))
+    staged = materialize(clustered(filed, "name_hash"), partition_by=["name_hash"])
+    return {
+        name: for_table(staged.where(F.col("name_hash") == F.hash(F.lit(name))), name)
+        for name in names
+    }
+
+
+def _stored_schema(table: Table) -> StructType | None:
+    return table.read().schema if table.exists() else None
+
+
+def _load(table: Table, records: DataFrame, mode: str) -> int:
+    if mode not in WRITE_MODES:
+        raise ValueError(f"Unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}")
+    if mode == "overwrite":
+        if records.isEmpty():
+            raise NoDataError
+        return table.overwrite(records, BY_DAY)
+    if mode != "append" and table.exists():
+        if mode == "ignore":
+            return 0
+        raise FileExistsError(f"{table} already exists")
+    loaded = table.append(records, BY_DAY)
+    if not loaded:
+        raise NoDataError
+    return loaded
+
+
 def ingest_landing_folder(
     lake: Lakehouse,
     folder: str,
@@ -118,15 +160,14 @@ def ingest_landing_folder(
     run_time: datetime | None = None,
 ) -> int:
     """Append a folder of JSON Lines files; lines that don't fit go to ``<table_name>_corrupt``."""
-    table = lake.bronze(table_name)
-    clock = literal(run_time or datetime.now(UTC))
+    table, clock = lake.bronze(table_name), F.lit(run_time or datetime.now(UTC))
     with audited(lake, BRONZE, table_name) as run:
-        # All rows belong to one day, so they are appended without being shuffled by day.
-        table.create(stamped(schema), BY_DAY)
+        # All rows belong to one day, so they are inserted without being shuffled by day.
+        table.accommodate(stamped(schema), BY_DAY)
         with cached(parse_lines(read_lines(lake.spark, folder), schema, clock)) as parsed:
             run.record_count, _ = side_by_side(
                 lake.spark,
-                partial(table.append, good_records(parsed)),
+                partial(table.insert, good_records(parsed)),
                 partial(corrupt_table(lake, table_name).append, corrupt_lines(parsed)),
             )
     return run.record_count
@@ -139,7 +180,7 @@ def corrupt_table(lake: Lakehouse, table_name: str) -> Table:
 def fetch_outcomes(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> DataFrame:
     """Every fetch as a bronze run of its own: the audit columns, ``response_id`` and ``cause``."""
     return diagnose(responses, id_fields).selectExpr(
-        "concat('fetch:', response_id) AS audit_id",
+        "concat('fetch-', response_id) AS audit_id",
         f"'{BRONZE}' AS layer",
         "table_name",
         f"if(cause IS NULL, '{SUCCESS}', '{FAILED}') AS status",
@@ -147,8 +188,8 @@ def fetch_outcomes(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -
         "fetched_at AS start_time",
         "fetched_at AS end_time",
         f"""CASE WHEN cause IS NULL THEN ''
-                 WHEN cause = 'not_records' THEN 'The response is not an array of objects'
-                 WHEN cause = 'bad_id' THEN 'An id in the response is not a 64-bit integer'
+                 WHEN cause = 'not_records' THEN '{NOT_RECORDS}'
+                 WHEN cause = 'bad_id' THEN '{BAD_ID}'
                  ELSE '{NO_DATA}' END AS error_message""",
         "response_id",
         "cause",
@@ -163,24 +204,3 @@ def audit_fetches(lake: Lakehouse, responses: DataFrame) -> None:
             partial(lake.config(FETCH_OUTCOMES).append, outcomes),
             partial(append_audit_rows, lake, outcomes),
         )
-
-
-def _stored_schema(table: Table) -> StructType | None:
-    return table.read().schema if table.exists() else None
-
-
-def _load(table: Table, records: DataFrame, mode: str) -> int:
-    if mode not in WRITE_MODES:
-        raise ValueError(f"Unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}")
-    if mode == "overwrite":
-        if records.isEmpty():
-            raise NoDataError
-        return table.overwrite(records, BY_DAY)
-    if mode != "append" and table.exists():
-        if mode == "ignore":
-            return 0
-        raise FileExistsError(f"{table} already exists")
-    loaded = table.append(records, BY_DAY)
-    if not loaded:
-        raise NoDataError
-    return loaded

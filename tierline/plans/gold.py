@@ -7,14 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tierline.lakehouse import Lakehouse
-from tierline.plans.audit import GOLD, audited
+from tierline.plans.audit import audited
 from tierline.reports import counts
+from tierline.schemas import GOLD
 from tierline.session import side_by_side
 
 GOLD_AGGREGATION = "gold_aggregation"
 
 
 class CountTable(NamedTuple):
+    """A gold table and its two columns."""
+
     name: str
     key: str
     total: str
@@ -55,7 +58,7 @@ def read_gold(lake: Lakehouse) -> GoldTables:
 
 
 def read_counts(lake: Lakehouse, table: CountTable) -> DataFrame:
-    return lake.gold(table.name).read().selectExpr(table.key, table.total)
+    return lake.gold(table.name).read().select(table.key, table.total)
 
 
 def publish(lake: Lakehouse, table_name: str, report: DataFrame) -> DataFrame:

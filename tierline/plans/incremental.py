@@ -7,18 +7,28 @@ changes are journaled before they are applied, so the retry completes them exact
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tierline.functions.sql import named, quoted, unused_name
+from tierline.functions.names import quoted, unused_name
 from tierline.lakehouse import Lakehouse
 from tierline.operators.skew import HotKeys
-from tierline.operators.split import CLEAN, DUPLICATES, QUARANTINE, Split, SplitRules, split
-from tierline.plans.audit import GOLD, SILVER, audited
+from tierline.operators.split import (
+    CLEAN,
+    DUPLICATES,
+    QUARANTINE,
+    Split,
+    SplitRules,
+    label_names,
+    split,
+)
+from tierline.operators.unions import labelled_union, union_all
+from tierline.plans.audit import audited
 from tierline.plans.gold import (
     COMMENTS_PER_POST,
     COUNT_TABLES,
@@ -26,25 +36,27 @@ from tierline.plans.gold import (
     USER_ACTIVITY,
     USER_ENGAGEMENT,
     CountTable,
-    read_counts,
 )
-from tierline.plans.silver import RUN_ID, silver_table
+from tierline.plans.silver import set_aside, silver_table
 from tierline.reports.counts import authors
+from tierline.schemas import GOLD, SILVER
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import BucketLayout, KeyedTable, KeySet, journaled
+from tierline.sources.keyed_tables import KeyedTable, KeySet, journaled
 
 
 @dataclass(frozen=True)
 class CleanChanges:
-    """The rows that an increment put into or took out of a clean table."""
+    """What an increment did to a clean table: the ``rows`` that entered it or left it."""
 
+    table: KeyedTable
     rows: DataFrame
-    sign: str
+    has_entered: Column
     row_count: int
+    entered_count: int
 
     def signed(self, *columns: str) -> DataFrame:
         """The columns and ``change``: 1 for a row that entered, -1 for one that left."""
-        return self.rows.selectExpr(*columns, f"{self.sign} AS change")
+        return self.rows.select(*columns, F.when(self.has_entered, 1).otherwise(-1).alias("change"))
 
 
 def merge_increment(
@@ -55,7 +67,6 @@ def merge_increment(
     keys: Sequence[str] = ("id",),
     required: Sequence[str] | Mapping[str, str] | None = None,
     keep_duplicates: bool = False,
-    layout: BucketLayout = BucketLayout(),
 ) -> CleanChanges:
     """Merge bronze rows into ``<table>_clean`` and ``<table>_quarantine``.
 
@@ -67,73 +78,67 @@ def merge_increment(
     row counts the rows that entered the clean table.
     """
     with audited(lake, SILVER, table_name) as run:
-        merge = _SilverMerge(lake, table_name, increment, SplitRules(keys, required), layout)
-        changes, run.record_count = merge.apply(increment_id, keep_duplicates)
+        merge = _SilverMerge(lake, table_name, increment, SplitRules(keys, required))
+        changes = merge.apply(increment_id, keep_duplicates)
+        run.record_count = changes.entered_count
     return changes
 
 
 class _SilverMerge:
     """A move is a row with the table it is in (its origin, null if new) and the one it goes to."""
 
-    def __init__(
-        self,
-        lake: Lakehouse,
-        table_name: str,
-        increment: DataFrame,
-        rules: SplitRules,
-        layout: BucketLayout,
-    ):
+    def __init__(self, lake: Lakehouse, table_name: str, increment: DataFrame, rules: SplitRules):
         rules.check(increment.columns)
         self._spark = lake.spark
         self._table = partial(silver_table, lake, table_name)
         self._increment = increment
         self._rules = rules
         self._origin = unused_name("origin", increment.columns)
-        self._destination, self._reason = Split.label_names(increment.columns)
+        self._destination, self._reason = label_names(increment.columns)
         with_reason = StructType([*increment.schema, StructField(self._reason, StringType())])
         self._current = {
-            CLEAN: KeyedTable(self._table(CLEAN), increment.schema, rules.keys, layout),
-            QUARANTINE: KeyedTable(self._table(QUARANTINE), with_reason, rules.keys, layout),
+            CLEAN: KeyedTable(self._table(CLEAN), increment.schema, rules.keys),
+            QUARANTINE: KeyedTable(self._table(QUARANTINE), with_reason, rules.keys),
         }
 
-    def apply(self, increment_id: str, keep_duplicates: bool) -> tuple[CleanChanges, int]:
-        facts = {"entered": f"count_if({self._destination} = '{CLEAN}')"}
-        for name, table in self._current.items():
-            facts[f"{name}_moves"] = f"count_if({self._touches(name)})"
-            facts[f"{name}_buckets"] = f"collect_set(if({self._touches(name)}, {table.bucket}, NULL))"
-        find_moves = partial(self._find_moves, keep_duplicates)
-        moves, found = journaled(self._table("changes"), increment_id, find_moves, **facts)
+    def apply(self, increment_id: str, keep_duplicates: bool) -> CleanChanges:
+        enters_clean = F.col(self._destination) == CLEAN
+        moves, facts = journaled(
+            self._table("changes"),
+            increment_id,
+            partial(self._find_moves, keep_duplicates),
+            entered=F.count_if(enters_clean),
+            **{name: table.extent(self._touches(name)) for name, table in self._current.items()},
+        )
         arrivals = Split(moves.drop(self._origin), self._destination, self._reason)
 
-        def update(name: str) -> None:
-            touching = moves.where(self._touches(name))
-            keys = KeySet(touching, found[f"{name}_buckets"], found[f"{name}_moves"])
+        def update(name: str) -> KeySet:
+            keys = KeySet(moves.where(self._touches(name)), *facts[name])
             self._current[name].replace(keys, arrivals.part(name))
+            return keys
 
-        def set_aside() -> None:
+        def log_duplicates() -> None:
             if keep_duplicates:
-                run_id = unused_name(RUN_ID, self._increment.columns)
-                self._table(DUPLICATES).replace_partition(arrivals.duplicates, run_id, increment_id)
+                set_aside(self._table(DUPLICATES), arrivals.part(DUPLICATES), increment_id)
 
-        side_by_side(self._spark, partial(update, CLEAN), partial(update, QUARANTINE), set_aside)
-        sign = f"if({self._destination} = '{CLEAN}', 1, -1)"
-        changes = CleanChanges(moves.where(self._touches(CLEAN)), sign, found["clean_moves"])
-        return changes, found["entered"]
+        changed, _, _ = side_by_side(
+            self._spark, partial(update, CLEAN), partial(update, QUARANTINE), log_duplicates
+        )
+        clean = self._current[CLEAN]
+        return CleanChanges(clean, changed.rows, enters_clean, changed.row_count, facts["entered"])
 
-    def _touches(self, name: str) -> str:
-        return f"'{name}' IN ({self._origin}, {self._destination})"
+    def _touches(self, name: str) -> Column:
+        return F.expr(f"'{name}' IN ({self._origin}, {self._destination})")
 
     def _find_moves(self, keep_duplicates: bool) -> DataFrame:
-        keys, hot = side_by_side(
+        hot, clean, quarantined = side_by_side(
             self._spark,
-            partial(self._current[CLEAN].keys_of, self._increment),
             partial(HotKeys.find, self._increment, quoted(self._rules.keys)),
+            partial(self._current[CLEAN].matching, self._increment),
+            partial(self._current[QUARANTINE].matching, self._increment),
         )
-        clean, quarantined = (
-            table.lookup(keys).drop(self._reason).selectExpr("*", f"'{name}' AS {self._origin}")
-            for name, table in self._current.items()
-        )
-        contenders = clean.unionByName(quarantined, True).unionByName(self._increment, True)
+        stored = {CLEAN: clean, QUARANTINE: quarantined.drop(self._reason)}
+        contenders = union_all([labelled_union(self._origin, stored), self._increment])
         # The origin breaks the last tie, so a stored row isn't replaced by a copy of itself.
         ranked = split(contenders, self._rules, carried=[self._origin], hot=hot).rows
         no_move = self._origin if keep_duplicates else f"coalesce({self._origin}, '{DUPLICATES}')"
@@ -141,110 +146,104 @@ class _SilverMerge:
 
 
 def refresh_gold(
-    lake: Lakehouse,
-    new_posts: DataFrame,
-    new_comments: DataFrame,
-    increment_id: str,
-    layout: BucketLayout = BucketLayout(),
+    lake: Lakehouse, new_posts: DataFrame, new_comments: DataFrame, increment_id: str
 ) -> None:
     """Merge new bronze posts and comments into silver, and adjust all three gold tables.
 
-    An author's engagement changes in two ways: comments come or go on posts that are now theirs,
-    and posts come or go with the comments that they had before. The audit row of gold counts the
-    totals that changed.
+    The audit row of gold counts the totals that changed.
     """
     posts, comments, counts = side_by_side(
         lake.spark,
-        partial(merge_increment, lake, "posts", new_posts, increment_id, layout=layout),
-        partial(merge_increment, lake, "comments", new_comments, increment_id, layout=layout),
-        partial(_StoredCounts, lake, COUNT_TABLES, layout),
+        partial(merge_increment, lake, "posts", new_posts, increment_id),
+        partial(merge_increment, lake, "comments", new_comments, increment_id),
+        partial(_StoredCounts, lake, COUNT_TABLES),
     )
     with audited(lake, GOLD, GOLD_AGGREGATION) as run:
-        by_post = _net(comments.signed("postid"))
-        through_comments = by_post.join(authors(silver_table(lake, "posts", CLEAN).read()), "postid")
-        through_posts = posts.signed("id AS postid", "userid").join(
-            read_counts(lake, COMMENTS_PER_POST), "postid"
-        )
-        by_author = through_comments.selectExpr("userid", "change").union(
-            through_posts.selectExpr("userid", "change * total_comments")
-        )
-        changes = {
-            USER_ACTIVITY: _net(posts.signed("userid")),
-            COMMENTS_PER_POST: by_post,
-            USER_ENGAGEMENT: _net(by_author),
-        }
-        run.record_count = counts.adjust(increment_id, changes, posts.row_count + comments.row_count)
+        run.record_count = 0
+        if posts.row_count or comments.row_count:
+            new_totals = partial(_all_new_totals, posts, comments, counts)
+            run.record_count = counts.store(increment_id, new_totals)
+
+
+def _all_new_totals(posts: CleanChanges, comments: CleanChanges, counts: _StoredCounts) -> DataFrame:
+    """An author's engagement changes in two ways: comments come or go on posts that are now
+    theirs, and posts come or go with the comments that they had before."""
+    by_post = comments.signed("postid")
+    by_owner = posts.signed("id", "userid").withColumnRenamed("id", "postid")
+    activity, per_post, commented, earlier_counts = side_by_side(
+        by_post.sparkSession,
+        partial(counts.new_totals, USER_ACTIVITY, by_owner),
+        partial(counts.new_totals, COMMENTS_PER_POST, by_post),
+        partial(posts.table.matching, by_post.withColumnRenamed("postid", "id")),
+        partial(counts.tables[COMMENTS_PER_POST].matching, by_owner),
+    )
+    through_comments = _net(by_post, "postid").join(authors(commented), "postid")
+    through_posts = by_owner.join(earlier_counts, "postid")
+    by_author = through_comments.select("userid", "change").union(
+        through_posts.selectExpr("userid", "change * total_comments")
+    )
+    engagement = counts.new_totals(USER_ENGAGEMENT, by_author, prune=False)
+    return union_all([activity, per_post, engagement])
 
 
-def refresh_comments_per_post(
-    lake: Lakehouse,
-    new_comments: DataFrame,
-    increment_id: str,
-    layout: BucketLayout = BucketLayout(),
-) -> None:
+def refresh_comments_per_post(lake: Lakehouse, new_comments: DataFrame, increment_id: str) -> None:
     """Merge new bronze comments into silver and adjust their counts, in a lake without posts."""
-    comments = merge_increment(lake, "comments", new_comments, increment_id, layout=layout)
+    comments, counts = side_by_side(
+        lake.spark,
+        partial(merge_increment, lake, "comments", new_comments, increment_id),
+        partial(_StoredCounts, lake, [COMMENTS_PER_POST]),
+    )
     with audited(lake, GOLD, GOLD_AGGREGATION) as run:
-        counts = _StoredCounts(lake, [COMMENTS_PER_POST], layout)
-        changes = {COMMENTS_PER_POST: _net(comments.signed("postid"))}
-        run.record_count = counts.adjust(increment_id, changes, comments.row_count)
+        new_totals = partial(counts.new_totals, COMMENTS_PER_POST, comments.signed("postid"))
+        run.record_count = counts.store(increment_id, new_totals)
 
 
-def _net(changes: DataFrame) -> DataFrame:
+def _net(changes: DataFrame, key: str) -> DataFrame:
     """One row per key whose changes don't cancel out."""
-    key, _ = changes.columns
-    return changes.groupBy(key).agg(*named(change="sum(change)")).where("change != 0")
+    return changes.groupBy(key).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 class _StoredCounts:
-    def __init__(self, lake: Lakehouse, tables: Sequence[CountTable], layout: BucketLayout):
+    """Gold tables whose totals change together."""
+
+    def __init__(self, lake: Lakehouse, tables: Sequence[CountTable]):
         self._spark = lake.spark
         self._journal = lake.gold("count_changes")
-        self._all_buckets = range(layout.buckets)
-        self._stored = {
-            table: KeyedTable(
-                lake.gold(table.name),
-                StructType().add(table.key, LongType()).add(table.total, LongType()),
-                [table.key],
-                layout,
-            )
-            for table in tables
-        }
+        self.tables = {}
+        for table in tables:
+            schema = StructType().add(table.key, LongType()).add(table.total, LongType())
+            self.tables[table] = KeyedTable(lake.gold(table.name), schema, [table.key])
 
-    def adjust(self, increment_id: str, changes: dict[CountTable, DataFrame], most_keys: int) -> int:
-        """Add the changes, of at most ``most_keys`` rows each, and remove keys that fall to 0.
+    def new_totals(self, table: CountTable, changes: DataFrame, prune: bool = True) -> DataFrame:
+        """The totals that the column ``change`` alters, those that fall to 0 included.
 
-        The journal holds new totals rather than differences, so applying it twice does no harm.
+        ``prune`` evaluates the changes once more, to find the buckets that needn't be read.
         """
-        if not most_keys:
-            return 0
+        stored, changes = self.tables[table], changes.select(table.key, "change")
+        buckets = stored.keys_of(changes).buckets if prune else None
+        return (
+            union_all([stored.read(buckets), changes])
+            .groupBy(table.key)
+            .agg(F.sum(table.total).alias("before"), F.sum("change").alias("change"))
+            .where("change != 0")
+            .selectExpr(table.key, f"coalesce(before, 0) + change AS {table.total}")
+        )
 
-        def new_totals() -> DataFrame:
-            parts = (self._new_totals(table, rows, most_keys) for table, rows in changes.items())
-            return reduce(DataFrame.union, parts)
+    def store(self, increment_id: str, new_totals: Callable[[], DataFrame]) -> int:
+        """Store the totals, remove the keys that fell to 0, and count both.
 
-        buckets = {
-            table.name: f"collect_set(if(gold_table = '{table.name}', bucket, NULL))"
-            for table in changes
+        The journal holds totals rather than differences, so applying it twice does no harm.
+        """
+        extents = {
+            table.name: stored.extent(F.isnotnull(table.total))
+            for table, stored in self.tables.items()
         }
-        totals, found = journaled(self._journal, increment_id, new_totals, rows="count(*)", **buckets)
-
-        def update(table: CountTable) -> None:
-            changed = totals.where(f"gold_table = '{table.name}'").selectExpr(
-                f"key_id AS {table.key}", f"total AS {table.total}"
-            )
-            keys = KeySet(changed, found[table.name], found["rows"])
-            self._stored[table].replace(keys, changed.where(f"{table.total} > 0"))
+        totals, facts = journaled(self._journal, increment_id, new_totals, **extents)
 
-        side_by_side(self._spark, *(partial(update, table) for table in changes))
-        return found["rows"]
+        def update(table: CountTable) -> int:
+            changed = totals.select(table.key, table.total).where(F.isnotnull(table.total))
+            keys = KeySet(changed, *facts[table.name])
+            self.tables[table].replace(keys, changed.where(f"{table.total} > 0"))
+            return keys.row_count
 
-    def _new_totals(self, table: CountTable, changes: DataFrame, most_keys: int) -> DataFrame:
-        stored = self._stored[table]
-        return (
-            stored.lookup(KeySet(changes, self._all_buckets, most_keys))
-            .union(changes)
-            .groupBy(table.key)
-            .agg(*named(total=f"sum({table.total})", bucket=stored.bucket))
-            .selectExpr(f"'{table.name}' AS gold_table", f"{table.key} AS key_id", "total", "bucket")
-        )
+        return sum(side_by_side(self._spark, *(partial(update, table) for table in self.tables)))

@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.sql import literal
 from tierline.lakehouse import Lakehouse
 from tierline.operators.dedup import latest_per_key
-from tierline.plans.audit import BRONZE, audited
-from tierline.schemas import INGESTION_DATE
-from tierline.session import cached, side_by_side
+from tierline.plans.audit import audited
+from tierline.schemas import BRONZE, INGESTION_DATE
+from tierline.session import side_by_side
 from tierline.sources.responses import for_table, read_records
 from tierline.sources.tables import clustered
+from tierline.staging import cached
 
 
 def reload_days(
@@ -28,10 +29,10 @@ def reload_days(
 ) -> int:
     """Replace the chosen days by the records fetched on them. A day without any ends up empty."""
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    opens, closes = (
-        literal(datetime.combine(day, time(), UTC)) for day in (first_day, last_day + timedelta(1))
+    on_those_days = F.col("fetched_at").between(
+        datetime.combine(first_day, time.min, UTC), datetime.combine(last_day, time.max, UTC)
     )
-    fetched = for_table(responses, table_name).where(f"fetched_at >= {opens} AND fetched_at < {closes}")
+    fetched = for_table(responses, table_name).where(on_those_days)
     with audited(lake, BRONZE, table_name) as run:
         records = clustered(read_records(fetched, schema), INGESTION_DATE)
         run.record_count = lake.bronze(table_name).replace_partitions(records, INGESTION_DATE, days)
@@ -46,7 +47,7 @@ def purge_superseded(
     Every key keeps its latest row, so silver finds the same clean and quarantined rows afterwards.
     """
     table = lake.bronze(table_name)
-    is_old = f"{INGESTION_DATE} < {literal(before)}"
+    is_old = F.col(INGESTION_DATE) < before
     with audited(lake, BRONZE, f"{table_name}_purge") as run:
         history = table.read()
         with cached(latest_per_key(history, keys).where(is_old)) as survivors:
@@ -55,11 +56,12 @@ def purge_superseded(
                 lambda: _rows_per_day(history.where(is_old)),
                 lambda: _rows_per_day(survivors),
             )
-            shrinking = [day for day, rows in stored.items() if rows > kept.get(day, 0)]
-            table.replace_partitions(clustered(survivors, INGESTION_DATE), INGESTION_DATE, shrinking)
+            shrunk = [day for day, rows in stored.items() if rows > kept.get(day, 0)]
+            table.replace_partitions(clustered(survivors, INGESTION_DATE), INGESTION_DATE, shrunk)
         run.record_count = sum(stored.values()) - sum(kept.values())
     return run.record_count
 
 
 def _rows_per_day(rows: DataFrame) -> dict[date, int]:
+    """One entry per partition of the table."""
     return dict(rows.groupBy(INGESTION_DATE).count().collect())

@@ -7,28 +7,31 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import literal, quoted, storable_name, unused_name
+from tierline.functions.names import quoted, storable_name, unused_name
 from tierline.lakehouse import Lakehouse
 from tierline.operators.split import (
     CLEAN,
     DESTINATIONS,
     DUPLICATES,
     QUARANTINE,
-    Split,
     SplitRules,
+    label_names,
     require_columns,
     split,
 )
-from tierline.plans.audit import SILVER, audited
-from tierline.schemas import INGESTION_DATE
-from tierline.session import cached, side_by_side
+from tierline.operators.unions import labelled_union
+from tierline.plans.audit import audited
+from tierline.schemas import INGESTION_DATE, RUN_ID, SILVER
+from tierline.session import side_by_side
 from tierline.sources.tables import Table
+from tierline.staging import cached, collect_at_most
 
-RUN_ID = "run_id"
+MAX_CONFIGURED_JOBS = 10_000
 
 # Rules that require only the identifying columns, with the reason given for each.
 POST_KEY_RULES = SplitRules(
@@ -44,6 +47,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SplitCounts:
+    """The rows that one run wrote to each table."""
+
     clean: int
     quarantine: int
     duplicates: int
@@ -58,6 +63,11 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def set_aside(table: Table, rows: DataFrame, run_id: str) -> int:
+    """Append the rows of one run, in place of any that an earlier attempt at it has left."""
+    return table.replace_partition(rows, unused_name(RUN_ID, rows.columns), run_id)
+
+
 def refine(
     lake: Lakehouse,
     table_name: str,
@@ -83,19 +93,19 @@ def refine(
     if key_column is not None:
         rules = replace(rules, keys=[key_column] if isinstance(key_column, str) else key_column)
     run_id = run_id or new_run_id()
-    table = partial(silver_table, lake, target or table_name)
 
-    def set_aside(destination: str, rows: DataFrame) -> int:
-        return table(destination).replace_partition(rows, unused_name(RUN_ID, rows.columns), run_id)
+    def write(destination: str) -> int:
+        table, rows = silver_table(lake, target or table_name, destination), parts.part(destination)
+        return table.overwrite(rows) if destination == CLEAN else set_aside(table, rows, run_id)
 
     with audited(lake, SILVER, table_name) as run:
         parts = split(_read_history(lake.bronze(table_name), columns, as_of), rules)
         with cached(parts.rows):
-            quarantined = set_aside(QUARANTINE, parts.quarantine)
+            quarantined = write(QUARANTINE)
             run.record_count, superseded = side_by_side(
                 lake.spark,
-                lambda: table(CLEAN).overwrite(parts.clean),
-                lambda: set_aside(DUPLICATES, parts.duplicates) if rules.keep_duplicates else 0,
+                lambda: write(CLEAN),
+                lambda: write(DUPLICATES) if rules.keep_duplicates else 0,
             )
     return SplitCounts(run.record_count, quarantined, superseded)
 
@@ -105,10 +115,10 @@ def _read_history(table: Table, columns: Sequence[str] | None, as_of: date | Non
         raise LookupError(f"The bronze table {table} does not exist")
     history = table.read()
     if as_of:
-        history = history.where(f"{INGESTION_DATE} <= {literal(as_of)}")
+        history = history.where(F.col(INGESTION_DATE) <= as_of)
     if columns:
         require_columns(history.columns, columns)
-        history = history.selectExpr(*quoted(columns))
+        history = history.select(*quoted(columns))
     return history
 
 
@@ -116,9 +126,8 @@ def read_split(lake: Lakehouse, table_name: str) -> DataFrame:
     """The stored silver tables of one source together, with a column ``destination``."""
     tables = {name: silver_table(lake, table_name, name) for name in DESTINATIONS}
     stored = {name: table.read() for name, table in tables.items() if table.exists()}
-    destination, _ = Split.label_names(stored[CLEAN].columns)
-    parts = (rows.selectExpr(f"'{name}' AS {destination}", "*") for name, rows in stored.items())
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    destination, _ = label_names(stored[CLEAN].columns)
+    return labelled_union(destination, stored)
 
 
 @dataclass(frozen=True)
@@ -146,7 +155,7 @@ def run_configured_jobs(lake: Lakehouse, configs: DataFrame) -> dict[SilverJob,
     )
     jobs = [
         SilverJob(job_id, name, SplitRules((key,), None if required is None else tuple(required)))
-        for job_id, name, key, required in enabled.collect()
+        for job_id, name, key, required in collect_at_most(enabled, MAX_CONFIGURED_JOBS, "jobs")
     ]
 
     def attempt(job: SilverJob) -> SplitCounts | None:

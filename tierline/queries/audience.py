@@ -14,7 +14,8 @@ from tierline.sources.data_folder import DataFolder
 def distinct_commenters(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated commenters per day, per week and overall, from one stored sketch per day."""
     daily = sketches.daily_commenter_sketches(DataFolder(spark, folder).comments)
-    return sketches.commenters_per_period(publish(Lakehouse.scratch(spark), "commenter_sketches", daily))
+    stored = publish(Lakehouse.scratch(spark), "commenter_sketches", daily)
+    return sketches.commenters_per_period(stored)
 
 
 def hot_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,20 +5,22 @@ from __future__ import annotations
 from contextlib import suppress
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from tierline.functions.sql import literal, named, quote
+from tierline.functions.names import quote
 from tierline.lakehouse import Lakehouse
+from tierline.operators.unions import labelled_union
 from tierline.plans import bronze, maintenance
-from tierline.plans.bronze import BY_DAY, LoadedEndpoint, NoDataError
-from tierline.queries.shared import (
+from tierline.plans.bronze import BY_DAY, NoDataError
+from tierline.queries.shared import no_rows
+from tierline.queries.sql_fragments import (
     COMMENT_FIELDS,
     POST_FIELDS,
-    SILVER,
+    SILVER_TABLES,
     parsed_lines_sql,
     records_sql,
-    union_all,
 )
 from tierline.reports import fetches
 from tierline.schemas import COMMENT, ID_FIELDS, POST, PROFILE, json_name
@@ -85,22 +87,27 @@ def ingest_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Every endpoint loaded without a schema: the stored columns, their types and their fill."""
     lake = Lakehouse.scratch(spark)
     endpoints = bronze.ingest_every_endpoint(lake, DataFolder(spark, folder).responses)
-    nothing = spark.sql(
-        """SELECT '' AS table_name, '' AS column_name, '' AS data_type, 0L AS table_rows,
-                  0L AS filled_rows LIMIT 0"""
-    )
-    return union_all([nothing, *(_stored_columns(lake, each) for each in endpoints if each.schema)])
-
+    reports = {
+        endpoint.name: _stored_columns(lake.bronze(endpoint.table_name).read(), endpoint.schema)
+        for endpoint in endpoints
+        if endpoint.schema
+    }
+    if not reports:
+        names = dict.fromkeys(["table_name", "column_name", "data_type"], "string")
+        return no_rows(spark, **names, table_rows="bigint", filled_rows="bigint")
+    return labelled_union("table_name", reports)
+
+
+def _stored_columns(rows: DataFrame, fields: StructType) -> DataFrame:
+    def described(field: StructField) -> Column:
+        return F.struct(
+            F.lit(json_name(field)).alias("column_name"),
+            F.lit(_type_family(rows.schema[field.name].dataType)).alias("data_type"),
+            F.count("*").alias("table_rows"),
+            F.count(quote(field.name)).alias("filled_rows"),
+        )
 
-def _stored_columns(lake: Lakehouse, endpoint: LoadedEndpoint) -> DataFrame:
-    rows = lake.bronze(endpoint.table_name).read()
-    columns = ", ".join(
-        f"""struct({literal(endpoint.name)}, {literal(json_name(field))},
-                   '{_type_family(rows.schema[field.name].dataType)}',
-                   count(*), count({quote(field.name)}))"""
-        for field in endpoint.schema
-    )
-    return rows.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+    return rows.select(F.array(*map(described, fields)).alias("all")).select(F.inline("all"))
 
 
 def _type_family(data_type: DataType) -> str:
@@ -150,7 +157,7 @@ def fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     bronze.audit_fetches(lake, DataFolder(spark, folder).responses)
     outcomes = lake.config(bronze.FETCH_OUTCOMES).read()
-    return outcomes.selectExpr(
+    return outcomes.select(
         "response_id", "table_name", "status", "cause", "record_count", "error_message"
     )
 
@@ -171,8 +178,8 @@ FETCH_AUDIT_SQL = f"""
     SELECT response_id, table_name, if(cause IS NULL, 'SUCCESS', 'FAILED') AS status, cause,
            record_count,
            CASE WHEN cause IS NULL THEN ''
-                WHEN cause = 'not_records' THEN 'The response is not an array of objects'
-                WHEN cause = 'bad_id' THEN 'An id in the response is not a 64-bit integer'
+                WHEN cause = 'not_records' THEN '{bronze.NOT_RECORDS}'
+                WHEN cause = 'bad_id' THEN '{bronze.BAD_ID}'
                 ELSE 'No data fetched from API' END AS error_message
     FROM judged"""
 
@@ -221,16 +228,16 @@ def widen_history(
     """The history of posts after two more loads, which bring new fields as new columns."""
     data, lake = DataFolder(spark, folder), Lakehouse.scratch(spark)
     lake.bronze("posts").append(data.posts, BY_DAY)
-    for comparison in ("<", ">="):
-        responses = data.responses.where(f"fetched_at {comparison} {literal(second_load)}")
+    in_first_load, ids = F.col("fetched_at") < second_load, ["id", "userId"]
+    for responses in map(data.responses.where, [in_first_load, ~in_first_load]):
         with suppress(NoDataError):
-            bronze.ingest(lake, responses, "posts", POST, keep_new_fields=True, id_fields=["id", "userId"])
+            bronze.ingest(lake, responses, "posts", POST, keep_new_fields=True, id_fields=ids)
     posts = lake.bronze("posts").read()
     added = (
-        f"try_cast({name if name in posts.columns else 'NULL'} AS {data_type}) AS {name}"
+        (F.col(name) if name in posts.columns else F.lit(None)).try_cast(data_type).alias(name)
         for name, data_type in (("category", "string"), ("likes", "bigint"))
     )
-    return posts.selectExpr(*data.posts.columns, *added)
+    return posts.select(*data.posts.columns, *added)
 
 
 WIDEN_HISTORY_SQL = f"""
@@ -252,12 +259,14 @@ def reload_days(
     table.append(data.comments, BY_DAY)
     for _ in range(2):
         maintenance.reload_days(lake, data.responses, "comments", COMMENT, first_day, last_day)
-    return table.read().groupBy("ingestion_date").agg(
-        *named(
-            row_count="count(*)",
-            distinct_ids="count(DISTINCT id)",
-            first_time="min(ingestion_time)",
-            last_time="max(ingestion_time)",
+    return (
+        table.read()
+        .groupBy("ingestion_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.min("ingestion_time").alias("first_time"),
+            F.max("ingestion_time").alias("last_time"),
         )
     )
 
@@ -282,12 +291,13 @@ def purge_history(spark: SparkSession, folder: str, before: date = date(2025, 4,
         data.comments.selectExpr("ingestion_date", "1 AS had", "0 AS has")
         .union(table.read().selectExpr("ingestion_date", "0", "1"))
         .groupBy("ingestion_date")
-        .agg(*named(rows_before="sum(had)", rows_kept="sum(has)", rows_deleted="sum(had - has)"))
+        .agg(F.sum("had").alias("rows_before"), F.sum("has").alias("rows_kept"))
+        .selectExpr("*", "rows_before - rows_kept AS rows_deleted")
     )
 
 
 PURGE_HISTORY_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT ingestion_date, count(*) AS rows_before,
            count(*) FILTER (place = 1 OR ingestion_date >= '2025-04-01') AS rows_kept,
            rows_before - rows_kept AS rows_deleted

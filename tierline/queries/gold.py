@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import literal
 from tierline.lakehouse import Lakehouse
 from tierline.operators.dedup import latest_per_key
-from tierline.operators.skew import HotKeys
 from tierline.operators.split import clean_rows
 from tierline.plans import gold
 from tierline.plans.incremental import refresh_gold
-from tierline.queries.shared import GOLD_COUNTS, POST_ORDER, SILVER, silver_sql, stacked
+from tierline.queries.shared import stacked
+from tierline.queries.sql_fragments import GOLD_COUNTS, POST_ORDER, SILVER_TABLES, silver_sql
 from tierline.reports import counts, engagement
-from tierline.session import materialize, side_by_side
+from tierline.session import side_by_side
 from tierline.sources.data_folder import DataFolder
+from tierline.staging import materialize
 
-_COUNTED_POSTS = f"""{SILVER},
+_COUNTED_POSTS = f"""{SILVER_TABLES},
     counted AS (
         SELECT p.id AS postid, p.userid, p.title, count(c.id) AS total_comments
         FROM posts p LEFT JOIN comments c ON c.postid = p.id GROUP BY ALL)"""
@@ -45,7 +46,7 @@ def aggregation(spark: SparkSession, folder: str) -> DataFrame:
     return stacked(gold.aggregate(lake, "posts_clean", "comments_clean"))
 
 
-AGGREGATION_SQL = f"WITH {SILVER} {GOLD_COUNTS}"
+AGGREGATION_SQL = f"WITH {SILVER_TABLES} {GOLD_COUNTS}"
 
 
 def incremental_refresh(
@@ -54,14 +55,14 @@ def incremental_refresh(
     """Stored engagement before and after the recent days are merged in, which is done twice."""
     data, lake = DataFolder(spark, folder), Lakehouse.scratch(spark)
 
-    def apply(increment_id: str, comparison: str) -> DataFrame:
-        days = f"ingestion_date {comparison} {literal(since)}"
+    def apply(increment_id: str, days: Column) -> DataFrame:
         refresh_gold(lake, data.posts.where(days), data.comments.where(days), increment_id)
         return gold.read_counts(lake, gold.USER_ENGAGEMENT)
 
-    before = materialize(apply("initial", "<")).toDF("userid", "comments_before")
-    apply("recent", ">=")
-    after = apply("recent-again", ">=").toDF("userid", "comments_after")
+    recent = F.col("ingestion_date") >= since
+    before = materialize(apply("initial", ~recent)).toDF("userid", "comments_before")
+    apply("recent", recent)
+    after = apply("recent-again", recent).toDF("userid", "comments_after")
     action = """CASE WHEN comments_before = 0 THEN 'insert'
                      WHEN comments_after = 0 THEN 'delete'
                      WHEN comments_before = comments_after THEN 'keep'
@@ -80,7 +81,7 @@ INCREMENTAL_REFRESH_SQL = f"""
            CASE WHEN comments_before = 0 THEN 'insert' WHEN comments_after = 0 THEN 'delete'
                 WHEN comments_before = comments_after THEN 'keep' ELSE 'update' END AS action
     FROM (WITH {_EARLIER_SILVER} {_ENGAGEMENT}) was
-    FULL JOIN (WITH {SILVER} {_ENGAGEMENT}) now USING (userid)"""
+    FULL JOIN (WITH {SILVER_TABLES} {_ENGAGEMENT}) now USING (userid)"""
 
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def user_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USER_ACTIVITY_SQL = f"""
-    WITH {SILVER} SELECT userid, count(*) AS total_posts FROM latest_posts GROUP BY 1"""
+    WITH {SILVER_TABLES} SELECT userid, count(*) AS total_posts FROM latest_posts GROUP BY 1"""
 
 
 def comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +99,7 @@ def comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMENTS_PER_POST_SQL = f"""
-    WITH {SILVER} SELECT postid, count(*) AS total_comments FROM latest_comments GROUP BY 1"""
+    WITH {SILVER_TABLES} SELECT postid, count(*) AS total_comments FROM latest_comments GROUP BY 1"""
 
 
 def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,20 +109,20 @@ def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USER_ENGAGEMENT_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT p.userid, count(*) AS comments_received
     FROM latest_comments c JOIN latest_posts p ON c.postid = p.id GROUP BY 1"""
 
 
 def comment_post_detail(spark: SparkSession, folder: str) -> DataFrame:
     """A gold table with every clean comment beside its clean post."""
-    hot_posts = HotKeys.find(DataFolder(spark, folder).comments, ["postid"])
-    detail = engagement.comments_beside_posts(*_clean(spark, folder), hot_posts)
+    history = DataFolder(spark, folder).comments
+    detail = engagement.comments_beside_posts(*_clean(spark, folder), skewed_like=history)
     return gold.publish(Lakehouse.scratch(spark), "comment_post_detail", detail)
 
 
 COMMENT_POST_DETAIL_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT c.id AS comment_id, c.name AS comment_name, c.email, c.body AS comment_body,
            c.ingestion_time AS comment_ingestion_time, c.postid, p.userid, p.title AS post_title,
            p.body AS post_body, p.ingestion_time AS post_ingestion_time
@@ -161,7 +162,7 @@ def engagement_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ENGAGEMENT_RANKING_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT *, rank() OVER from_top AS engagement_rank,
            comments_received / sum(comments_received) OVER () AS share,
            sum(comments_received) OVER from_top / sum(comments_received) OVER () AS cumulative_share
@@ -187,7 +188,7 @@ def daily_engagement_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_ENGAGEMENT_TREND_SQL = f"""
-    WITH {SILVER},
+    WITH {SILVER_TABLES},
     daily AS (
         SELECT p.userid, arrival_date, count(*) AS new_comments
         FROM comments c JOIN posts p ON c.postid = p.id
@@ -208,7 +209,7 @@ def engagement_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ENGAGEMENT_AT_ARRIVAL_SQL = f"""
-    WITH {SILVER},
+    WITH {SILVER_TABLES},
     arrivals AS (
         SELECT postid, arrived_at FROM comments
         JOIN (SELECT id, min(ingestion_time) AS arrived_at FROM bronze_comments GROUP BY 1) USING (id)),

@@ -8,13 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.lakehouse import Lakehouse
 from tierline.plans.bronze import BY_DAY
-from tierline.queries.shared import (
-    COMMENT_ORDER,
-    POST_ORDER,
-    SILVER,
-    for_posts_and_comments,
-    silver_sql,
-)
+from tierline.queries.shared import for_posts_and_comments
+from tierline.queries.sql_fragments import COMMENT_ORDER, POST_ORDER, SILVER_TABLES, silver_sql
 from tierline.reports import history
 from tierline.sources.data_folder import DataFolder
 
@@ -41,7 +36,7 @@ POST_CHANGES_SQL = f"""
                     ELSE 'update' END AS change_type,
            was.userid AS old_userid, was.title AS old_title, was.body AS old_body,
            now.userid AS new_userid, now.title AS new_title, now.body AS new_body
-    FROM ({CLEAN_POSTS_AS_OF_SQL}) was FULL JOIN (WITH {SILVER} FROM posts) now USING (id)
+    FROM ({CLEAN_POSTS_AS_OF_SQL}) was FULL JOIN (WITH {SILVER_TABLES} FROM posts) now USING (id)
     WHERE (was.userid, was.title, was.body) IS DISTINCT FROM (now.userid, now.title, now.body)"""
 
 

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.queries.shared import for_posts_and_comments
-from tierline.reports import models, runs, sketches
+from tierline.reports import errors, models, runs, sketches
 from tierline.sources.data_folder import DataFolder
 
 TRAIN_BEFORE = datetime(2025, 4, 11, tzinfo=UTC)
@@ -121,9 +121,8 @@ TASK_ORDER_SQL = """
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every load found in bronze, checked against the audit row of its run."""
     data = DataFolder(spark, folder)
-    return runs.reconcile_loads(
-        for_posts_and_comments(data, runs.loads), data.runs.where("table_name IN ('posts', 'comments')")
-    )
+    their_runs = data.runs.where("table_name IN ('posts', 'comments')")
+    return runs.reconcile_loads(for_posts_and_comments(data, runs.loads), their_runs)
 
 
 LOAD_RECONCILIATION_SQL = """
@@ -193,4 +192,4 @@ def failure_risk(spark: SparkSession, folder: str, train_before: datetime = TRAI
 
 def error_families(spark: SparkSession, folder: str) -> DataFrame:
     """Every failed run with the family of related errors that it belongs to."""
-    return models.error_families(DataFolder(spark, folder).runs)
+    return errors.error_families(DataFolder(spark, folder).runs)

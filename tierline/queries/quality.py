@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.queries.shared import COMMENT_COLUMNS, POST_COLUMNS, SILVER, for_posts_and_comments
+from tierline.queries.shared import for_posts_and_comments
+from tierline.queries.sql_fragments import COMMENT_COLUMNS, POST_COLUMNS, SILVER_TABLES
 from tierline.reports import quality
 from tierline.sources.data_folder import DataFolder
 
-_BOTH_TABLES = f"""{SILVER},
+_BOTH_TABLES = f"""{SILVER_TABLES},
     both_tables AS (
         SELECT 'posts' AS table_name, id, ingestion_time, ingestion_date, place,
                {list(POST_COLUMNS)} AS names, [id::VARCHAR, userid::VARCHAR, title, body] AS content
@@ -96,7 +97,7 @@ def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ORPHAN_COMMENTS_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT id, postid, email, ingestion_time,
            if(EXISTS (FROM bronze_posts b WHERE b.id = c.postid), 'post_quarantined', 'post_missing')
                AS cause
@@ -110,7 +111,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LAYER_RECONCILIATION_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT c.ingestion_date, count(*) AS bronze_rows,
            count(*) FILTER (c.destination = 'duplicates') AS duplicate_rows,
            count(*) FILTER (c.destination = 'quarantine') AS quarantined_rows,

@@ -1,13 +1,15 @@
-"""Steps and SQL fragments that several queries have in common."""
+"""Steps that several queries have in common."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.lakehouse import Lakehouse
+from tierline.operators.unions import labelled_union
 from tierline.plans.gold import GoldTables
 from tierline.session import side_by_side
 from tierline.sources.data_folder import DataFolder
@@ -21,105 +23,20 @@ def lake_with_history(data: DataFolder, *table_names: str) -> Lakehouse:
     return lake
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)
-
-
 def for_posts_and_comments(data: DataFolder, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The same report on both bronze tables, told apart by ``table_name``."""
     posts, comments = side_by_side(
         data.spark, partial(report, data.posts), partial(report, data.comments)
     )
-    return posts.selectExpr("'posts' AS table_name", "*").union(comments.selectExpr("'comments'", "*"))
+    return labelled_union("table_name", {"posts": posts, "comments": comments})
 
 
 def stacked(gold: GoldTables) -> DataFrame:
     """The three gold tables as ``gold_table, key_id, total``."""
-    tables = (rows.selectExpr(f"'{name}'", "*") for name, rows in gold._asdict().items())
-    return union_all(tables).toDF("gold_table", "key_id", "total")
-
-
-POST_ORDER = "ingestion_time DESC, body DESC, ingestion_date DESC, title DESC, userid DESC"
-COMMENT_ORDER = (
-    "ingestion_time DESC, body DESC, email DESC, ingestion_date DESC, name DESC, postid DESC"
-)
-PROFILE_ORDER = """ingestion_time DESC, address IS NULL, address.city DESC, address.geo IS NULL,
-    address.geo.lat DESC, address.geo.lng DESC, email DESC, ingestion_date DESC, interests DESC,
-    rn DESC, score DESC, userid DESC, username DESC, verified DESC"""
-
-POST_COLUMNS = ("id", "userid", "title", "body")
-COMMENT_COLUMNS = ("id", "postid", "name", "email", "body")
-PROFILE_COLUMNS = ("userid", "username", "email", "address", "interests", "score", "rn", "verified")
-
-
-def split_sql(source: str, order: str, required: Iterable[str], key: str = "id") -> str:
-    """The rows of ``source`` with their ``place`` within the key, destination and error reason."""
-    first_null = " ".join(f"WHEN {name} IS NULL THEN '{name} is NULL'" for name in required)
-    return f"""
-        SELECT *,
-               CASE WHEN place > 1 THEN NULL {first_null} END AS error_reason,
-               CASE WHEN place > 1 THEN 'duplicates'
-                    WHEN error_reason IS NULL THEN 'clean' ELSE 'quarantine' END AS destination
-        FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place
-              FROM {source})"""
-
-
-def silver_sql(posts: str = "bronze_posts", comments: str = "bronze_comments") -> str:
-    """Common table expressions for the split, latest and clean rows of both tables."""
-    return f"""
-        split_posts AS ({split_sql(posts, POST_ORDER, POST_COLUMNS)}),
-        split_comments AS ({split_sql(comments, COMMENT_ORDER, COMMENT_COLUMNS)}),
-        latest_posts AS (FROM split_posts WHERE place = 1),
-        latest_comments AS (FROM split_comments WHERE place = 1),
-        posts AS (FROM split_posts WHERE destination = 'clean'),
-        comments AS (FROM split_comments WHERE destination = 'clean')"""
+    tables = {name: rows.toDF("key_id", "total") for name, rows in gold._asdict().items()}
+    return labelled_union("gold_table", tables)
 
 
-SILVER = silver_sql()
-
-GOLD_COUNTS = """
-    SELECT 'user_activity' AS gold_table, userid AS key_id, count(*) AS total FROM posts GROUP BY 2
-    UNION ALL SELECT 'comments_per_post', postid, count(*) FROM comments GROUP BY 2
-    UNION ALL SELECT 'user_engagement', p.userid, count(*)
-              FROM comments c JOIN posts p ON c.postid = p.id GROUP BY 2"""
-
-
-def records_sql(*id_fields: str) -> str:
-    """Common table expressions for all array ``elements`` and for the ``records`` that load."""
-    ids_fit = "".join(
-        f""" AND (coalesce(json_type(record, '$.{name}'), 'NULL') = 'NULL'
-                  OR json_type(record, '$.{name}') IN ('BIGINT', 'UBIGINT')
-                     AND try_cast(record ->> '$.{name}' AS BIGINT) IS NOT NULL)"""
-        for name in id_fields
-    )
-    return f"""
-        elements AS (
-            SELECT response_id, table_name, fetched_at AS ingestion_time,
-                   (fetched_at AT TIME ZONE 'UTC')::DATE AS ingestion_date,
-                   unnest(items) AS record, generate_subscripts(items, 1)::INT AS record_no
-            FROM (SELECT *, json_extract(CASE WHEN json_valid(payload) THEN payload END, '$[*]') AS items
-                  FROM api_responses WHERE http_status < 400)),
-        records AS (
-            FROM elements
-            QUALIFY bool_and(coalesce(json_type(record), 'NULL') = 'OBJECT' {ids_fit})
-                    OVER (PARTITION BY response_id))"""
-
-
-POST_FIELDS = """(record ->> '$.id')::BIGINT AS id, (record ->> '$.userId')::BIGINT AS userid,
-    record ->> '$.title' AS title, record ->> '$.body' AS body, ingestion_time, ingestion_date"""
-COMMENT_FIELDS = """(record ->> '$.id')::BIGINT AS id, (record ->> '$.postId')::BIGINT AS postid,
-    record ->> '$.name' AS name, record ->> '$.email' AS email, record ->> '$.body' AS body,
-    ingestion_time, ingestion_date"""
-
-
-def parsed_lines_sql(lines: str) -> str:
-    """The rows of ``lines`` with ``record``: their ``raw_line`` if it is a good comment."""
-    ids_fit = " AND ".join(
-        f"""(coalesce(json_type(parsed, '$.{name}'), 'NULL') = 'NULL'
-             OR json_type(parsed, '$.{name}') IN ('BIGINT', 'UBIGINT')
-                AND try_cast(parsed ->> '$.{name}' AS BIGINT) IS NOT NULL)"""
-        for name in ("id", "postId")
-    )
-    return f"""
-        SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' AND {ids_fit} THEN parsed END AS record
-        FROM (SELECT *, CASE WHEN json_valid(raw_line) THEN raw_line END AS parsed FROM {lines})"""
+def no_rows(spark: SparkSession, **types: str) -> DataFrame:
+    """An empty result with columns of the given types."""
+    return spark.range(0).select(*(F.lit(None).cast(t).alias(name) for name, t in types.items()))

@@ -6,34 +6,37 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import literal, named
 from tierline.lakehouse import Lakehouse
-from tierline.operators.split import CLEAN, SplitRules
+from tierline.operators.split import CLEAN, DUPLICATES, QUARANTINE, SplitRules
+from tierline.operators.unions import union_all
 from tierline.plans import silver
 from tierline.plans.incremental import merge_increment
-from tierline.plans.silver import RUN_ID
-from tierline.queries.shared import (
-    COMMENT_COLUMNS,
+from tierline.queries.shared import lake_with_history
+from tierline.queries.sql_fragments import (
     COMMENT_ORDER,
     POST_COLUMNS,
     POST_ORDER,
-    PROFILE_COLUMNS,
-    PROFILE_ORDER,
-    SILVER,
-    lake_with_history,
+    SILVER_TABLES,
+    profile_split_sql,
     split_sql,
-    union_all,
 )
+from tierline.schemas import COMMENT, FAILED, POST, RUN_ID, SUCCESS, stamped
 from tierline.sources.data_folder import DataFolder
 
 _POST_ROW = "id, userid, title, body, ingestion_time, ingestion_date"
 _COMMENT_ROW = "id, postid, name, email, body, ingestion_time, ingestion_date"
 
 
-def _refined(data: DataFolder, table_name: str, rules: SplitRules = SplitRules()) -> DataFrame:
+def _refined(
+    data: DataFolder,
+    table_name: str,
+    rules: SplitRules = SplitRules(),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     lake = lake_with_history(data, table_name)
-    silver.refine(lake, table_name, rules=rules)
+    silver.refine(lake, table_name, rules=rules, columns=columns)
     return silver.read_split(lake, table_name).drop(RUN_ID)
 
 
@@ -42,7 +45,7 @@ def split_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _refined(DataFolder(spark, folder), "posts")
 
 
-SPLIT_POSTS_SQL = f"WITH {SILVER} SELECT destination, {_POST_ROW}, error_reason FROM split_posts"
+SPLIT_POSTS_SQL = f"WITH {SILVER_TABLES} SELECT destination, {_POST_ROW}, error_reason FROM split_posts"
 
 
 def split_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +54,7 @@ def split_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SPLIT_COMMENTS_SQL = f"""
-    WITH {SILVER} SELECT destination, {_COMMENT_ROW}, error_reason FROM split_comments"""
+    WITH {SILVER_TABLES} SELECT destination, {_COMMENT_ROW}, error_reason FROM split_comments"""
 
 
 def split_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,16 +75,17 @@ def split_profiles(spark: SparkSession, folder: str) -> DataFrame:
 SPLIT_PROFILES_SQL = f"""
     SELECT destination, userid, username, email, address.city, rn, verified, ingestion_time,
            error_reason
-    FROM ({split_sql("bronze_profiles", PROFILE_ORDER, PROFILE_COLUMNS, "userid")})"""
+    FROM ({profile_split_sql("bronze_profiles")})"""
 
 
 def required_keys_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and quarantined posts when only the id and the author are required."""
-    return _refined(DataFolder(spark, folder), "posts", silver.POST_KEY_RULES)
+    declared = stamped(POST).names
+    return _refined(DataFolder(spark, folder), "posts", silver.POST_KEY_RULES, declared)
 
 
 REQUIRED_KEYS_POSTS_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT if(reason IS NULL, 'clean', 'quarantine') AS destination, {_POST_ROW},
            reason AS error_reason
     FROM (SELECT *, CASE WHEN id IS NULL THEN 'Missing ID'
@@ -91,11 +95,12 @@ REQUIRED_KEYS_POSTS_SQL = f"""
 
 def required_keys_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and quarantined comments when only the id, the post and the address are required."""
-    return _refined(DataFolder(spark, folder), "comments", silver.COMMENT_KEY_RULES)
+    declared = stamped(COMMENT).names
+    return _refined(DataFolder(spark, folder), "comments", silver.COMMENT_KEY_RULES, declared)
 
 
 REQUIRED_KEYS_COMMENTS_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT if(reason IS NULL, 'clean', 'quarantine') AS destination, {_COMMENT_ROW},
            reason AS error_reason
     FROM (SELECT *, CASE WHEN id IS NULL THEN 'Missing ID'
@@ -131,10 +136,11 @@ def repeated_runs(
     schedule = list(enumerate([*earlier_runs, None], start=1))
     for run_no, as_of in [*schedule, schedule[-1]]:
         silver.refine(lake, "posts", as_of=as_of, run_id=str(run_no))
+    written_by = F.coalesce(F.col(RUN_ID).cast("int"), F.lit(len(schedule)))
     return (
         silver.read_split(lake, "posts")
-        .groupBy("destination", *named(run_no=f"coalesce(int({RUN_ID}), {len(schedule)})"), "id")
-        .agg(*named(row_count="count(*)", newest_time="max(ingestion_time)"))
+        .groupBy("destination", written_by.alias("run_no"), "id")
+        .agg(F.count("*").alias("row_count"), F.max("ingestion_time").alias("newest_time"))
     )
 
 
@@ -151,23 +157,26 @@ REPEATED_RUNS_SQL = f"""
 def configured_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Every enabled job of ``job_configs``, with the rows that it stored or as FAILED."""
     data = DataFolder(spark, folder)
-    lake, configs = lake_with_history(data, "posts", "comments", "profiles"), data.read("job_configs")
-    outcomes = silver.run_configured_jobs(lake, configs)
-    succeeded = [job for job, counts in outcomes.items() if counts]
+    lake = lake_with_history(data, "posts", "comments", "profiles")
+    outcomes = silver.run_configured_jobs(lake, data.job_configs)
+    done = [job for job, counts in outcomes.items() if counts]
     stored = (
-        silver.read_split(lake, job.target).selectExpr(
-            f"{job.job_id}L", literal(job.table_name), "destination"
-        )
-        for job in succeeded
+        silver.read_split(lake, job.target).select(F.lit(job.job_id).alias("job_id"), "destination")
+        for job in done
     )
-    jobs = configs.where("enabled").selectExpr("job_id", "table_name", "'' AS destination")
-    ok = f"job_id IN ({', '.join(str(job.job_id) for job in succeeded) or 'NULL'})"
-    return union_all([jobs, *stored]).groupBy("job_id", "table_name").agg(
-        *named(
-            status=f"if({ok}, 'SUCCESS', 'FAILED')",
-            clean_rows=f"if({ok}, count_if(destination = 'clean'), NULL)",
-            quarantine_rows=f"if({ok}, count_if(destination = 'quarantine'), NULL)",
-            duplicate_rows=f"if({ok}, count_if(destination = 'duplicates'), NULL)",
+    enabled = data.job_configs.where("enabled").select("job_id", "table_name")
+    is_done = F.col("job_id").isin([job.job_id for job in done])
+    counted = {"clean_rows": CLEAN, "quarantine_rows": QUARANTINE, "duplicate_rows": DUPLICATES}
+    return (
+        union_all([enabled.withColumn("destination", F.lit("")), *stored])
+        .groupBy("job_id")
+        .agg(
+            F.max("table_name").alias("table_name"),
+            F.when(is_done, SUCCESS).otherwise(FAILED).alias("status"),
+            *(
+                F.when(is_done, F.count_if(F.col("destination") == destination)).alias(name)
+                for name, destination in counted.items()
+            ),
         )
     )
 
@@ -180,16 +189,16 @@ def incremental_upsert(
 ) -> DataFrame:
     """The clean comments, built from increments of which one comes late and is applied twice."""
     history, lake = DataFolder(spark, folder).comments, Lakehouse.scratch(spark)
-    late = f"BETWEEN {literal(late_from)} AND {literal(late_until)}"
+    day = F.col("ingestion_date")
     increments = {
-        "initial": f"< {literal(late_from)}",
-        "recent": f"> {literal(late_until)}",
-        "late": late,
-        "late-again": late,
+        "initial": day < late_from,
+        "recent": day > late_until,
+        "late": day.between(late_from, late_until),
+        "late-again": day.between(late_from, late_until),
     }
     for increment_id, days in increments.items():
-        merge_increment(lake, "comments", history.where(f"ingestion_date {days}"), increment_id)
-    return silver.silver_table(lake, "comments", CLEAN).read().selectExpr(*history.columns)
+        merge_increment(lake, "comments", history.where(days), increment_id)
+    return silver.silver_table(lake, "comments", CLEAN).read().select(*history.columns)
 
 
-INCREMENTAL_UPSERT_SQL = f"WITH {SILVER} SELECT {_COMMENT_ROW} FROM comments"
+INCREMENTAL_UPSERT_SQL = f"WITH {SILVER_TABLES} SELECT {_COMMENT_ROW} FROM comments"

@@ -5,21 +5,23 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import named
 from tierline.lakehouse import Lakehouse
+from tierline.operators.split import DUPLICATES
+from tierline.operators.unions import labelled_union
 from tierline.plans.gold import COMMENTS_PER_POST, read_counts, read_gold
 from tierline.plans.silver import read_split
-from tierline.queries.shared import (
+from tierline.queries.sql_fragments import (
     COMMENT_FIELDS,
-    SILVER,
+    SILVER_TABLES,
     parsed_lines_sql,
     records_sql,
     silver_sql,
-    union_all,
 )
-from tierline.schemas import ID_FIELDS, POST
+from tierline.schemas import ID_FIELDS, INGESTION_COLUMNS, POST
 from tierline.sources.data_folder import DataFolder
+from tierline.sources.responses import LINEAGE_COLUMNS
 from tierline.streaming import layers, monitors
 from tierline.streaming.replay import replay
 
@@ -28,19 +30,13 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze posts and comments that a stream of responses leaves, by response and position."""
     lake = Lakehouse.scratch(spark)
     replay(partial(layers.ingest_responses, lake), DataFolder(spark, folder).responses)
-    return union_all(
-        lake.bronze(name).read().selectExpr(
-            f"'{name}' AS table_name",
-            "response_id",
-            "record_no",
-            "id",
-            f"{parent} AS parent_id",
-            "body",
-            "ingestion_time",
-            "ingestion_date",
-        )
-        for name, parent in (("posts", "userid"), ("comments", "postid"))
-    )
+
+    def stored(table_name: str, parent: str) -> DataFrame:
+        rows = lake.bronze(table_name).read().withColumnRenamed(parent, "parent_id")
+        return rows.select(*LINEAGE_COLUMNS, "id", "parent_id", "body", *INGESTION_COLUMNS)
+
+    tables = {"posts": stored("posts", "userid"), "comments": stored("comments", "postid")}
+    return labelled_union("table_name", tables)
 
 
 BRONZE_INGEST_SQL = f"""
@@ -55,7 +51,7 @@ def distinct_post_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of a post once, however often it was polled."""
     lake = Lakehouse.scratch(spark)
     replay(partial(layers.drop_resends, lake, "post_versions"), DataFolder(spark, folder).posts)
-    return lake.bronze("post_versions").read().selectExpr(*POST.names)
+    return lake.bronze("post_versions").read().select(*POST.names)
 
 
 DISTINCT_POST_VERSIONS_SQL = "SELECT DISTINCT id, userid, title, body FROM bronze_posts"
@@ -65,18 +61,18 @@ def silver_split(spark: SparkSession, folder: str) -> DataFrame:
     """The clean and quarantined comments at the end of the stream, and the duplicates of each."""
     comments, lake = DataFolder(spark, folder).comments, Lakehouse.scratch(spark)
     replay(partial(layers.keep_silver_current, lake, "comments"), comments)
-    row = f"struct({', '.join(comments.columns)}, destination)"
+    stored, is_duplicate = read_split(lake, "comments"), F.col("destination") == DUPLICATES
+    duplicates = stored.where(is_duplicate).groupBy("id").count().toDF("key", "duplicate_rows")
     return (
-        read_split(lake, "comments")
-        .selectExpr("id", f"if(destination = 'duplicates', NULL, {row}) AS latest")
-        .groupBy("id")
-        .agg(*named(latest="max(latest)", duplicate_rows="count_if(latest IS NULL)"))
-        .selectExpr("latest.*", "duplicate_rows")
+        stored.where(~is_duplicate)
+        .join(duplicates, F.expr("id <=> key"), "left")
+        .select(*comments.columns, "destination", "duplicate_rows")
+        .fillna(0, "duplicate_rows")
     )
 
 
 SILVER_SPLIT_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT id, postid, name, email, body, ingestion_time, ingestion_date, destination,
            count(*) OVER (PARTITION BY id) - 1 AS duplicate_rows
     FROM split_comments QUALIFY place = 1"""
@@ -91,7 +87,7 @@ def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USER_ENGAGEMENT_SQL = f"""
-    WITH {SILVER}
+    WITH {SILVER_TABLES}
     SELECT p.userid, count(DISTINCT p.id) AS total_posts, count(c.id) AS comments_received
     FROM posts p LEFT JOIN comments c ON c.postid = p.id GROUP BY 1"""
 

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from tierline.functions.sql import named
+from pyspark.sql import functions as F
 
 
 def posts_per_user(posts: DataFrame) -> DataFrame:
     """``userid, total_posts``. Posts without an author form a group of their own."""
-    return posts.groupBy("userid").agg(*named(total_posts="count(*)"))
+    return posts.groupBy("userid").agg(F.count("*").alias("total_posts"))
 
 
 def comments_per_post(comments: DataFrame) -> DataFrame:
     """``postid, total_comments``, whether or not the post exists."""
-    return comments.groupBy("postid").agg(*named(total_comments="count(*)"))
+    return comments.groupBy("postid").agg(F.count("*").alias("total_comments"))
 
 
 def comments_per_author(posts: DataFrame, per_post: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def comments_per_author(posts: DataFrame, per_post: DataFrame) -> DataFrame:
     return (
         per_post.join(authors(posts), "postid")
         .groupBy("userid")
-        .agg(*named(comments_received="sum(total_comments)"))
+        .agg(F.sum("total_comments").alias("comments_received"))
     )
 
 

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.sql import named
-from tierline.operators.dedup import latest_per_key
+from tierline.operators.dedup import latest_per_key, latest_with_aggregates
 from tierline.operators.learning import kmeans, nearest_centre
-from tierline.operators.skew import HotKeys, lookup_join
-from tierline.operators.split import clean_rows
+from tierline.operators.skew import lookup_join
+from tierline.operators.split import valid_rows
 from tierline.operators.temporal import as_of_join
 from tierline.operators.timeline import greatest
 from tierline.reports.counts import authors, comments_per_post
-from tierline.session import materialize, side_by_side
+from tierline.session import side_by_side
+from tierline.staging import materialize
 
 
 def with_comment_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -23,20 +23,18 @@ def with_comment_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return (
         posts.selectExpr("id AS postid", "userid", "title")
         .join(comments_per_post(comments), "postid", "left")
-        .selectExpr("postid", "userid", "title", "coalesce(total_comments, 0) AS total_comments")
+        .fillna(0, "total_comments")
     )
 
 
 def comments_beside_posts(
-    posts: DataFrame, comments: DataFrame, hot_posts: HotKeys | None = None
+    posts: DataFrame, comments: DataFrame, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Every comment next to its post, under names that tell the two apart.
 
     The comments of a viral post are spread over many tasks. If ``comments`` is costly to compute,
-    pass the ``hot_posts`` of its source.
+    pass its source as ``skewed_like``, to look for such posts there.
     """
-    if hot_posts is None:
-        hot_posts = HotKeys.find(comments, ["postid"])
     left = comments.selectExpr(
         "id AS comment_id",
         "name AS comment_name",
@@ -52,20 +50,22 @@ def comments_beside_posts(
         "body AS post_body",
         "ingestion_time AS post_ingestion_time",
     )
-    joined = lookup_join(left, right, ["postid"], hot_posts, ["comment_id"])
-    return joined.selectExpr(*left.columns, *right.columns[1:])
+    joined = lookup_join(left, right, ["postid"], scatter_by=["comment_id"], skewed_like=skewed_like)
+    return joined.select(*left.columns, *right.columns[1:])
 
 
 def scorecard(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Activity and engagement of every author, including those whom nobody answered."""
-    return with_comment_counts(posts, comments).groupBy("userid").agg(
-        *named(
-            total_posts="count(*)",
-            silent_posts="count_if(total_comments = 0)",
-            comments_received="sum(total_comments)",
-            max_post_comments="max(total_comments)",
-            comments_per_post="sum(total_comments) / count(*)",
+    return (
+        with_comment_counts(posts, comments)
+        .groupBy("userid")
+        .agg(
+            F.count("*").alias("total_posts"),
+            F.count_if(F.col("total_comments") == 0).alias("silent_posts"),
+            F.sum("total_comments").alias("comments_received"),
+            F.max("total_comments").alias("max_post_comments"),
         )
+        .selectExpr("*", "comments_received / total_posts AS comments_per_post")
     )
 
 
@@ -74,11 +74,12 @@ def top_posts(posts: DataFrame, comments: DataFrame, places: int = 3) -> DataFra
 
     Spark applies the limit in every task before the shuffle, so prolific authors cause no skew.
     """
-    place = "row_number() OVER (PARTITION BY userid ORDER BY total_comments DESC, postid)"
+    best_first = Window.partitionBy("userid").orderBy(F.desc("total_comments"), "postid")
     return (
         with_comment_counts(posts, comments)
-        .selectExpr("userid", f"{place} AS place", "postid", "title", "total_comments")
-        .where(f"place <= {places}")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select("userid", "place", "postid", "title", "total_comments")
     )
 
 
@@ -89,30 +90,30 @@ def ranking(engagement: DataFrame) -> DataFrame:
     comments, so there are fewer than sqrt(2n): 1.5 million for a trillion comments. That bounds
     both the window and the broadcast.
     """
-    from_top = "OVER (ORDER BY comments_received DESC)"
-    everything = "sum(users * comments_received) OVER ()"
+    from_top, everybody = Window.orderBy(F.desc("comments_received")), Window.partitionBy()
+    users, received = F.col("count"), F.col("comments_received")
+    comments = F.sum(users * received)
     standings = (
-        engagement.groupBy("comments_received")
-        .agg(*named(users="count(*)"))
-        .selectExpr(
-            "comments_received",
-            f"1 + sum(users) {from_top} - users AS engagement_rank",
-            f"comments_received / {everything} AS share",
-            f"sum(users * comments_received) {from_top} / {everything} AS cumulative_share",
+        engagement.groupBy(received)
+        .count()
+        .select(
+            received,
+            (1 + F.sum(users).over(from_top) - users).alias("engagement_rank"),
+            (received / comments.over(everybody)).alias("share"),
+            (comments.over(from_top) / comments.over(everybody)).alias("cumulative_share"),
         )
     )
-    return engagement.join(F.broadcast(standings), "comments_received").selectExpr(
-        "userid", *standings.columns
-    )
+    ranked = engagement.join(F.broadcast(standings), "comments_received")
+    return ranked.select("userid", *standings.columns)
 
 
 def comment_histogram(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Posts and their comments per size class: 0, 1, 2 to 3, 4 to 7 and so on."""
-    highest_bit = "if(total_comments = 0, 0, shiftleft(1L, length(bin(total_comments)) - 1))"
+    highest_bit = F.expr("if(total_comments = 0, 0, shiftleft(1L, length(bin(total_comments)) - 1))")
     return (
         with_comment_counts(posts, comments)
-        .groupBy(*named(bucket_min=highest_bit))
-        .agg(*named(posts="count(*)", comments="sum(total_comments)"))
+        .groupBy(highest_bit.alias("bucket_min"))
+        .agg(F.count("*").alias("posts"), F.sum("total_comments").alias("comments"))
     )
 
 
@@ -121,18 +122,19 @@ def daily_trend(posts: DataFrame, comment_history: DataFrame) -> DataFrame:
 
     The join and the windows see at most one row per day for a post or an author.
     """
-    by_day = "PARTITION BY userid ORDER BY unix_date(arrival_date)"
+    latest = latest_with_aggregates(comment_history, ["id"], arrival_date=F.min("ingestion_date"))
+    to_date = Window.partitionBy("userid").orderBy(F.unix_date("arrival_date"))
     return (
-        clean_rows(comment_history, arrival_date="min(ingestion_date)")
+        valid_rows(latest)
         .groupBy("postid", "arrival_date")
-        .agg(*named(comments="count(*)"))
+        .count()
         .join(authors(posts), "postid")
         .groupBy("userid", "arrival_date")
-        .agg(*named(new_comments="sum(comments)"))
-        .selectExpr(
+        .agg(F.sum("count").alias("new_comments"))
+        .select(
             "*",
-            f"sum(new_comments) OVER ({by_day} RANGE 6 PRECEDING) AS comments_7d",
-            f"sum(new_comments) OVER ({by_day}) AS comments_to_date",
+            F.sum("new_comments").over(to_date.rangeBetween(-6, 0)).alias("comments_7d"),
+            F.sum("new_comments").over(to_date).alias("comments_to_date"),
         )
     )
 
@@ -142,21 +144,18 @@ def credited_at_arrival(post_history: DataFrame, comment_history: DataFrame) ->
 
     Comments on a post that wasn't there yet, or had no author, count for the null user.
     """
-    arrivals = (
-        clean_rows(comment_history, moment="min(ingestion_time)")
-        .groupBy("postid", "moment")
-        .agg(*named(comments="count(*)"))
-    )
-    owners = latest_per_key(post_history.where("id IS NOT NULL"), ["id", "ingestion_time"]).selectExpr(
+    latest = latest_with_aggregates(comment_history, ["id"], moment=F.min("ingestion_time"))
+    arrivals = valid_rows(latest).groupBy("postid", "moment").count()
+    owners = latest_per_key(post_history.dropna(subset="id"), ["id", "ingestion_time"]).selectExpr(
         "id AS postid", "ingestion_time AS moment", "struct(ingestion_time, userid) AS ownership"
     )
     arrivals, owners = side_by_side(
         arrivals.sparkSession, partial(materialize, arrivals), partial(materialize, owners)
     )
     return (
-        as_of_join(arrivals, owners, ["postid"], "moment", owner=greatest("ownership"))
-        .groupBy(*named(userid="owner.userid"))
-        .agg(*named(comments_received="sum(comments)"))
+        as_of_join(arrivals, owners, ["postid"], "moment", owner=greatest(F.col("ownership")))
+        .groupBy("owner.userid")
+        .agg(F.sum("count").alias("comments_received"))
     )
 
 
@@ -167,8 +166,9 @@ def segments(posts: DataFrame, comments: DataFrame, count: int = 4) -> DataFrame
     point, so the iterations run on far fewer rows than there are authors.
     """
     measures = ["total_posts", "comments_received"]
-    position = ["ln(1 + total_posts) AS x", "ln(1 + comments_received) AS y"]
-    users = materialize(scorecard(posts, comments).selectExpr("userid", *measures))
-    points = materialize(users.groupBy(*measures).count().selectExpr(*position, "count AS weight"))
-    segment = nearest_centre(kmeans(points, count))
-    return users.selectExpr("*", *position).selectExpr("userid", *measures, f"{segment} AS segment")
+    position = {"x": F.log1p("total_posts"), "y": F.log1p("comments_received")}
+    users = materialize(scorecard(posts, comments).select("userid", *measures))
+    weighted = users.groupBy(*measures).agg(F.count("*").alias("weight"))
+    centres = kmeans(materialize(weighted.withColumns(position)), count)
+    segment = nearest_centre(centres)["cluster"] if centres else F.lit(0)
+    return users.withColumns(position).select("userid", *measures, segment.alias("segment"))

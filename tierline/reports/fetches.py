@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from tierline.functions.sql import named
 from tierline.functions.times import utc_date
 from tierline.functions.variants import json_kind
 from tierline.operators.timeline import Timeline, nearest
 from tierline.sources.json_text import with_json
-from tierline.sources.responses import with_untyped_records
+from tierline.sources.responses import answer, with_untyped_records
 
 
 def page_health(responses: DataFrame) -> DataFrame:
@@ -19,62 +19,66 @@ def page_health(responses: DataFrame) -> DataFrame:
     Payloads are compared by SHA-256 digest, so they never cross the shuffle.
     """
     order = ["fetched_at", "response_id"]
-    fetches = responses.selectExpr(
-        "url", *order, "if(http_status < 400, sha2(payload, 256), NULL) AS answer"
-    )
+    fetches = responses.select("url", *order, F.sha2(answer(), 256).alias("answer"))
+    is_change = F.expr("answer IS NOT NULL AND answer IS DISTINCT FROM previous")
     return (
         Timeline(responses, ["url"], order)
-        .scan(fetches, previous=nearest("answer"))
+        .scan(fetches, previous=nearest(F.col("answer")))
         .groupBy("url")
         .agg(
-            *named(
-                fetches="count(*)",
-                failed_fetches="count_if(answer IS NULL)",
-                unchanged_fetches="count_if(answer = previous)",
-                last_changed_at="max(fetched_at) FILTER (WHERE answer != coalesce(previous, ''))",
-            )
+            F.count("*").alias("fetches"),
+            F.count_if(F.isnull("answer")).alias("failed_fetches"),
+            F.count_if(F.expr("answer = previous")).alias("unchanged_fetches"),
+            F.max(F.when(is_change, F.col("fetched_at"))).alias("last_changed_at"),
         )
     )
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
-    """When each field of each endpoint was seen with each JSON kind, and whether it came or went."""
-    # VARIANT can't tell integers beyond 64 bits from decimals, so payloads that may hold one are
-    # also read as text.
-    parsed = with_json(
-        with_untyped_records(responses),
-        "spelled",
-        "if(payload RLIKE '[0-9]{19}', payload, NULL)",
-        ArrayType(MapType(StringType(), StringType())),
-    )
-    values = (
-        parsed.selectExpr(
-            "table_name",
-            f"{utc_date('fetched_at')} AS day",
-            "inline(arrays_zip(records, coalesce(spelled, array()))) AS (record, spelling)",
-        )
-        .selectExpr("table_name", "day", "spelling", "explode_outer(record) AS (field_name, value)")
-        .selectExpr("*", f"{json_kind('value')} AS kind")
-    )
-    is_wide_integer = "kind = 'decimal' AND spelling[field_name] RLIKE '^-?[0-9]+$'"
-    of_table = "OVER (PARTITION BY table_name)"
+    """When each field of each endpoint was seen with each JSON kind, and if it came or went."""
+    same_table = Window.partitionBy("table_name")
     return (
-        values.groupBy(
-            "table_name", "field_name", *named(json_kind=f"if({is_wide_integer}, 'integer', kind)")
+        _field_kinds(responses)
+        .groupBy("table_name", "field_name", "json_kind")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
         )
-        .agg(*named(records="count(*)", first_day="min(day)", last_day="max(day)"))
-        .selectExpr(
+        .select(
             "*",
-            f"first_day > min(first_day) {of_table} AS appeared",
-            f"last_day < max(last_day) {of_table} AS vanished",
+            (F.col("first_day") > F.min("first_day").over(same_table)).alias("appeared"),
+            (F.col("last_day") < F.max("last_day").over(same_table)).alias("vanished"),
         )
         .where("field_name IS NOT NULL")
     )
 
 
+def _field_kinds(responses: DataFrame) -> DataFrame:
+    """One row per field of every object, and one with a null name for an object without fields.
+
+    VARIANT can't tell integers beyond 64 bits from decimals, so the few payloads that may hold one
+    are also read as text.
+    """
+    with_long_number = F.expr("if(payload RLIKE '[0-9]{19}', payload, NULL)")
+    as_text = ArrayType(MapType(StringType(), StringType()))
+    parsed = with_json(with_untyped_records(responses), "spelled", with_long_number, as_text)
+    objects = parsed.select(
+        "table_name",
+        utc_date("fetched_at").alias("day"),
+        F.expr("inline(arrays_zip(records, coalesce(spelled, array()))) AS (record, spelling)"),
+    )
+    values = objects.selectExpr("*", "explode_outer(record) AS (field_name, value)")
+    is_wide_integer = "json_kind = 'decimal' AND spelling[field_name] RLIKE '^-?[0-9]+$'"
+    return values.withColumn("json_kind", json_kind(F.col("value"))).selectExpr(
+        "table_name", "day", "field_name", f"if({is_wide_integer}, 'integer', json_kind) AS json_kind"
+    )
+
+
 def profile_interests(profiles: DataFrame) -> DataFrame:
     """Bronze profiles flattened to one row per interest; number 0 stands for having none."""
-    return profiles.selectExpr("*", "posexplode_outer(interests) AS (position, interest)").selectExpr(
+    interests = profiles.selectExpr("*", "posexplode_outer(interests) AS (position, interest)")
+    return interests.selectExpr(
         "response_id",
         "record_no",
         "coalesce(position + 1, 0) AS interest_no",

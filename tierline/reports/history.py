@@ -4,26 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from tierline.functions.names import quote, quoted
 from tierline.functions.rows import none_null
-from tierline.functions.sql import listed, literal, named, quote, quoted
 from tierline.functions.times import seconds_between
-from tierline.operators.dedup import latest_per_key, latest_row
+from tierline.operators.dedup import latest_per_key, latest_row, latest_with_aggregates
 from tierline.operators.skew import HotKeys, lookup_join
 from tierline.operators.split import clean_rows
 from tierline.operators.timeline import Timeline, ahead, nearest, total
-from tierline.schemas import INGESTION_TIME, source_columns
-
-
-def content_columns(history: DataFrame, key: str) -> list[str]:
-    return [name for name in source_columns(history.columns) if name != key]
+from tierline.schemas import INGESTION_DATE, INGESTION_TIME, content_columns
 
 
 def clean_as_of(history: DataFrame, day: date, key: str = "id") -> DataFrame:
     """The clean rows at the end of a past day. Later partitions aren't read."""
-    return clean_rows(history.where(f"ingestion_date <= {literal(day)}"), [key])
+    return clean_rows(history.where(F.col(INGESTION_DATE) <= day), [key])
 
 
 def change_feed(history: DataFrame, since: date, key: str = "id") -> DataFrame:
@@ -31,25 +30,25 @@ def change_feed(history: DataFrame, since: date, key: str = "id") -> DataFrame:
 
     Both states come out of one aggregation, so nothing is joined. A mere resend is no change.
     """
-    content = content_columns(history, key)
-    latest = latest_row(history.schema, [key])
+    content = content_columns(history.columns, key)
 
-    def if_clean(state: str) -> str:
+    def content_if_clean(state: str) -> Column:
         values = [f"{state}.{name}" for name in quoted(content)]
-        is_clean = " AND ".join(f"{value} IS NOT NULL" for value in [state, *values])
-        return f"if({is_clean}, struct({', '.join(values)}), NULL) AS {state}"
+        return F.when(reduce(and_, map(F.isnotnull, [state, *values])), F.struct(*values))
 
+    states = history.where(none_null([key])).groupBy(quote(key)).agg(
+        latest_row(history.schema, [key], among=F.col(INGESTION_DATE) < since).alias("old"),
+        latest_row(history.schema, [key]).alias("new"),
+    )
+    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete")
     return (
-        history.where(none_null([key]))
-        .groupBy(quote(key))
-        .agg(*named(old=f"{latest} FILTER (WHERE ingestion_date < {literal(since)})", new=latest))
-        .selectExpr(quote(key), if_clean("old"), if_clean("new"))
-        .where("NOT old <=> new")
-        .selectExpr(
+        states.withColumns({state: content_if_clean(state) for state in ("old", "new")})
+        .where("old IS DISTINCT FROM new")
+        .select(
             quote(key),
-            "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS change_type",
+            change_type.otherwise("update").alias("change_type"),
             *(
-                f"{state}.{quote(name)} AS {quote(f'{state}_{name}')}"
+                F.col(f"{state}.{quote(name)}").alias(f"{state}_{name}")
                 for state in ("old", "new")
                 for name in content
             ),
@@ -66,19 +65,20 @@ def _loads(history: DataFrame, key: str) -> tuple[DataFrame, Timeline]:
 
 def versions(history: DataFrame, key: str = "id") -> DataFrame:
     """The versions of every record with their validity periods; unchanged resends are folded."""
-    columns = content_columns(history, key)
-    content = f"struct({listed(columns)})"
+    columns = quoted(content_columns(history.columns, key))
+    content, rows = F.struct(*columns), total(F.lit(1))
     loads, timeline = _loads(history, key)
-    openings = timeline.scan(loads, previous=nearest(content), later_loads=ahead(total("1")))
+    compared = timeline.scan(loads, previous=nearest(content), later_loads=ahead(rows))
+    openings = compared.where(~content.eqNullSafe(F.col("previous"))).drop("previous")
     numbered = timeline.scan(
-        openings.where(f"NOT previous <=> {content}").drop("previous"),
-        earlier_versions=total("1"),
-        successor=ahead(nearest("struct(ingestion_time, later_loads)")),
+        openings,
+        earlier_versions=rows,
+        successor=ahead(nearest(F.struct(INGESTION_TIME, "later_loads"))),
     )
     return numbered.selectExpr(
         quote(key),
         "int(earlier_versions + 1) AS version_no",
-        *quoted(columns),
+        *columns,
         "ingestion_time AS valid_from",
         "successor.ingestion_time AS valid_to",
         "later_loads - coalesce(successor.later_loads, -1) AS loads",
@@ -88,46 +88,43 @@ def versions(history: DataFrame, key: str = "id") -> DataFrame:
 def quarantine_spells(history: DataFrame, key: str = "id") -> DataFrame:
     """Each unbroken series of invalid loads of a record, and the valid load that ended it."""
     loads, timeline = _loads(history, key)
-    is_valid = none_null(content_columns(history, key))
-    judged = loads.selectExpr(
-        quote(key), INGESTION_TIME, f"if({is_valid}, ingestion_time, NULL) AS valid_at"
-    )
+    valid_at = F.when(none_null(content_columns(history.columns, key)), F.col(INGESTION_TIME))
+    judged = loads.select(quote(key), INGESTION_TIME, valid_at.alias("valid_at"))
+    valid_load = nearest(F.col("valid_at"))
     return (
-        timeline.scan(judged, clean_at=nearest("valid_at"), released_at=ahead(nearest("valid_at")))
+        timeline.scan(judged, clean_at=valid_load, released_at=ahead(valid_load))
         .where("valid_at IS NULL")
         .groupBy(quote(key), "released_at")
         .agg(
-            *named(
-                entered_at="min(ingestion_time)",
-                bad_loads="count(*)",
-                was_clean="count(clean_at) > 0",
-            )
+            F.min(INGESTION_TIME).alias("entered_at"),
+            F.count("*").alias("bad_loads"),
+            F.bool_or(F.isnotnull("clean_at")).alias("was_clean"),
         )
-        .selectExpr(quote(key), "entered_at", "released_at", "bad_loads", "was_clean")
+        .select(quote(key), "entered_at", "released_at", "bad_loads", "was_clean")
     )
 
 
 def daily_volume(history: DataFrame, key: str = "id") -> DataFrame:
     """Rows, loads and ids per day, and how many of the ids were new.
 
-    The running total is a window over one row per day.
+    The days of an id and the window of the running total are both bounded by the calendar.
     """
-    volume = history.groupBy("ingestion_date").agg(
-        *named(row_count="count(*)", loads="count(DISTINCT ingestion_time)")
+    volume = history.groupBy(INGESTION_DATE).agg(
+        F.count("*").alias("row_count"), F.count_distinct(INGESTION_TIME).alias("loads")
     )
     ids = (
         history.where(none_null([key]))
         .groupBy(quote(key))
-        .agg(*named(days="sort_array(collect_set(ingestion_date))"))
-        .selectExpr("posexplode(days) AS (earlier_days, ingestion_date)")
-        .groupBy("ingestion_date")
-        .agg(*named(distinct_ids="count(*)", new_ids="count_if(earlier_days = 0)"))
-    )
-    return (
-        volume.join(ids, "ingestion_date", "left")
-        .fillna(0)
-        .selectExpr("*", "sum(new_ids) OVER (ORDER BY ingestion_date) AS known_ids")
+        .agg(F.sort_array(F.collect_set(INGESTION_DATE)).alias("days"))
+        .select(F.posexplode("days").alias("earlier_days", INGESTION_DATE))
+        .groupBy(INGESTION_DATE)
+        .agg(
+            F.count("*").alias("distinct_ids"),
+            F.count_if(F.col("earlier_days") == 0).alias("new_ids"),
+        )
     )
+    days = volume.join(ids, INGESTION_DATE, "left").fillna(0)
+    return days.withColumn("known_ids", F.sum("new_ids").over(Window.orderBy(INGESTION_DATE)))
 
 
 def fold_resubmissions(history: DataFrame, keys: Sequence[str], id_column: str = "id") -> DataFrame:
@@ -137,26 +134,22 @@ def fold_resubmissions(history: DataFrame, keys: Sequence[str], id_column: str =
     """
     if not HotKeys.find(history, quoted(keys)):
         history = history.repartition(*quoted(keys))
-    return latest_per_key(
-        history, keys, row_count="count(*)", distinct_ids=f"count(DISTINCT {quote(id_column)})"
+    return latest_with_aggregates(
+        history, keys, row_count=F.count("*"), distinct_ids=F.count_distinct(quote(id_column))
     )
 
 
 def comments_ahead_of_posts(post_history: DataFrame, comment_history: DataFrame) -> DataFrame:
     """The posts that arrived after some of their comments, and the longest wait."""
-    posts = post_history.groupBy(*named(postid="id")).agg(
-        *named(post_arrived_at="min(ingestion_time)")
-    )
-    placed = comment_history.where(none_null(["id", "postid"]))
-    comments = placed.groupBy("id", "postid").agg(*named(arrived_at="min(ingestion_time)"))
+    arrival = F.min(INGESTION_TIME)
+    posts = post_history.groupBy("id").agg(arrival).toDF("postid", "post_arrived_at")
+    placed = comment_history.dropna(subset=["id", "postid"]).select("id", "postid", INGESTION_TIME)
     return (
-        lookup_join(comments, posts, ["postid"], HotKeys.find(placed, ["postid"]), ["id"])
-        .where("arrived_at < post_arrived_at")
+        lookup_join(placed, posts, ["postid"], scatter_by=["id"])
+        .where("ingestion_time < post_arrived_at")
         .groupBy("postid", "post_arrived_at")
         .agg(
-            *named(
-                early_comments="count(*)",
-                longest_wait_seconds=seconds_between("min(arrived_at)", "post_arrived_at"),
-            )
+            F.count_distinct("id").alias("early_comments"),
+            seconds_between(arrival, "post_arrived_at").alias("longest_wait_seconds"),
         )
     )

@@ -1,39 +1,20 @@
-"""Models learned from the audit table."""
+"""Predictions learned from the audit table: whether a run fails, and how long it takes."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import literal, named
-from tierline.functions.text import mask_variable_tokens
+from tierline.functions.runs import RUN_ORDER, SOURCE, failed, is_timed, run_seconds, succeeded
 from tierline.functions.times import MICROS_PER_HOUR, micros_between
-from tierline.operators.graph import connected_components
-from tierline.operators.learning import fit_logistic
-from tierline.operators.skew import HotKeys, lookup_join, with_key_aggregates
+from tierline.operators.learning import Factor, fit_logistic
+from tierline.operators.skew import lookup_join
 from tierline.operators.temporal import as_of_join
 from tierline.operators.timeline import greatest, total
-from tierline.reports.runs import FAILED, SECONDS, SOURCE, SUCCEEDED, TIMED
-from tierline.session import materialize
-
-# How much the stack traces count in the similarity of two messages, if both have one.
-TRACE_WEIGHT = 0.3
-
-
-def _doublings_of_hours_since(moment: str) -> str:
-    hours = f"{micros_between(moment, 'start_time')} / {MICROS_PER_HOUR}"
-    return f"floor(log2(1 + {hours}))"
-
-
-# The features of the failure model, each with its number of levels.
-_RISK_FACTORS = {
-    "coalesce(1 + int(previous.failed), 0)": 3,
-    f"if(previous.failed, coalesce(1 + {_doublings_of_hours_since('last_success')}, 9), 0)": 10,
-    "floor(8 * sqrt((earlier_failures + 1) / (earlier_runs + 8)))": 8,
-    "array_position(array('bronze', 'silver', 'gold'), layer)": 4,
-    f"pmod(unix_micros(start_time) div {6 * MICROS_PER_HOUR}, 4)": 4,
-}
+from tierline.schemas import BRONZE, GOLD, SILVER
+from tierline.staging import materialize, materialize_and_count
 
 
 def failure_risk(runs: DataFrame, train_before: datetime) -> DataFrame:
@@ -43,146 +24,72 @@ def failure_risk(runs: DataFrame, train_before: datetime) -> DataFrame:
     run, how long it has been failing, its failure rate so far, the layer and the time of day. A
     run's features come from runs that started strictly before it.
     """
-    starts = runs.selectExpr("audit_id", *SOURCE, "start_time", f"{FAILED} AS failed")
-    outcomes = runs.selectExpr(
-        *SOURCE, "start_time", f"struct(start_time, audit_id, {FAILED} AS failed) AS run"
-    )
-    features = materialize(
-        as_of_join(
-            starts,
-            outcomes,
-            SOURCE,
-            "start_time",
-            strictly_before=True,
-            previous=greatest("run"),
-            last_success=greatest("if(NOT run.failed, run.start_time, NULL)"),
-            earlier_runs=total("int(run IS NOT NULL)"),
-            earlier_failures=total("int(run.failed)"),
-        )
+    features = materialize(_with_track_record(runs))
+    trains = F.col("start_time") < train_before
+    risk = fit_logistic(features.where(trains), "failed", _risk_factors())
+    return features.where(~trains).select("audit_id", "failed", risk.alias("risk"))
+
+
+def _with_track_record(runs: DataFrame) -> DataFrame:
+    starts = runs.select("audit_id", *SOURCE, "start_time", failed().alias("failed"))
+    outcomes = starts.select(*SOURCE, "start_time", F.struct(*RUN_ORDER, "failed").alias("run"))
+    return as_of_join(
+        starts,
+        outcomes,
+        SOURCE,
+        "start_time",
+        strictly_before=True,
+        previous=greatest(F.col("run")),
+        last_success=greatest(F.expr("if(NOT run.failed, run.start_time, NULL)")),
+        earlier_runs=total(F.expr("int(run IS NOT NULL)")),
+        earlier_failures=total(F.expr("int(run.failed)")),
     )
-    trains = f"start_time < {literal(train_before)}"
-    risk = fit_logistic(features.where(trains), "failed", _RISK_FACTORS)
-    return features.where(f"NOT {trains}").selectExpr("audit_id", "failed", f"{risk} AS risk")
+
+
+def _risk_factors() -> list[Factor]:
+    hours_since_success = micros_between("last_success", "start_time") / MICROS_PER_HOUR
+    doublings = F.coalesce(1 + F.floor(F.log2(1 + hours_since_success)), F.lit(9))
+    previous_outcome = F.expr("coalesce(1 + int(previous.failed), 0)")
+    failing_for = F.when(F.col("previous.failed"), doublings).otherwise(0)
+    smoothed_failure_rate = F.expr("floor(8 * sqrt((earlier_failures + 1) / (earlier_runs + 8)))")
+    layer = F.array_position(F.lit([BRONZE, SILVER, GOLD]), F.col("layer"))
+    quarter_of_day = F.pmod(F.floor(F.unix_micros("start_time") / (6 * MICROS_PER_HOUR)), 4)
+    return [
+        Factor(previous_outcome, levels=3),
+        Factor(failing_for, levels=10),
+        Factor(smoothed_failure_rate, levels=8),
+        Factor(layer, levels=4),
+        Factor(quarter_of_day, levels=4),
+    ]
 
 
 def duration_model(runs: DataFrame, train_before: datetime) -> DataFrame:
     """Per layer, the least-squares line of run time on record count and its error on later runs."""
-    timed = runs.where(f"{SUCCEEDED} AND {TIMED} AND record_count IS NOT NULL").selectExpr(
+    timed = runs.where(succeeded() & is_timed() & F.isnotnull("record_count")).select(
         "layer",
         "record_count",
-        f"{SECONDS} AS seconds",
-        f"start_time < {literal(train_before)} AS trains",
+        run_seconds().alias("seconds"),
+        (F.col("start_time") < train_before).alias("trains"),
     )
-    lines = (
+    lines, line_count = materialize_and_count(
         timed.where("trains")
         .groupBy("layer")
         .agg(
-            *named(
-                train_runs="count(*)",
-                fixed_seconds="regr_intercept(seconds, record_count)",
-                seconds_per_record="regr_slope(seconds, record_count)",
-                determined="min(record_count) < max(record_count)",
-            )
+            F.regr_intercept("seconds", "record_count").alias("fixed_seconds"),
+            F.regr_slope("seconds", "record_count").alias("seconds_per_record"),
+            F.expr("min(record_count) < max(record_count)").alias("determined"),
         )
         .where("determined")
     )
-    tests = timed.where("NOT trains")
-    error = "abs(fixed_seconds + seconds_per_record * record_count - seconds)"
-    errors = (
-        lookup_join(tests, lines, ["layer"], HotKeys.find(tests, ["layer"]), ["seconds"])
+    error = F.expr("if(trains, NULL, fixed_seconds + seconds_per_record * record_count - seconds)")
+    return (
+        lookup_join(timed, lines, ["layer"], scatter_by=["seconds"], lookup_rows=line_count)
         .groupBy("layer")
-        .agg(*named(test_runs="count(*)", test_mae=f"avg({error})"))
-    )
-    return lines.join(errors, "layer", "left").selectExpr(
-        "layer",
-        "train_runs",
-        "coalesce(test_runs, 0) AS test_runs",
-        "fixed_seconds",
-        "seconds_per_record",
-        "test_mae",
-    )
-
-
-def error_families(runs: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """Every failed run with its family of related errors; the number of families is learned too.
-
-    The unindented lines of a message, causes included, are masked into a template. The indented
-    lines are its stack trace, of which a template keeps the frames that most of its traces share.
-    Each word has a champion, the most frequent template that uses it. A template links to the
-    champions of its words that are similar enough, and a family is whatever the links connect.
-    That compares a template once per word, never with all others.
-
-    A family is described by its most frequent template, and ``family_id`` is the hash of that.
-    """
-    masked = mask_variable_tokens("error_message", "table_name")
-    failures = materialize(
-        runs.where(FAILED)
-        .selectExpr("audit_id", *SOURCE, "start_time", rf"split({masked}, r'[\r\n]+') AS lines")
-        .selectExpr(
-            "* EXCEPT (lines)",
-            r"trim(array_join(filter(lines, line -> line NOT RLIKE r'^\s'), ' ')) AS template",
-            r"array_distinct(filter(lines, line -> line RLIKE r'^\s')) AS frames",
-        )
-        .selectExpr("*", "xxhash64(template) AS node")
-    )
-    templates = materialize(_templates(failures))
-    components = connected_components(_links_to_champions(templates, min_similarity))
-    members = materialize(
-        templates.join(components, "node", "left").selectExpr(
-            "node", "template", "failures", "coalesce(component, node) AS component"
+        .agg(
+            F.count_if("trains").alias("train_runs"),
+            F.count(error).alias("test_runs"),
+            F.first("fixed_seconds").alias("fixed_seconds"),
+            F.first("seconds_per_record").alias("seconds_per_record"),
+            F.avg(F.abs(error)).alias("test_mae"),
         )
     )
-    families = with_key_aggregates(
-        members,
-        ["component"],
-        ["node"],
-        typical="max(struct(failures, node, template))",
-        family_failures="sum(failures)",
-    ).selectExpr(
-        "node", "typical.node AS family_id", "typical.template AS family_message", "family_failures"
-    )
-    hot = HotKeys.find(failures, ["node"])
-    return lookup_join(failures, families, ["node"], hot, ["audit_id"]).drop(
-        "node", "template", "frames"
-    )
-
-
-def _templates(failures: DataFrame) -> DataFrame:
-    """``node, template, failures, words, frames``, one row per template."""
-    sizes = failures.groupBy("node").agg(
-        *named(template="min(template)", failures="count(*)", traces="count_if(size(frames) > 0)")
-    )
-    frames = failures.selectExpr("node", "explode(frames) AS frame")
-    seen = frames.groupBy("node", "frame").agg(*named(seen="count(*)"))
-    # Frames that are in over half of the traces number less than twice the mean trace length.
-    shared = (
-        lookup_join(seen, sizes, ["node"], HotKeys.find(frames, ["node"]), ["frame"])
-        .where("seen > 1 AND 2 * seen > traces")
-        .groupBy("node")
-        .agg(*named(frames="collect_list(frame)"))
-    )
-    words = r"array_distinct(regexp_extract_all(lower(template), r'[\p{L}\p{M}_]+', 0))"
-    return sizes.join(shared, "node", "left").selectExpr(
-        "node", "template", "failures", f"{words} AS words", "frames"
-    )
-
-
-def _links_to_champions(templates: DataFrame, min_similarity: float) -> DataFrame:
-    uses = templates.selectExpr("node", "failures", "explode(words) AS word")
-    candidates = materialize(
-        with_key_aggregates(uses, ["word"], ["node"], champion="max(struct(failures, node))")
-        .where("node != champion.node")
-        .selectExpr("node AS a", "champion.node AS b")
-        .distinct()
-    )
-    own = templates.selectExpr("node AS a", "words AS a_words", "frames AS a_frames")
-    other = templates.selectExpr("node AS b", "words AS b_words", "frames AS b_frames")
-    hot = HotKeys.find(candidates, ["b"])
-    compared = lookup_join(candidates.join(own, "a"), other, ["b"], hot, ["a"])
-    words, frames = (
-        f"try_divide(array_size(array_intersect(a_{part}, b_{part})),"
-        f" array_size(array_union(a_{part}, b_{part})))"
-        for part in ("words", "frames")
-    )
-    similarity = f"{1 - TRACE_WEIGHT}D * {words} + {TRACE_WEIGHT}D * coalesce({frames}, {words})"
-    return compared.where(f"{similarity} >= {min_similarity}D").selectExpr("a", "b")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import named
 from tierline.functions.text import commenter
 from tierline.operators.graph import connected_components, propagate
-from tierline.operators.skew import HotKeys, lookup_join, with_key_aggregates
+from tierline.operators.skew import lookup_join, with_key_aggregates
 from tierline.reports.counts import authors
-from tierline.session import materialize, materialize_and_count, side_by_side
+from tierline.session import side_by_side
+from tierline.staging import materialize, materialize_and_count
 
 
 def discussion_groups(comments: DataFrame) -> DataFrame:
@@ -20,10 +21,10 @@ def discussion_groups(comments: DataFrame) -> DataFrame:
     A commenter's posts are each linked to the least of them, which connects them without pairs.
     """
     audience = materialize(
-        comments.selectExpr("postid", f"{commenter('email')} AS commenter").distinct()
+        comments.select("postid", commenter("email").alias("commenter")).distinct()
     )
     anchored = with_key_aggregates(
-        audience.where("commenter IS NOT NULL"), ["commenter"], ["postid"], anchor="min(postid)"
+        audience.dropna(), ["commenter"], scatter_by=["postid"], anchor=F.min("postid")
     )
     components = connected_components(anchored.selectExpr("postid AS a", "anchor AS b"))
     posts = materialize(
@@ -32,9 +33,9 @@ def discussion_groups(comments: DataFrame) -> DataFrame:
         .join(components, "node", "left")
         .selectExpr("node AS postid", "coalesce(component, node) AS component")
     )
-    return with_key_aggregates(
-        posts, ["component"], ["postid"], group_id="min(postid)", group_size="count(*)"
-    ).drop("component")
+    groups = {"group_id": F.min("postid"), "group_size": F.count("*")}
+    grouped = with_key_aggregates(posts, ["component"], scatter_by=["postid"], **groups)
+    return grouped.drop("component")
 
 
 def influence(
@@ -54,8 +55,8 @@ def influence(
     spark = posts.sparkSession
     holders, addressed = side_by_side(
         spark,
-        partial(materialize, profile_history.selectExpr("userid", "email").dropna().distinct()),
-        partial(materialize, comments.groupBy("postid", "email").agg(*named(comments="count(*)"))),
+        partial(materialize, profile_history.select("userid", "email").dropna().distinct()),
+        partial(materialize, comments.groupBy("postid", "email").count()),
     )
     received = _comments_by_address(authors(posts), addressed, holders)
     users, user_count = materialize_and_count(_vote_totals(holders, received))
@@ -66,7 +67,7 @@ def influence(
     givers = users.where("votes_given > 0")
     self_voters = givers.where("own_comments > 0")
     address_givers = lookup_join(
-        holders, givers, ["userid"], HotKeys.find(holders, ["userid"]), ["email"]
+        holders, givers, ["userid"], scatter_by=["email"], lookup_rows=user_count
     )
     by_address, private, to_all = "concat('address ', email)", "concat('user ', userid)", "'all'"
     into_channels = (
@@ -86,36 +87,34 @@ def influence(
     )
     start = users.selectExpr("userid AS node", f"1D / {user_count} AS score")
     scores = propagate(start, hops, iterations).toDF("userid", "influence")
-    return users.selectExpr("userid", "votes_received").join(scores, "userid")
+    return users.select("userid", "votes_received").join(scores, "userid")
 
 
 def _comments_by_address(owners: DataFrame, addressed: DataFrame, holders: DataFrame) -> DataFrame:
     """``email, userid, comments, voters``: comments per author from each address that users hold."""
-    voters = holders.groupBy("email").agg(*named(voters="count(*)"))
-    hot_addresses, hot_posts = side_by_side(
-        addressed.sparkSession,
-        partial(HotKeys.find, addressed, ["email"]),
-        partial(HotKeys.find, addressed, ["postid"]),
-    )
-    held = lookup_join(addressed, voters, ["email"], hot_addresses, ["postid"])
+    voters = holders.groupBy("email").agg(F.count("*").alias("voters"))
+    held = lookup_join(addressed, voters, ["email"], scatter_by=["postid"])
     return materialize(
-        lookup_join(held, owners, ["postid"], hot_posts, ["email"])
+        lookup_join(held, owners, ["postid"], scatter_by=["email"], skewed_like=addressed)
         .groupBy("email", "userid", "voters")
-        .agg(*named(comments="sum(comments)"))
+        .agg(F.sum("count").alias("comments"))
     )
 
 
 def _vote_totals(holders: DataFrame, received: DataFrame) -> DataFrame:
     """Votes given and received by each user who has any, and the comments on their own posts."""
-    written = received.groupBy("email").agg(*named(comments="sum(comments)"))
-    shared = HotKeys.find(holders, ["email"])
-    given = lookup_join(holders, written, ["email"], shared, ["userid"])
+    written = received.groupBy("email").agg(F.sum("comments").alias("comments"))
+    given = lookup_join(holders, written, ["email"], scatter_by=["userid"])
     own = received.join(holders, ["email", "userid"])
     return (
         given.selectExpr("userid", "comments AS given", "0L AS got", "0L AS own")
         .union(received.selectExpr("userid", "0L", "comments * voters", "0L"))
         .union(own.selectExpr("userid", "-comments", "-comments", "comments"))
         .groupBy("userid")
-        .agg(*named(votes_given="sum(given)", votes_received="sum(got)", own_comments="sum(own)"))
+        .agg(
+            F.sum("given").alias("votes_given"),
+            F.sum("got").alias("votes_received"),
+            F.sum("own").alias("own_comments"),
+        )
         .where("votes_given > 0 OR votes_received > 0")
     )

@@ -2,49 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from tierline.functions.names import column, quote, quoted
 from tierline.functions.rows import none_null, null_column_names, sortable
-from tierline.functions.sql import literal, named, quote, quoted
 from tierline.functions.text import is_blank
-from tierline.operators.dedup import latest_per_key, latest_row
-from tierline.operators.skew import HotKeys, lookup_join, with_key_aggregates
+from tierline.operators.dedup import latest_per_key, latest_row, latest_with_aggregates
+from tierline.operators.skew import lookup_join, with_key_aggregates
 from tierline.operators.split import clean_rows
-from tierline.reports.history import content_columns
-from tierline.schemas import source_columns
+from tierline.schemas import INGESTION_DATE, content_columns, source_columns
 
 _DIGEST_LENGTH = 64
 
 
 def column_profile(history: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, blanks and greatest length of every column, in one scan."""
-    profiles = ", ".join(_profile(history.schema[name]) for name in source_columns(history.columns))
-    return history.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
+    profiles = (_profile(history.schema[name]) for name in source_columns(history.columns))
+    return history.select(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def _profile(field: StructField) -> str:
-    column = quote(field.name)
-    value, blanks, length = sortable(field), "CAST(NULL AS BIGINT)", "CAST(NULL AS INT)"
+def _profile(field: StructField) -> Column:
+    value, compared = column(field.name), sortable(field)
+    blanks = length = F.lit(None)
     if isinstance(field.dataType, StringType):
         # Long texts cross the shuffle as their SHA-256 digest.
-        value = f"if(octet_length({column}) < {_DIGEST_LENGTH}, {column}, sha2({column}, 256))"
-        blanks, length = f"count_if({is_blank(column)})", f"max(length({column}))"
-    return f"""struct(
-        {literal(field.name)} AS column_name,
-        count(*) AS row_count,
-        count_if({column} IS NULL) AS null_rows,
-        count(DISTINCT {value}) AS distinct_values,
-        {blanks} AS blank_rows,
-        {length} AS max_length)"""
+        is_short = F.octet_length(value) < _DIGEST_LENGTH
+        compared = F.when(is_short, value).otherwise(F.sha2(value, 256))
+        blanks, length = F.count_if(is_blank(value)), F.max(F.length(value))
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(value)).alias("null_rows"),
+        F.count_distinct(compared).alias("distinct_values"),
+        blanks.cast("bigint").alias("blank_rows"),
+        length.cast("int").alias("max_length"),
+    )
 
 
 def _compared_with_latest(history: DataFrame, key: str) -> DataFrame:
     """For every row: whether its time, its day and its content are those of its key's latest."""
     paired = with_key_aggregates(
-        history, [key], history.columns, latest=latest_row(history.schema, [key])
+        history, [key], scatter_by=history.columns, latest=latest_row(history.schema, [key])
     )
-    same = [f"{name} <=> latest.{name}" for name in quoted(content_columns(history, key))]
+    same = [f"{name} <=> latest.{name}" for name in quoted(content_columns(history.columns, key))]
     return paired.selectExpr(
         f"{quote(key)} AS key",
         "ingestion_date",
@@ -60,11 +62,9 @@ def key_constraints(history: DataFrame, key: str = "id") -> DataFrame:
         _compared_with_latest(history, key)
         .groupBy("key")
         .agg(
-            *named(
-                rows="count(*)",
-                tied="count_if(same_time) > 1",
-                conflicting="bool_or(same_time AND NOT (same_day AND same_content))",
-            )
+            F.count("*").alias("rows"),
+            F.count_if("same_time").alias("newest_rows"),
+            F.bool_or(F.expr("same_time AND NOT (same_day AND same_content)")).alias("conflicting"),
         )
     )
     return per_key.selectExpr(
@@ -73,49 +73,54 @@ def key_constraints(history: DataFrame, key: str = "id") -> DataFrame:
         "count(key) AS distinct_keys",
         "count(key) FILTER (WHERE rows > 1) AS repeated_keys",
         "coalesce(max(rows) FILTER (WHERE key IS NOT NULL), 0) AS max_rows_per_key",
-        "count(key) FILTER (WHERE tied) AS tied_keys",
+        "count(key) FILTER (WHERE newest_rows > 1) AS tied_keys",
         "count(key) FILTER (WHERE conflicting) AS conflicting_keys",
     )
 
 
 def duplicate_causes(history: DataFrame, key: str = "id") -> DataFrame:
     """Superseded rows per day, by how they relate to the latest row of their key."""
-    cause = """CASE WHEN key IS NULL THEN 'null_key'
-                    WHEN same_time THEN if(same_content, 'copy', 'conflict')
-                    ELSE if(same_content, 'resend', 'outdated') END"""
-    holds_latest = "int(bool_or(same_time AND same_day AND same_content))"
+    cause = F.expr(
+        """CASE WHEN key IS NULL THEN 'null_key'
+                WHEN same_time THEN if(same_content, 'copy', 'conflict')
+                ELSE if(same_content, 'resend', 'outdated') END"""
+    )
+    all_but_latest = F.expr("count(*) - int(bool_or(same_time AND same_day AND same_content))")
     return (
         _compared_with_latest(history, key)
-        .groupBy("key", "ingestion_date", *named(cause=cause))
-        .agg(*named(duplicates=f"count(*) - {holds_latest}"))
+        .groupBy("key", INGESTION_DATE, cause.alias("cause"))
+        .agg(all_but_latest.alias("duplicates"))
         .where("duplicates > 0")
-        .groupBy("ingestion_date", "cause")
-        .agg(*named(row_count="sum(duplicates)"))
+        .groupBy(INGESTION_DATE, "cause")
+        .agg(F.sum("duplicates").alias("row_count"))
     )
 
 
 def quarantine_reasons(history: DataFrame, key: str = "id") -> DataFrame:
     """Quarantined rows per day and full set of null columns, and the valid rows they evicted."""
     required = source_columns(history.columns)
+    is_valid = none_null(required)
     return (
-        latest_per_key(history, [key], has_valid_row=f"bool_or{none_null(required)}")
-        .where(f"NOT {none_null(required)}")
-        .groupBy("ingestion_date", *named(missing_columns=null_column_names(required)))
-        .agg(*named(row_count="count(*)", evicted_ids="count_if(has_valid_row)"))
+        latest_with_aggregates(history, [key], has_valid_row=F.bool_or(is_valid))
+        .where(~is_valid)
+        .groupBy(INGESTION_DATE, null_column_names(required).alias("missing_columns"))
+        .agg(F.count("*").alias("row_count"), F.count_if("has_valid_row").alias("evicted_ids"))
     )
 
 
 def _post_states(post_history: DataFrame) -> DataFrame:
     is_clean = none_null(source_columns(post_history.columns))
-    return latest_per_key(post_history).selectExpr("id AS postid", f"{is_clean} AS post_is_clean")
+    return latest_per_key(post_history).select("id", is_clean).toDF("postid", "post_is_clean")
 
 
 def orphans(post_history: DataFrame, comment_history: DataFrame) -> DataFrame:
     """The clean comments whose post is missing or quarantined."""
-    comments = clean_rows(comment_history).selectExpr("id", "postid", "email", "ingestion_time")
-    hot = HotKeys.find(comment_history, ["postid"])
+    comments = clean_rows(comment_history).select("id", "postid", "email", "ingestion_time")
+    states = _post_states(post_history)
     return (
-        lookup_join(comments, _post_states(post_history), ["postid"], hot, ["id"], "left")
+        lookup_join(
+            comments, states, ["postid"], "left", scatter_by=["id"], skewed_like=comment_history
+        )
         .where("post_is_clean IS NOT TRUE")
         .selectExpr(
             *comments.columns,
@@ -129,25 +134,23 @@ def layer_reconciliation(post_history: DataFrame, comment_history: DataFrame) ->
 
     Comments are counted per post and day before the join, so no post is hot in it.
     """
-    is_clean = none_null(source_columns(comment_history.columns))
+    post_if_clean = F.when(none_null(source_columns(comment_history.columns)), F.col("postid"))
     fates = (
         latest_per_key(comment_history)
-        .groupBy("ingestion_date", *named(postid=f"if({is_clean}, postid, NULL)"))
-        .agg(*named(rows="count(*)"))
+        .groupBy(INGESTION_DATE, post_if_clean.alias("postid"))
+        .agg(F.count("*").alias("rows"))
         .join(_post_states(post_history), "postid", "left")
-        .groupBy("ingestion_date")
+        .groupBy(INGESTION_DATE)
         .agg(
-            *named(
-                latest_rows="sum(rows)",
-                quarantined_rows="sum(rows) FILTER (WHERE postid IS NULL)",
-                credited_rows="sum(rows) FILTER (WHERE post_is_clean)",
-            )
+            F.sum("rows").alias("latest_rows"),
+            F.sum(F.when(F.isnull("postid"), F.col("rows"))).alias("quarantined_rows"),
+            F.sum(F.when(F.col("post_is_clean"), F.col("rows"))).alias("credited_rows"),
         )
     )
     return (
-        comment_history.groupBy("ingestion_date")
-        .agg(*named(bronze_rows="count(*)"))
-        .join(fates, "ingestion_date", "left")
+        comment_history.groupBy(INGESTION_DATE)
+        .agg(F.count("*").alias("bronze_rows"))
+        .join(fates, INGESTION_DATE, "left")
         .fillna(0)
         .selectExpr(
             "ingestion_date",

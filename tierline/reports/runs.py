@@ -5,75 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.sql import named
+from tierline.functions.runs import RUN_ORDER, SOURCE, failed, is_timed, run_seconds, succeeded
 from tierline.functions.text import first_line, mask_variable_tokens
-from tierline.functions.times import MICROS_PER_HOUR, micros_between, seconds_between, utc_date
-from tierline.operators.skew import HotKeys, lookup_join
+from tierline.functions.times import (
+    MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    seconds_between,
+    utc_date,
+)
+from tierline.operators.skew import lookup_join
 from tierline.operators.temporal import as_of_join, covering_interval_join
 from tierline.operators.timeline import Timeline, ahead, greatest, nearest, nearest_values, total
-from tierline.session import materialize
-
-SOURCE = ["layer", "table_name"]
-RUN_ORDER = ["start_time", "audit_id"]
-
-SUCCEEDED = "status = 'SUCCESS'"
-FAILED = "status = 'FAILED'"
-# A run can end before it starts if the clock was set back; its duration then means nothing.
-TIMED = "end_time >= start_time"
-SECONDS = seconds_between("start_time", "end_time")
+from tierline.schemas import BRONZE, INGESTION_TIME, SILVER
+from tierline.staging import materialize
 
 
 def health_rollup(runs: DataFrame) -> DataFrame:
     """Runs, failures, records and mean run time per layer and day, per layer, and in all.
 
-    The subtotals are added up from the days, so every run is aggregated only once.
+    The subtotals are added up from the days, so every run is aggregated only once. A day without
+    runs is added, because a rollup of no rows would lack its grand total.
     """
-    sums = {
-        "runs": "count(*)",
-        "failed_runs": f"count_if({FAILED})",
-        "records": f"sum(record_count) FILTER (WHERE {SUCCEEDED})",
-        "seconds": f"sum({SECONDS}) FILTER (WHERE {TIMED})",
-        "timed_runs": f"count_if({TIMED})",
-    }
-    grains = """stack(3, 'day', layer, run_date, 'layer', layer, NULL, 'all', NULL, NULL)
-        AS (grain, layer, run_date)"""
-    days = runs.groupBy("layer", *named(run_date=utc_date("start_time"))).agg(*named(**sums))
-    no_runs = runs.sparkSession.sql("SELECT 'all' AS grain, 0L AS runs, 0L AS failed_runs")
+    days = runs.groupBy("layer", utc_date("start_time").alias("run_date")).agg(
+        F.count("*").alias("runs"),
+        F.count_if(failed()).alias("failed_runs"),
+        F.sum(F.when(succeeded(), F.col("record_count"))).alias("records"),
+        F.sum(F.when(is_timed(), run_seconds())).alias("seconds"),
+        F.count_if(is_timed()).alias("timed_runs"),
+    )
+    no_runs = runs.sparkSession.sql("SELECT 0L AS runs, 0L AS failed_runs")
     return (
-        days.selectExpr(grains, *sums)
-        .unionByName(no_runs, allowMissingColumns=True)
-        .groupBy("grain", "layer", "run_date")
+        days.unionByName(no_runs, allowMissingColumns=True)
+        .rollup("layer", "run_date")
         .agg(
-            *named(
-                runs="sum(runs)",
-                failed_runs="sum(failed_runs)",
-                failure_rate="try_divide(sum(failed_runs), sum(runs))",
-                records="coalesce(sum(records), 0)",
-                avg_seconds="try_divide(sum(seconds), sum(timed_runs))",
-            )
+            F.expr("decode(grouping_id(), 0, 'day', 1, 'layer', 'all')").alias("grain"),
+            F.sum("runs").alias("runs"),
+            F.sum("failed_runs").alias("failed_runs"),
+            F.try_divide(F.sum("failed_runs"), F.sum("runs")).alias("failure_rate"),
+            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+            F.try_divide(F.sum("seconds"), F.sum("timed_runs")).alias("avg_seconds"),
         )
+        .where("runs > 0 OR grain = 'all'")
+        .selectExpr("grain", "* EXCEPT (grain)")
     )
 
 
 def freshness(runs: DataFrame, stale_after_hours: int = 72) -> DataFrame:
     """The last run and last success of every source. Now is the end of the latest run of all."""
+    success = F.when(succeeded(), F.struct(*RUN_ORDER, "end_time", "record_count"))
     states = runs.groupBy(*SOURCE).agg(
-        *named(
-            last_run="max(struct(start_time, audit_id, status))",
-            success=f"max(struct(start_time, audit_id, end_time, record_count)) FILTER (WHERE {SUCCEEDED})",
-        )
+        F.max(F.struct(*RUN_ORDER, "status")).alias("last_run"), F.max(success).alias("success")
     )
-    others = runs.where(f"NOT {SUCCEEDED}").selectExpr(*SOURCE, *RUN_ORDER)
+    others = runs.where(~succeeded()).select(*SOURCE, *RUN_ORDER)
     streaks = (
-        lookup_join(others, states, SOURCE, HotKeys.find(others, SOURCE), ["audit_id"])
+        lookup_join(others, states, SOURCE, scatter_by=["audit_id"])
         .where("success IS NULL OR (start_time, audit_id) > (success.start_time, success.audit_id)")
         .groupBy(*SOURCE)
-        .agg(*named(streak="count(*)"))
+        .agg(F.count("*").alias("streak"))
     )
-    age = micros_between("success.end_time", "now")
+    now = runs.select(F.max("end_time")).scalar()
     return (
         states.join(streaks, SOURCE, "left")
-        .withColumn("now", runs.select(F.max("end_time")).scalar())
+        .withColumn("age", micros_between("success.end_time", now))
         .selectExpr(
             *SOURCE,
             "last_run.status AS last_status",
@@ -81,21 +75,24 @@ def freshness(runs: DataFrame, stale_after_hours: int = 72) -> DataFrame:
             "success.end_time AS last_success_end",
             "bigint(success.record_count) AS last_record_count",
             "coalesce(streak, 0) AS runs_since_success",
-            f"success IS NULL OR {age} > {stale_after_hours * MICROS_PER_HOUR} AS stale",
+            f"success IS NULL OR age > {stale_after_hours * MICROS_PER_HOUR} AS stale",
         )
     )
 
 
 def incidents(runs: DataFrame) -> DataFrame:
     """Each unbroken series of failures of a source, identified by the success that ended it."""
-    decided = runs.where(f"{SUCCEEDED} OR {FAILED}")
-    success = f"if({SUCCEEDED}, struct(audit_id, end_time), NULL)"
+    decided = runs.where(succeeded() | failed())
+    success = F.when(succeeded(), F.struct("audit_id", "end_time"))
     return (
         Timeline(decided, SOURCE, RUN_ORDER)
         .scan(decided, recovery=ahead(nearest(success)))
-        .where(FAILED)
+        .where(failed())
         .groupBy(*SOURCE, "recovery")
-        .agg(*named(onset="min(struct(start_time, audit_id, error_message))", failed_runs="count(*)"))
+        .agg(
+            F.min(F.struct(*RUN_ORDER, "error_message")).alias("onset"),
+            F.count("*").alias("failed_runs"),
+        )
         .selectExpr(
             "onset.audit_id AS first_audit_id",
             *SOURCE,
@@ -103,24 +100,23 @@ def incidents(runs: DataFrame) -> DataFrame:
             "onset.error_message AS first_error",
             "failed_runs",
             "recovery.end_time AS recovered_at",
-            f"{seconds_between('onset.start_time', 'recovery.end_time')} AS recovery_seconds",
         )
+        .withColumn("recovery_seconds", seconds_between("began_at", "recovered_at"))
     )
 
 
 def error_signatures(runs: DataFrame) -> DataFrame:
     """Failures per first line of the message, with numbers, ids and the table's name masked."""
-    signature = mask_variable_tokens(first_line("error_message"), "table_name")
+    signature = mask_variable_tokens(F.col("line"), F.col("table_name"))
     return (
-        runs.where(FAILED)
-        .groupBy("layer", *named(signature=signature))
+        runs.where(failed())
+        .withColumn("line", first_line("error_message"))
+        .groupBy("layer", signature.alias("signature"))
         .agg(
-            *named(
-                failures="count(*)",
-                tables_hit="count(DISTINCT table_name)",
-                first_seen="min(start_time)",
-                last_seen="max(start_time)",
-            )
+            F.count("*").alias("failures"),
+            F.count_distinct("table_name").alias("tables_hit"),
+            F.min("start_time").alias("first_seen"),
+            F.max("start_time").alias("last_seen"),
         )
     )
 
@@ -133,18 +129,18 @@ def overlapping(runs: DataFrame) -> DataFrame:
     """
     columns = ["audit_id", *SOURCE, "start_time", "end_time"]
     marks = runs.where("end_time > start_time").selectExpr(
-        *columns, "stack(2, start_time, 1, end_time, 0) AS (moment, opens)"
+        *columns, "stack(2, start_time, 1, 0, end_time, 0, 1) AS (moment, opens, closes)"
     )
     return (
         Timeline(marks, SOURCE, ["moment", "opens", "audit_id"])
-        .scan(marks, started=total("opens"), ended=total("1 - opens"))
+        .scan(marks, started=total(F.col("opens")), ended=total(F.col("closes")))
         .groupBy(*columns)
-        .agg(*named(overlapping_runs="sum(if(opens = 1, -ended, started)) - 1"))
+        .agg(F.expr("sum(closes * started - opens * ended) - 1").alias("overlapping_runs"))
         .where("overlapping_runs > 0")
     )
 
 
-def task_order(runs: DataFrame, layer: str = "silver", upstream_layer: str = "bronze") -> DataFrame:
+def task_order(runs: DataFrame, layer: str = SILVER, upstream_layer: str = BRONZE) -> DataFrame:
     """For every run of a layer, the last run of the layer before it that had ended by its start."""
     starts = runs.where(F.col("layer") == layer).selectExpr(
         "audit_id", "table_name", "start_time AS moment"
@@ -152,20 +148,20 @@ def task_order(runs: DataFrame, layer: str = "silver", upstream_layer: str = "br
     ends = runs.where(F.col("layer") == upstream_layer).selectExpr(
         "table_name", "end_time AS moment", "struct(end_time, audit_id, status) AS run"
     )
-    return as_of_join(starts, ends, ["table_name"], "moment", upstream=greatest("run")).selectExpr(
+    verdict = F.when(F.isnull("upstream"), "no_upstream").when(succeeded("upstream.status"), "ok")
+    linked = as_of_join(starts, ends, ["table_name"], "moment", upstream=greatest(F.col("run")))
+    return linked.select(
         "audit_id",
         "table_name",
-        "upstream.audit_id AS upstream_audit_id",
-        f"{seconds_between('upstream.end_time', 'moment')} AS wait_seconds",
-        f"""CASE WHEN upstream IS NULL THEN 'no_upstream'
-                 WHEN upstream.{SUCCEEDED} THEN 'ok'
-                 ELSE 'upstream_failed' END AS verdict""",
+        F.col("upstream.audit_id").alias("upstream_audit_id"),
+        seconds_between("upstream.end_time", "moment").alias("wait_seconds"),
+        verdict.otherwise("upstream_failed").alias("verdict"),
     )
 
 
 def loads(history: DataFrame) -> DataFrame:
     """``ingestion_time, loaded_rows`` for every load of a bronze table."""
-    return history.groupBy("ingestion_time").agg(*named(loaded_rows="count(*)"))
+    return history.groupBy(INGESTION_TIME).agg(F.count("*").alias("loaded_rows"))
 
 
 def reconcile_loads(table_loads: DataFrame, runs: DataFrame) -> DataFrame:
@@ -173,48 +169,49 @@ def reconcile_loads(table_loads: DataFrame, runs: DataFrame) -> DataFrame:
 
     Of several such runs, the one that started last counts.
     """
-    table_loads = materialize(table_loads)
-    candidates = (
-        runs.where("layer = 'bronze'")
-        .selectExpr(
-            "table_name",
-            "start_time",
-            "end_time",
-            "struct(start_time, audit_id, status, record_count) AS run",
-        )
-    )
+    run = F.struct(*RUN_ORDER, "status", "record_count")
     matched = covering_interval_join(
-        table_loads, candidates, ["table_name"], "ingestion_time", "start_time", "end_time", "run"
-    )
-    return matched.selectExpr(
+        materialize(table_loads),
+        runs.where(F.col("layer") == BRONZE).withColumn("run", run),
+        ["table_name"],
+        at=INGESTION_TIME,
+        start="start_time",
+        end="end_time",
+        value="run",
+    )
+    verdict = (
+        F.when(F.isnull("run"), "no_audit")
+        .when(~succeeded("run.status"), "run_failed")
+        .when(F.isnull("run.record_count"), "no_count")
+        .when(F.col("run.record_count") != F.col("loaded_rows"), "mismatch")
+        .otherwise("ok")
+    )
+    return matched.select(
         *table_loads.columns,
         "run.audit_id",
-        "bigint(run.record_count) AS record_count",
-        f"""CASE WHEN run IS NULL THEN 'no_audit'
-                 WHEN NOT run.{SUCCEEDED} THEN 'run_failed'
-                 WHEN run.record_count IS NULL THEN 'no_count'
-                 WHEN run.record_count != loaded_rows THEN 'mismatch'
-                 ELSE 'ok' END AS verdict""",
+        F.col("run.record_count").cast("bigint").alias("record_count"),
+        verdict.alias("verdict"),
     )
 
 
 def slow(runs: DataFrame, lookback: int = 9, factor: int = 3) -> DataFrame:
-    """Successful runs that took over ``factor`` times the median of the ``lookback`` before them."""
-    timed = runs.where(f"{SUCCEEDED} AND {TIMED}").selectExpr(
-        "audit_id", *SOURCE, "start_time", f"{micros_between('start_time', 'end_time')} AS micros"
+    """Successful runs that took over ``factor`` times the median of the ``lookback`` before."""
+    timed = runs.where(succeeded() & is_timed()).select(
+        "audit_id", *SOURCE, "start_time", micros_between("start_time", "end_time").alias("micros")
     )
-    twice_median = f"get(recent, {(lookback - 1) // 2}) + get(recent, {lookback // 2})"
+    micros = F.col("micros")
+    twice_median = F.get("recent", (lookback - 1) // 2) + F.get("recent", lookback // 2)
     return (
         Timeline(timed, SOURCE, RUN_ORDER)
-        .scan(timed, recent=nearest_values("micros", lookback))
-        .where(f"size(recent) = {lookback}")
-        .selectExpr(*timed.columns, "sort_array(recent) AS recent")
-        .where(f"2 * micros > {factor} * ({twice_median})")
-        .selectExpr(
+        .scan(timed, recent=nearest_values(micros, lookback))
+        .where(F.size("recent") == lookback)
+        .withColumn("recent", F.sort_array("recent"))
+        .where(2 * micros > factor * twice_median)
+        .select(
             "audit_id",
             *SOURCE,
             "start_time",
-            "micros / 1000000D AS run_seconds",
-            f"({twice_median}) / 2000000D AS baseline_seconds",
+            (micros / MICROS_PER_SECOND).alias("run_seconds"),
+            (twice_median / (2 * MICROS_PER_SECOND)).alias("baseline_seconds"),
         )
     )

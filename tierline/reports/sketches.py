@@ -5,25 +5,29 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierline.functions.sql import named, quote
+from tierline.functions.names import quote
+from tierline.functions.runs import is_timed, run_seconds
 from tierline.functions.text import commenter
-from tierline.reports.runs import SECONDS, TIMED
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 %.
 HYPERLOGLOG_BITS = 14
-# Quantiles are off by at most one ten-thousandth of the rows in rank.
-QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most one two-thousandth of the rows in rank.
+QUANTILE_ACCURACY = 2_000
 MERGE_GROUPS = 256
 
 
 def daily_commenter_sketches(comment_history: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the commenters per day, with the exact number of their rows."""
     return (
-        comment_history.selectExpr("ingestion_date", f"{commenter('email')} AS commenter")
-        .where("commenter IS NOT NULL")
+        comment_history.select("ingestion_date", commenter("email").alias("commenter"))
         .groupBy("ingestion_date")
-        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg(commenter, {HYPERLOGLOG_BITS})"))
+        .agg(
+            F.count("commenter").alias("row_count"),
+            F.hll_sketch_agg("commenter", HYPERLOGLOG_BITS).alias("sketch"),
+        )
+        .where("row_count > 0")
     )
 
 
@@ -36,9 +40,8 @@ def commenters_per_period(daily_sketches: DataFrame) -> DataFrame:
         daily_sketches.selectExpr(periods, "row_count", "sketch")
         .groupBy("grain", "period_start")
         .agg(
-            *named(
-                row_count="sum(row_count)", commenters="hll_sketch_estimate(hll_union_agg(sketch))"
-            )
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("commenters"),
         )
     )
 
@@ -47,37 +50,39 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01) -> DataFram
     """Every value with at least ``share`` of the non-null rows, and none with under half of that.
 
     The frequent-items sketch is sized to err by under a tenth of the share. Sketches are merged in
-    two steps, so that no task has to take one from every input partition.
+    two steps, so that no task has to take one from every input partition. Without rows there is no
+    sketch to merge, which is why the second step groups by a constant.
     """
     value = quote(column)
-    counters, most_reported = ceil(30 / share), ceil(2 / share)
+    counters, most_reported = F.lit(ceil(30 / share)), F.lit(ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", value, counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    frequent = F.call_function("approx_top_k_estimate", "sketch", most_reported)
     return (
-        rows.where(f"{value} IS NOT NULL")
-        .selectExpr(value, f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
+        rows.where(F.isnotnull(value))
+        .select(value, F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(*named(sketch=f"approx_top_k_accumulate({value}, {counters})", rows="count(*)"))
-        .groupBy(*named(any_rows="true"))
-        .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total_rows="sum(rows)"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {most_reported})) AS ({value}, estimated_rows)",
-            "total_rows",
-        )
-        .where(f"estimated_rows >= {0.75 * share}D * total_rows")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(frequent).alias(column, "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
 
 
 def duration_quantiles(runs: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the run time per layer and status."""
-    quantiles = f"percentile_approx({SECONDS}, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx(run_seconds(), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        runs.where(TIMED)
+        runs.where(is_timed())
         .groupBy("layer", "status")
-        .agg(
-            *named(
-                runs="count(*)",
-                p50_seconds=f"{quantiles}[0]",
-                p90_seconds=f"{quantiles}[1]",
-                p99_seconds=f"{quantiles}[2]",
-            )
+        .agg(F.count("*").alias("runs"), quantiles.alias("seconds"))
+        .selectExpr(
+            "layer",
+            "status",
+            "runs",
+            "seconds[0] AS p50_seconds",
+            "seconds[1] AS p90_seconds",
+            "seconds[2] AS p99_seconds",
         )
     )

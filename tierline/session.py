@@ -1,23 +1,14 @@
-"""The Spark session, its shared scratch folder, and running independent jobs side by side."""
+"""The Spark session, and running independent jobs on it side by side."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import cache
 from typing import Any
-from urllib.parse import urlparse
 
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
 DEFAULT_SETTINGS = {
@@ -29,21 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state that never expires has to live on disk rather than on the executors' heaps.
-DISK_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs; any other works too. The master defaults to spark-submit's."""
+    """A session tuned for these jobs; any other works too. By default spark-submit picks the master."""
     builder = SparkSession.builder.appName("tierline")
-    builder = builder.config(map={**DEFAULT_SETTINGS, **DISK_STATE_SETTINGS, **(settings or {})})
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -51,61 +34,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach and that outlives any of them."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
-        return _single_machine_folder()
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if urlparse(warehouse).scheme in ("", "file") and not master.startswith("local-cluster"):
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"{warehouse}/tierline-scratch"
-
-
-@cache
-def _single_machine_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="tierline-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage by writing the rows to the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """``materialize``, and an aggregate of the rows that is taken while they are written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, aggregate.alias("measure")))
-    return stored, written.get["measure"]
-
-
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_and_measure(rows, F.count("*"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share the rows between several jobs. Blocks lost with an executor are computed again."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once. All of them end before the first error is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -18,6 +18,8 @@ _DECLARED_SCHEMAS = {
     "bronze_comments": stamped(COMMENT),
     "audit_logs": """audit_id string, layer string, table_name string, status string,
         record_count bigint, start_time timestamp, end_time timestamp, error_message string""",
+    "job_configs": """job_id bigint, table_name string, key_column string,
+        required_columns array<string>, enabled boolean""",
 }
 
 
@@ -60,5 +62,9 @@ class DataFolder:
     def runs(self) -> DataFrame:
         return self.read("audit_logs")
 
+    @property
+    def job_configs(self) -> DataFrame:
+        return self.read("job_configs")
+
     def _dataset(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

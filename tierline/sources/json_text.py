@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -17,7 +18,6 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from tierline.functions.sql import literal, quote, quoted
 from tierline.functions.variants import typed_or_null
 from tierline.schemas import is_lenient, json_name
 
@@ -28,9 +28,12 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
 }
 
+# No text can know this name, so none can close the envelope early.
+_SEAL = secrets.token_hex(6)
+
 
 def with_json(
-    rows: DataFrame, name: str, text: str, data_type: DataType, renamed: DataType | None = None
+    rows: DataFrame, name: str, text: Column, data_type: DataType, renamed: DataType | None = None
 ) -> DataFrame:
     """Add the column ``name``: the parsed text, or null unless it is one JSON value of the type.
 
@@ -44,16 +47,18 @@ def with_json(
         parts = MapType(StringType(), ArrayType(content))
         return StructType().add("envelope", parts).add("malformed", StringType())
 
-    wrapped = F.expr(f"""concat('{{"envelope":{{"content":[', {text}, '],"end":[]}}}}')""")
+    wrapped = F.concat(F.lit('{"envelope":{"content":['), text, F.lit(f'],"{_SEAL}":[]' + "}}"))
     parsed = F.from_json(wrapped, envelope(data_type), _STRICT)
     if renamed is not None:
         parsed = parsed.cast(envelope(renamed))
     # A generator keeps the optimizer from repeating the parse in every filter on its result.
     once = rows.withColumn(name, F.explode(F.array(parsed)))
-    content = f"{name}.envelope['content']"
-    intact = f"""{name}.malformed IS NULL
-        AND map_keys({name}.envelope) = array('content', 'end') AND size({content}) = 1"""
-    return once.selectExpr(*quoted(rows.columns), f"if({intact}, get({content}, 0), NULL) AS {name}")
+    content_if_intact = f"""
+        CASE WHEN {name}.malformed IS NULL
+              AND map_keys({name}.envelope) = array('content', '{_SEAL}')
+              AND size({name}.envelope['content']) = 1
+             THEN get({name}.envelope['content'], 0) END"""
+    return once.withColumn(name, F.expr(content_if_intact))
 
 
 class RecordFormat:
@@ -75,11 +80,11 @@ class RecordFormat:
             [StructField(self._member[name], kind) for name, kind in types.items()]
         )
 
-    def columns(self, record: str) -> list[str]:
-        """Select expressions that take the columns out of a record of the type ``as_parsed``."""
+    def columns(self, record: str) -> list[Column]:
+        """The columns of the schema, out of the column ``record`` of the type ``as_parsed``."""
         columns = []
         for field in self._schema:
-            value = f"{record}[{literal(self._member[json_name(field)])}]"
+            value = F.col(f"{record}.{self._member[json_name(field)]}")
             typed = typed_or_null(value, field.dataType) if is_lenient(field) else value
-            columns.append(f"{typed} AS {quote(field.name)}")
+            columns.append(typed.alias(field.name))
         return columns

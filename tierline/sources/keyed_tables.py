@@ -2,42 +2,27 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
-from tierline.functions.sql import named, quote, quoted
-from tierline.sources.tables import SchemaConflictError, Table, clustered
+from tierline.functions.names import column, quote, quoted
+from tierline.operators.skew import fits_broadcast
+from tierline.session import shuffle_partitions
+from tierline.sources.tables import Table, clustered
 
 KEY_BUCKET = "key_bucket"
-MAX_BROADCAST_KEYS = 500_000
-_JOURNAL_ENTRY = "tierline.increment"
 
+# Runs of 2^16 consecutive integer keys share a bucket. Sources hand out ids in rising order, so an
+# increment of new and recent records touches few buckets, whereas plain hashing would touch all.
+_RUN_BITS = 16
 
-@dataclass(frozen=True)
-class BucketLayout:
-    """How keys map to partitions. It is fixed when a table is created.
-
-    Runs of consecutive integer keys share a bucket. Sources hand out ids in rising order, so an
-    increment of new and recent records touches few buckets, whereas plain hashing would touch all.
-    """
-
-    buckets: int = 256
-    run_length: int = 65_536
-
-    def bucket(self, keys: Sequence[StructField]) -> str:
-        runs = (
-            f"{quote(key.name)} div {self.run_length}"
-            if isinstance(key.dataType, IntegralType)
-            else quote(key.name)
-            for key in keys
-        )
-        return f"pmod(hash({', '.join(runs)}), {self.buckets})"
+_BUCKETS_PROPERTY = "tierline.buckets"
+_INCREMENT_PROPERTY = "tierline.increment"
 
 
 @dataclass(frozen=True)
@@ -48,41 +33,46 @@ class KeySet:
     buckets: Collection[int]
     row_count: int
 
-    @property
-    def is_small(self) -> bool:
-        return self.row_count <= MAX_BROADCAST_KEYS
-
 
 class KeyedTable:
     """A table partitioned by key bucket. Null keys match each other.
 
-    A change reads and rewrites only the buckets of its keys. If the keys are few enough to be
-    broadcast, no stored row is shuffled; otherwise both sides are.
+    A change reads and rewrites only the buckets of its keys. If the keys are integers and few
+    enough to be broadcast, no stored row is shuffled; otherwise both sides are. A new table gets
+    as many buckets as the session has shuffle partitions, and keeps that number.
     """
 
-    def __init__(
-        self,
-        table: Table,
-        schema: StructType,
-        keys: Sequence[str],
-        layout: BucketLayout = BucketLayout(),
-    ):
-        self._table = table
+    def __init__(self, table: Table, schema: StructType, keys: Sequence[str]):
+        table.accommodate(StructType([*schema, StructField(KEY_BUCKET, IntegerType())]), [KEY_BUCKET])
+        count = int(table.get_property(_BUCKETS_PROPERTY) or 0)
+        if not count:
+            count = shuffle_partitions(table.spark)
+            table.set_property(_BUCKETS_PROPERTY, str(count))
+
+        integers = [key for key in keys if isinstance(schema[key].dataType, IntegralType)]
+        runs = (F.shiftright(quote(k), _RUN_BITS) if k in integers else column(k) for k in keys)
+        self._bucket = F.pmod(F.hash(*runs), count)
         self._keys = quoted(keys)
-        self.bucket = layout.bucket([schema[key] for key in keys])
-        bucket_field = StructField(KEY_BUCKET, IntegerType(), metadata={"comment": self.bucket})
-        if not table.exists():
-            table.create(StructType([*schema, bucket_field]), [KEY_BUCKET])
-        elif bucket_field not in table.read().schema.fields:
-            raise SchemaConflictError(f"{table} exists, but is not partitioned by {self.bucket}")
+        self._keys_are_narrow = len(integers) == len(keys)
+        self._table = table
+
+    def extent(self, among: Column | None = None) -> Column:
+        """An aggregate over rows with this table's keys: their ``buckets`` and ``row_count``."""
+        bucket = self._bucket if among is None else F.when(among, self._bucket)
+        return F.struct(F.collect_set(bucket).alias("buckets"), F.count(bucket).alias("row_count"))
 
     def keys_of(self, rows: DataFrame) -> KeySet:
-        ((buckets, row_count),) = rows.selectExpr(f"collect_set({self.bucket})", "count(*)").collect()
-        return KeySet(rows, buckets, row_count)
+        ((extent,),) = rows.select(self.extent()).collect()
+        return KeySet(rows, *extent)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows of the given buckets, or of all."""
+        stored = self._table.read()
+        return stored if buckets is None else stored.where(F.col(KEY_BUCKET).isin(*buckets))
 
-    def lookup(self, keys: KeySet) -> DataFrame:
-        """The stored rows that have one of the keys."""
-        return self._join(keys, "semi").drop(KEY_BUCKET)
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of ``rows``."""
+        return self._join(self.keys_of(rows), "semi").drop(KEY_BUCKET)
 
     def replace(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the stored rows of ``keys`` and insert ``rows``, whose keys must be among them.
@@ -91,25 +81,25 @@ class KeyedTable:
         """
         if not keys.buckets:
             return
-        inserted = rows.selectExpr("*", f"{self.bucket} AS {KEY_BUCKET}")
-        untouched = self._join(keys, "anti")
-        if keys.is_small:
+        inserted, untouched = rows.withColumn(KEY_BUCKET, self._bucket), self._join(keys, "anti")
+        if self._broadcasts(keys):
             merged = untouched.unionByName(clustered(inserted, KEY_BUCKET), True)
         else:
             merged = clustered(untouched.unionByName(inserted, True), KEY_BUCKET)
         self._table.replace_partitions(merged, KEY_BUCKET, keys.buckets)
 
+    def _broadcasts(self, keys: KeySet) -> bool:
+        return self._keys_are_narrow and fits_broadcast(self._table.spark, keys.row_count)
+
     def _join(self, keys: KeySet, how: str) -> DataFrame:
-        buckets = ", ".join(map(str, keys.buckets)) or "NULL"
-        stored = self._table.read().where(f"{KEY_BUCKET} IN ({buckets})")
-        wanted = keys.rows.selectExpr(*self._keys)
-        wanted = F.broadcast(wanted) if keys.is_small else wanted.distinct()
+        stored, wanted = self.read(keys.buckets), keys.rows.select(*self._keys)
+        wanted = F.broadcast(wanted) if self._broadcasts(keys) else wanted.distinct()
         same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in self._keys)
         return stored.alias("stored").join(wanted.alias("wanted"), F.expr(same_key), how)
 
 
 def journaled(
-    journal: Table, increment_id: str, compute: Callable[[], DataFrame], **facts: str
+    journal: Table, increment_id: str, compute: Callable[[], DataFrame], **facts: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """The changes of an increment, stored before any is applied, and aggregates ``facts`` of them.
 
@@ -117,14 +107,13 @@ def journaled(
     can't be computed again, so a retry with the same id reads them from the journal instead. The
     journal holds the most recent increment only.
     """
-    entry = {}
+    aggregates = [fact.alias(name) for name, fact in facts.items()]
     if journal.exists():
-        entry = json.loads(journal.get_property(_JOURNAL_ENTRY) or "{}")
-    if entry.get("id") != increment_id:
-        if entry:
-            journal.set_property(_JOURNAL_ENTRY, "{}")
-        observation = Observation()
-        journal.overwrite(compute().observe(observation, *named(**facts)))
-        entry = {"id": increment_id, "facts": observation.get}
-        journal.set_property(_JOURNAL_ENTRY, json.dumps(entry))
-    return journal.read(), entry["facts"]
+        if journal.get_property(_INCREMENT_PROPERTY) == increment_id:
+            changes = journal.read()
+            return changes, changes.select(*aggregates).first().asDict()
+        journal.set_property(_INCREMENT_PROPERTY, "")
+    observation = Observation()
+    journal.overwrite(compute().observe(observation, *aggregates))
+    journal.set_property(_INCREMENT_PROPERTY, increment_id)
+    return journal.read(), observation.get

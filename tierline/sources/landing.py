@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.sql import literal
 from tierline.functions.text import is_blank
 from tierline.schemas import INGESTION_COLUMNS
 from tierline.sources.json_text import RecordFormat, with_json
@@ -19,35 +19,41 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True).toDF("raw_line")
 
 
-def parse_lines(lines: DataFrame, schema: StructType, clock: str) -> DataFrame:
-    """One row per non-blank JSON line, stamped with the SQL expression ``clock``.
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``landed_at, raw_line`` from the files that keep arriving below the folder."""
+    lines = spark.readStream.text(folder, recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_modification_time AS landed_at", "value AS raw_line")
+
+
+def parse_lines(lines: DataFrame, schema: StructType, clock: Column) -> DataFrame:
+    """One row per non-blank JSON line, stamped with the time ``clock``.
 
     A line that isn't one object of the schema has null columns and is kept in ``corrupt_record``.
     """
-    record = RecordFormat(schema)
-    filled = lines.where(f"NOT {is_blank('raw_line')}")
-    return with_json(filled, "record", "raw_line", record.as_written, record.as_parsed).selectExpr(
+    record, line = RecordFormat(schema), F.col("raw_line")
+    filled = lines.where(~is_blank(line))
+    return with_json(filled, "record", line, record.as_written, record.as_parsed).select(
         *record.columns("record"),
         *ingestion_stamps(clock),
-        f"if(record IS NULL, raw_line, NULL) AS {CORRUPT_RECORD}",
+        F.when(F.isnull("record"), line).alias(CORRUPT_RECORD),
     )
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(f"{CORRUPT_RECORD} IS NULL").drop(CORRUPT_RECORD)
+    return parsed.where(F.isnull(CORRUPT_RECORD)).drop(CORRUPT_RECORD)
 
 
 def corrupt_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(f"{CORRUPT_RECORD} IS NOT NULL").selectExpr(CORRUPT_RECORD, *INGESTION_COLUMNS)
+    return parsed.where(F.isnotnull(CORRUPT_RECORD)).select(CORRUPT_RECORD, *INGESTION_COLUMNS)
 
 
 def read_saved_responses(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """Files that each hold one JSON array, as responses fetched when the file was written."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS response_id",
-        f"{literal(table_name)} AS table_name",
         "_metadata.file_path AS url",
         "200 AS http_status",
         "_metadata.file_modification_time AS fetched_at",
         "value AS payload",
-    )
+    ).withColumn("table_name", F.lit(table_name))

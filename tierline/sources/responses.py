@@ -8,31 +8,37 @@ that fit the schema.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
-from tierline.functions.sql import literal
 from tierline.functions.times import utc_date
-from tierline.functions.variants import json_kind
+from tierline.functions.variants import is_integer_or_null
+from tierline.operators.skew import spread
 from tierline.schemas import ID_FIELDS, INGESTION_DATE, INGESTION_TIME
 from tierline.sources.json_text import RecordFormat, with_json
 
 LINEAGE_COLUMNS = ("response_id", "record_no")
 
-_ANSWER = "if(http_status < 400, payload, NULL)"
-_HOLDS_RECORDS = "size({0}) > 0 AND size(array_compact({0})) = size({0})"
-_GAP = r"[ \t\r\n]*"
-_EMPTY_JSON = rf"r'\A{_GAP}(null|\[{_GAP}\]|\{{{_GAP}\}}){_GAP}\z'"
+_GAP = r"[ \t\r\n]*+"
+_EMPTY_JSON = rf"\A{_GAP}(null|\[{_GAP}\]|\{{{_GAP}\}}){_GAP}\z"
 
 
-def ingestion_stamps(clock: str) -> list[str]:
-    """Select expressions for the two columns that end every bronze row."""
-    return [f"{clock} AS {INGESTION_TIME}", f"{utc_date(clock)} AS {INGESTION_DATE}"]
+def answer() -> Column:
+    """The payload of a response, or null if its status is missing or an error."""
+    return F.expr("if(http_status < 400, payload, NULL)")
+
+
+def ingestion_stamps(clock: Column) -> list[Column]:
+    """The two columns that end every bronze row."""
+    return [clock.alias(INGESTION_TIME), utc_date(clock).alias(INGESTION_DATE)]
 
 
 def for_table(responses: DataFrame, table_name: str) -> DataFrame:
-    return responses.where(f"table_name = {literal(table_name)}")
+    return responses.where(F.col("table_name") == table_name)
 
 
 def read_records(
@@ -45,28 +51,21 @@ def read_records(
     record = RecordFormat(schema, id_fields)
     loading = _loading(responses, record.as_written, record.as_parsed)
     objects = loading.selectExpr("response_id", "fetched_at", "posexplode(records) AS (i, record)")
-    return objects.selectExpr(
+    return objects.select(
         *record.columns("record"),
-        *(["response_id", "i + 1 AS record_no"] if lineage else []),
-        *ingestion_stamps("fetched_at"),
+        *(["response_id", F.expr("i + 1 AS record_no")] if lineage else []),
+        *ingestion_stamps(F.col("fetched_at")),
     )
 
 
 def with_untyped_records(responses: DataFrame, id_fields: Sequence[str] = ()) -> DataFrame:
     """The responses that load, with ``records``: one map from field name to VARIANT per object."""
-    loading = _loading(responses, MapType(StringType(), VariantType()))
-    if not id_fields:
-        return loading
-    ids_fit = " AND ".join(
-        f"{json_kind(f'record[{literal(name)}]')} IN ('null', 'integer')" for name in id_fields
-    )
-    return loading.where(f"forall(records, record -> {ids_fit})")
 
+    def ids_fit(record: Column) -> Column:
+        return reduce(and_, (is_integer_or_null(record[name]) for name in id_fields))
 
-def _loading(responses: DataFrame, record: DataType, renamed: DataType | None = None) -> DataFrame:
-    as_parsed = None if renamed is None else ArrayType(renamed)
-    parsed = with_json(responses, "records", _ANSWER, ArrayType(record), as_parsed)
-    return parsed.where(_HOLDS_RECORDS.format("records"))
+    loading = _loading(responses, MapType(StringType(), VariantType()))
+    return loading.where(F.forall("records", ids_fit)) if id_fields else loading
 
 
 def diagnose(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> DataFrame:
@@ -75,21 +74,36 @@ def diagnose(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> Data
     Only the responses that fail are parsed a second and third time, with laxer types.
     """
     ids = ArrayType(RecordFormat(StructType(), id_fields).as_written)
-    parsed = with_json(responses, "records", _ANSWER, ids)
-    loads = f"coalesce({_HOLDS_RECORDS.format('records')}, false)"
-    rejected = f"if({loads}, NULL, {_ANSWER})"
+    loads = _holds_records("records")
+    rejected = F.when(loads, None).otherwise(answer())
+    parsed = with_json(spread(responses, "response_id"), "records", answer(), ids)
     parsed = with_json(parsed, "objects", rejected, ArrayType(StructType()))
     parsed = with_json(parsed, "any_value", rejected, StringType())
-    return parsed.selectExpr(
+    cause = (
+        F.when(loads, None)
+        .when(F.isnull("http_status"), "no_connection")
+        .when(F.col("http_status") >= 400, "http_error")
+        .when(F.col("payload").rlike(_EMPTY_JSON), "empty")
+        .when(F.isnull("any_value"), "not_json")
+        .when(_holds_records("objects"), "bad_id")
+        .otherwise("not_records")
+    )
+    record_count = F.when(loads, F.size("records")).cast("bigint")
+    return parsed.select(
         "response_id",
         "table_name",
         "fetched_at",
-        f"""CASE WHEN {loads} THEN NULL
-                 WHEN http_status IS NULL THEN 'no_connection'
-                 WHEN http_status >= 400 THEN 'http_error'
-                 WHEN payload RLIKE {_EMPTY_JSON} THEN 'empty'
-                 WHEN any_value IS NULL THEN 'not_json'
-                 WHEN {_HOLDS_RECORDS.format("objects")} THEN 'bad_id'
-                 ELSE 'not_records' END AS cause""",
-        f"if({loads}, CAST(size(records) AS BIGINT), NULL) AS record_count",
+        cause.alias("cause"),
+        record_count.alias("record_count"),
     )
+
+
+def _loading(responses: DataFrame, record: DataType, renamed: DataType | None = None) -> DataFrame:
+    as_parsed = None if renamed is None else ArrayType(renamed)
+    shared_out = spread(responses, "response_id")
+    parsed = with_json(shared_out, "records", answer(), ArrayType(record), as_parsed)
+    return parsed.where(_holds_records("records"))
+
+
+def _holds_records(array: str) -> Column:
+    return F.expr(f"size({array}) > 0 AND forall({array}, record -> record IS NOT NULL)")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierline.functions.sql import Value, listed, literal, named, quote, quoted
+from tierline.functions.names import column, quote, quoted
 
 
 class SchemaConflictError(ValueError):
-    """A write would change the type of a stored column."""
+    """A write doesn't fit the columns or the layout of the stored table."""
 
 
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -42,16 +42,16 @@ class Table:
         return self.spark.catalog.tableExists(str(self))
 
     def read(self) -> DataFrame:
-        return self.spark.read.table(str(self))
+        return self.spark.table(str(self))
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table if it is absent. An existing table keeps its rows."""
-        layout = f"PARTITIONED BY ({listed(partition_by)})" if partition_by else ""
+        layout = f"PARTITIONED BY ({', '.join(quoted(partition_by))})" if partition_by else ""
         self._create(schema, f"USING {self.format} {layout}")
 
     def attach(self, path: str, schema: StructType) -> None:
         """Register existing Parquet data as this table, without copying it."""
-        self._create(schema, f"USING parquet LOCATION {literal(path)}")
+        self._create(schema, "USING parquet LOCATION :path", path=path)
 
     def accommodate(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table or add the columns it lacks. Stored files are left as they are."""
@@ -67,70 +67,83 @@ class Table:
                     f"from {stored[field.name.lower()]} to {incoming}"
                 )
         added = StructType([field for field in schema if field.name.lower() not in stored])
+        if set(added.names) & set(partition_by):
+            raise SchemaConflictError(f"{self} is not partitioned by {', '.join(partition_by)}")
         if added:
             self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({added.toNullable().toDDL()})")
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         self.accommodate(rows.schema, partition_by)
-        return self._insert(f"INTO {self}", clustered(rows, *partition_by))["rows"]
+        return self.insert(clustered(rows, *partition_by))
+
+    def insert(self, rows: DataFrame) -> int:
+        """Append rows, as they lie, to a table that already has their columns."""
+        return self._write(f"INTO {self}", rows)["rows"]
+
+    def insert_values(self, values: Mapping[str, Any]) -> None:
+        """Append one row to a table that already has its columns, whose names are plain."""
+        names, markers = ", ".join(values), ", ".join(f":{name}" for name in values)
+        self.spark.sql(f"INSERT INTO {self} ({names}) VALUES ({markers})", dict(values))
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         self.accommodate(rows.schema, partition_by)
-        return self._insert(self._overwriting("static"), clustered(rows, *partition_by))["rows"]
+        return self._write(self._overwriting("static"), clustered(rows, *partition_by))["rows"]
 
-    def replace_partition(self, rows: DataFrame, column: str, value: str) -> int:
-        """Make the rows, which lack ``column``, the whole content of the partition ``value``.
+    def replace_partition(self, rows: DataFrame, partition: str, value: str) -> int:
+        """Make the rows, which lack the column ``partition``, the whole content of that partition.
 
         This is an append that can be replayed: it replaces its own rows, even with none.
         """
-        self.accommodate(StructType([*rows.schema, StructField(column, StringType())]), [column])
-        return self._fill_partition(rows, column, value)
+        schema = StructType([*rows.schema, StructField(partition, StringType())])
+        self.accommodate(schema, [partition])
+        return self._fill_partition(rows, partition, value)
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[Value]) -> int:
+    def replace_partitions(self, rows: DataFrame, partition: str, values: Iterable[Any]) -> int:
         """Rewrite exactly the given partitions; those that get no row end up empty.
 
         The rows may be computed from this table, since Spark swaps the files in on commit.
         They are written as they lie, so cluster them first unless they already are.
         """
         chosen = set(values)
-        self.accommodate(rows.schema, [column])
+        self.accommodate(rows.schema, [partition])
         if not chosen:
             return 0
-        inside = rows.where(f"{quote(column)} IN ({', '.join(map(literal, sorted(chosen)))})")
-        written = self._insert(
-            self._overwriting("dynamic"), inside, filled=f"collect_set({quote(column)})"
-        )
+        inside = rows.where(column(partition).isin(*chosen))
+        filled = F.collect_set(quote(partition)).alias("filled")
+        written = self._write(self._overwriting("dynamic"), inside, filled)
         for value in chosen - set(written["filled"]):
-            self._fill_partition(rows.drop(column).limit(0), column, value)
+            self._fill_partition(rows.drop(partition).limit(0), partition, value)
         return written["rows"]
 
     def get_property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(key)
 
     def set_property(self, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({literal(key)} = {literal(value)})")
-
-    def _create(self, schema: StructType, storage: str) -> None:
-        folder = f"LOCATION {literal(self.namespace_location)}" if self.namespace_location else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(quoted(self.namespace))} {folder}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({schema.toNullable().toDDL()}) {storage}")
+        entry = {"key": key, "value": value}
+        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES (:key = :value)", entry)
+
+    def _create(self, schema: StructType, storage: str, **arguments: str) -> None:
+        create_schema = f"CREATE SCHEMA IF NOT EXISTS {'.'.join(quoted(self.namespace))}"
+        if self.namespace_location:
+            self.spark.sql(f"{create_schema} LOCATION :path", {"path": self.namespace_location})
+        else:
+            self.spark.sql(create_schema)
+        columns = schema.toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({columns}) {storage}", arguments)
 
     def _overwriting(self, mode: str) -> str:
         return f"OVERWRITE {self} WITH ('partitionOverwriteMode' = '{mode}')"
 
-    def _fill_partition(self, rows: DataFrame, column: str, value: Value) -> int:
-        target = f"OVERWRITE {self} PARTITION ({quote(column)} = {literal(value)})"
-        return self._insert(target, rows)["rows"]
-
-    def _insert(self, target: str, rows: DataFrame, **metrics: str) -> dict[str, Any]:
-        observation = Observation()
-        view = f"rows_{uuid.uuid4().hex}"
-        session = rows.sparkSession
-        rows.observe(observation, *named(rows="count(*)", **metrics)).createTempView(view)
-        try:
-            session.sql(f"INSERT {target} BY NAME SELECT * FROM {view}")
-        finally:
-            session.catalog.dropTempView(view)
+    def _fill_partition(self, rows: DataFrame, partition: str, value: Any) -> int:
+        target = f"{self._overwriting('static')} PARTITION ({quote(partition)} = :value)"
+        return self._write(target, rows, value=value)["rows"]
+
+    def _write(
+        self, target: str, rows: DataFrame, *metrics: Column, **arguments: Any
+    ) -> dict[str, Any]:
+        observation, session = Observation(), rows.sparkSession
+        observed = rows.observe(observation, F.expr("count(*) AS rows"), *metrics)
+        session.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", arguments, rows=observed)
         if session is not self.spark:
             # A micro-batch has its own session, and each session caches file listings.
             self.spark.catalog.refreshTable(str(self))

@@ -6,41 +6,42 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierline.functions.names import unused_name
 from tierline.functions.rows import fingerprint
-from tierline.functions.sql import unused_name
+from tierline.functions.runs import failed
 from tierline.lakehouse import Lakehouse
-from tierline.plans.audit import FAILED, append_audit_rows, create_audit_table
+from tierline.operators.unions import union_all
+from tierline.plans.audit import append_audit_rows, create_audit_table
 from tierline.plans.bronze import BY_DAY, corrupt_table, fetch_outcomes
 from tierline.plans.incremental import merge_increment, refresh_comments_per_post, refresh_gold
 from tierline.schemas import COMMENT, ID_FIELDS, POST, source_columns
-from tierline.session import cached
-from tierline.sources.keyed_tables import BucketLayout
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines
 from tierline.sources.responses import for_table, read_records
-from tierline.streaming.sinks import Sinks
+from tierline.staging import cached
+from tierline.streaming.sinks import Sinks, state_on_disk
 
-DECLARED_ENDPOINTS = {"posts": POST, "comments": COMMENT}
+POSTS_AND_COMMENTS = {"posts": POST, "comments": COMMENT}
 
 
 def ingest_responses(
     lake: Lakehouse,
     responses: DataFrame,
     sinks: Sinks,
-    endpoints: Mapping[str, StructType] = DECLARED_ENDPOINTS,
+    endpoints: Mapping[str, StructType] = POSTS_AND_COMMENTS,
 ) -> list[StreamingQuery]:
     """Append each endpoint's records to its bronze table, and audit responses that don't load."""
     create_audit_table(lake)
     may_be_replay = True
 
-    def audit_failures(failures: DataFrame, increment_id: str) -> None:
+    def audit_failures(failures: DataFrame, _: str) -> None:
         nonlocal may_be_replay
         if may_be_replay:
             # Only the first batch after a start can have been written before.
-            logged = lake.audit.read().where(f"status = '{FAILED}'")
-            failures = failures.join(logged, "audit_id", "anti")
+            failures = failures.join(lake.audit.read().where(failed()), "audit_id", "anti")
         append_audit_rows(lake, failures)
         may_be_replay = False
 
@@ -52,52 +53,40 @@ def ingest_responses(
         )
         for name, schema in endpoints.items()
     ]
-    outcomes = fetch_outcomes(responses.where(responses["table_name"].isin(*endpoints)))
-    failed = outcomes.where(f"status = '{FAILED}'")
-    return [*loads, sinks.for_each_batch(failed, "failed_fetches", audit_failures)]
+    outcomes = fetch_outcomes(responses.where(F.col("table_name").isin(*endpoints)))
+    return [*loads, sinks.for_each_batch(outcomes.where(failed()), "failures", audit_failures)]
 
 
 def drop_resends(
-    lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks, spread: int = 16
+    lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks, lanes: int = 16
 ) -> list[StreamingQuery]:
     """Append each distinct version of a record to a bronze table when it is first seen.
 
     The state holds digests instead of the texts. Streaming deduplication doesn't combine rows
-    before its shuffle, so the copies of a version are first thinned out in ``spread`` tasks.
+    before its shuffle, so the copies of a version are first thinned out in up to ``lanes`` tasks.
     """
     version, lane = unused_name("version", rows.columns), unused_name("lane", rows.columns)
     first_seen = (
-        rows.selectExpr(
-            "*",
-            f"{fingerprint(source_columns(rows.columns))} AS {version}",
-            f"pmod(spark_partition_id(), {spread}) AS {lane}",
-        )
+        rows.withColumn(version, fingerprint(source_columns(rows.columns)))
+        .withColumn(lane, F.pmod(F.spark_partition_id(), lanes))
         .dropDuplicates([version, lane])
         .dropDuplicates([version])
         .drop(version, lane)
     )
-    return [sinks.append(first_seen, lake.bronze(table_name))]
+    with state_on_disk(rows.sparkSession):
+        return [sinks.append(first_seen, lake.bronze(table_name))]
 
 
 def keep_silver_current(
-    lake: Lakehouse,
-    table_name: str,
-    rows: DataFrame,
-    sinks: Sinks,
-    keys: Sequence[str] = ("id",),
-    layout: BucketLayout = BucketLayout(),
+    lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks, keys: Sequence[str] = ("id",)
 ) -> list[StreamingQuery]:
     """Move keys between clean and quarantine, and append each superseded row to duplicates once."""
-    merge = partial(merge_increment, lake, table_name, keys=keys, keep_duplicates=True, layout=layout)
+    merge = partial(merge_increment, lake, table_name, keys=keys, keep_duplicates=True)
     return [sinks.for_each_batch(rows, f"{table_name}_silver", merge)]
 
 
 def keep_gold_current(
-    lake: Lakehouse,
-    posts: DataFrame,
-    comments: DataFrame,
-    sinks: Sinks,
-    layout: BucketLayout = BucketLayout(),
+    lake: Lakehouse, posts: DataFrame, comments: DataFrame, sinks: Sinks
 ) -> list[StreamingQuery]:
     """Keep silver and the three gold tables current from streams of bronze posts and comments.
 
@@ -105,27 +94,22 @@ def keep_gold_current(
     """
 
     def refresh(batch: DataFrame, increment_id: str) -> None:
-        new_posts, new_comments = (
-            batch.where(f"{side} IS NOT NULL").selectExpr(f"{side}.*") for side in ("post", "comment")
-        )
-        refresh_gold(lake, new_posts, new_comments, increment_id, layout)
+        new_posts = batch.where("post IS NOT NULL").select("post.*")
+        new_comments = batch.where("comment IS NOT NULL").select("comment.*")
+        refresh_gold(lake, new_posts, new_comments, increment_id)
 
-    both = posts.selectExpr("struct(*) AS post").unionByName(
-        comments.selectExpr("struct(*) AS comment"), allowMissingColumns=True
-    )
-    return [sinks.for_each_batch(both, "gold", refresh)]
+    sides = [posts.selectExpr("struct(*) AS post"), comments.selectExpr("struct(*) AS comment")]
+    return [sinks.for_each_batch(union_all(sides), "gold", refresh)]
 
 
-def refine_landed_comments(
-    lake: Lakehouse, lines: DataFrame, sinks: Sinks, layout: BucketLayout = BucketLayout()
-) -> list[StreamingQuery]:
+def refine_landed_comments(lake: Lakehouse, lines: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
     """Take a stream of ``landed_at, raw_line`` through bronze and silver to comments per post."""
 
     def refresh(batch: DataFrame, increment_id: str) -> None:
         with cached(batch):
-            refresh_comments_per_post(lake, batch, increment_id, layout)
+            refresh_comments_per_post(lake, batch, increment_id)
 
-    parsed = parse_lines(lines, COMMENT, clock="landed_at")
+    parsed = parse_lines(lines, COMMENT, clock=F.col("landed_at"))
     records = good_records(parsed)
     return [
         sinks.for_each_batch(records, "gold", refresh),

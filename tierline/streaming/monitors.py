@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
+from tierline.functions.names import quote
 from tierline.functions.rows import none_null
-from tierline.functions.sql import named, quote
+from tierline.functions.runs import SOURCE, failed
 from tierline.functions.times import MICROS_PER_HOUR, micros_between
 from tierline.lakehouse import Lakehouse
-from tierline.plans.silver import RUN_ID
-from tierline.reports.runs import FAILED, SOURCE
-from tierline.schemas import source_columns
+from tierline.plans.silver import set_aside
+from tierline.schemas import INGESTION_DATE, INGESTION_TIME, source_columns
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import BucketLayout, KeyedTable, KeySet, journaled
+from tierline.sources.keyed_tables import KeyedTable, KeySet, journaled
 from tierline.streaming.sinks import Sinks
 
 FAILURE_BURSTS = "failure_bursts"
@@ -37,20 +39,26 @@ def watch_quality(
     There is no watermark, so late rows still count. The state is a few numbers per window: it
     grows with the calendar, not with the data.
     """
-    invalid = f"count_if(NOT {none_null(source_columns(rows.columns))})"
-    measures = {
-        "row_count": "count(*)",
-        "invalid_rows": invalid,
-        "null_key_rows": f"count_if({quote(key)} IS NULL)",
-        "invalid_share": f"{invalid} / count(*)",
-    }
+    table = lake.gold(f"{table_name}_quality")
+
+    def publish(all_windows: DataFrame, _: str) -> None:
+        table.overwrite(all_windows)
+
     windows = (
-        rows.groupBy(F.window("ingestion_time", length, slide))
-        .agg(*named(**measures))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", *measures)
+        rows.groupBy(F.window(INGESTION_TIME, length, slide))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~none_null(source_columns(rows.columns))).alias("invalid_rows"),
+            F.count_if(F.isnull(quote(key))).alias("null_key_rows"),
+        )
+        .selectExpr(
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "* EXCEPT (window)",
+            "invalid_rows / row_count AS invalid_share",
+        )
     )
-    table = lake.gold(f"{table_name}_quality")
-    return [sinks.for_each_batch(windows, table.name, lambda rows, _: table.overwrite(rows), "complete")]
+    return [sinks.for_each_batch(windows, table.name, publish, output_mode="complete")]
 
 
 def watch_failures(
@@ -59,61 +67,64 @@ def watch_failures(
     sinks: Sinks,
     gap_hours: int = 30,
     min_failures: int = ALERT_FAILURES,
-    layout: BucketLayout = BucketLayout(buckets=8),
 ) -> list[StreamingQuery]:
     """Keep the bursts of failures of every source, and log an alert whenever a long one changes.
 
     Failures belong together if they end at most ``gap_hours`` apart, so a late one can unite two
-    bursts. All failures in one time slot of that length belong together. Reducing a batch to such
-    slots first leaves a source at most one row per slot, however often it fails.
+    bursts, however old. Spark's session windows would need a watermark and drop it.
     """
     gap = gap_hours * MICROS_PER_HOUR
+    journal = lake.gold("failure_burst_changes")
 
     def update(failures: DataFrame, increment_id: str) -> None:
-        slot = f"unix_micros(end_time) - pmod(unix_micros(end_time), {gap})"
-        fresh = (
-            failures.groupBy(*SOURCE, *named(slot=slot))
-            .agg(*named(first_failure="min(end_time)", last_failure="max(end_time)", failures="count(*)"))
-            .drop("slot")
-        )
-        stored = KeyedTable(lake.gold(FAILURE_BURSTS), fresh.schema, SOURCE, layout)
+        fresh = _spans_per_slot(failures, gap)
+        stored = KeyedTable(lake.gold(FAILURE_BURSTS), fresh.schema, SOURCE)
 
         def revise() -> DataFrame:
-            known = stored.lookup(stored.keys_of(failures)).selectExpr("*", "false AS changed")
-            return _unite_spans(known.union(fresh.selectExpr("*", "true")), gap)
+            known = stored.matching(failures).withColumn("changed", F.lit(False))
+            return _unite_spans(known.union(fresh.withColumn("changed", F.lit(True))), gap)
 
-        bursts, facts = journaled(
-            lake.gold("failure_burst_changes"),
-            increment_id,
-            revise,
-            buckets=f"collect_set({stored.bucket})",
-            row_count="count(*)",
-        )
+        bursts, facts = journaled(journal, increment_id, revise, sources=stored.extent())
         alerts = bursts.where(f"changed AND failures >= {min_failures}").drop("changed")
         side_by_side(
             lake.spark,
-            lambda: stored.replace(KeySet(bursts, **facts), bursts.drop("changed")),
-            lambda: lake.gold(FAILURE_ALERTS).replace_partition(alerts, RUN_ID, increment_id),
+            lambda: stored.replace(KeySet(bursts, *facts["sources"]), bursts.drop("changed")),
+            lambda: set_aside(lake.gold(FAILURE_ALERTS), alerts, increment_id),
         )
 
-    failures = runs.where(FAILED).selectExpr(*SOURCE, "end_time")
+    failures = runs.where(failed()).select(*SOURCE, "end_time")
     return [sinks.for_each_batch(failures, FAILURE_BURSTS, update)]
 
 
+def _spans_per_slot(failures: DataFrame, gap: int) -> DataFrame:
+    """At most one row per source and time slot of one gap's length, however often it fails.
+
+    All failures within such a slot belong to the same burst.
+    """
+    instant = F.unix_micros("end_time")
+    return (
+        failures.groupBy(*SOURCE, (instant - F.pmod(instant, gap)).alias("slot"))
+        .agg(
+            F.min("end_time").alias("first_failure"),
+            F.max("end_time").alias("last_failure"),
+            F.count("*").alias("failures"),
+        )
+        .drop("slot")
+    )
+
+
 def _unite_spans(spans: DataFrame, gap: int) -> DataFrame:
-    in_order = f"PARTITION BY {', '.join(SOURCE)} ORDER BY first_failure"
-    reach = f"max(last_failure) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = Window.partitionBy(*SOURCE).orderBy("first_failure")
+    reach = F.max("last_failure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.selectExpr("*", f"{micros_between(reach, 'first_failure')} > {gap} AS after_pause")
-        .selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS burst")
+        spans.withColumn("after_pause", micros_between(reach, "first_failure") > gap)
+        .withColumn("burst", F.count_if("after_pause").over(in_order))
         .groupBy(*SOURCE, "burst")
         .agg(
-            *named(
-                first_failure="min(first_failure)",
-                last_failure="max(last_failure)",
-                failures="sum(failures)",
-                changed="bool_or(changed)",
-            )
+            F.min("first_failure").alias("first_failure"),
+            F.max("last_failure").alias("last_failure"),
+            F.sum("failures").alias("failures"),
+            F.bool_or("changed").alias("changed"),
         )
         .drop("burst")
     )
@@ -121,8 +132,8 @@ def _unite_spans(spans: DataFrame, gap: int) -> DataFrame:
 
 def long_bursts(lake: Lakehouse, min_failures: int = ALERT_FAILURES) -> DataFrame:
     """The current state of the bursts that have raised an alert, open ones included."""
-    bursts = lake.gold(FAILURE_BURSTS).read().where(f"failures >= {min_failures}")
-    return bursts.selectExpr(*SOURCE, "first_failure", "last_failure", "failures")
+    bursts = lake.gold(FAILURE_BURSTS).read().where(F.col("failures") >= min_failures)
+    return bursts.select(*SOURCE, "first_failure", "last_failure", "failures")
 
 
 class DailyCounts:
@@ -132,59 +143,64 @@ class DailyCounts:
     would do the same but drop the late rows; here they go to the bronze table ``<table>_late``.
     """
 
-    _TALLY = "ingestion_date date, row_count bigint"
+    _TALLY = StructType().add(INGESTION_DATE, DateType()).add("row_count", LongType())
 
     def __init__(self, lake: Lakehouse, table_name: str, lateness_days: int = 2):
         self._spark = lake.spark
-        self._lateness_days = lateness_days
+        self._lateness = timedelta(lateness_days)
         self._journal = lake.gold(f"{table_name}_daily_changes")
         self.open_days = lake.gold(f"{table_name}_daily_open")
         self.final_days = lake.gold(f"{table_name}_daily_final")
         self.late_rows = lake.bronze(f"{table_name}_late")
 
     def start(self, rows: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
-        self.open_days.create(StructType.fromDDL(self._TALLY))
+        self.open_days.accommodate(self._TALLY)
         return [sinks.for_each_batch(rows, self.final_days.name, self._route)]
 
     def summary(self) -> DataFrame:
         """Per day: the rows counted, the rows diverted, and whether the count is final."""
-        final, still_open, late = (
-            table.read() for table in (self.final_days, self.open_days, self.late_rows)
+        final = self.final_days.read().selectExpr(
+            INGESTION_DATE, "row_count", "0 AS late", "true AS closed"
         )
+        still_open = self.open_days.read().selectExpr(INGESTION_DATE, "row_count", "0", "false")
+        late = self.late_rows.read().selectExpr(INGESTION_DATE, "0", "1", "true")
         return (
-            final.selectExpr("ingestion_date", "row_count", "0 AS late", "true AS closed")
-            .union(still_open.selectExpr("ingestion_date", "row_count", "0", "false"))
-            .union(late.selectExpr("ingestion_date", "0", "1", "true"))
-            .groupBy("ingestion_date")
-            .agg(*named(counted_rows="sum(row_count)", late_rows="sum(late)", is_final="every(closed)"))
+            final.union(still_open)
+            .union(late)
+            .groupBy(INGESTION_DATE)
+            .agg(
+                F.sum("row_count").alias("counted_rows"),
+                F.sum("late").alias("late_rows"),
+                F.every("closed").alias("is_final"),
+            )
         )
 
     def _route(self, batch: DataFrame, increment_id: str) -> None:
         def tally() -> DataFrame:
-            counted = self.open_days.read()
+            counted = self.open_days.read().withColumn("was_open", F.lit(True))
+            arriving = batch.selectExpr(INGESTION_DATE, "1L", "false")
             return (
-                counted.union(batch.groupBy("ingestion_date").count())
-                .groupBy("ingestion_date")
-                .agg(*named(row_count="sum(row_count)"))
-                .withColumn("reached", counted.select(F.max("ingestion_date")).scalar())
+                counted.union(arriving)
+                .groupBy(INGESTION_DATE)
+                .agg(F.sum("row_count").alias("row_count"), F.bool_or("was_open").alias("was_open"))
             )
 
         days, newest = journaled(
             self._journal,
             increment_id,
             tally,
-            before="string(max(reached))",
-            now="string(max(ingestion_date))",
+            before=F.max(F.when(F.col("was_open"), F.col(INGESTION_DATE))),
+            now=F.max(INGESTION_DATE),
         )
         was_closed, is_closed = self._closed(newest["before"]), self._closed(newest["now"])
-        counts = days.where(f"NOT {was_closed}").drop("reached")
+        counts = days.where(~was_closed).drop("was_open")
         side_by_side(
             self._spark,
-            lambda: self.late_rows.replace_partition(batch.where(was_closed), RUN_ID, increment_id),
-            lambda: self.final_days.replace_partition(counts.where(is_closed), RUN_ID, increment_id),
-            lambda: self.open_days.overwrite(counts.where(f"NOT {is_closed}")),
+            lambda: set_aside(self.late_rows, batch.where(was_closed), increment_id),
+            lambda: set_aside(self.final_days, counts.where(is_closed), increment_id),
+            lambda: self.open_days.overwrite(counts.where(~is_closed)),
         )
 
-    def _closed(self, newest: str | None) -> str:
+    def _closed(self, newest: date | None) -> Column:
         """The days that are closed once the stream has reached the day ``newest``."""
-        return f"(ingestion_date < DATE '{newest}' - {self._lateness_days})" if newest else "false"
+        return F.col(INGESTION_DATE) < newest - self._lateness if newest else F.lit(False)

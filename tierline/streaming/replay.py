@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierline.functions.sql import literal
-from tierline.session import new_folder, side_by_side
+from tierline.session import side_by_side
+from tierline.staging import new_folder
 from tierline.streaming.sinks import Sinks, await_all
 
 
@@ -22,9 +23,8 @@ class Inbox:
     """
 
     def __init__(self, table: DataFrame, deliveries: int):
-        spark = table.sparkSession
         self._table = table
-        self._folder = new_folder(spark, "inbox")
+        self._folder = new_folder(table.sparkSession, "inbox")
         self._parts = _stretches(table, deliveries)
 
     def deliver(self, part: int) -> None:
@@ -34,22 +34,23 @@ class Inbox:
         return self._table.sparkSession.readStream.schema(self._table.schema).parquet(self._folder)
 
 
-def _stretches(table: DataFrame, count: int) -> list[str]:
+def _stretches(table: DataFrame, count: int) -> list[Column]:
     """Predicates that cut a table into consecutive parts, planned from one row count per file."""
-    files = sorted(table.groupBy("_metadata.file_path").count().collect())
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = sorted(table.groupBy(file).count().collect())
     if not files:
-        return ["false"] * count
+        return [F.lit(False)] * count
     first_rows = list(accumulate((rows for _, rows in files), initial=0))
 
-    def position(row: int) -> tuple[str, int]:
-        index = min(bisect_right(first_rows, row), len(files)) - 1
-        return literal(files[index].file_path), row - first_rows[index]
+    def position(table_row: int) -> tuple[str, int]:
+        index = min(bisect_right(first_rows, table_row), len(files)) - 1
+        return files[index].file_path, table_row - first_rows[index]
 
     cuts = [position(first_rows[-1] * part // count) for part in range(count + 1)]
     return [
-        f"""_metadata.file_path BETWEEN {first_file} AND {last_file}
-            AND (_metadata.file_path > {first_file} OR _metadata.row_index >= {first_row})
-            AND (_metadata.file_path < {last_file} OR _metadata.row_index < {end_row})"""
+        file.between(first_file, last_file)
+        & ((file > first_file) | (row >= first_row))
+        & ((file < last_file) | (row < end_row))
         for (first_file, first_row), (last_file, end_row) in pairwise(cuts)
     ]
 

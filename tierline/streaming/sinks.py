@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierline.sources.tables import Table
 
+_DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SETTINGS_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Sinks:
@@ -28,7 +38,7 @@ class Sinks:
         self, stream: DataFrame, table: Table, partition_by: Sequence[str] = ()
     ) -> StreamingQuery:
         """Append to a table exactly once. No other job may write to that table."""
-        table.create(stream.schema, partition_by)
+        table.accommodate(stream.schema, partition_by)
         writer = self._writer(stream, table.name).format(table.format)
         return (writer.partitionBy(*partition_by) if partition_by else writer).toTable(str(table))
 
@@ -49,9 +59,25 @@ class Sinks:
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.trigger(**trigger).option(
-            "checkpointLocation", f"{self.checkpoint}/{name}"
-        )
+        writer = stream.writeStream.trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in here keep their state in RocksDB, unless the session chooses otherwise.
+
+    State that never expires would outgrow the executors' heaps, where Spark keeps it by default.
+    """
+    with _SETTINGS_LOCK:
+        unset = [name for name in _DISK_STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _DISK_STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
