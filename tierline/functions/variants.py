@@ -53,7 +53,8 @@ def typed_or_null(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         items = value.try_cast("array<variant>")
         return F.transform(items, lambda item: typed_or_null(item, data_type.elementType))
-    return F.when(_is_of_kind(value, *_kinds_of(data_type)), value.try_cast(data_type.simpleString()))
+    fits = _is_of_kind(value, *_kinds_of(data_type))
+    return F.when(fits, value.try_cast(data_type.simpleString()))
 
 
 def _kinds_of(data_type: DataType) -> list[str]:

@@ -79,25 +79,18 @@ def mark_latest(
     flag: str,
     tie_break: Sequence[str] = (),
     hot: HotKeys | None = None,
-    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
     """All rows, with the new column ``flag`` true on exactly one row per key: its latest.
 
     Ordinary keys are shuffled once. A hot key plays a tournament: its rows are ranked in pieces,
-    and only the winners of the pieces meet in one task.
-
-    hot: saves the search for hot keys if the caller knows them.
-    shuffle_by: columns that depend on the key alone and by which the result should be laid out.
+    and only the winners of the pieces meet in one task. Pass ``hot`` if those keys are known.
     """
     key = _sortable(rows.schema, keys)
-    ranking = _sortable(rows.schema, recency_columns(rows.columns, [*keys, *shuffle_by], tie_break))
+    ranking = _sortable(rows.schema, recency_columns(rows.columns, keys, tie_break))
     if hot is None:
         hot = HotKeys.find(rows, key)
 
-    ordinary = rows.where(~hot.is_hot)
-    if shuffle_by:
-        ordinary = ordinary.repartition(*shuffle_by)
-    ordinary = ordinary.withColumn(flag, _ranks_first([*key, *shuffle_by], ranking))
+    ordinary = rows.where(~hot.is_hot).withColumn(flag, _ranks_first(key, ranking))
     if not hot:
         return ordinary
 

@@ -1,13 +1,11 @@
-"""Iterative graph algorithms as joins and aggregations, with their state in the shared folder.
-
-Nodes are 64-bit integers.
-"""
+"""Iterative graph algorithms as joins and aggregations, with their state in the shared folder."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +16,25 @@ from tierline.staging import materialize, materialize_and_count
 HOPS_PER_JOB = 10
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node that an edge ``a, b`` links to another one.
+def connected_components(edges: DataFrame, max_remainder: int = 10_000) -> DataFrame:
+    """``node, component`` for every 64-bit node that an edge ``a, b`` links to another one.
 
     A component is named after an arbitrary member. In each pass every node merges into the first
     node among itself and its neighbours, which leaves a smaller graph. The passes take turns
     between two orders: by id, in which long-lived hubs tend to come first, and by a fresh hash,
-    with which even a long chain takes only a logarithmic number of passes.
+    with which even a long chain takes only a logarithmic number of passes. They end when at most
+    ``max_remainder`` edges are left, which are resolved in memory.
     """
     passes: list[tuple[DataFrame, int]] = []
-    edges, remaining = materialize_and_count(_simplified(edges))
-    while remaining:
+    edges = materialize(_simplified(edges))
+    while True:
         merges, nodes = materialize_and_count(_first_neighbours(edges, len(passes)))
         edges, remaining = materialize_and_count(_simplified(_contracted(edges, merges, nodes)))
         passes.append((merges, nodes))
-    if not passes:
-        return edges.toDF("node", "component")
+        if remaining <= max_remainder:
+            break
 
-    components, nodes = passes.pop()
+    components, nodes = _resolve_remainder(edges), 2 * remaining
     for merges, earlier_nodes in reversed(passes):
         members = merges.toDF("member", "node")
         traced = lookup_join(
@@ -46,6 +45,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _resolve_remainder(edges: DataFrame) -> DataFrame:
+    """Union-find on edges that have been counted and found to be few."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for a, b in edges.collect():
+        parents[root(a)] = root(b)
+    columns = {"node": list(parents), "component": [root(node) for node in parents]}
+    schema = pa.schema(dict.fromkeys(columns, pa.int64()))
+    return edges.sparkSession.createDataFrame(pa.table(columns, schema))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     undirected = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")

@@ -55,8 +55,11 @@ def kmeans(points: DataFrame, k: int) -> list[Point]:
 
 
 def _centre_of_mass() -> list[Column]:
-    moments = {axis: F.sum(F.col(axis).cast("decimal(18, 12)") * F.col("weight")) for axis in "xy"}
-    return [(moment.cast("double") / F.sum("weight")).alias(axis) for axis, moment in moments.items()]
+    def mean(axis: str) -> Column:
+        moment = F.sum(F.col(axis).cast("decimal(18, 12)") * F.col("weight"))
+        return (moment.cast("double") / F.sum("weight")).alias(axis)
+
+    return [mean("x"), mean("y")]
 
 
 def _moved_centres(points: DataFrame, centres: Sequence[Point], k: int) -> list[Point]:

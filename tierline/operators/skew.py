@@ -30,7 +30,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 MAX_PIECES = 8_192
 _SHARES_PER_PARTITION = 2
-_PIECES_PER_SHARE = 8
+_PIECES_PER_SHARE = 4
 _SLOTS_PER_SHARE = 8
 
 
@@ -44,8 +44,6 @@ class HotKeys:
 
     keys: Sequence[Column | str]
     slots: int
-    row_count: int
-    piece_rows: int
     pieces_by_slot: dict[int, int]
 
     @classmethod
@@ -62,11 +60,16 @@ class HotKeys:
         piece_rows = max(hot_rows // _PIECES_PER_SHARE, row_count // MAX_PIECES, 1)
         biggest_first = sorted(census, key=lambda entry: -entry["count"])
         hot = {slot: ceil(count / piece_rows) for slot, count in biggest_first if count > hot_rows}
-        return cls(keys, slots, row_count, piece_rows, hot)
+        return cls(keys, slots, hot)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_slot)
 
+    @property
+    def piece_count(self) -> int:
+        """The pieces of all hot keys together: a few times ``MAX_PIECES`` at the very most."""
+        return sum(self.pieces_by_slot.values())
+
     @cached_property
     def is_hot(self) -> Column:
         """A predicate on the key columns that is never null."""

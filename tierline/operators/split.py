@@ -95,14 +95,13 @@ def split(
     *,
     carried: Sequence[str] = (),
     hot: HotKeys | None = None,
-    shuffle_by: Sequence[str] = (),
 ) -> Split:
     """Label all rows in one pass.
 
     ``carried`` names bookkeeping columns: they aren't validated and only decide between rows that
-    are equal otherwise. For ``hot`` and ``shuffle_by``, see ``mark_latest``.
+    are equal otherwise. Pass ``hot`` if the hot keys are known.
     """
-    columns = [name for name in rows.columns if name not in (*carried, *shuffle_by)]
+    columns = [name for name in rows.columns if name not in carried]
     rules.check(columns)
     ranking = recency_columns(columns, rules.keys, rules.tie_break)
     is_judged = unused_name("is_judged", rows.columns)
@@ -110,7 +109,7 @@ def split(
     screened = rules.screened_columns(columns)
     competes = none_null(screened)
     if rules.keep_duplicates:
-        marked = mark_latest(rows.where(competes), rules.keys, is_judged, ranking, hot, shuffle_by)
+        marked = mark_latest(rows.where(competes), rules.keys, is_judged, ranking, hot)
     else:
         latest = latest_per_key(rows.where(competes), rules.keys, ranking)
         marked = latest.withColumn(is_judged, F.lit(True))

@@ -77,7 +77,8 @@ def covering_interval_join(
     ends = levelled.withColumn(instant, F.explode(F.array(first, last)))
 
     ((levels_in_use,),) = levelled.agg(F.sort_array(F.collect_set(level))).collect()
-    probes = points.withColumns({instant: _micros(at), level: F.explode(F.lit(levels_in_use or [0]))})
+    each_level = F.explode(F.lit(levels_in_use or [0]))
+    probes = points.withColumns({instant: _micros(at), level: each_level})
 
     hits = as_of_join(
         probes.select(*quoted(points.columns), *placement),

@@ -9,17 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tierline.functions.names import quoted, unused_name
 from tierline.operators.skew import HotKeys
-
-SAMPLES_PER_PIECE = 32
-
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+from tierline.staging import materialize
 
 
 @dataclass(frozen=True)
@@ -94,92 +92,78 @@ def nearest_values(value: Column, count: int) -> Fold:
 class Timeline:
     """Rows grouped by ``keys`` (null equal to null) and sorted by ``order``.
 
-    The cuts are planned from ``layout``, which needs only the key and order columns. Any cuts give
-    the same result, so it can be a cheap frame that is merely distributed like the real rows.
+    Hot keys are looked for in ``skewed_like``. It needs only the key columns, so it can be a cheap
+    frame that is merely distributed like the real rows.
     """
 
-    def __init__(self, layout: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, skewed_like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._piece = _plan_pieces(layout, self._keys, self._order)
+        self._hot = HotKeys.find(skewed_like, quoted(keys))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key if no key is hot, so that one shuffle serves a finer grouping as well."""
-        return rows.repartition(*quoted(self._keys)) if self._piece is None else rows
+        return rows if self._hot else rows.repartition(*quoted(self._keys))
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, which sums up the earlier (or later) rows of the same key."""
-        if self._piece is None:
-            return self._scan_within(rows, self._keys, folds)
-
-        key, piece = unused_name("key", rows.columns), unused_name("piece", rows.columns)
-        cut = rows.withColumns({key: F.struct(*quoted(self._keys)), piece: self._piece})
-        own = self._scan_within(cut, [*self._keys, piece], folds).alias("own")
-        # This has one row per piece, and the census bounds the number of pieces.
-        inherited = F.broadcast(self._inherited(cut.where(F.isnotnull(piece)), folds, key, piece))
+        summaries = {
+            name: fold.before(fold.value, fold.window(self._keys, self._order))
+            for name, fold in folds.items()
+        }
+        ordinary = rows.where(~self._hot.is_hot).withColumns(summaries)
+        if not self._hot:
+            return ordinary
+        return ordinary.unionByName(self._scan_in_pieces(rows.where(self._hot.is_hot), folds))
+
+    def _scan_in_pieces(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        # The cuts come from a sample, so they are stored to be the same for both uses.
+        pieces = materialize(self._scan_each_piece(rows, folds))
         merged = (
             fold.merge(F.col(f"inherited.{name}"), F.col(f"own.{name}")).alias(name)
             for name, fold in folds.items()
         )
-        joined = own.join(inherited.alias("inherited"), [key, piece], "left")
-        return joined.select(*quoted(rows.columns), *merged)
-
-    def _scan_within(
-        self, rows: DataFrame, group: Sequence[str], folds: Mapping[str, Fold]
-    ) -> DataFrame:
-        return rows.withColumns(
-            {name: f.before(f.value, f.window(group, self._order)) for name, f in folds.items()}
-        )
-
-    def _inherited(
-        self, cut: DataFrame, folds: Mapping[str, Fold], key: str, piece: str
-    ) -> DataFrame:
-        """One row per piece, with the summaries of the pieces before (or after) it."""
-        so_far, whole_piece, other_pieces = [], [], []
+        # Only keys that cross a cut inherit anything: at most two rows for each of the pieces.
+        inherited = F.broadcast(_inherited(pieces, folds))
+        return pieces.join(inherited, ["key", "piece"], "left").select("row.*", *merged)
+
+    def _scan_each_piece(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        """Every ``row`` with its ``key``, its ``piece`` and its ``own`` summaries within that.
+
+        The row at which a fold ``ends`` in a piece also has the summary of the ``whole`` piece.
+        """
+        piece = unused_name("piece", rows.columns)
+        in_order = quoted([*self._keys, *self._order])
+        cut = rows.repartitionByRange(self._hot.piece_count, *in_order)
+        own, whole, ends = [], [], []
         for name, fold in folds.items():
-            window = fold.window([piece, key], self._order)
-            summary = fold.merge(fold.before(fold.value, window), fold.value).alias("summary")
-            so_far.append(F.struct(F.row_number().over(window).alias("rows"), summary).alias(name))
-            whole_piece.append(F.max_by(f"{name}.summary", f"{name}.rows").alias(name))
-            other_pieces.append(fold.before(F.col(name), fold.window([key], [piece])).alias(name))
-        pieces = cut.select(key, piece, *so_far).groupBy(piece, key).agg(*whole_piece)
-        return pieces.select(key, piece, *other_pieces)
-
+            window = fold.window([*self._keys, piece], self._order)
+            before, is_last = fold.before(fold.value, window), F.isnull(F.lead(piece).over(window))
+            own.append(before.alias(name))
+            whole.append(F.when(is_last, fold.merge(before, fold.value)).alias(name))
+            ends.append(is_last)
+        return cut.withColumn(piece, F.spark_partition_id()).select(
+            F.struct(*quoted(rows.columns)).alias("row"),
+            F.struct(*quoted(self._keys)).alias("key"),
+            F.col(piece).alias("piece"),
+            F.struct(*own).alias("own"),
+            F.struct(*whole).alias("whole"),
+            reduce(or_, ends).alias("ends"),
+        )
 
-def _plan_pieces(layout: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the pieces of each cut key in order, null for other keys.
 
-    As in range partitioning, the cuts are evenly spaced rows of a sorted sample.
-    """
-    hot = HotKeys.find(layout, quoted(keys))
-    if not hot:
-        return None
-    key_hash = F.xxhash64(*quoted(keys))
-    position = F.struct(key_hash.alias("key_hash"), F.struct(*quoted(order)).alias("place"))
-    spacing = min(SAMPLES_PER_PIECE, hot.piece_rows)
-    number = F.row_number().over(Window.partitionBy("cut.key_hash").orderBy("cut"))
-    cuts = (
-        layout.where(hot.is_hot)
-        .sample(spacing / hot.piece_rows, seed=0)
-        .select(position.alias("cut"))
-        .withColumn("chosen", number % spacing == 0)
-        .where("chosen")
+def _inherited(pieces: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """For each piece of a key that has several: the summaries of those before (or after) it."""
+    wholes = (F.first(f"whole.{name}", ignorenulls=True).alias(name) for name in folds)
+    of_other_pieces = (
+        fold.before(F.col(name), fold.window(["key"], ["piece"])).alias(name)
+        for name, fold in folds.items()
+    )
+    return (
+        pieces.where("ends")
+        .groupBy("key", "piece")
+        .agg(*wholes)
+        .withColumn("is_cut", F.count("*").over(Window.partitionBy("key")) > 1)
+        .where("is_cut")
+        .select("key", "piece", F.struct(*of_other_pieces).alias("inherited"))
     )
-    ((as_json, count, cut_keys),) = cuts.agg(
-        F.to_json(F.collect_list("cut"), _EXACT_TIMES), F.count("*"), F.collect_set("cut.key_hash")
-    ).collect()
-    if not count:
-        return None
-    bounds = F.from_json(F.lit(as_json), ArrayType(cuts.schema["cut"].dataType), _EXACT_TIMES)
-    return F.when(key_hash.isin(cut_keys), _bounds_reached(F.sort_array(bounds), count, position))
-
-
-def _bounds_reached(bounds: Column, count: int, value: Column) -> Column:
-    """How many of the ``count`` sorted bounds are at most ``value``, by binary search."""
-
-    def advance(reached: Column, stride: Column) -> Column:
-        fits = F.get(bounds, reached + stride - 1) <= value
-        return F.when(fits, reached + stride).otherwise(reached)
-
-    strides = [1 << power for power in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

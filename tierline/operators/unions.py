@@ -5,8 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit lets the optimizer know that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

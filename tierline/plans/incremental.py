@@ -42,6 +42,7 @@ from tierline.reports.counts import authors
 from tierline.schemas import GOLD, SILVER
 from tierline.session import side_by_side
 from tierline.sources.keyed_tables import KeyedTable, KeySet, journaled
+from tierline.staging import cached
 
 
 @dataclass(frozen=True)
@@ -96,20 +97,22 @@ class _SilverMerge:
         self._origin = unused_name("origin", increment.columns)
         self._destination, self._reason = label_names(increment.columns)
         with_reason = StructType([*increment.schema, StructField(self._reason, StringType())])
-        self._current = {
-            CLEAN: KeyedTable(self._table(CLEAN), increment.schema, rules.keys),
-            QUARANTINE: KeyedTable(self._table(QUARANTINE), with_reason, rules.keys),
-        }
+        clean = KeyedTable(self._table(CLEAN), increment.schema, rules.keys)
+        invalid = KeyedTable(self._table(QUARANTINE), with_reason, rules.keys, clean.bucket_count)
+        self._current = {CLEAN: clean, QUARANTINE: invalid}
 
     def apply(self, increment_id: str, keep_duplicates: bool) -> CleanChanges:
         enters_clean = F.col(self._destination) == CLEAN
-        moves, facts = journaled(
-            self._table("changes"),
-            increment_id,
-            partial(self._find_moves, keep_duplicates),
-            entered=F.count_if(enters_clean),
-            **{name: table.extent(self._touches(name)) for name, table in self._current.items()},
-        )
+        extents = {name: table.extent(self._touches(name)) for name, table in self._current.items()}
+        # The keys are read three times, and a micro-batch would bring all its columns each time.
+        with cached(self._increment.select(*quoted(self._rules.keys))) as new_keys:
+            moves, facts = journaled(
+                self._table("changes"),
+                increment_id,
+                partial(self._find_moves, new_keys, keep_duplicates),
+                entered=F.count_if(enters_clean),
+                **extents,
+            )
         arrivals = Split(moves.drop(self._origin), self._destination, self._reason)
 
         def update(name: str) -> KeySet:
@@ -130,15 +133,15 @@ class _SilverMerge:
     def _touches(self, name: str) -> Column:
         return F.expr(f"'{name}' IN ({self._origin}, {self._destination})")
 
-    def _find_moves(self, keep_duplicates: bool) -> DataFrame:
-        hot, clean, quarantined = side_by_side(
+    def _find_moves(self, new_keys: DataFrame, keep_duplicates: bool) -> DataFrame:
+        hot, keys = side_by_side(
             self._spark,
-            partial(HotKeys.find, self._increment, quoted(self._rules.keys)),
-            partial(self._current[CLEAN].matching, self._increment),
-            partial(self._current[QUARANTINE].matching, self._increment),
+            partial(HotKeys.find, new_keys, quoted(self._rules.keys)),
+            partial(self._current[CLEAN].keys_of, new_keys),
         )
-        stored = {CLEAN: clean, QUARANTINE: quarantined.drop(self._reason)}
-        contenders = union_all([labelled_union(self._origin, stored), self._increment])
+        stored = {name: table.matching(keys) for name, table in self._current.items()}
+        incumbents = labelled_union(self._origin, stored).drop(self._reason)
+        contenders = union_all([incumbents, self._increment])
         # The origin breaks the last tie, so a stored row isn't replaced by a copy of itself.
         ranked = split(contenders, self._rules, carried=[self._origin], hot=hot).rows
         no_move = self._origin if keep_duplicates else f"coalesce({self._origin}, '{DUPLICATES}')"
@@ -161,13 +164,16 @@ def refresh_gold(
     with audited(lake, GOLD, GOLD_AGGREGATION) as run:
         run.record_count = 0
         if posts.row_count or comments.row_count:
-            new_totals = partial(_all_new_totals, posts, comments, counts)
+            new_totals = partial(_new_totals, posts, comments, counts)
             run.record_count = counts.store(increment_id, new_totals)
 
 
-def _all_new_totals(posts: CleanChanges, comments: CleanChanges, counts: _StoredCounts) -> DataFrame:
-    """An author's engagement changes in two ways: comments come or go on posts that are now
-    theirs, and posts come or go with the comments that they had before."""
+def _new_totals(posts: CleanChanges, comments: CleanChanges, counts: _StoredCounts) -> DataFrame:
+    """The totals of all three tables that the changes alter.
+
+    An author's engagement changes in two ways: comments come or go on posts that are now theirs,
+    and posts come or go with the comments that they had before.
+    """
     by_post = comments.signed("postid")
     by_owner = posts.signed("id", "userid").withColumnRenamed("id", "postid")
     activity, per_post, commented, earlier_counts = side_by_side(

@@ -3,3 +3,36 @@
 Jobs write their tables to a scratch lakehouse and return what they stored. A constant
 ``<NAME>_SQL`` beside a query states the same result in plain DuckDB SQL; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "bronze",
+    "silver",
+    "gold",
+    "workflows",
+    "streams",
+    "history",
+    "quality",
+    "monitoring",
+    "audience",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of all topics, under names like ``gold.user_scorecard``."""
+    found = {}
+    for topic in TOPICS:
+        module = importlib.import_module(f"{__name__}.{topic}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[f"{topic}.{name}"] = function
+    return found

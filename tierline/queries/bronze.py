@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from tierline.functions.names import quote
+from tierline.functions.names import quote, tagged_name
 from tierline.lakehouse import Lakehouse
-from tierline.operators.unions import labelled_union
+from tierline.operators.unions import labelled_union, no_rows
 from tierline.plans import bronze, maintenance
 from tierline.plans.bronze import BY_DAY, NoDataError
-from tierline.queries.shared import no_rows
 from tierline.queries.sql_fragments import (
     COMMENT_FIELDS,
     POST_FIELDS,
@@ -77,8 +76,10 @@ INGEST_NESTED_SQL = f"""
         FROM interests)
     SELECT response_id, record_no, interest_no, (record ->> '$.userId')::BIGINT AS userid,
            CASE WHEN json_type(place) = 'VARCHAR' THEN place ->> '$' END AS city,
-           CASE WHEN json_type(north) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN north::DOUBLE END AS lat,
-           CASE WHEN json_type(east) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN east::DOUBLE END AS lng,
+           CASE WHEN json_type(north) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN north::DOUBLE END AS lat,
+           CASE WHEN json_type(east) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN east::DOUBLE END AS lng,
            CASE WHEN json_type(item) = 'VARCHAR' THEN item ->> '$' END AS interest
     FROM parts"""
 
@@ -93,8 +94,8 @@ def ingest_inferred(spark: SparkSession, folder: str) -> DataFrame:
         if endpoint.schema
     }
     if not reports:
-        names = dict.fromkeys(["table_name", "column_name", "data_type"], "string")
-        return no_rows(spark, **names, table_rows="bigint", filled_rows="bigint")
+        described = "table_name string, column_name string, data_type string"
+        return no_rows(spark, f"{described}, table_rows bigint, filled_rows bigint")
     return labelled_union("table_name", reports)
 
 
@@ -165,7 +166,8 @@ def fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
 FETCH_AUDIT_SQL = f"""
     WITH {records_sql(*ID_FIELDS)},
     loaded AS (SELECT response_id, count(*) AS record_count FROM records GROUP BY 1),
-    shapes AS (SELECT response_id, bool_and(coalesce(json_type(record), '') = 'OBJECT') AS all_objects
+    shapes AS (SELECT response_id,
+                      bool_and(coalesce(json_type(record), '') = 'OBJECT') AS all_objects
                FROM elements GROUP BY 1),
     judged AS (
         SELECT *, CASE WHEN http_status IS NULL THEN 'no_connection'
@@ -174,7 +176,8 @@ FETCH_AUDIT_SQL = f"""
                        WHEN try(json(payload)::VARCHAR) IN ('null', '[]', '{{}}') THEN 'empty'
                        WHEN all_objects IS NOT TRUE THEN 'not_records'
                        WHEN record_count IS NULL THEN 'bad_id' END AS cause
-        FROM api_responses LEFT JOIN loaded USING (response_id) LEFT JOIN shapes USING (response_id))
+        FROM api_responses LEFT JOIN loaded USING (response_id)
+        LEFT JOIN shapes USING (response_id))
     SELECT response_id, table_name, if(cause IS NULL, 'SUCCESS', 'FAILED') AS status, cause,
            record_count,
            CASE WHEN cause IS NULL THEN ''
@@ -233,16 +236,18 @@ def widen_history(
         with suppress(NoDataError):
             bronze.ingest(lake, responses, "posts", POST, keep_new_fields=True, id_fields=ids)
     posts = lake.bronze("posts").read()
-    added = (
-        (F.col(name) if name in posts.columns else F.lit(None)).try_cast(data_type).alias(name)
-        for name, data_type in (("category", "string"), ("likes", "bigint"))
-    )
-    return posts.select(*data.posts.columns, *added)
+
+    def added(field: str, data_type: str) -> Column:
+        stored = (F.col(name) for name in (field, tagged_name(field)) if name in posts.columns)
+        return next(stored, F.lit(None)).try_cast(data_type).alias(field)
+
+    return posts.select(*data.posts.columns, added("category", "string"), added("likes", "bigint"))
 
 
 WIDEN_HISTORY_SQL = f"""
     WITH {records_sql("id", "userId")}
-    SELECT {POST_FIELDS}, record ->> '$.category' AS category, (record ->> '$.likes')::BIGINT AS likes
+    SELECT {POST_FIELDS}, record ->> '$.category' AS category,
+           (record ->> '$.likes')::BIGINT AS likes
     FROM records WHERE table_name = 'posts'
     UNION ALL SELECT *, NULL, NULL FROM bronze_posts"""
 

@@ -99,7 +99,8 @@ def comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMENTS_PER_POST_SQL = f"""
-    WITH {SILVER_TABLES} SELECT postid, count(*) AS total_comments FROM latest_comments GROUP BY 1"""
+    WITH {SILVER_TABLES}
+    SELECT postid, count(*) AS total_comments FROM latest_comments GROUP BY 1"""
 
 
 def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +151,8 @@ def top_posts_per_user(spark: SparkSession, folder: str) -> DataFrame:
 TOP_POSTS_PER_USER_SQL = f"""
     WITH {_COUNTED_POSTS}
     SELECT userid,
-           row_number() OVER (PARTITION BY userid ORDER BY total_comments DESC, postid)::INT AS place,
+           row_number() OVER (PARTITION BY userid ORDER BY total_comments DESC, postid)::INT
+               AS place,
            postid, title, total_comments
     FROM counted QUALIFY place <= 3"""
 
@@ -176,7 +178,8 @@ def comment_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 COMMENT_HISTOGRAM_SQL = f"""
     WITH {_COUNTED_POSTS}
-    SELECT if(total_comments = 0, 0, pow(2, floor(log2(total_comments + 0.5))))::BIGINT AS bucket_min,
+    SELECT if(total_comments = 0, 0, pow(2, floor(log2(total_comments + 0.5))))::BIGINT
+               AS bucket_min,
            count(*) AS posts, sum(total_comments)::BIGINT AS comments
     FROM counted GROUP BY 1"""
 
@@ -196,7 +199,8 @@ DAILY_ENGAGEMENT_TREND_SQL = f"""
           ON a.id = c.id
         GROUP BY ALL)
     SELECT d.*,
-           (sum(e.new_comments) FILTER (e.arrival_date >= d.arrival_date - 6))::BIGINT AS comments_7d,
+           (sum(e.new_comments) FILTER (e.arrival_date >= d.arrival_date - 6))::BIGINT
+               AS comments_7d,
            sum(e.new_comments)::BIGINT AS comments_to_date
     FROM daily d JOIN daily e ON e.userid = d.userid AND e.arrival_date <= d.arrival_date
     GROUP BY ALL"""
@@ -212,12 +216,14 @@ ENGAGEMENT_AT_ARRIVAL_SQL = f"""
     WITH {SILVER_TABLES},
     arrivals AS (
         SELECT postid, arrived_at FROM comments
-        JOIN (SELECT id, min(ingestion_time) AS arrived_at FROM bronze_comments GROUP BY 1) USING (id)),
+        JOIN (SELECT id, min(ingestion_time) AS arrived_at FROM bronze_comments GROUP BY 1)
+        USING (id)),
     owners AS (
         FROM bronze_posts
         QUALIFY row_number() OVER (PARTITION BY id, ingestion_time ORDER BY {POST_ORDER}) = 1)
     SELECT userid, count(*) AS comments_received
-    FROM arrivals ASOF LEFT JOIN owners ON postid = id AND arrived_at >= ingestion_time GROUP BY 1"""
+    FROM arrivals ASOF LEFT JOIN owners ON postid = id AND arrived_at >= ingestion_time
+    GROUP BY 1"""
 
 
 def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,13 +92,15 @@ DAILY_VOLUME_SQL = """
     WITH arrivals AS (
         SELECT *, min(ingestion_date) OVER (PARTITION BY table_name, id) AS first_day
         FROM (SELECT 'posts' AS table_name, id, ingestion_time, ingestion_date FROM bronze_posts
-              UNION ALL SELECT 'comments', id, ingestion_time, ingestion_date FROM bronze_comments)),
+              UNION ALL
+              SELECT 'comments', id, ingestion_time, ingestion_date FROM bronze_comments)),
     daily AS (
         SELECT table_name, ingestion_date, count(*) AS row_count,
                count(DISTINCT ingestion_time) AS loads, count(DISTINCT id) AS distinct_ids,
                count(DISTINCT id) FILTER (ingestion_date = first_day) AS new_ids
         FROM arrivals GROUP BY ALL)
-    SELECT *, sum(new_ids) OVER (PARTITION BY table_name ORDER BY ingestion_date)::BIGINT AS known_ids
+    SELECT *,
+           sum(new_ids) OVER (PARTITION BY table_name ORDER BY ingestion_date)::BIGINT AS known_ids
     FROM daily"""
 
 

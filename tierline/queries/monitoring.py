@@ -26,7 +26,8 @@ def health_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 HEALTH_ROLLUP_SQL = f"""
     WITH {_RUNS}
-    SELECT CASE grouping(layer, run_date) WHEN 0 THEN 'day' WHEN 1 THEN 'layer' ELSE 'all' END AS grain,
+    SELECT CASE grouping(layer, run_date) WHEN 0 THEN 'day' WHEN 1 THEN 'layer' ELSE 'all' END
+               AS grain,
            layer, run_date, count(*) AS runs, count(*) FILTER (status = 'FAILED') AS failed_runs,
            avg((status = 'FAILED')::INT) AS failure_rate,
            coalesce(sum(record_count) FILTER (status = 'SUCCESS'), 0)::BIGINT AS records,
@@ -115,7 +116,8 @@ TASK_ORDER_SQL = """
     FROM (FROM audit_logs WHERE layer = 'silver') s
     LEFT JOIN (FROM audit_logs WHERE layer = 'bronze') b
       ON b.table_name = s.table_name AND b.end_time <= s.start_time
-    QUALIFY row_number() OVER (PARTITION BY s.audit_id ORDER BY b.end_time DESC, b.audit_id DESC) = 1"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY s.audit_id ORDER BY b.end_time DESC, b.audit_id DESC)"""
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +159,24 @@ SLOW_RUNS_SQL = """
     QUALIFY count(*) OVER recent = 9 AND micros > 3 * median(micros) OVER recent"""
 
 
+def volume_swings(spark: SparkSession, folder: str) -> DataFrame:
+    """The successful runs with under half or over twice the median count of the nine before."""
+    return runs.volume_swings(DataFolder(spark, folder).runs)
+
+
+VOLUME_SWINGS_SQL = """
+    WITH compared AS (
+        SELECT audit_id, layer, table_name, start_time, record_count::BIGINT AS record_count,
+               median(record_count) OVER recent AS baseline_count
+        FROM audit_logs WHERE status = 'SUCCESS' AND record_count IS NOT NULL
+        WINDOW recent AS (PARTITION BY layer, table_name ORDER BY start_time, audit_id
+                          ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
+        QUALIFY count(*) OVER recent = 9)
+    SELECT *, CASE WHEN record_count < baseline_count / 2 THEN 'drop'
+                   WHEN record_count > baseline_count * 2 THEN 'surge' END AS swing
+    FROM compared WHERE swing IS NOT NULL"""
+
+
 def duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated typical and tail run times per layer and status."""
     return sketches.duration_quantiles(DataFolder(spark, folder).runs)
@@ -185,7 +205,9 @@ DURATION_MODEL_SQL = f"""
     FROM timed JOIN lines USING (layer) GROUP BY ALL"""
 
 
-def failure_risk(spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def failure_risk(
+    spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """How likely each recent run was to fail, by a model that is fitted on the earlier ones."""
     return models.failure_risk(DataFolder(spark, folder).runs, train_before)
 

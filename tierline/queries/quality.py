@@ -27,7 +27,8 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 COLUMN_PROFILE_SQL = rf"""
     WITH {_BOTH_TABLES},
-    cells AS (SELECT table_name, unnest(names) AS column_name, unnest(content) AS cell FROM both_tables)
+    cells AS (SELECT table_name, unnest(names) AS column_name, unnest(content) AS cell
+              FROM both_tables)
     SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_rows,
            count(DISTINCT cell) AS distinct_values,
            CASE WHEN column_name NOT LIKE '%id'
@@ -46,7 +47,8 @@ KEY_CONSTRAINTS_SQL = f"""
     per_key AS (
         SELECT table_name, id, count(*) AS n, count(*) FILTER (newest) > 1 AS tied,
                count(DISTINCT (content, ingestion_date)) FILTER (newest) > 1 AS conflicting
-        FROM (SELECT *, ingestion_time = max(ingestion_time) OVER (PARTITION BY table_name, id) AS newest
+        FROM (SELECT *, ingestion_time = max(ingestion_time) OVER (PARTITION BY table_name, id)
+                            AS newest
               FROM both_tables)
         GROUP BY ALL)
     SELECT table_name, sum(n)::BIGINT AS row_count,
@@ -83,7 +85,8 @@ QUARANTINE_REASONS_SQL = f"""
     WITH {_BOTH_TABLES},
     judged AS (
         SELECT *, list_filter(names, lambda name, i: content[i] IS NULL) AS missing,
-               bool_or(list_count(content) = len(names)) OVER (PARTITION BY table_name, id) AS evicts
+               bool_or(list_count(content) = len(names)) OVER (PARTITION BY table_name, id)
+                   AS evicts
         FROM both_tables)
     SELECT table_name, ingestion_date, array_to_string(missing, ',') AS missing_columns,
            count(*) AS row_count, count(*) FILTER (evicts) AS evicted_ids
@@ -99,8 +102,8 @@ def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
 ORPHAN_COMMENTS_SQL = f"""
     WITH {SILVER_TABLES}
     SELECT id, postid, email, ingestion_time,
-           if(EXISTS (FROM bronze_posts b WHERE b.id = c.postid), 'post_quarantined', 'post_missing')
-               AS cause
+           if(EXISTS (FROM bronze_posts b WHERE b.id = c.postid),
+              'post_quarantined', 'post_missing') AS cause
     FROM comments c WHERE NOT EXISTS (FROM posts p WHERE p.id = c.postid)"""
 
 

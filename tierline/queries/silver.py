@@ -45,7 +45,8 @@ def split_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _refined(DataFolder(spark, folder), "posts")
 
 
-SPLIT_POSTS_SQL = f"WITH {SILVER_TABLES} SELECT destination, {_POST_ROW}, error_reason FROM split_posts"
+SPLIT_POSTS_SQL = f"""
+    WITH {SILVER_TABLES} SELECT destination, {_POST_ROW}, error_reason FROM split_posts"""
 
 
 def split_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +127,18 @@ VALIDATE_FIRST_SQL = f"""
     FROM judged"""
 
 
+def quarantine_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The three tables of posts when rows without an id aren't taken for copies of each other."""
+    return _refined(DataFolder(spark, folder), "posts", SplitRules(quarantine_null_keys=True))
+
+
+QUARANTINE_NULL_KEYS_SQL = f"""
+    WITH {SILVER_TABLES}
+    SELECT if(id IS NULL, 'quarantine', destination) AS destination, {_POST_ROW},
+           if(id IS NULL, 'id is NULL', error_reason) AS error_reason
+    FROM split_posts"""
+
+
 def repeated_runs(
     spark: SparkSession,
     folder: str,

@@ -25,6 +25,9 @@ from tierline.sources.responses import LINEAGE_COLUMNS
 from tierline.streaming import layers, monitors
 from tierline.streaming.replay import replay
 
+# A row can be late only against earlier batches, so more deliveries find more of them.
+LATE_ROW_DELIVERIES = 5
+
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze posts and comments that a stream of responses leaves, by response and position."""
@@ -42,7 +45,8 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 BRONZE_INGEST_SQL = f"""
     WITH {records_sql(*ID_FIELDS)}
     SELECT table_name, response_id, record_no, (record ->> '$.id')::BIGINT AS id,
-           if(table_name = 'posts', record ->> '$.userId', record ->> '$.postId')::BIGINT AS parent_id,
+           if(table_name = 'posts', record ->> '$.userId', record ->> '$.postId')::BIGINT
+               AS parent_id,
            record ->> '$.body' AS body, ingestion_time, ingestion_date
     FROM records WHERE table_name IN ('posts', 'comments')"""
 
@@ -116,7 +120,8 @@ def quality_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 QUALITY_WINDOWS_SQL = """
-    SELECT to_timestamp((floor(epoch(ingestion_time) / 21600) - steps_back) * 21600) AS window_start,
+    SELECT to_timestamp((floor(epoch(ingestion_time) / 21600) - steps_back) * 21600)
+               AS window_start,
            window_start + INTERVAL 24 HOURS AS window_end, count(*) AS row_count,
            count(*) FILTER (id::VARCHAR || postid || name || email || body IS NULL) AS invalid_rows,
            count(*) - count(id) AS null_key_rows, invalid_rows / row_count AS invalid_share
@@ -149,5 +154,5 @@ def late_row_routing(spark: SparkSession, folder: str) -> DataFrame:
     Rows arrive in the order in which they are stored.
     """
     counts = monitors.DailyCounts(Lakehouse.scratch(spark), "comments")
-    replay(counts.start, DataFolder(spark, folder).comments)
+    replay(counts.start, DataFolder(spark, folder).comments, deliveries=LATE_ROW_DELIVERIES)
     return counts.summary()

@@ -50,7 +50,9 @@ def comments_beside_posts(
         "body AS post_body",
         "ingestion_time AS post_ingestion_time",
     )
-    joined = lookup_join(left, right, ["postid"], scatter_by=["comment_id"], skewed_like=skewed_like)
+    joined = lookup_join(
+        left, right, ["postid"], scatter_by=["comment_id"], skewed_like=skewed_like
+    )
     return joined.select(*left.columns, *right.columns[1:])
 
 
@@ -109,10 +111,10 @@ def ranking(engagement: DataFrame) -> DataFrame:
 
 def comment_histogram(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Posts and their comments per size class: 0, 1, 2 to 3, 4 to 7 and so on."""
-    highest_bit = F.expr("if(total_comments = 0, 0, shiftleft(1L, length(bin(total_comments)) - 1))")
+    highest_bit = "if(total_comments = 0, 0, shiftleft(1L, length(bin(total_comments)) - 1))"
     return (
         with_comment_counts(posts, comments)
-        .groupBy(highest_bit.alias("bucket_min"))
+        .groupBy(F.expr(highest_bit).alias("bucket_min"))
         .agg(F.count("*").alias("posts"), F.sum("total_comments").alias("comments"))
     )
 

@@ -95,7 +95,7 @@ def _links_to_champions(templates: DataFrame, min_similarity: float) -> DataFram
     )
     own = templates.selectExpr("node AS a", "words AS a_words", "frames AS a_frames")
     other = templates.selectExpr("node AS b", "words AS b_words", "frames AS b_frames")
-    compared = lookup_join(candidates.join(own, "a"), other, ["b"], scatter_by=["a"], skewed_like=candidates)
+    compared = lookup_join(candidates, other, ["b"], scatter_by=["a"]).join(own, "a")
     words, frames = _jaccard("a_words", "b_words"), _jaccard("a_frames", "b_frames")
     similarity = (1 - TRACE_WEIGHT) * words + TRACE_WEIGHT * F.coalesce(frames, words)
     return compared.where(similarity >= min_similarity).select("a", "b")

@@ -70,8 +70,10 @@ def _field_kinds(responses: DataFrame) -> DataFrame:
     )
     values = objects.selectExpr("*", "explode_outer(record) AS (field_name, value)")
     is_wide_integer = "json_kind = 'decimal' AND spelling[field_name] RLIKE '^-?[0-9]+$'"
-    return values.withColumn("json_kind", json_kind(F.col("value"))).selectExpr(
-        "table_name", "day", "field_name", f"if({is_wide_integer}, 'integer', json_kind) AS json_kind"
+    return (
+        values.withColumn("json_kind", json_kind(F.col("value")))
+        .withColumn("json_kind", F.expr(f"if({is_wide_integer}, 'integer', json_kind)"))
+        .select("table_name", "day", "field_name", "json_kind")
     )
 
 

@@ -91,7 +91,7 @@ def influence(
 
 
 def _comments_by_address(owners: DataFrame, addressed: DataFrame, holders: DataFrame) -> DataFrame:
-    """``email, userid, comments, voters``: comments per author from each address that users hold."""
+    """``email, userid, comments, voters``: comments per author from each user's address."""
     voters = holders.groupBy("email").agg(F.count("*").alias("voters"))
     held = lookup_join(addressed, voters, ["email"], scatter_by=["postid"])
     return materialize(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tierline.functions.names import column, quote, quoted
-from tierline.functions.rows import none_null, null_column_names, sortable
+from tierline.functions.rows import fingerprint, none_null, null_column_names, sortable
 from tierline.functions.text import is_blank
 from tierline.operators.dedup import latest_per_key, latest_row, latest_with_aggregates
 from tierline.operators.skew import lookup_join, with_key_aggregates
 from tierline.operators.split import clean_rows
-from tierline.schemas import INGESTION_DATE, content_columns, source_columns
+from tierline.schemas import INGESTION_DATE, INGESTION_TIME, content_columns, source_columns
 
 _DIGEST_LENGTH = 64
 
@@ -41,30 +41,21 @@ def _profile(field: StructField) -> Column:
     )
 
 
-def _compared_with_latest(history: DataFrame, key: str) -> DataFrame:
-    """For every row: whether its time, its day and its content are those of its key's latest."""
-    paired = with_key_aggregates(
-        history, [key], scatter_by=history.columns, latest=latest_row(history.schema, [key])
-    )
-    same = [f"{name} <=> latest.{name}" for name in quoted(content_columns(history.columns, key))]
-    return paired.selectExpr(
-        f"{quote(key)} AS key",
-        "ingestion_date",
-        "ingestion_time = latest.ingestion_time AS same_time",
-        "ingestion_date = latest.ingestion_date AS same_day",
-        f"{' AND '.join(same) or 'true'} AS same_content",
-    )
-
-
 def key_constraints(history: DataFrame, key: str = "id") -> DataFrame:
-    """One row on the key of a table: nulls, repeats, and ties that the time can't decide."""
+    """One row on the key of a table: nulls, repeats, and ties that the time can't decide.
+
+    Rows are compared by SHA-256 digest, so their texts never cross the shuffle.
+    """
+    digest = fingerprint(name for name in history.columns if name not in (key, INGESTION_TIME))
     per_key = (
-        _compared_with_latest(history, key)
+        history.select(column(key).alias("key"), INGESTION_TIME, digest.alias("digest"))
+        .groupBy("key", INGESTION_TIME)
+        .agg(F.count("*").alias("rows"), (F.min("digest") != F.max("digest")).alias("differ"))
         .groupBy("key")
         .agg(
-            F.count("*").alias("rows"),
-            F.count_if("same_time").alias("newest_rows"),
-            F.bool_or(F.expr("same_time AND NOT (same_day AND same_content)")).alias("conflicting"),
+            F.sum("rows").alias("rows"),
+            F.max_by("rows", INGESTION_TIME).alias("newest_rows"),
+            F.max_by("differ", INGESTION_TIME).alias("conflicting"),
         )
     )
     return per_key.selectExpr(
@@ -96,6 +87,21 @@ def duplicate_causes(history: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def _compared_with_latest(history: DataFrame, key: str) -> DataFrame:
+    """For every row: whether its time, its day and its content are those of its key's latest."""
+    paired = with_key_aggregates(
+        history, [key], scatter_by=history.columns, latest=latest_row(history.schema, [key])
+    )
+    same = [f"{name} <=> latest.{name}" for name in quoted(content_columns(history.columns, key))]
+    return paired.selectExpr(
+        f"{quote(key)} AS key",
+        "ingestion_date",
+        "ingestion_time = latest.ingestion_time AS same_time",
+        "ingestion_date = latest.ingestion_date AS same_day",
+        f"{' AND '.join(same) or 'true'} AS same_content",
+    )
+
+
 def quarantine_reasons(history: DataFrame, key: str = "id") -> DataFrame:
     """Quarantined rows per day and full set of null columns, and the valid rows they evicted."""
     required = source_columns(history.columns)

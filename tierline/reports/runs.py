@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.runs import RUN_ORDER, SOURCE, failed, is_timed, run_seconds, succeeded
@@ -20,6 +20,8 @@ from tierline.operators.timeline import Timeline, ahead, greatest, nearest, near
 from tierline.schemas import BRONZE, INGESTION_TIME, SILVER
 from tierline.staging import materialize
 
+_RUN_COLUMNS = ["audit_id", *SOURCE, "start_time"]
+
 
 def health_rollup(runs: DataFrame) -> DataFrame:
     """Runs, failures, records and mean run time per layer and day, per layer, and in all.
@@ -53,25 +55,25 @@ def health_rollup(runs: DataFrame) -> DataFrame:
 
 def freshness(runs: DataFrame, stale_after_hours: int = 72) -> DataFrame:
     """The last run and last success of every source. Now is the end of the latest run of all."""
-    success = F.when(succeeded(), F.struct(*RUN_ORDER, "end_time", "record_count"))
-    states = runs.groupBy(*SOURCE).agg(
-        F.max(F.struct(*RUN_ORDER, "status")).alias("last_run"), F.max(success).alias("success")
+    outcomes = runs.dropna(subset=SOURCE).select(
+        *SOURCE, F.struct(*RUN_ORDER, "status", "end_time", "record_count").alias("run")
     )
-    others = runs.where(~succeeded()).select(*SOURCE, *RUN_ORDER)
+    is_success = succeeded("run.status")
+    successes = outcomes.where(is_success).groupBy(*SOURCE).agg(F.max("run").alias("success"))
     streaks = (
-        lookup_join(others, states, SOURCE, scatter_by=["audit_id"])
-        .where("success IS NULL OR (start_time, audit_id) > (success.start_time, success.audit_id)")
+        lookup_join(outcomes.where(~is_success), successes, SOURCE, "left", scatter_by=["run"])
+        .where("success IS NULL OR run > success")
         .groupBy(*SOURCE)
-        .agg(F.count("*").alias("streak"))
+        .agg(F.count("*").alias("streak"), F.max("run").alias("setback"))
     )
     now = runs.select(F.max("end_time")).scalar()
     return (
-        states.join(streaks, SOURCE, "left")
+        successes.join(streaks, SOURCE, "full")
         .withColumn("age", micros_between("success.end_time", now))
         .selectExpr(
             *SOURCE,
-            "last_run.status AS last_status",
-            "last_run.start_time AS last_start",
+            "coalesce(setback, success).status AS last_status",
+            "coalesce(setback, success).start_time AS last_start",
             "success.end_time AS last_success_end",
             "bigint(success.record_count) AS last_record_count",
             "coalesce(streak, 0) AS runs_since_success",
@@ -127,7 +129,7 @@ def overlapping(runs: DataFrame) -> DataFrame:
     A run overlaps all that started before its end, less itself and those that ended by its start.
     One sweep over the starts and ends counts both, so runs are never paired.
     """
-    columns = ["audit_id", *SOURCE, "start_time", "end_time"]
+    columns = [*_RUN_COLUMNS, "end_time"]
     marks = runs.where("end_time > start_time").selectExpr(
         *columns, "stack(2, start_time, 1, 0, end_time, 0, 1) AS (moment, opens, closes)"
     )
@@ -196,22 +198,46 @@ def reconcile_loads(table_loads: DataFrame, runs: DataFrame) -> DataFrame:
 
 def slow(runs: DataFrame, lookback: int = 9, factor: int = 3) -> DataFrame:
     """Successful runs that took over ``factor`` times the median of the ``lookback`` before."""
-    timed = runs.where(succeeded() & is_timed()).select(
-        "audit_id", *SOURCE, "start_time", micros_between("start_time", "end_time").alias("micros")
+    micros = micros_between("start_time", "end_time")
+    return (
+        _with_baseline(runs.where(succeeded() & is_timed()), micros, lookback)
+        .where(F.col("value") > factor * F.col("baseline"))
+        .select(
+            *_RUN_COLUMNS,
+            (F.col("value") / MICROS_PER_SECOND).alias("run_seconds"),
+            (F.col("baseline") / MICROS_PER_SECOND).alias("baseline_seconds"),
+        )
     )
-    micros = F.col("micros")
-    twice_median = F.get("recent", (lookback - 1) // 2) + F.get("recent", lookback // 2)
+
+
+def volume_swings(runs: DataFrame, lookback: int = 9, factor: int = 2) -> DataFrame:
+    """Successful runs whose count is over ``factor`` times above or below the recent median.
+
+    A source that sends half of its pages, or sends everything again, fails no run.
+    """
+    counted = runs.where(succeeded() & F.isnotnull("record_count"))
+    value, baseline = F.col("value"), F.col("baseline")
+    swing = F.when(value * factor < baseline, "drop").when(value > factor * baseline, "surge")
     return (
-        Timeline(timed, SOURCE, RUN_ORDER)
-        .scan(timed, recent=nearest_values(micros, lookback))
-        .where(F.size("recent") == lookback)
-        .withColumn("recent", F.sort_array("recent"))
-        .where(2 * micros > factor * twice_median)
+        _with_baseline(counted, F.col("record_count").cast("bigint"), lookback)
         .select(
-            "audit_id",
-            *SOURCE,
-            "start_time",
-            (micros / MICROS_PER_SECOND).alias("run_seconds"),
-            (twice_median / (2 * MICROS_PER_SECOND)).alias("baseline_seconds"),
+            *_RUN_COLUMNS,
+            value.alias("record_count"),
+            baseline.alias("baseline_count"),
+            swing.alias("swing"),
         )
+        .where("swing IS NOT NULL")
+    )
+
+
+def _with_baseline(runs: DataFrame, value: Column, lookback: int) -> DataFrame:
+    """The runs that have ``lookback`` before them, with their ``value`` and the median of those."""
+    measured = runs.select(*_RUN_COLUMNS, value.alias("value"))
+    median = (F.get("recent", (lookback - 1) // 2) + F.get("recent", lookback // 2)) / 2
+    return (
+        Timeline(measured, SOURCE, RUN_ORDER)
+        .scan(measured, recent=nearest_values(F.col("value"), lookback))
+        .where(F.size("recent") == lookback)
+        .withColumn("recent", F.sort_array("recent"))
+        .select(*measured.columns, median.alias("baseline"))
     )

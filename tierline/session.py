@@ -18,13 +18,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording where each column expression was written takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An incremental job runs more plans per batch than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Small tables that are written from the cache get few files, like all others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs; any other works too. By default spark-submit picks the master."""
+    """A session tuned for these jobs; any other works too. spark-submit can pick the master."""
     builder = SparkSession.builder.appName("tierline")
     builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -38,20 +38,26 @@ class KeyedTable:
     """A table partitioned by key bucket. Null keys match each other.
 
     A change reads and rewrites only the buckets of its keys. If the keys are integers and few
-    enough to be broadcast, no stored row is shuffled; otherwise both sides are. A new table gets
-    as many buckets as the session has shuffle partitions, and keeps that number.
+    enough to be broadcast, no stored row is shuffled; otherwise both sides are.
+
+    A table keeps the ``bucket_count`` that it was created with. The default is the number of
+    shuffle partitions, which follows the size of the cluster.
     """
 
-    def __init__(self, table: Table, schema: StructType, keys: Sequence[str]):
-        table.accommodate(StructType([*schema, StructField(KEY_BUCKET, IntegerType())]), [KEY_BUCKET])
-        count = int(table.get_property(_BUCKETS_PROPERTY) or 0)
-        if not count:
-            count = shuffle_partitions(table.spark)
-            table.set_property(_BUCKETS_PROPERTY, str(count))
+    def __init__(
+        self, table: Table, schema: StructType, keys: Sequence[str], bucket_count: int | None = None
+    ):
+        bucket_field = StructField(KEY_BUCKET, IntegerType())
+        table.accommodate(StructType([*schema, bucket_field]), [KEY_BUCKET])
+        stored_count = table.get_property(_BUCKETS_PROPERTY)
+        self.bucket_count = int(stored_count or bucket_count or shuffle_partitions(table.spark))
+        self._is_new = stored_count is None
+        if self._is_new:
+            table.set_property(_BUCKETS_PROPERTY, str(self.bucket_count))
 
         integers = [key for key in keys if isinstance(schema[key].dataType, IntegralType)]
         runs = (F.shiftright(quote(k), _RUN_BITS) if k in integers else column(k) for k in keys)
-        self._bucket = F.pmod(F.hash(*runs), count)
+        self._bucket = F.pmod(F.hash(*runs), self.bucket_count)
         self._keys = quoted(keys)
         self._keys_are_narrow = len(integers) == len(keys)
         self._table = table
@@ -70,9 +76,10 @@ class KeyedTable:
         stored = self._table.read()
         return stored if buckets is None else stored.where(F.col(KEY_BUCKET).isin(*buckets))
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their key with one of ``rows``."""
-        return self._join(self.keys_of(rows), "semi").drop(KEY_BUCKET)
+    def matching(self, keys: KeySet | DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys, or the key of one of the rows."""
+        keys = keys if isinstance(keys, KeySet) else self.keys_of(keys)
+        return self._join(keys, "semi").drop(KEY_BUCKET)
 
     def replace(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the stored rows of ``keys`` and insert ``rows``, whose keys must be among them.
@@ -86,6 +93,7 @@ class KeyedTable:
             merged = untouched.unionByName(clustered(inserted, KEY_BUCKET), True)
         else:
             merged = clustered(untouched.unionByName(inserted, True), KEY_BUCKET)
+        self._is_new = False
         self._table.replace_partitions(merged, KEY_BUCKET, keys.buckets)
 
     def _broadcasts(self, keys: KeySet) -> bool:
@@ -93,6 +101,8 @@ class KeyedTable:
 
     def _join(self, keys: KeySet, how: str) -> DataFrame:
         stored, wanted = self.read(keys.buckets), keys.rows.select(*self._keys)
+        if self._is_new:
+            return stored.limit(0)
         wanted = F.broadcast(wanted) if self._broadcasts(keys) else wanted.distinct()
         same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in self._keys)
         return stored.alias("stored").join(wanted.alias("wanted"), F.expr(same_key), how)

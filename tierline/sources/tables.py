@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.functions.names import column, quote, quoted
+from tierline.operators.unions import no_rows
 
 
 class SchemaConflictError(ValueError):
@@ -112,7 +113,7 @@ class Table:
         filled = F.collect_set(quote(partition)).alias("filled")
         written = self._write(self._overwriting("dynamic"), inside, filled)
         for value in chosen - set(written["filled"]):
-            self._fill_partition(rows.drop(partition).limit(0), partition, value)
+            self._fill_partition(no_rows(self.spark, rows.drop(partition).schema), partition, value)
         return written["rows"]
 
     def get_property(self, key: str) -> str | None:

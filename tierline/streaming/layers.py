@@ -94,9 +94,9 @@ def keep_gold_current(
     """
 
     def refresh(batch: DataFrame, increment_id: str) -> None:
-        new_posts = batch.where("post IS NOT NULL").select("post.*")
         new_comments = batch.where("comment IS NOT NULL").select("comment.*")
-        refresh_gold(lake, new_posts, new_comments, increment_id)
+        with cached(batch.where("post IS NOT NULL").select("post.*")) as new_posts:
+            refresh_gold(lake, new_posts, new_comments, increment_id)
 
     sides = [posts.selectExpr("struct(*) AS post"), comments.selectExpr("struct(*) AS comment")]
     return [sinks.for_each_batch(union_all(sides), "gold", refresh)]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,37 +16,58 @@ from tierline.session import side_by_side
 from tierline.staging import new_folder
 from tierline.streaming.sinks import Sinks, await_all
 
+MIN_ROWS_PER_FILE = 10_000
 
-class Inbox:
-    """A folder that is read as a stream, and into which a Parquet table is delivered in parts.
-
-    The parts are equally long stretches of the table in stored order, with all rows unchanged.
-    """
-
-    def __init__(self, table: DataFrame, deliveries: int):
-        self._table = table
-        self._folder = new_folder(table.sparkSession, "inbox")
-        self._parts = _stretches(table, deliveries)
-
-    def deliver(self, part: int) -> None:
-        self._table.where(self._parts[part]).write.mode("append").parquet(self._folder)
-
-    def stream(self) -> DataFrame:
-        return self._table.sparkSession.readStream.schema(self._table.schema).parquet(self._folder)
 
+def replay(
+    start: Callable[..., Sequence[StreamingQuery]], *tables: DataFrame, deliveries: int = 3
+) -> None:
+    """Run the job ``start(*streams, sinks)`` over whole Parquet tables, delivered in parts.
 
-def _stretches(table: DataFrame, count: int) -> list[Column]:
-    """Predicates that cut a table into consecutive parts, planned from one row count per file."""
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    files = sorted(table.groupBy(file).count().collect())
-    if not files:
+    The job stops after each delivery and resumes from its checkpoint for the next.
+    """
+    spark = tables[0].sparkSession
+    folders = side_by_side(spark, *(partial(_write_parts, table, deliveries) for table in tables))
+    sinks = Sinks(new_folder(spark, "progress"))
+    for delivered in range(1, deliveries + 1):
+        # The stream sees all parts so far. Only its checkpoint tells it which files are new.
+        parts = "{" + ",".join(map(str, range(delivered))) + "}"
+        streams = (
+            spark.readStream.schema(table.schema).parquet(f"{folder}/{parts}")
+            for table, folder in zip(tables, folders)
+        )
+        await_all(start(*streams, sinks))
+
+
+def _write_parts(table: DataFrame, count: int) -> str:
+    """Copy equally long stretches of the table, in stored order, to numbered subfolders."""
+    spark = table.sparkSession
+    folder = new_folder(spark, "inbox")
+    rows_by_file = dict(table.groupBy("_metadata.file_path").count().collect())
+    rows_per_core = ceil(sum(rows_by_file.values()) / count / spark.sparkContext.defaultParallelism)
+
+    def write(number: int, stretch: Column) -> None:
+        writer = table.where(stretch).write
+        writer.option("maxRecordsPerFile", max(rows_per_core, MIN_ROWS_PER_FILE))
+        writer.parquet(f"{folder}/{number}")
+
+    parts = enumerate(_stretches(rows_by_file, count))
+    side_by_side(spark, *(partial(write, number, stretch) for number, stretch in parts))
+    return folder
+
+
+def _stretches(rows_by_file: Mapping[str, int], count: int) -> list[Column]:
+    """Predicates that cut a table into consecutive parts. Each reads only its own files."""
+    if not rows_by_file:
         return [F.lit(False)] * count
-    first_rows = list(accumulate((rows for _, rows in files), initial=0))
+    files = sorted(rows_by_file)
+    first_rows = list(accumulate(map(rows_by_file.get, files), initial=0))
 
     def position(table_row: int) -> tuple[str, int]:
         index = min(bisect_right(first_rows, table_row), len(files)) - 1
-        return files[index].file_path, table_row - first_rows[index]
+        return files[index], table_row - first_rows[index]
 
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     cuts = [position(first_rows[-1] * part // count) for part in range(count + 1)]
     return [
         file.between(first_file, last_file)
@@ -53,18 +75,3 @@ def _stretches(table: DataFrame, count: int) -> list[Column]:
         & ((file < last_file) | (row < end_row))
         for (first_file, first_row), (last_file, end_row) in pairwise(cuts)
     ]
-
-
-def replay(
-    start: Callable[..., Sequence[StreamingQuery]], *tables: DataFrame, deliveries: int = 3
-) -> None:
-    """Run the job ``start(*streams, sinks)`` over whole tables, one delivery after the other.
-
-    The job stops after each delivery and resumes from its checkpoint for the next.
-    """
-    spark = tables[0].sparkSession
-    inboxes = side_by_side(spark, *(partial(Inbox, table, deliveries) for table in tables))
-    sinks = Sinks(new_folder(spark, "progress"))
-    for part in range(deliveries):
-        side_by_side(spark, *(partial(inbox.deliver, part) for inbox in inboxes))
-        await_all(start(*(inbox.stream() for inbox in inboxes), sinks))
