@@ -26,14 +26,13 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    def key(row: tuple) -> list:
-        return [f"{value:.6g}" if isinstance(value, float) else ascii(_plain(value)) for value in row]
+    return sorted(map(tuple, rows), key=lambda row: list(map(_as_text, row)))
 
-    return sorted(map(tuple, rows), key=key)
 
-
-def _plain(value):
-    return value.isoformat() if hasattr(value, "isoformat") else value
+def _as_text(value) -> str:
+    if isinstance(value, float):
+        return f"{value:.6g}"
+    return value.isoformat() if hasattr(value, "isoformat") else ascii(value)
 
 
 def assert_same_rows(actual, expected) -> None:
