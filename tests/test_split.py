@@ -13,7 +13,14 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.frames import day, frame, posts
 from tierline.operators.dedup import latest_per_key, latest_with_aggregates
-from tierline.operators.split import CLEAN, QUARANTINE, SplitRules, UnknownColumnError, split
+from tierline.operators.split import (
+    CLEAN,
+    QUARANTINE,
+    SplitRules,
+    UnknownColumnError,
+    clean_rows,
+    split,
+)
 
 _TEXT = st.sampled_from([None, "", "a", "B", "é", "\U0001f331", "ﬁ"])
 _NUMBER = st.sampled_from([None, 1, 2, 2**40])
@@ -68,7 +75,7 @@ def test_only_required_columns_quarantine_and_they_can_name_their_reason(spark):
 def test_empty_values_nan_and_structs_of_nulls_are_valid(spark):
     schema = "id int, t string, x double, s struct<a: int>, l array<int>, ingestion_time timestamp"
     history = frame(spark, schema, [(1, "", math.nan, {"a": None}, [], day(1))])
-    assert split(history).part(CLEAN).count() == 1
+    assert split(history).part(CLEAN).count() == clean_rows(history).count() == 1
 
 
 def test_a_table_of_nothing_but_stamps_is_valid(spark):

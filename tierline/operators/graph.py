@@ -93,6 +93,7 @@ def propagate(scores: DataFrame, hops: Sequence[DataFrame], iterations: int) ->
     """Push ``node, score`` along weighted edges ``node, target, weight``, again and again.
 
     One iteration takes all ``hops`` in turn. They are read many times, so materialize them first.
+    Within a job, Spark shuffles the edges once and reuses them for every iteration.
     """
     spark = scores.sparkSession
     hubs = side_by_side(spark, *(partial(HotKeys.find, edges, ["node"]) for edges in hops))

@@ -167,12 +167,12 @@ def with_key_aggregates(
     return ordinary.unionByName(joined.drop(key))
 
 
-def spread(rows: DataFrame, *scatter_by: str) -> DataFrame:
-    """Give every core a share of costly work on rows that come from only a few files.
+def spread(table: DataFrame, *scatter_by: str) -> DataFrame:
+    """Give every core a share of costly work on a table that is stored in only a few blocks.
 
-    Input that has enough files of its own, as any large table does, isn't shuffled.
+    Counting the blocks reads no column. A table with enough, like any large one, isn't shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores / 2:
-        return rows
-    return rows.repartition(cores, *scatter_by)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = table.select(F.spark_partition_id().alias("task"))
+    ((tasks_with_rows,),) = tasks.select(F.approx_count_distinct("task")).collect()
+    return table.repartition(cores, *scatter_by) if tasks_with_rows < cores / 2 else table

@@ -129,7 +129,7 @@ def split(
 
 def valid_rows(rows: DataFrame) -> DataFrame:
     """The rows that have no null outside the ingestion stamps."""
-    return rows.dropna(subset=quoted(source_columns(rows.columns)))
+    return rows.where(none_null(source_columns(rows.columns)))
 
 
 def clean_rows(history: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

@@ -14,6 +14,7 @@ from tierline.lakehouse import Lakehouse
 from tierline.operators.unions import labelled_union, no_rows
 from tierline.plans import bronze, maintenance
 from tierline.plans.bronze import BY_DAY, NoDataError
+from tierline.queries.shared import responses_to_parse
 from tierline.queries.sql_fragments import (
     COMMENT_FIELDS,
     POST_FIELDS,
@@ -32,7 +33,7 @@ def _load_declared(
     """A new bronze table after one load. It is empty if that load failed for lack of data."""
     lake = Lakehouse.scratch(data.spark)
     with suppress(NoDataError):
-        bronze.ingest(lake, data.responses, table_name, schema, lineage=lineage)
+        bronze.ingest(lake, responses_to_parse(data), table_name, schema, lineage=lineage)
     return lake.bronze(table_name).read()
 
 
@@ -87,7 +88,7 @@ INGEST_NESTED_SQL = f"""
 def ingest_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Every endpoint loaded without a schema: the stored columns, their types and their fill."""
     lake = Lakehouse.scratch(spark)
-    endpoints = bronze.ingest_every_endpoint(lake, DataFolder(spark, folder).responses)
+    endpoints = bronze.ingest_every_endpoint(lake, responses_to_parse(DataFolder(spark, folder)))
     reports = {
         endpoint.name: _stored_columns(lake.bronze(endpoint.table_name).read(), endpoint.schema)
         for endpoint in endpoints
@@ -140,7 +141,7 @@ INGEST_INFERRED_SQL = f"""
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """When each field of each endpoint appeared, vanished or changed its JSON kind."""
-    return fetches.schema_drift(DataFolder(spark, folder).responses)
+    return fetches.schema_drift(responses_to_parse(DataFolder(spark, folder)))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
@@ -156,7 +157,7 @@ PAYLOAD_SCHEMA_DRIFT_SQL = f"""
 def fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetch audited as a run of its own, with the cause if it doesn't load."""
     lake = Lakehouse.scratch(spark)
-    bronze.audit_fetches(lake, DataFolder(spark, folder).responses)
+    bronze.audit_fetches(lake, responses_to_parse(DataFolder(spark, folder)))
     outcomes = lake.config(bronze.FETCH_OUTCOMES).read()
     return outcomes.select(
         "response_id", "table_name", "status", "cause", "record_count", "error_message"
@@ -232,7 +233,7 @@ def widen_history(
     data, lake = DataFolder(spark, folder), Lakehouse.scratch(spark)
     lake.bronze("posts").append(data.posts, BY_DAY)
     in_first_load, ids = F.col("fetched_at") < second_load, ["id", "userId"]
-    for responses in map(data.responses.where, [in_first_load, ~in_first_load]):
+    for responses in map(responses_to_parse(data).where, [in_first_load, ~in_first_load]):
         with suppress(NoDataError):
             bronze.ingest(lake, responses, "posts", POST, keep_new_fields=True, id_fields=ids)
     posts = lake.bronze("posts").read()

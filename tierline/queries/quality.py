@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.operators.skew import spread
 from tierline.queries.shared import for_posts_and_comments
 from tierline.queries.sql_fragments import COMMENT_COLUMNS, POST_COLUMNS, SILVER_TABLES
 from tierline.reports import quality
@@ -20,9 +23,14 @@ _BOTH_TABLES = f"""{SILVER_TABLES},
         FROM split_comments)"""
 
 
+def _digesting(data: DataFolder, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report on both tables that spends its time on digests, and so needs all cores."""
+    return for_posts_and_comments(data, lambda history: report(spread(history)))
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values and blanks of every validated column."""
-    return for_posts_and_comments(DataFolder(spark, folder), quality.column_profile)
+    return _digesting(DataFolder(spark, folder), quality.column_profile)
 
 
 COLUMN_PROFILE_SQL = rf"""
@@ -39,7 +47,7 @@ COLUMN_PROFILE_SQL = rf"""
 
 def key_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Null keys, repeated keys and undecided ties of each bronze table."""
-    return for_posts_and_comments(DataFolder(spark, folder), quality.key_constraints)
+    return _digesting(DataFolder(spark, folder), quality.key_constraints)
 
 
 KEY_CONSTRAINTS_SQL = f"""

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tierline.lakehouse import Lakehouse
+from tierline.operators.skew import spread
 from tierline.operators.unions import labelled_union
 from tierline.plans.gold import GoldTables
 from tierline.session import side_by_side
@@ -22,6 +23,10 @@ def lake_with_history(data: DataFolder, *table_names: str) -> Lakehouse:
     return lake
 
 
+def responses_to_parse(data: DataFolder) -> DataFrame:
+    return spread(data.responses, "response_id")
+
+
 def for_posts_and_comments(data: DataFolder, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The same report on both bronze tables, told apart by ``table_name``."""
     posts, comments = side_by_side(

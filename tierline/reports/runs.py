@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.rows import none_null
 from tierline.functions.runs import RUN_ORDER, SOURCE, failed, is_timed, run_seconds, succeeded
 from tierline.functions.text import first_line, mask_variable_tokens
 from tierline.functions.times import (
@@ -55,7 +56,8 @@ def health_rollup(runs: DataFrame) -> DataFrame:
 
 def freshness(runs: DataFrame, stale_after_hours: int = 72) -> DataFrame:
     """The last run and last success of every source. Now is the end of the latest run of all."""
-    outcomes = runs.dropna(subset=SOURCE).select(
+    # Spark would infer this filter for only one use of the successes, and compute them twice.
+    outcomes = runs.where(none_null(SOURCE)).select(
         *SOURCE, F.struct(*RUN_ORDER, "status", "end_time", "record_count").alias("run")
     )
     is_success = succeeded("run.status")

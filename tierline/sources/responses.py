@@ -17,7 +17,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 from tierline.functions.times import utc_date
 from tierline.functions.variants import is_integer_or_null
-from tierline.operators.skew import spread
 from tierline.schemas import ID_FIELDS, INGESTION_DATE, INGESTION_TIME
 from tierline.sources.json_text import RecordFormat, with_json
 
@@ -76,7 +75,7 @@ def diagnose(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> Data
     ids = ArrayType(RecordFormat(StructType(), id_fields).as_written)
     loads = _holds_records("records")
     rejected = F.when(loads, None).otherwise(answer())
-    parsed = with_json(spread(responses, "response_id"), "records", answer(), ids)
+    parsed = with_json(responses, "records", answer(), ids)
     parsed = with_json(parsed, "objects", rejected, ArrayType(StructType()))
     parsed = with_json(parsed, "any_value", rejected, StringType())
     cause = (
@@ -100,8 +99,7 @@ def diagnose(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> Data
 
 def _loading(responses: DataFrame, record: DataType, renamed: DataType | None = None) -> DataFrame:
     as_parsed = None if renamed is None else ArrayType(renamed)
-    shared_out = spread(responses, "response_id")
-    parsed = with_json(shared_out, "records", answer(), ArrayType(record), as_parsed)
+    parsed = with_json(responses, "records", answer(), ArrayType(record), as_parsed)
     return parsed.where(_holds_records("records"))
 
 

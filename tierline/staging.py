@@ -15,9 +15,17 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.names import quoted
+from tierline.session import preferring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CACHE_SETTINGS = {
+    # The cache's encodings can't shrink free text, and trying them on it is slow.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Small tables that are written from the cache then get few files, like all others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives any of them."""
@@ -65,7 +73,8 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share the rows between several jobs. Blocks lost with an executor are computed again."""
-    rows.persist()
+    with preferring(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

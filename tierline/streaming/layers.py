@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,13 +21,22 @@ from tierline.plans.audit import append_audit_rows, create_audit_table
 from tierline.plans.bronze import BY_DAY, corrupt_table, fetch_outcomes
 from tierline.plans.incremental import merge_increment, refresh_comments_per_post, refresh_gold
 from tierline.schemas import COMMENT, ID_FIELDS, POST, source_columns
+from tierline.session import preferring
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines
 from tierline.sources.responses import for_table, read_records
 from tierline.staging import cached
-from tierline.streaming.sinks import Sinks, state_on_disk
+from tierline.streaming.sinks import Sinks
 
 POSTS_AND_COMMENTS = {"posts": POST, "comments": COMMENT}
 
+# State that never expires would outgrow the executors' heaps, where Spark keeps it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def ingest_responses(
     lake: Lakehouse,
@@ -58,22 +69,23 @@ def ingest_responses(
 
 
 def drop_resends(
-    lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks, lanes: int = 16
+    lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks
 ) -> list[StreamingQuery]:
     """Append each distinct version of a record to a bronze table when it is first seen.
 
-    The state holds digests instead of the texts. Streaming deduplication doesn't combine rows
-    before its shuffle, so the copies of a version are first thinned out in up to ``lanes`` tasks.
+    The state holds one digest per version instead of its text. Streaming deduplication doesn't
+    combine rows before its shuffle, so copies are first thinned out in the task that reads them.
     """
-    version, lane = unused_name("version", rows.columns), unused_name("lane", rows.columns)
-    first_seen = (
-        rows.withColumn(version, fingerprint(source_columns(rows.columns)))
-        .withColumn(lane, F.pmod(F.spark_partition_id(), lanes))
-        .dropDuplicates([version, lane])
-        .dropDuplicates([version])
-        .drop(version, lane)
-    )
-    with state_on_disk(rows.sparkSession):
+    version = unused_name("version", rows.columns)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[version]), batch[version]))
+
+    digested = rows.withColumn(version, fingerprint(source_columns(rows.columns)))
+    thinned = digested.mapInArrow(thin_out, digested.schema)
+    first_seen = thinned.dropDuplicates([version]).drop(version)
+    with preferring(rows.sparkSession, _STATE_ON_DISK):
         return [sinks.append(first_seen, lake.bronze(table_name))]
 
 

@@ -16,7 +16,7 @@ from tierline.session import side_by_side
 from tierline.staging import new_folder
 from tierline.streaming.sinks import Sinks, await_all
 
-MIN_ROWS_PER_FILE = 10_000
+MIN_ROWS_PER_FILE = 2_500
 
 
 def replay(
