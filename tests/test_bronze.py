@@ -50,7 +50,7 @@ def test_the_write_mode_decides_what_happens_to_an_existing_table(spark, lake):
 
 @pytest.mark.parametrize("schema", [POST, None], ids=["declared", "inferred"])
 def test_a_load_without_data_fails_and_is_audited(spark, lake, schema):
-    with pytest.raises(NoDataError):
+    with pytest.raises(NoDataError, match="'empty': 1"):
         bronze.ingest(lake, page(spark), "posts", schema)
     assert stored_ids(lake) == []
     assert_same_rows(outcomes(lake), [("FAILED", None, NO_DATA)])

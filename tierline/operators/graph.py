@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.skew import HotKeys, lookup_join, salted_join
+from tierline.operators.unions import union_all
 from tierline.session import side_by_side
 from tierline.staging import materialize, materialize_and_count
 
@@ -89,18 +91,48 @@ def _contracted(edges: DataFrame, merges: DataFrame, nodes: int) -> DataFrame:
     return moved
 
 
-def propagate(scores: DataFrame, hops: Sequence[DataFrame], iterations: int) -> DataFrame:
-    """Push ``node, score`` along weighted edges ``node, target, weight``, again and again.
+def pagerank(
+    nodes: DataFrame, node_count: int, hops: Sequence[DataFrame], iterations: int, damping: float
+) -> DataFrame:
+    """``node, score`` for every row of ``node, has_links``, from equal scores that add up to 1.
 
-    One iteration takes all ``hops`` in turn. They are read many times, so materialize them first.
-    Within a job, Spark shuffles the edges once and reuses them for every iteration.
+    An iteration takes all ``hops`` in turn. Each has edges ``node, target, weight``, and together
+    they pass on the whole score of every node that has links. No node is null.
+
+    The score that is shared evenly waits in a pool, one more node whose edges are the mean of all
+    the others'. So no iteration needs a total, and several of them run as one job.
     """
-    spark = scores.sparkSession
-    hubs = side_by_side(spark, *(partial(HotKeys.find, edges, ["node"]) for edges in hops))
+    spark, pool = nodes.sparkSession, F.lit(None)
+    first, *later = hops
+    leaks = nodes.select("node", pool, 1 - damping * F.col("has_links").cast("int"))
+    first = first.withColumn("weight", damping * F.col("weight")).union(leaks)
+    mean = first.groupBy("target").agg((F.sum("weight") / node_count).alias("weight"))
+    stays = spark.range(1).select(pool, pool, F.lit(1.0))
+    pooled = [union_all([first, mean]), *(edges.union(stays) for edges in later)]
+    prepared = side_by_side(spark, *(partial(_prepared, edges) for edges in pooled))
+
+    pool_key = _null_safe(pool.cast(nodes.schema["node"].dataType))
+    scores = spark.range(1).select(pool_key.alias("node"), F.lit(1.0).alias("score"))
     received = F.sum(F.col("score") * F.col("weight"))
-    for step, (edges, hot) in enumerate(list(zip(hops, hubs)) * iterations):
-        if step and step % HOPS_PER_JOB == 0:
-            scores = materialize(scores)
-        flows = salted_join(edges, scores, ["node"], hot, ["target"])
-        scores = flows.groupBy("target").agg(received).toDF("node", "score")
-    return scores
+    for job in batched(prepared * iterations, HOPS_PER_JOB):
+        for edges, hubs in job:
+            flows = salted_join(edges, scores, ["node"], hubs, ["target"])
+            scores = flows.groupBy("target").agg(received).toDF("node", "score")
+        scores = materialize(scores)
+
+    scores = scores.select("node.id", "score").toDF("node", "score")
+    even_share = scores.where("node IS NULL").select(F.sum("score") / node_count).scalar()
+    own_share = nodes.join(scores, "node", "left").fillna(0, "score")
+    return own_share.select("node", (F.col("score") + even_share).alias("score"))
+
+
+def _prepared(edges: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The edges, stored because every iteration reads them, and the nodes that have very many."""
+    ends = {end: _null_safe(F.col(end)) for end in ("node", "target")}
+    stored = materialize(edges.withColumns(ends))
+    return stored, HotKeys.find(stored, ["node"])
+
+
+def _null_safe(node: Column) -> Column:
+    """Structs are equal even where their fields are null."""
+    return F.struct(node.alias("id"))

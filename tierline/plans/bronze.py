@@ -75,7 +75,13 @@ def ingest(
         if schema is None or keep_new_fields:
             observed = observe_field_types(responses, id_fields).get(endpoint, {})
             schema = record_schema(observed, schema, _stored_schema(table))
-        run.record_count = _load(table, read_records(responses, schema, id_fields, lineage), mode)
+        records = read_records(responses, schema, id_fields, lineage)
+        try:
+            run.record_count = _load(table, records, mode)
+        except NoDataError as error:
+            causes = diagnose(responses).fillna("wrong_type", "cause").groupBy("cause").count()
+            error.add_note(f"Responses by cause: {dict(causes.collect())}")
+            raise
     return run.record_count
 
 

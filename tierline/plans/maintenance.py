@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline.functions.names import quoted
 from tierline.lakehouse import Lakehouse
 from tierline.operators.dedup import latest_per_key
+from tierline.operators.unions import union_all
 from tierline.plans.audit import audited
-from tierline.schemas import BRONZE, INGESTION_DATE
-from tierline.session import side_by_side
+from tierline.schemas import BRONZE, INGESTION_COLUMNS, INGESTION_DATE, INGESTION_TIME
 from tierline.sources.responses import for_table, read_records
 from tierline.sources.tables import clustered
 from tierline.staging import cached
@@ -47,21 +49,35 @@ def purge_superseded(
     Every key keeps its latest row, so silver finds the same clean and quarantined rows afterwards.
     """
     table = lake.bronze(table_name)
-    is_old = F.col(INGESTION_DATE) < before
     with audited(lake, BRONZE, f"{table_name}_purge") as run:
         history = table.read()
-        with cached(latest_per_key(history, keys).where(is_old)) as survivors:
-            stored, kept = side_by_side(
-                lake.spark,
-                lambda: _rows_per_day(history.where(is_old)),
-                lambda: _rows_per_day(survivors),
-            )
+        days = _describe_days(history)
+        stored = {day.date: day.rows for day in days if day.date < before}
+        latest = latest_per_key(_contenders(history, days, before, keys), keys)
+        with cached(latest.where(F.col(INGESTION_DATE) < before)) as survivors:
+            kept = {day.date: day.rows for day in _describe_days(survivors)}
             shrunk = [day for day, rows in stored.items() if rows > kept.get(day, 0)]
             table.replace_partitions(clustered(survivors, INGESTION_DATE), INGESTION_DATE, shrunk)
         run.record_count = sum(stored.values()) - sum(kept.values())
     return run.record_count
 
 
-def _rows_per_day(rows: DataFrame) -> dict[date, int]:
-    """One entry per partition of the table."""
-    return dict(rows.groupBy(INGESTION_DATE).count().collect())
+def _describe_days(history: DataFrame) -> list[Row]:
+    """The ``date``, ``rows`` and ``first`` and ``last`` ingestion time of every partition."""
+    instant = F.unix_micros(INGESTION_TIME)
+    days = history.groupBy(INGESTION_DATE).agg(F.count("*"), F.min(instant), F.max(instant))
+    return days.toDF("date", "rows", "first", "last").collect()
+
+
+def _contenders(
+    history: DataFrame, days: Sequence[Row], before: date, keys: Sequence[str]
+) -> DataFrame:
+    """The history, with nothing but keys and stamps for days that are later than all old rows.
+
+    Such rows supersede old ones whatever they hold, so their content is neither read nor shuffled.
+    """
+    old_until = max((day.last for day in days if day.date < before), default=-inf)
+    last_rival = max((day.date for day in days if day.first <= old_until), default=before)
+    is_later = F.col(INGESTION_DATE) > last_rival
+    later = history.where(is_later).select(*quoted({*keys, *INGESTION_COLUMNS}))
+    return union_all([history.where(~is_later), later])

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.text import commenter
-from tierline.operators.graph import connected_components, propagate
+from tierline.operators.graph import connected_components, pagerank
 from tierline.operators.skew import lookup_join, with_key_aggregates
 from tierline.reports.counts import authors
 from tierline.session import side_by_side
-from tierline.staging import materialize, materialize_and_count
+from tierline.staging import materialize, materialize_and_count, materialize_and_measure
 
 
 def discussion_groups(comments: DataFrame) -> DataFrame:
@@ -45,56 +45,67 @@ def influence(
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
-    """PageRank over votes: a comment is one vote for the post's author from each other user who
-    ever had the comment's address.
+    """The PageRank of every user who gives or gets a vote.
 
-    Many users may share an address, so votes aren't listed as pairs of users. Scores flow from
-    users into channels and on to users. Each address is a channel. One more channel reaches
-    everybody evenly, and a private one takes back what users would give to themselves.
+    A comment is one vote for the post's author from each other user who ever had its address.
     """
-    spark = posts.sparkSession
     holders, addressed = side_by_side(
-        spark,
+        posts.sparkSession,
         partial(materialize, profile_history.select("userid", "email").dropna().distinct()),
         partial(materialize, comments.groupBy("postid", "email").count()),
     )
-    received = _comments_by_address(authors(posts), addressed, holders)
+    received, most_voters = materialize_and_measure(
+        _comments_by_address(authors(posts), addressed, holders), F.max("voters")
+    )
     users, user_count = materialize_and_count(_vote_totals(holders, received))
     if not user_count:
-        return users.selectExpr("userid", "votes_received", "0D AS influence")
+        return users.select("userid", "votes_received", F.lit(0.0).alias("influence"))
 
-    per_vote = f"{damping}D / votes_given"
     givers = users.where("votes_given > 0")
-    self_voters = givers.where("own_comments > 0")
-    address_givers = lookup_join(
-        holders, givers, ["userid"], scatter_by=["email"], lookup_rows=user_count
-    )
-    by_address, private, to_all = "concat('address ', email)", "concat('user ', userid)", "'all'"
-    into_channels = (
-        address_givers.selectExpr("userid", by_address, per_vote)
-        .union(self_voters.selectExpr("userid", private, per_vote))
-        .union(users.selectExpr("userid", to_all, f"if(votes_given > 0, 1 - {damping}D, 1)"))
+    senders = lookup_join(holders, givers, ["userid"], scatter_by=["email"], lookup_rows=user_count)
+    if most_voters == 1:
+        hops = [_votes_between_users(senders, received)]
+    else:
+        hops = _votes_through_addresses(senders, received, givers)
+    nodes = users.selectExpr("userid AS node", "votes_given > 0 AS has_links")
+    scores = pagerank(nodes, user_count, hops, iterations, damping).toDF("userid", "influence")
+    return users.select("userid", "votes_received").join(scores, "userid")
+
+
+def _votes_between_users(senders: DataFrame, received: DataFrame) -> DataFrame:
+    """Edges from voters to authors. If no address is shared, there are no more than comments."""
+    voters = senders.selectExpr("email", "userid AS node", "votes_given")
+    return (
+        lookup_join(received, voters, ["email"], scatter_by=["userid"])
+        .where("node != userid")
+        .selectExpr("node", "userid AS target", "comments / votes_given AS weight")
     )
-    out_of_channels = (
-        received.selectExpr(by_address, "userid", "double(comments)")
-        .union(self_voters.selectExpr(private, "userid", "double(-own_comments)"))
-        .union(users.selectExpr(to_all, "userid", f"1D / {user_count}"))
+
+
+def _votes_through_addresses(
+    senders: DataFrame, received: DataFrame, givers: DataFrame
+) -> list[DataFrame]:
+    """The same flow in two hops, which never pairs the holders of an address with its authors.
+
+    Scores go from users into channels and on to authors. Each address is a channel, and a private
+    one takes back what users would give to themselves.
+    """
+    address, private = "concat(email, ' address')", "concat(userid, ' private')"
+    self_voters = givers.where("own_comments > 0")
+    into_channels = senders.selectExpr("userid", address, "1 / votes_given").union(
+        self_voters.selectExpr("userid", private, "1 / votes_given")
     )
-    hops = side_by_side(
-        spark,
-        partial(materialize, into_channels.toDF("node", "target", "weight")),
-        partial(materialize, out_of_channels.toDF("node", "target", "weight")),
+    out_of_channels = received.selectExpr(address, "userid", "double(comments)").union(
+        self_voters.selectExpr(private, "userid", "double(-own_comments)")
     )
-    start = users.selectExpr("userid AS node", f"1D / {user_count} AS score")
-    scores = propagate(start, hops, iterations).toDF("userid", "influence")
-    return users.select("userid", "votes_received").join(scores, "userid")
+    return [hop.toDF("node", "target", "weight") for hop in (into_channels, out_of_channels)]
 
 
 def _comments_by_address(owners: DataFrame, addressed: DataFrame, holders: DataFrame) -> DataFrame:
     """``email, userid, comments, voters``: comments per author from each user's address."""
     voters = holders.groupBy("email").agg(F.count("*").alias("voters"))
     held = lookup_join(addressed, voters, ["email"], scatter_by=["postid"])
-    return materialize(
+    return (
         lookup_join(held, owners, ["postid"], scatter_by=["email"], skewed_like=addressed)
         .groupBy("email", "userid", "voters")
         .agg(F.sum("count").alias("comments"))

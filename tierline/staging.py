@@ -9,9 +9,10 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.names import quoted
@@ -63,11 +64,15 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored.select(*quoted(rows.columns)) if partition_by else stored
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, which is taken while they are written."""
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and an aggregate of the rows that is taken while they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    stored = materialize(rows.observe(written, aggregate.alias("measure")))
+    return stored, written.get["measure"]
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_and_measure(rows, F.count("*"))
 
 
 @contextmanager
