@@ -16,7 +16,7 @@ from tierline.schemas import COMMENT, POST, json_name
 from tierline.sources import fetch
 from tierline.sources.inference import observe_field_types, record_schema
 from tierline.sources.landing import parse_lines
-from tierline.sources.responses import diagnose, read_records
+from tierline.sources.responses import ParsedResponses, diagnose
 
 # The corrupted payloads, lines and addresses in this module are made up for the tests.
 CAUSES = [
@@ -62,17 +62,17 @@ def test_every_response_gets_its_first_cause(fetched):
 
 
 def test_exactly_the_responses_without_a_cause_load(fetched):
-    loaded = read_records(fetched, POST, ["postId"], lineage=True).select("response_id")
+    loaded = ParsedResponses(fetched, POST, ["postId"]).records(lineage=True).select("response_id")
     assert_same_rows(loaded, [(n,) for n, (_, _, cause) in enumerate(CAUSES) if not cause])
 
 
 def test_a_payload_is_parsed_once(fetched):
-    assert plan_of(read_records(fetched, POST)).count("from_json(") == 1
+    assert plan_of(ParsedResponses(fetched, POST).records()).count("from_json(") == 1
 
 
 def test_text_is_unescaped_and_other_values_become_their_json(spark):
     payload = r'[{"title": "a\u00e9\n", "body": [1, {"b": null}], "Title": "no", "userid": 5}]'
-    records = read_records(responses(spark, ("posts", payload, 1.99)), POST)
+    records = ParsedResponses(responses(spark, ("posts", payload, 1.99)), POST).records()
     assert_same_rows(records, [(None, None, "aé\n", '[1,{"b":null}]', day(1.99), day(1).date())])
 
 
@@ -87,7 +87,7 @@ def test_blank_lines_are_skipped_and_corrupt_ones_kept_whole(spark):
 def inferred(spark, *payloads, stored=None):
     pages = responses(spark, *(("things", payload, 1) for payload in payloads))
     schema = record_schema(observe_field_types(pages)["things"], stored=stored)
-    return schema, read_records(pages, schema).drop("ingestion_time", "ingestion_date")
+    return schema, ParsedResponses(pages, schema).records().drop("ingestion_time", "ingestion_date")
 
 
 def test_a_type_is_inferred_from_all_values_of_its_field(spark):
@@ -120,7 +120,7 @@ def test_pages_are_fetched_on_the_executors(spark):
     fetched = fetch.fetch_urls(spark, "posts", list(answers), answers.get)
     expected = [(url, *answer) for url, answer in answers.items()]
     assert_same_rows(fetched.select("url", "http_status", "payload"), expected)
-    assert_same_rows(read_records(fetched, POST).select("id"), [(1,)])
+    assert_same_rows(ParsedResponses(fetched, POST).records().select("id"), [(1,)])
 
 
 def test_http_failures_become_statuses(monkeypatch):

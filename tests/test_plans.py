@@ -11,7 +11,7 @@ from tests.settings import overridden
 from tierline.queries import gold, history, monitoring
 from tierline.schemas import POST
 from tierline.sources.data_folder import DataFolder
-from tierline.sources.responses import for_table, read_records
+from tierline.sources.responses import ParsedResponses, for_table
 
 
 @pytest.fixture(autouse=True)
@@ -26,7 +26,7 @@ def operators(plan: str) -> list[str]:
 
 def test_the_endpoint_filter_reaches_the_scan(spark, sample_folder):
     responses = for_table(DataFolder(spark, sample_folder).responses, "posts")
-    plan = plan_of(read_records(responses, POST))
+    plan = plan_of(ParsedResponses(responses, POST).records())
     assert "EqualTo(table_name,posts)" in plan
     assert "url:string" not in plan
 

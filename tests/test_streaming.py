@@ -17,7 +17,7 @@ from tierline.queries.streams import LATE_ROW_DELIVERIES, late_row_routing
 from tierline.schemas import AUDIT
 from tierline.sources.landing import stream_lines
 from tierline.streaming import layers, monitors
-from tierline.streaming.sinks import Sinks, await_all
+from tierline.streaming.sinks import Sinks
 
 
 @pytest.fixture
@@ -27,9 +27,9 @@ def deliver(spark, tmp_path):
     def run(job, rows):
         rows.write.mode("append").parquet(str(tmp_path / "inbox"))
         stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
-        queries = job(stream, Sinks(str(tmp_path / "progress")))
-        await_all(queries)
-        return queries
+        query = job(stream, Sinks(str(tmp_path / "progress")))
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -52,7 +52,7 @@ def test_a_batch_that_dies_after_its_write_is_not_audited_twice(spark, lake, del
 def test_a_version_is_passed_on_once_with_its_state_on_disk(spark, lake, deliver):
     job = partial(layers.drop_resends, lake, "versions")
     deliver(job, posts(spark, (1, 7, "", None, 1), (1, 7, None, "", 1)))
-    (query,) = deliver(job, posts(spark, (1, 7, "", None, 400), (1, 7, "", "", 400)))
+    query = deliver(job, posts(spark, (1, 7, "", None, 400), (1, 7, "", "", 400)))
     stored = lake.bronze("versions").read().select("title", "body", "ingestion_time")
     assert_same_rows(stored, [("", None, day(1)), (None, "", day(1)), ("", "", day(400))])
     assert "rocksdb" in query.lastProgress.json
@@ -66,7 +66,8 @@ def test_landed_files_reach_all_three_layers(spark, lake, tmp_path):
         # The cut-off second line is made up for the test.
         record = f'{{"id": 1, "postId": {post}, "name": "", "email": "", "body": ""}}'
         (landing / f"{post}.jsonl").write_text(f"{record}\n{record[:-1]}\n\n")
-        await_all(layers.refine_landed_comments(lake, stream_lines(spark, str(landing)), sinks))
+        lines = stream_lines(spark, str(landing))
+        layers.refine_landed_comments(lake, lines, sinks).awaitTermination()
         assert_same_rows(read_counts(lake, COMMENTS_PER_POST), [(post, 1)])
     assert lake.bronze("comments").read().count() == 2
     assert lake.bronze("comments_corrupt").read().count() == 2

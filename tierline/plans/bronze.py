@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 from tierline.functions.names import storable_name
 from tierline.lakehouse import Lakehouse
 from tierline.plans.audit import append_audit_rows, audited
-from tierline.schemas import BRONZE, FAILED, ID_FIELDS, INGESTION_DATE, SUCCESS, stamped
+from tierline.schemas import BRONZE, FAILED, INGESTION_DATE, SUCCESS, stamped
 from tierline.session import side_by_side
 from tierline.sources.fetch import fetch_urls
 from tierline.sources.inference import observe_field_types, record_schema
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines, read_lines
-from tierline.sources.responses import diagnose, for_table, read_records
+from tierline.sources.responses import ParsedResponses, diagnose, for_table
 from tierline.sources.tables import Table, clustered
 from tierline.staging import cached, collect_at_most, materialize
 
@@ -33,7 +33,7 @@ MAX_RESCANS = 6
 
 NO_DATA = "No data fetched from API"
 NOT_RECORDS = "The response is not an array of objects"
-BAD_ID = "An id in the response is not a 64-bit integer"
+BAD_ID = "An id or another declared field in the response has the wrong type"
 
 
 class NoDataError(ValueError):
@@ -75,11 +75,11 @@ def ingest(
         if schema is None or keep_new_fields:
             observed = observe_field_types(responses, id_fields).get(endpoint, {})
             schema = record_schema(observed, schema, _stored_schema(table))
-        records = read_records(responses, schema, id_fields, lineage)
+        parsed = ParsedResponses(responses, schema, id_fields)
         try:
-            run.record_count = _load(table, records, mode)
+            run.record_count = _load(table, parsed.records(lineage), mode)
         except NoDataError as error:
-            causes = diagnose(responses).fillna("wrong_type", "cause").groupBy("cause").count()
+            causes = parsed.verdicts().groupBy("cause").count()
             error.add_note(f"Responses by cause: {dict(causes.collect())}")
             raise
     return run.record_count
@@ -114,7 +114,7 @@ def ingest_every_endpoint(
                 if name not in observed:
                     raise NoDataError
                 schema = record_schema(observed[name], stored=_stored_schema(table))
-                records = read_records(endpoints[name], schema, id_fields, lineage)
+                records = ParsedResponses(endpoints[name], schema, id_fields).records(lineage)
                 run.record_count = _load(table, records, "append")
         except NoDataError:
             return None
@@ -183,9 +183,9 @@ def corrupt_table(lake: Lakehouse, table_name: str) -> Table:
     return lake.bronze(f"{table_name}_corrupt")
 
 
-def fetch_outcomes(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> DataFrame:
+def fetch_outcomes(verdicts: DataFrame) -> DataFrame:
     """Every fetch as a bronze run of its own: the audit columns, ``response_id`` and ``cause``."""
-    return diagnose(responses, id_fields).selectExpr(
+    return verdicts.selectExpr(
         "concat('fetch-', response_id) AS audit_id",
         f"'{BRONZE}' AS layer",
         "table_name",
@@ -204,7 +204,7 @@ def fetch_outcomes(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -
 
 def audit_fetches(lake: Lakehouse, responses: DataFrame) -> None:
     """Append one audit row per response, and its cause to the table ``fetch_outcomes``."""
-    with cached(fetch_outcomes(responses)) as outcomes:
+    with cached(fetch_outcomes(diagnose(responses))) as outcomes:
         side_by_side(
             lake.spark,
             partial(lake.config(FETCH_OUTCOMES).append, outcomes),

@@ -16,7 +16,7 @@ from tierline.operators.dedup import latest_per_key
 from tierline.operators.unions import union_all
 from tierline.plans.audit import audited
 from tierline.schemas import BRONZE, INGESTION_COLUMNS, INGESTION_DATE, INGESTION_TIME
-from tierline.sources.responses import for_table, read_records
+from tierline.sources.responses import ParsedResponses, for_table
 from tierline.sources.tables import clustered
 from tierline.staging import cached
 
@@ -36,7 +36,7 @@ def reload_days(
     )
     fetched = for_table(responses, table_name).where(on_those_days)
     with audited(lake, BRONZE, table_name) as run:
-        records = clustered(read_records(fetched, schema), INGESTION_DATE)
+        records = clustered(ParsedResponses(fetched, schema).records(), INGESTION_DATE)
         run.record_count = lake.bronze(table_name).replace_partitions(records, INGESTION_DATE, days)
     return run.record_count
 

@@ -107,7 +107,7 @@ DAILY_VOLUME_SQL = """
 def resubmitted_comments(spark: SparkSession, folder: str) -> DataFrame:
     """One comment per post, address and text, even if it was submitted under several ids."""
     comments = DataFolder(spark, folder).comments
-    return history.fold_resubmissions(comments, ["postid", "email", "body"])
+    return history.fold_resubmissions(comments, ["postid", "email"], "body")
 
 
 RESUBMITTED_COMMENTS_SQL = """

@@ -25,7 +25,7 @@ _BOTH_TABLES = f"""{SILVER_TABLES},
 
 def _digesting(data: DataFolder, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A report on both tables that spends its time on digests, and so needs all cores."""
-    return for_posts_and_comments(data, lambda history: report(spread(history)))
+    return for_posts_and_comments(data, lambda rows: report(spread(rows, "id", "ingestion_time")))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

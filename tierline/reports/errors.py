@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.runs import SOURCE, failed
-from tierline.functions.text import mask_variable_tokens
+from tierline.functions.text import ascii_lower, mask_variable_tokens
 from tierline.operators.graph import connected_components
 from tierline.operators.skew import lookup_join, with_key_aggregates
 from tierline.staging import materialize
@@ -78,7 +78,7 @@ def _templates(failures: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("frame").alias("frames"))
     )
-    words = F.regexp_extract_all(F.lower("template"), F.lit(r"[\p{L}\p{M}_]+"), 0)
+    words = F.regexp_extract_all(ascii_lower(F.col("template")), F.lit(r"[\p{L}\p{M}_]+"), 0)
     return sizes.join(shared, "node", "left").select(
         "node", "template", "failures", F.array_distinct(words).alias("words"), "frames"
     )

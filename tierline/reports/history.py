@@ -127,12 +127,16 @@ def daily_volume(history: DataFrame, key: str = "id") -> DataFrame:
     return days.withColumn("known_ids", F.sum("new_ids").over(Window.orderBy(INGESTION_DATE)))
 
 
-def fold_resubmissions(history: DataFrame, keys: Sequence[str], id_column: str = "id") -> DataFrame:
-    """The latest row per composite key, with the number of rows and of ids that it stands for.
+def fold_resubmissions(
+    history: DataFrame, short_keys: Sequence[str], text: str, id_column: str = "id"
+) -> DataFrame:
+    """The latest row per short keys and text, with the number of rows and ids that it stands for.
 
-    Counting distinct ids takes Spark two shuffles, which only hot keys need.
+    Counting distinct ids takes Spark two shuffles, which only hot keys need. If the short keys
+    aren't hot on their own, no key is, so the texts are read only once.
     """
-    if not HotKeys.find(history, quoted(keys)):
+    keys = [*short_keys, text]
+    if not HotKeys.find(history, quoted(short_keys)):
         history = history.repartition(*quoted(keys))
     return latest_with_aggregates(
         history, keys, row_count=F.count("*"), distinct_ids=F.count_distinct(quote(id_column))

@@ -14,7 +14,9 @@ from tierline.operators.skew import lookup_join, with_key_aggregates
 from tierline.operators.split import clean_rows
 from tierline.schemas import INGESTION_DATE, INGESTION_TIME, content_columns, source_columns
 
-_DIGEST_LENGTH = 64
+# Longer texts cross the shuffle as their SHA-256 digest, after a byte that no text starts with.
+_LONG_TEXT_BYTES = 200
+_DIGEST_MARK = b"\xff"
 
 
 def column_profile(history: DataFrame) -> DataFrame:
@@ -27,9 +29,9 @@ def _profile(field: StructField) -> Column:
     value, compared = column(field.name), sortable(field)
     blanks = length = F.lit(None)
     if isinstance(field.dataType, StringType):
-        # Long texts cross the shuffle as their SHA-256 digest.
-        is_short = F.octet_length(value) < _DIGEST_LENGTH
-        compared = F.when(is_short, value).otherwise(F.sha2(value, 256))
+        digest = F.concat(F.lit(_DIGEST_MARK), F.unhex(F.sha2(value, 256)))
+        is_long = F.octet_length(value) > _LONG_TEXT_BYTES
+        compared = F.when(is_long, digest).otherwise(value.cast("binary"))
         blanks, length = F.count_if(is_blank(value)), F.max(F.length(value))
     return F.struct(
         F.lit(field.name).alias("column_name"),

@@ -13,7 +13,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
 from tierline.functions.times import utc_date
 from tierline.functions.variants import is_integer_or_null
@@ -40,21 +40,62 @@ def for_table(responses: DataFrame, table_name: str) -> DataFrame:
     return responses.where(F.col("table_name") == table_name)
 
 
-def read_records(
-    responses: DataFrame, schema: StructType, id_fields: Sequence[str] = (), lineage: bool = False
-) -> DataFrame:
-    """One row per object of the responses that load, stamped with the time of its fetch.
+class ParsedResponses:
+    """Responses parsed under a schema. Cache ``rows`` to get records and verdicts from one parse.
 
-    ``lineage`` adds the response and the object's position in it, counted from 1.
+    ``id_fields`` are JSON fields that must be 64-bit integers even if the schema omits them.
     """
-    record = RecordFormat(schema, id_fields)
-    loading = _loading(responses, record.as_written, record.as_parsed)
-    objects = loading.selectExpr("response_id", "fetched_at", "posexplode(records) AS (i, record)")
-    return objects.select(
-        *record.columns("record"),
-        *(["response_id", F.expr("i + 1 AS record_no")] if lineage else []),
-        *ingestion_stamps(F.col("fetched_at")),
-    )
+
+    def __init__(self, responses: DataFrame, schema: StructType, id_fields: Sequence[str] = ()):
+        self._format = RecordFormat(schema, id_fields)
+        types = ArrayType(self._format.as_written), ArrayType(self._format.as_parsed)
+        if_rejected = F.when(_holds_records("records"), None).otherwise(answer())
+        parsed = with_json(responses, "records", answer(), *types)
+        self.rows = parsed.withColumn("rejected", if_rejected).drop("payload")
+
+    def records(self, lineage: bool = False) -> DataFrame:
+        """One row per object of the responses that load, stamped with the time of its fetch.
+
+        ``lineage`` adds the response and the object's position in it, counted from 1.
+        """
+        objects = self.rows.where(_holds_records("records")).select(
+            "response_id", "fetched_at", F.posexplode("records").alias("position", "record")
+        )
+        return objects.select(
+            *self._format.columns("record"),
+            *(["response_id", F.expr("position + 1 AS record_no")] if lineage else []),
+            *ingestion_stamps(F.col("fetched_at")),
+        )
+
+    def verdicts(self) -> DataFrame:
+        """For every response, its ``record_count`` or else the ``cause`` that keeps it out.
+
+        Only rejected responses are parsed again, with laxer types.
+        """
+        laxly = with_json(self.rows, "objects", F.col("rejected"), ArrayType(StructType()))
+        laxly = with_json(laxly, "any_value", F.col("rejected"), StringType())
+        loads = _holds_records("records")
+        cause = (
+            F.when(loads, None)
+            .when(F.isnull("http_status"), "no_connection")
+            .when(F.col("http_status") >= 400, "http_error")
+            .when(F.col("rejected").rlike(_EMPTY_JSON), "empty")
+            .when(F.isnull("any_value"), "not_json")
+            .when(_holds_records("objects"), "bad_id")
+            .otherwise("not_records")
+        )
+        return laxly.select(
+            "response_id",
+            "table_name",
+            "fetched_at",
+            cause.alias("cause"),
+            F.when(loads, F.size("records")).cast("bigint").alias("record_count"),
+        )
+
+
+def diagnose(responses: DataFrame) -> DataFrame:
+    """The verdicts on responses of any endpoint, when only their ids have to fit a type."""
+    return ParsedResponses(responses, StructType(), ID_FIELDS).verdicts()
 
 
 def with_untyped_records(responses: DataFrame, id_fields: Sequence[str] = ()) -> DataFrame:
@@ -63,45 +104,10 @@ def with_untyped_records(responses: DataFrame, id_fields: Sequence[str] = ()) ->
     def ids_fit(record: Column) -> Column:
         return reduce(and_, (is_integer_or_null(record[name]) for name in id_fields))
 
-    loading = _loading(responses, MapType(StringType(), VariantType()))
+    untyped = ArrayType(MapType(StringType(), VariantType()))
+    loading = with_json(responses, "records", answer(), untyped).where(_holds_records("records"))
     return loading.where(F.forall("records", ids_fit)) if id_fields else loading
 
 
-def diagnose(responses: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> DataFrame:
-    """For every response, either its ``record_count`` or the ``cause`` that keeps it from loading.
-
-    Only the responses that fail are parsed a second and third time, with laxer types.
-    """
-    ids = ArrayType(RecordFormat(StructType(), id_fields).as_written)
-    loads = _holds_records("records")
-    rejected = F.when(loads, None).otherwise(answer())
-    parsed = with_json(responses, "records", answer(), ids)
-    parsed = with_json(parsed, "objects", rejected, ArrayType(StructType()))
-    parsed = with_json(parsed, "any_value", rejected, StringType())
-    cause = (
-        F.when(loads, None)
-        .when(F.isnull("http_status"), "no_connection")
-        .when(F.col("http_status") >= 400, "http_error")
-        .when(F.col("payload").rlike(_EMPTY_JSON), "empty")
-        .when(F.isnull("any_value"), "not_json")
-        .when(_holds_records("objects"), "bad_id")
-        .otherwise("not_records")
-    )
-    record_count = F.when(loads, F.size("records")).cast("bigint")
-    return parsed.select(
-        "response_id",
-        "table_name",
-        "fetched_at",
-        cause.alias("cause"),
-        record_count.alias("record_count"),
-    )
-
-
-def _loading(responses: DataFrame, record: DataType, renamed: DataType | None = None) -> DataFrame:
-    as_parsed = None if renamed is None else ArrayType(renamed)
-    parsed = with_json(responses, "records", answer(), ArrayType(record), as_parsed)
-    return parsed.where(_holds_records("records"))
-
-
 def _holds_records(array: str) -> Column:
     return F.expr(f"size({array}) > 0 AND forall({array}, record -> record IS NOT NULL)")

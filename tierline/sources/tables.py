@@ -116,6 +116,11 @@ class Table:
             self._fill_partition(no_rows(self.spark, rows.drop(partition).schema), partition, value)
         return written["rows"]
 
+    def overwrite_own_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
+        """Replace the partitions that the rows fall into, and no others."""
+        self.accommodate(rows.schema, partition_by)
+        return self._write(self._overwriting("dynamic"), clustered(rows, *partition_by))["rows"]
+
     def get_property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(key)
 

@@ -18,12 +18,14 @@ from tierline.functions.runs import failed
 from tierline.lakehouse import Lakehouse
 from tierline.operators.unions import union_all
 from tierline.plans.audit import append_audit_rows, create_audit_table
-from tierline.plans.bronze import BY_DAY, corrupt_table, fetch_outcomes
+from tierline.plans.bronze import corrupt_table, fetch_outcomes
 from tierline.plans.incremental import merge_increment, refresh_comments_per_post, refresh_gold
-from tierline.schemas import COMMENT, ID_FIELDS, POST, source_columns
-from tierline.session import preferring
+from tierline.plans.silver import set_aside
+from tierline.schemas import COMMENT, ID_FIELDS, INGESTION_DATE, POST, RUN_ID, source_columns
+from tierline.session import preferring, side_by_side
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines
-from tierline.sources.responses import for_table, read_records
+from tierline.sources.responses import ParsedResponses, for_table
+from tierline.sources.tables import Table
 from tierline.staging import cached
 from tierline.streaming.sinks import Sinks
 
@@ -43,34 +45,54 @@ def ingest_responses(
     responses: DataFrame,
     sinks: Sinks,
     endpoints: Mapping[str, StructType] = POSTS_AND_COMMENTS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each endpoint's records to its bronze table, and audit responses that don't load."""
     create_audit_table(lake)
     may_be_replay = True
 
-    def audit_failures(failures: DataFrame, _: str) -> None:
+    def load(batch: DataFrame, increment_id: str) -> None:
         nonlocal may_be_replay
-        if may_be_replay:
-            # Only the first batch after a start can have been written before.
-            failures = failures.join(lake.audit.read().where(failed()), "audit_id", "anti")
-        append_audit_rows(lake, failures)
+        loads = (
+            partial(_load_endpoint, lake, batch, name, schema, increment_id, may_be_replay)
+            for name, schema in endpoints.items()
+        )
+        side_by_side(lake.spark, *loads)
+        # Only the first batch after a start can have been written before.
         may_be_replay = False
 
-    loads = [
-        sinks.append(
-            read_records(for_table(responses, name), schema, ID_FIELDS, lineage=True),
-            lake.bronze(name),
-            BY_DAY,
+    wanted = responses.where(F.col("table_name").isin(*endpoints))
+    return sinks.for_each_batch(wanted, "bronze", load)
+
+
+def _load_endpoint(
+    lake: Lakehouse,
+    batch: DataFrame,
+    name: str,
+    schema: StructType,
+    increment_id: str,
+    may_be_replay: bool,
+) -> None:
+    parsed = ParsedResponses(for_table(batch, name), schema, ID_FIELDS)
+    failures = fetch_outcomes(parsed.verdicts()).where(failed())
+    if may_be_replay:
+        logged = for_table(lake.audit.read(), name).where(failed())
+        failures = failures.join(logged, "audit_id", "anti")
+    with cached(parsed.rows):
+        side_by_side(
+            lake.spark,
+            partial(_append_by_day, lake.bronze(name), parsed.records(lineage=True), increment_id),
+            partial(append_audit_rows, lake, failures),
         )
-        for name, schema in endpoints.items()
-    ]
-    outcomes = fetch_outcomes(responses.where(F.col("table_name").isin(*endpoints)))
-    return [*loads, sinks.for_each_batch(outcomes.where(failed()), "failures", audit_failures)]
 
 
-def drop_resends(
-    lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks
-) -> list[StreamingQuery]:
+def _append_by_day(table: Table, rows: DataFrame, increment_id: str) -> None:
+    """Within a day every batch has its own partition, so a replay replaces its earlier rows."""
+    run_id = unused_name(RUN_ID, rows.columns)
+    marked = rows.withColumn(run_id, F.lit(increment_id))
+    table.overwrite_own_partitions(marked, [INGESTION_DATE, run_id])
+
+
+def drop_resends(lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks) -> StreamingQuery:
     """Append each distinct version of a record to a bronze table when it is first seen.
 
     The state holds one digest per version instead of its text. Streaming deduplication doesn't
@@ -86,20 +108,20 @@ def drop_resends(
     thinned = digested.mapInArrow(thin_out, digested.schema)
     first_seen = thinned.dropDuplicates([version]).drop(version)
     with preferring(rows.sparkSession, _STATE_ON_DISK):
-        return [sinks.append(first_seen, lake.bronze(table_name))]
+        return sinks.append(first_seen, lake.bronze(table_name))
 
 
 def keep_silver_current(
     lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks, keys: Sequence[str] = ("id",)
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Move keys between clean and quarantine, and append each superseded row to duplicates once."""
     merge = partial(merge_increment, lake, table_name, keys=keys, keep_duplicates=True)
-    return [sinks.for_each_batch(rows, f"{table_name}_silver", merge)]
+    return sinks.for_each_batch(rows, f"{table_name}_silver", merge)
 
 
 def keep_gold_current(
     lake: Lakehouse, posts: DataFrame, comments: DataFrame, sinks: Sinks
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep silver and the three gold tables current from streams of bronze posts and comments.
 
     Both streams feed one query, so gold has a single writer and always matches both sides.
@@ -111,20 +133,20 @@ def keep_gold_current(
             refresh_gold(lake, new_posts, new_comments, increment_id)
 
     sides = [posts.selectExpr("struct(*) AS post"), comments.selectExpr("struct(*) AS comment")]
-    return [sinks.for_each_batch(union_all(sides), "gold", refresh)]
+    return sinks.for_each_batch(union_all(sides), "gold", refresh)
 
 
-def refine_landed_comments(lake: Lakehouse, lines: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
+def refine_landed_comments(lake: Lakehouse, lines: DataFrame, sinks: Sinks) -> StreamingQuery:
     """Take a stream of ``landed_at, raw_line`` through bronze and silver to comments per post."""
-
-    def refresh(batch: DataFrame, increment_id: str) -> None:
-        with cached(batch):
-            refresh_comments_per_post(lake, batch, increment_id)
-
-    parsed = parse_lines(lines, COMMENT, clock=F.col("landed_at"))
-    records = good_records(parsed)
-    return [
-        sinks.for_each_batch(records, "gold", refresh),
-        sinks.append(records, lake.bronze("comments"), BY_DAY),
-        sinks.append(corrupt_lines(parsed), corrupt_table(lake, "comments")),
-    ]
+    history, corrupt = lake.bronze("comments"), corrupt_table(lake, "comments")
+
+    def refresh(parsed: DataFrame, increment_id: str) -> None:
+        with cached(parsed):
+            side_by_side(
+                lake.spark,
+                partial(_append_by_day, history, good_records(parsed), increment_id),
+                partial(set_aside, corrupt, corrupt_lines(parsed), increment_id),
+                partial(refresh_comments_per_post, lake, good_records(parsed), increment_id),
+            )
+
+    return sinks.for_each_batch(parse_lines(lines, COMMENT, F.col("landed_at")), "landing", refresh)

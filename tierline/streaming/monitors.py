@@ -33,7 +33,7 @@ def watch_quality(
     key: str = "id",
     length: str = "24 hours",
     slide: str = "6 hours",
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep volume and invalid rows per sliding window in the gold table ``<table>_quality``.
 
     There is no watermark, so late rows still count. The state is a few numbers per window: it
@@ -58,7 +58,7 @@ def watch_quality(
             "invalid_rows / row_count AS invalid_share",
         )
     )
-    return [sinks.for_each_batch(windows, table.name, publish, output_mode="complete")]
+    return sinks.for_each_batch(windows, table.name, publish, output_mode="complete")
 
 
 def watch_failures(
@@ -67,7 +67,7 @@ def watch_failures(
     sinks: Sinks,
     gap_hours: int = 30,
     min_failures: int = ALERT_FAILURES,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the bursts of failures of every source, and log an alert whenever a long one changes.
 
     Failures belong together if they end at most ``gap_hours`` apart, so a late one can unite two
@@ -93,7 +93,7 @@ def watch_failures(
         )
 
     failures = runs.where(failed()).select(*SOURCE, "end_time")
-    return [sinks.for_each_batch(failures, FAILURE_BURSTS, update)]
+    return sinks.for_each_batch(failures, FAILURE_BURSTS, update)
 
 
 def _spans_per_slot(failures: DataFrame, gap: int) -> DataFrame:
@@ -153,9 +153,9 @@ class DailyCounts:
         self.final_days = lake.gold(f"{table_name}_daily_final")
         self.late_rows = lake.bronze(f"{table_name}_late")
 
-    def start(self, rows: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
+    def start(self, rows: DataFrame, sinks: Sinks) -> StreamingQuery:
         self.open_days.accommodate(self._TALLY)
-        return [sinks.for_each_batch(rows, self.final_days.name, self._route)]
+        return sinks.for_each_batch(rows, self.final_days.name, self._route)
 
     def summary(self) -> DataFrame:
         """Per day: the rows counted, the rows diverted, and whether the count is final."""

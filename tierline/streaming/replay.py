@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import accumulate, pairwise
 from math import ceil
@@ -14,14 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierline.session import side_by_side
 from tierline.staging import new_folder
-from tierline.streaming.sinks import Sinks, await_all
+from tierline.streaming.sinks import Sinks
 
 MIN_ROWS_PER_FILE = 2_500
 
 
-def replay(
-    start: Callable[..., Sequence[StreamingQuery]], *tables: DataFrame, deliveries: int = 3
-) -> None:
+def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3) -> None:
     """Run the job ``start(*streams, sinks)`` over whole Parquet tables, delivered in parts.
 
     The job stops after each delivery and resumes from its checkpoint for the next.
@@ -36,7 +34,7 @@ def replay(
             spark.readStream.schema(table.schema).parquet(f"{folder}/{parts}")
             for table, folder in zip(tables, folders)
         )
-        await_all(start(*streams, sinks))
+        start(*streams, sinks).awaitTermination()
 
 
 def _write_parts(table: DataFrame, count: int) -> str:

@@ -1,9 +1,9 @@
-"""Starting streaming queries, and waiting for them."""
+"""Starting streaming queries that can be stopped and resumed."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,13 +24,10 @@ class Sinks:
     checkpoint: str
     interval: str | None = None
 
-    def append(
-        self, stream: DataFrame, table: Table, partition_by: Sequence[str] = ()
-    ) -> StreamingQuery:
+    def append(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Append to a table exactly once. No other job may write to that table."""
-        table.accommodate(stream.schema, partition_by)
-        writer = self._writer(stream, table.name).format(table.format)
-        return (writer.partitionBy(*partition_by) if partition_by else writer).toTable(str(table))
+        table.accommodate(stream.schema)
+        return self._writer(stream, table.name).format(table.format).toTable(str(table))
 
     def for_each_batch(
         self,
@@ -51,14 +48,3 @@ class Sinks:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
