@@ -12,8 +12,9 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.frames import comments, frame, posts
 from tierline.plans.gold import read_gold
-from tierline.plans.incremental import merge_increment, refresh_gold
+from tierline.plans.gold_refresh import refresh_gold
 from tierline.plans.silver import read_split
+from tierline.plans.silver_merge import merge_increment
 from tierline.schemas import COMMENT, POST, stamped
 from tierline.sources.tables import Table
 

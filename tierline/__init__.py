@@ -4,7 +4,9 @@ from tierline.lakehouse import Lakehouse
 from tierline.operators.split import SplitRules
 from tierline.plans.bronze import ingest
 from tierline.plans.gold import aggregate
+from tierline.plans.gold_refresh import refresh_gold
 from tierline.plans.silver import refine
+from tierline.plans.silver_merge import merge_increment
 from tierline.plans.workflow import run_workflow
 from tierline.session import build_session
 
@@ -14,6 +16,8 @@ __all__ = [
     "aggregate",
     "build_session",
     "ingest",
+    "merge_increment",
     "refine",
+    "refresh_gold",
     "run_workflow",
 ]

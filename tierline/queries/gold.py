@@ -11,7 +11,7 @@ from tierline.lakehouse import Lakehouse
 from tierline.operators.dedup import latest_per_key
 from tierline.operators.split import clean_rows
 from tierline.plans import gold
-from tierline.plans.incremental import refresh_gold
+from tierline.plans.gold_refresh import refresh_gold
 from tierline.queries.shared import stacked
 from tierline.queries.sql_fragments import GOLD_COUNTS, POST_ORDER, SILVER_TABLES, silver_sql
 from tierline.reports import counts, engagement

@@ -12,7 +12,7 @@ from tierline.lakehouse import Lakehouse
 from tierline.operators.split import CLEAN, DUPLICATES, QUARANTINE, SplitRules
 from tierline.operators.unions import union_all
 from tierline.plans import silver
-from tierline.plans.incremental import merge_increment
+from tierline.plans.silver_merge import merge_increment
 from tierline.queries.shared import lake_with_history
 from tierline.queries.sql_fragments import (
     COMMENT_ORDER,

@@ -10,17 +10,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
-from tierline.functions.names import column, quote, quoted
+from tierline.functions.names import quoted
 from tierline.operators.skew import fits_broadcast
 from tierline.session import shuffle_partitions
 from tierline.sources.tables import Table, clustered
 
 KEY_BUCKET = "key_bucket"
 
-# Runs of 2^16 consecutive integer keys share a bucket. Sources hand out ids in rising order, so an
-# increment of new and recent records touches few buckets, whereas plain hashing would touch all.
-_RUN_BITS = 16
-
+_RUN_LENGTH_PER_BUCKET = 8_192
 _BUCKETS_PROPERTY = "tierline.buckets"
 _INCREMENT_PROPERTY = "tierline.increment"
 
@@ -55,11 +52,9 @@ class KeyedTable:
         if self._is_new:
             table.set_property(_BUCKETS_PROPERTY, str(self.bucket_count))
 
-        integers = [key for key in keys if isinstance(schema[key].dataType, IntegralType)]
-        runs = (F.shiftright(quote(k), _RUN_BITS) if k in integers else column(k) for k in keys)
-        self._bucket = F.pmod(F.hash(*runs), self.bucket_count)
+        self._bucket = _bucket([schema[key] for key in keys], self.bucket_count)
         self._keys = quoted(keys)
-        self._keys_are_narrow = len(integers) == len(keys)
+        self._keys_are_narrow = all(isinstance(schema[key].dataType, IntegralType) for key in keys)
         self._table = table
 
     def extent(self, among: Column | None = None) -> Column:
@@ -108,6 +103,21 @@ class KeyedTable:
         return stored.alias("stored").join(wanted.alias("wanted"), F.expr(same_key), how)
 
 
+def _bucket(keys: Sequence[StructField], bucket_count: int) -> Column:
+    """Integer ids fill the buckets in turn, one run of consecutive ids each; other keys are hashed.
+
+    Sources hand out ids in rising order, so new and recent records then lie in few buckets. Runs
+    grow with the number of buckets: 8 buckets hold half a million ids before any gets a second
+    run, and 8,000 hold half a trillion.
+    """
+    names = quoted(key.name for key in keys)
+    if len(keys) == 1 and isinstance(keys[0].dataType, IntegralType):
+        place = F.expr(f"coalesce({names[0]}, 0) div {_RUN_LENGTH_PER_BUCKET * bucket_count}")
+    else:
+        place = F.hash(*names)
+    return F.pmod(place, bucket_count).cast("int")
+
+
 def journaled(
     journal: Table, increment_id: str, compute: Callable[[], DataFrame], **facts: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -19,9 +19,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True).toDF("raw_line")
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of ``landed_at, raw_line`` from the files that keep arriving below the folder."""
-    lines = spark.readStream.text(folder, recursiveFileLookup=True)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.text(folder, recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_modification_time AS landed_at", "value AS raw_line")
 
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.functions.names import column, quote, quoted
 from tierline.operators.unions import no_rows
 
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 
 class SchemaConflictError(ValueError):
     """A write doesn't fit the columns or the layout of the stored table."""
@@ -79,7 +81,7 @@ class Table:
 
     def insert(self, rows: DataFrame) -> int:
         """Append rows, as they lie, to a table that already has their columns."""
-        return self._write(f"INTO {self}", rows)["rows"]
+        return self._insert(f"INTO {self}", rows)
 
     def insert_values(self, values: Mapping[str, Any]) -> None:
         """Append one row to a table that already has its columns, whose names are plain."""
@@ -88,7 +90,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         self.accommodate(rows.schema, partition_by)
-        return self._write(self._overwriting("static"), clustered(rows, *partition_by))["rows"]
+        return self._insert(self._overwriting("static"), clustered(rows, *partition_by))
 
     def replace_partition(self, rows: DataFrame, partition: str, value: str) -> int:
         """Make the rows, which lack the column ``partition``, the whole content of that partition.
@@ -109,17 +111,17 @@ class Table:
         self.accommodate(rows.schema, [partition])
         if not chosen:
             return 0
+        filled = Observation()
         inside = rows.where(column(partition).isin(*chosen))
-        filled = F.collect_set(quote(partition)).alias("filled")
-        written = self._write(self._overwriting("dynamic"), inside, filled)
-        for value in chosen - set(written["filled"]):
+        count = self._swap_in(inside.observe(filled, F.collect_set(quote(partition)).alias("all")))
+        for value in chosen - set(filled.get["all"]):
             self._fill_partition(no_rows(self.spark, rows.drop(partition).schema), partition, value)
-        return written["rows"]
+        return count
 
     def overwrite_own_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
         """Replace the partitions that the rows fall into, and no others."""
         self.accommodate(rows.schema, partition_by)
-        return self._write(self._overwriting("dynamic"), clustered(rows, *partition_by))["rows"]
+        return self._swap_in(clustered(rows, *partition_by))
 
     def get_property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(key)
@@ -142,15 +144,27 @@ class Table:
 
     def _fill_partition(self, rows: DataFrame, partition: str, value: Any) -> int:
         target = f"{self._overwriting('static')} PARTITION ({quote(partition)} = :value)"
-        return self._write(target, rows, value=value)["rows"]
-
-    def _write(
-        self, target: str, rows: DataFrame, *metrics: Column, **arguments: Any
-    ) -> dict[str, Any]:
-        observation, session = Observation(), rows.sparkSession
-        observed = rows.observe(observation, F.expr("count(*) AS rows"), *metrics)
-        session.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", arguments, rows=observed)
-        if session is not self.spark:
+        return self._insert(target, rows, value=value)
+
+    def _swap_in(self, rows: DataFrame) -> int:
+        """Overwrite the partitions that the rows fall into.
+
+        Only Spark's own file tables take the mode from the statement. Any other would take the
+        session's, and by default lose all its other partitions.
+        """
+        catalog = self.namespace[:-1] or (self.spark.catalog.currentCatalog(),)
+        if catalog == ("spark_catalog",) and self.format.lower() in FILE_FORMATS:
+            return self._insert(self._overwriting("dynamic"), rows)
+        return self._write(rows, lambda counted: counted.writeTo(str(self)).overwritePartitions())
+
+    def _insert(self, target: str, rows: DataFrame, **arguments: Any) -> int:
+        statement, session = f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows.sparkSession
+        return self._write(rows, lambda counted: session.sql(statement, arguments, rows=counted))
+
+    def _write(self, rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+        written = Observation()
+        write(rows.observe(written, F.expr("count(*) AS rows")))
+        if rows.sparkSession is not self.spark:
             # A micro-batch has its own session, and each session caches file listings.
             self.spark.catalog.refreshTable(str(self))
-        return observation.get
+        return written.get["rows"]

@@ -19,8 +19,9 @@ from tierline.lakehouse import Lakehouse
 from tierline.operators.unions import union_all
 from tierline.plans.audit import append_audit_rows, create_audit_table
 from tierline.plans.bronze import corrupt_table, fetch_outcomes
-from tierline.plans.incremental import merge_increment, refresh_comments_per_post, refresh_gold
+from tierline.plans.gold_refresh import refresh_comments_per_post, refresh_gold
 from tierline.plans.silver import set_aside
+from tierline.plans.silver_merge import merge_increment
 from tierline.schemas import COMMENT, ID_FIELDS, INGESTION_DATE, POST, RUN_ID, source_columns
 from tierline.session import preferring, side_by_side
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines
