@@ -32,11 +32,12 @@ def test_the_census_finds_the_hot_key_and_few_others(skewed):
     assert not HotKeys.find(skewed, ["value"])
 
 
-def test_ranking_spreads_even_exact_copies(skewed):
+def test_ranking_spreads_even_exact_copies_and_keeps_them_apart(spark, skewed):
     copies = skewed.selectExpr("key", "timestamp_seconds(0) AS ingestion_time")
     marked = mark_latest(copies, ["key"], "is_latest")
     assert_same_rows(marked.where("is_latest").select("key"), copies.select("key").distinct())
-    assert rows_in_largest_task(marked) < ROWS / 4
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert rows_in_largest_task(marked.where("key = 7 OR key IS NULL")) < ROWS / 6
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -17,6 +17,10 @@ from tierline.functions.names import quote, quoted, unused_name
 from tierline.functions.rows import has_order, sortable
 from tierline.operators.skew import HotKeys
 from tierline.schemas import INGESTION_TIME
+from tierline.session import shuffle_partitions
+
+# The piece in which the winners of all other pieces of a key meet.
+_FINAL = -1
 
 
 def recency_columns(
@@ -94,12 +98,15 @@ def mark_latest(
     if not hot:
         return ordinary
 
-    piece, won_piece = unused_name("piece", rows.columns), unused_name("won_piece", rows.columns)
-    final_or_own_piece = F.when(F.col(won_piece), -1).otherwise(F.col(piece))
-    tournament = (
-        rows.where(hot.is_hot)
-        .withColumn(piece, hot.salt(ranking))
-        .withColumn(won_piece, _ranks_first([*key, piece], ranking))
-        .withColumn(flag, F.col(won_piece) & _ranks_first([*key, final_or_own_piece], ranking))
-    )
-    return ordinary.unionByName(tournament.drop(piece, won_piece))
+    piece, won = unused_name("piece", rows.columns), unused_name("won", rows.columns)
+
+    def compete(entrants: DataFrame, in_piece: Column) -> DataFrame:
+        # Copies compress so well that adaptive execution would merge their pieces again.
+        tasks = shuffle_partitions(rows.sparkSession)
+        drawn = entrants.withColumn(piece, in_piece).repartition(tasks, *key, piece)
+        return drawn.withColumn(won, _ranks_first([*key, piece], ranking))
+
+    heats = compete(rows.where(hot.is_hot), hot.salt(ranking))
+    final = compete(heats, F.when(F.col(won), _FINAL).otherwise(F.col(piece)))
+    decided = final.withColumn(flag, F.col(won) & (F.col(piece) == _FINAL))
+    return ordinary.unionByName(decided.drop(piece, won))
