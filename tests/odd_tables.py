@@ -26,7 +26,7 @@ INSTANTS = [
 ]
 
 # The last two sort differently by code point than by UTF-16 unit.
-TEXTS = ["", " \t", "null", "a", "A", "é", "é", 'two\n"lines"', "ﬁ", "\U0001f331"]
+TEXTS = ["", " \t", "null", "a", "A", "é", "e\u0301", 'two\n"lines"', "ﬁ", "\U0001f331"]
 EMAILS = [
     *(f"user{number}@example.test" for number in range(25)),
     *(" User1@Example.test ", "É@example.test", "é@example.test", "", "  "),
@@ -242,7 +242,7 @@ class _Rows(random.Random):
         ]
 
     def run(self, number):
-        layer = self.choice(["bronze", "bronze", "silver", "Gold"])
+        layer = self.choice(["bronze", "bronze", "bronze", "silver", "silver", "gold", "Gold"])
         table = self.choice(["comments", "comments", "comments", "posts", "", "a b"])
         start = self.choice(INSTANTS) - timedelta(seconds=self.choice([0, 1, 60, 30 * 3600]))
         seconds = self.choice([-5, 0, 0.25, 1, 1, 3, 59, 60] * 6 + [5 * 86_400])

@@ -204,6 +204,20 @@ ENDPOINT_HEALTH_SQL = """
     FROM api_responses LEFT JOIN answered USING (response_id) GROUP BY url"""
 
 
+def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that bronze has in an old state or not at all, because their last fetch failed."""
+    return fetches.pages_to_refetch(responses_to_parse(DataFolder(spark, folder)))
+
+
+PAGES_TO_REFETCH_SQL = f"""
+    SELECT r.table_name, url, cause, fetched_at AS failed_at,
+           max(fetched_at) FILTER (cause IS NULL) OVER same_page AS last_loaded_at
+    FROM api_responses r JOIN ({FETCH_AUDIT_SQL}) USING (response_id)
+    WINDOW same_page AS (PARTITION BY r.table_name, url)
+    QUALIFY row_number() OVER (same_page ORDER BY fetched_at DESC, response_id DESC) = 1
+        AND cause IS NOT NULL"""
+
+
 def ingest_landing_files(
     spark: SparkSession, folder: str, run_time: datetime = datetime(2025, 5, 1, tzinfo=UTC)
 ) -> DataFrame:

@@ -108,16 +108,32 @@ def task_order(spark: SparkSession, folder: str) -> DataFrame:
     return runs.task_order(DataFolder(spark, folder).runs)
 
 
-TASK_ORDER_SQL = """
-    SELECT s.audit_id, s.table_name, b.audit_id AS upstream_audit_id,
-           (epoch_us(s.start_time) - epoch_us(b.end_time)) / 1e6 AS wait_seconds,
-           CASE WHEN b.audit_id IS NULL THEN 'no_upstream'
-                WHEN b.status = 'SUCCESS' THEN 'ok' ELSE 'upstream_failed' END AS verdict
-    FROM (FROM audit_logs WHERE layer = 'silver') s
-    LEFT JOIN (FROM audit_logs WHERE layer = 'bronze') b
-      ON b.table_name = s.table_name AND b.end_time <= s.start_time
+_LINK_TO_UPSTREAM = """
+    SELECT d.audit_id, d.table_name, u.audit_id AS upstream_audit_id,
+           (epoch_us(d.start_time) - epoch_us(u.end_time)) / 1e6 AS wait_seconds,
+           CASE WHEN u.audit_id IS NULL THEN 'no_upstream'
+                WHEN u.status = 'SUCCESS' THEN 'ok' ELSE 'upstream_failed' END AS verdict
+    FROM downstream d
+    LEFT JOIN upstream u ON u.table_name = d.table_name AND u.end_time <= d.start_time
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY s.audit_id ORDER BY b.end_time DESC, b.audit_id DESC)"""
+        PARTITION BY d.audit_id, d.table_name ORDER BY u.end_time DESC, u.audit_id DESC)"""
+
+TASK_ORDER_SQL = f"""
+    WITH downstream AS (FROM audit_logs WHERE layer = 'silver'),
+         upstream AS (FROM audit_logs WHERE layer = 'bronze')
+    {_LINK_TO_UPSTREAM}"""
+
+
+def gold_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gold run with the silver runs of posts and comments before it, and their outcome."""
+    return runs.gold_inputs(DataFolder(spark, folder).runs)
+
+
+GOLD_INPUTS_SQL = f"""
+    WITH downstream AS (SELECT audit_id, unnest(['posts', 'comments']) AS table_name, start_time
+                        FROM audit_logs WHERE layer = 'gold'),
+         upstream AS (FROM audit_logs WHERE layer = 'silver')
+    {_LINK_TO_UPSTREAM}"""
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,29 @@ QUARANTINE_REASONS_SQL = f"""
     FROM judged WHERE place = 1 AND len(missing) > 0 GROUP BY ALL"""
 
 
+def repair_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined comments that earlier versions can complete, with the gaps filled in."""
+    return quality.repair_proposals(DataFolder(spark, folder).comments)
+
+
+_LAST_KNOWN = ", ".join(
+    f"last({name} ORDER BY ingestion_time, {name}) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in COMMENT_COLUMNS[1:]
+)
+
+REPAIR_PROPOSALS_SQL = f"""
+    WITH {SILVER_TABLES},
+    known AS (SELECT id, {_LAST_KNOWN} FROM bronze_comments GROUP BY id)
+    SELECT id, coalesce(q.postid, k.postid) AS postid, coalesce(q.name, k.name) AS name,
+           coalesce(q.email, k.email) AS email, coalesce(q.body, k.body) AS body,
+           ingestion_time, ingestion_date,
+           concat_ws(',', if(q.postid IS NULL, 'postid', NULL), if(q.name IS NULL, 'name', NULL),
+                     if(q.email IS NULL, 'email', NULL), if(q.body IS NULL, 'body', NULL))
+               AS repaired_columns
+    FROM split_comments q JOIN known k USING (id)
+    WHERE destination = 'quarantine' AND k.postid || k.name || k.email || k.body IS NOT NULL"""
+
+
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The clean comments that engagement leaves out, because their post isn't clean."""
     data = DataFolder(spark, folder)

@@ -10,7 +10,7 @@ from tierline.functions.times import utc_date
 from tierline.functions.variants import json_kind
 from tierline.operators.timeline import Timeline, nearest
 from tierline.sources.json_text import with_json
-from tierline.sources.responses import answer, with_untyped_records
+from tierline.sources.responses import answer, diagnose, with_untyped_records
 
 
 def page_health(responses: DataFrame) -> DataFrame:
@@ -34,6 +34,27 @@ def page_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_refetch(responses: DataFrame) -> DataFrame:
+    """The pages whose last fetch didn't load, with its cause. ``fetch_pages`` takes them as is."""
+    loaded_at = F.when(F.isnull("cause"), F.col("fetched_at"))
+    return (
+        diagnose(responses)
+        .groupBy("table_name", "url")
+        .agg(
+            F.max(F.struct("fetched_at", "response_id", "cause")).alias("last_fetch"),
+            F.max(loaded_at).alias("last_loaded_at"),
+        )
+        .where("last_fetch.cause IS NOT NULL")
+        .selectExpr(
+            "table_name",
+            "url",
+            "last_fetch.cause",
+            "last_fetch.fetched_at AS failed_at",
+            "last_loaded_at",
+        )
+    )
+
+
 def schema_drift(responses: DataFrame) -> DataFrame:
     """When each field of each endpoint was seen with each JSON kind, and if it came or went."""
     same_table = Window.partitionBy("table_name")

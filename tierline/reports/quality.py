@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tierline.functions.names import column, quote, quoted
+from tierline.functions.names import column, quote, quoted, unused_name
 from tierline.functions.rows import fingerprint, none_null, null_column_names, sortable
 from tierline.functions.text import is_blank
 from tierline.operators.dedup import latest_per_key, latest_row, latest_with_aggregates
@@ -116,6 +116,30 @@ def quarantine_reasons(history: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def repair_proposals(history: DataFrame, key: str = "id") -> DataFrame:
+    """The quarantined rows whose every null can be filled from other rows of their key.
+
+    A null takes the column's most recent value, the greatest one if a load has several.
+    """
+    content = content_columns(history.columns, key)
+
+    def last_known(name: str) -> Column:
+        value = F.struct(INGESTION_TIME, column(name).alias("value"))
+        return F.max(F.when(F.isnotnull(quote(name)), value))["value"].alias(name)
+
+    known = unused_name("known", history.columns)
+    latest = latest_with_aggregates(
+        history.where(none_null([key])), [key], **{known: F.struct(*map(last_known, content))}
+    )
+    return (
+        latest.where(~none_null(content))
+        .withColumn("repaired_columns", null_column_names(content))
+        .withColumns({name: F.coalesce(quote(name), f"{known}.{quote(name)}") for name in content})
+        .where(none_null(content))
+        .drop(known)
+    )
+
+
 def _post_states(post_history: DataFrame) -> DataFrame:
     is_clean = none_null(source_columns(post_history.columns))
     return latest_per_key(post_history).select("id", is_clean).toDF("postid", "post_is_clean")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tierline.functions.times import (
 from tierline.operators.skew import lookup_join
 from tierline.operators.temporal import as_of_join, covering_interval_join
 from tierline.operators.timeline import Timeline, ahead, greatest, nearest, nearest_values, total
-from tierline.schemas import BRONZE, INGESTION_TIME, SILVER
+from tierline.schemas import BRONZE, GOLD, INGESTION_TIME, SILVER
 from tierline.staging import materialize
 
 _RUN_COLUMNS = ["audit_id", *SOURCE, "start_time"]
@@ -163,6 +165,14 @@ def task_order(runs: DataFrame, layer: str = SILVER, upstream_layer: str = BRONZ
     )
 
 
+def gold_inputs(runs: DataFrame, inputs: Sequence[str] = ("posts", "comments")) -> DataFrame:
+    """``task_order`` for every gold run and each of the silver tables that it reads."""
+    each_input = F.explode(F.lit(list(inputs)))
+    readers = runs.where(F.col("layer") == GOLD).withColumn("table_name", each_input)
+    writers = runs.where((F.col("layer") == SILVER) & F.col("table_name").isin(*inputs))
+    return task_order(readers.union(writers), GOLD, SILVER)
+
+
 def loads(history: DataFrame) -> DataFrame:
     """``ingestion_time, loaded_rows`` for every load of a bronze table."""
     return history.groupBy(INGESTION_TIME).agg(F.count("*").alias("loaded_rows"))

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default type, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # As with declared fields, the last of two equal names in a JSON object counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording where each column expression was written takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An incremental job runs more plans per batch than the default of 100 keeps compiled.

@@ -87,6 +87,7 @@ class ParsedResponses:
         return laxly.select(
             "response_id",
             "table_name",
+            "url",
             "fetched_at",
             cause.alias("cause"),
             F.when(loads, F.size("records")).cast("bigint").alias("record_count"),
