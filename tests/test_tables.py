@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 from tests.settings import overridden
-from tierline.sources.keyed_tables import KEY_BUCKET, KeyedTable
+from tierline.sources.keyed_tables import KeyedTable
 from tierline.sources.tables import SchemaConflictError
 
 
@@ -74,7 +74,7 @@ def test_rows_are_inserted_updated_and_deleted_by_key(spark, table, either_size)
     assert_same_rows(keyed.matching(changes), first.where("value != 'kept'"))
     keyed.replace(keyed.keys_of(changes), changes.dropna(subset="value"))
     expected = [(1, "kept"), (2, "new"), (3, "new"), (None, "new")]
-    assert_same_rows(keyed.read().drop(KEY_BUCKET), expected)
+    assert_same_rows(keyed.read(), expected)
 
 
 def test_a_keyed_table_keeps_the_buckets_that_it_was_created_with(spark, table):

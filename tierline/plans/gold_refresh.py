@@ -29,7 +29,7 @@ from tierline.plans.silver_merge import CleanChanges, merge_increment
 from tierline.reports.counts import authors
 from tierline.schemas import GOLD
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import KeyedTable, KeySet, journaled
+from tierline.sources.keyed_tables import KeyedTable, journaled
 
 
 def refresh_gold(
@@ -132,7 +132,7 @@ class _StoredCounts:
 
         def update(table: CountTable) -> int:
             changed = totals.select(table.key, table.total).where(F.isnotnull(table.total))
-            keys = KeySet(changed, *facts[table.name])
+            keys = self.tables[table].keys_of(changed, facts[table.name])
             self.tables[table].replace(keys, changed.where(f"{table.total} > 0"))
             return keys.row_count
 

@@ -33,7 +33,7 @@ from tierline.plans.audit import audited
 from tierline.plans.silver import set_aside, silver_table
 from tierline.schemas import SILVER
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import KeyedTable, KeySet, journaled
+from tierline.sources.keyed_tables import KeyedTable, journaled
 from tierline.staging import cached
 
 
@@ -106,21 +106,25 @@ class _SilverMerge:
                 **extents,
             )
         arrivals = Split(moves.drop(self._origin), self._destination, self._reason)
+        touching = {name: moves.where(self._touches(name)) for name in self._current}
 
-        def update(name: str) -> KeySet:
-            keys = KeySet(moves.where(self._touches(name)), *facts[name])
-            self._current[name].replace(keys, arrivals.part(name))
-            return keys
+        def update(name: str) -> None:
+            table = self._current[name]
+            table.replace(table.keys_of(touching[name], facts[name]), arrivals.part(name))
 
         def log_duplicates() -> None:
             if keep_duplicates:
                 set_aside(self._table(DUPLICATES), arrivals.part(DUPLICATES), increment_id)
 
-        changed, _, _ = side_by_side(
-            self._spark, partial(update, CLEAN), partial(update, QUARANTINE), log_duplicates
+        updates = (partial(update, name) for name in self._current)
+        side_by_side(self._spark, *updates, log_duplicates)
+        return CleanChanges(
+            table=self._current[CLEAN],
+            rows=touching[CLEAN],
+            has_entered=enters_clean,
+            row_count=facts[CLEAN].row_count,
+            entered_count=facts["entered"],
         )
-        clean = self._current[CLEAN]
-        return CleanChanges(clean, changed.rows, enters_clean, changed.row_count, facts["entered"])
 
     def _touches(self, name: str) -> Column:
         return F.expr(f"'{name}' IN ({self._origin}, {self._destination})")
@@ -131,8 +135,8 @@ class _SilverMerge:
             partial(HotKeys.find, new_keys, quoted(self._rules.keys)),
             partial(self._current[CLEAN].keys_of, new_keys),
         )
-        stored = {name: table.matching(keys) for name, table in self._current.items()}
-        incumbents = labelled_union(self._origin, stored).drop(self._reason)
+        stored = {name: table.read(keys.buckets) for name, table in self._current.items()}
+        incumbents = keys.pick(labelled_union(self._origin, stored).drop(self._reason))
         contenders = union_all([incumbents, self._increment])
         # The origin breaks the last tie, so a stored row isn't replaced by a copy of itself.
         ranked = split(contenders, self._rules, carried=[self._origin], hot=hot).rows

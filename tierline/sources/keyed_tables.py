@@ -6,12 +6,13 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from tierline.functions.names import quoted
 from tierline.operators.skew import fits_broadcast
+from tierline.operators.unions import union_all
 from tierline.session import shuffle_partitions
 from tierline.sources.tables import Table, clustered
 
@@ -24,18 +25,37 @@ _INCREMENT_PROPERTY = "tierline.increment"
 
 @dataclass(frozen=True)
 class KeySet:
-    """The keys that occur in ``rows``, with the buckets they fall into and the number of rows."""
+    """Rows of key columns, with the buckets they fall into and their number. Null matches null."""
 
     rows: DataFrame
     buckets: Collection[int]
     row_count: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys are integers, and few enough to be broadcast."""
+        are_integers = all(isinstance(key.dataType, IntegralType) for key in self.rows.schema)
+        return are_integers and fits_broadcast(self.rows.sparkSession, self.row_count)
+
+    def pick(self, stored: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(stored, "semi")
+
+    def remove(self, stored: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(stored, "anti")
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        wanted = F.broadcast(self.rows) if self.is_small else self.rows.distinct()
+        same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in quoted(wanted.columns))
+        return stored.alias("stored").join(wanted.alias("wanted"), F.expr(same_key), how)
+
 
 class KeyedTable:
-    """A table partitioned by key bucket. Null keys match each other.
+    """A table partitioned by key bucket.
 
-    A change reads and rewrites only the buckets of its keys. If the keys are integers and few
-    enough to be broadcast, no stored row is shuffled; otherwise both sides are.
+    A change reads and rewrites only the buckets of its keys. If the key set is small, no stored row
+    is shuffled; otherwise both sides are.
 
     A table keeps the ``bucket_count`` that it was created with. The default is the number of
     shuffle partitions, which follows the size of the cluster.
@@ -51,10 +71,8 @@ class KeyedTable:
         self._is_new = stored_count is None
         if self._is_new:
             table.set_property(_BUCKETS_PROPERTY, str(self.bucket_count))
-
         self._bucket = _bucket([schema[key] for key in keys], self.bucket_count)
         self._keys = quoted(keys)
-        self._keys_are_narrow = all(isinstance(schema[key].dataType, IntegralType) for key in keys)
         self._table = table
 
     def extent(self, among: Column | None = None) -> Column:
@@ -62,19 +80,23 @@ class KeyedTable:
         bucket = self._bucket if among is None else F.when(among, self._bucket)
         return F.struct(F.collect_set(bucket).alias("buckets"), F.count(bucket).alias("row_count"))
 
-    def keys_of(self, rows: DataFrame) -> KeySet:
-        ((extent,),) = rows.select(self.extent()).collect()
-        return KeySet(rows, *extent)
+    def keys_of(self, rows: DataFrame, extent: Row | None = None) -> KeySet:
+        """The keys of the rows. Passing their ``extent``, if it is known, saves a job."""
+        if extent is None:
+            ((extent,),) = rows.select(self.extent()).collect()
+        return KeySet(rows.select(*self._keys), extent.buckets, extent.row_count)
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The stored rows of the given buckets, or of all."""
-        stored = self._table.read()
-        return stored if buckets is None else stored.where(F.col(KEY_BUCKET).isin(*buckets))
+        stored = self._table.read().limit(0) if self._is_new else self._table.read()
+        if buckets is not None:
+            stored = stored.where(F.col(KEY_BUCKET).isin(*buckets))
+        return stored.drop(KEY_BUCKET)
 
-    def matching(self, keys: KeySet | DataFrame) -> DataFrame:
-        """The stored rows that have one of the keys, or the key of one of the rows."""
-        keys = keys if isinstance(keys, KeySet) else self.keys_of(keys)
-        return self._join(keys, "semi").drop(KEY_BUCKET)
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of ``rows``."""
+        keys = self.keys_of(rows)
+        return keys.pick(self.read(keys.buckets))
 
     def replace(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the stored rows of ``keys`` and insert ``rows``, whose keys must be among them.
@@ -83,25 +105,15 @@ class KeyedTable:
         """
         if not keys.buckets:
             return
-        inserted, untouched = rows.withColumn(KEY_BUCKET, self._bucket), self._join(keys, "anti")
-        if self._broadcasts(keys):
-            merged = untouched.unionByName(clustered(inserted, KEY_BUCKET), True)
+        kept = keys.remove(self.read(keys.buckets)).withColumn(KEY_BUCKET, self._bucket)
+        inserted = rows.withColumn(KEY_BUCKET, self._bucket)
+        if keys.is_small:
+            merged = union_all([kept, clustered(inserted, KEY_BUCKET)])
         else:
-            merged = clustered(untouched.unionByName(inserted, True), KEY_BUCKET)
+            merged = clustered(union_all([kept, inserted]), KEY_BUCKET)
         self._is_new = False
         self._table.replace_partitions(merged, KEY_BUCKET, keys.buckets)
 
-    def _broadcasts(self, keys: KeySet) -> bool:
-        return self._keys_are_narrow and fits_broadcast(self._table.spark, keys.row_count)
-
-    def _join(self, keys: KeySet, how: str) -> DataFrame:
-        stored, wanted = self.read(keys.buckets), keys.rows.select(*self._keys)
-        if self._is_new:
-            return stored.limit(0)
-        wanted = F.broadcast(wanted) if self._broadcasts(keys) else wanted.distinct()
-        same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in self._keys)
-        return stored.alias("stored").join(wanted.alias("wanted"), F.expr(same_key), how)
-
 
 def _bucket(keys: Sequence[StructField], bucket_count: int) -> Column:
     """Integer ids fill the buckets in turn, one run of consecutive ids each; other keys are hashed.

@@ -17,7 +17,7 @@ from tierline.lakehouse import Lakehouse
 from tierline.plans.silver import set_aside
 from tierline.schemas import INGESTION_DATE, INGESTION_TIME, source_columns
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import KeyedTable, KeySet, journaled
+from tierline.sources.keyed_tables import KeyedTable, journaled
 from tierline.streaming.sinks import Sinks
 
 FAILURE_BURSTS = "failure_bursts"
@@ -85,10 +85,11 @@ def watch_failures(
             return _unite_spans(known.union(fresh.withColumn("changed", F.lit(True))), gap)
 
         bursts, facts = journaled(journal, increment_id, revise, sources=stored.extent())
+        sources = stored.keys_of(bursts, facts["sources"])
         alerts = bursts.where(f"changed AND failures >= {min_failures}").drop("changed")
         side_by_side(
             lake.spark,
-            lambda: stored.replace(KeySet(bursts, *facts["sources"]), bursts.drop("changed")),
+            lambda: stored.replace(sources, bursts.drop("changed")),
             lambda: set_aside(lake.gold(FAILURE_ALERTS), alerts, increment_id),
         )
 
