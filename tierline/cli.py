@@ -47,7 +47,9 @@ def _bronze(options: Namespace) -> None:
         loaded = bronze.ingest_landing_folder(lake, options.lines, options.table, schema)
     else:
         source = options.url or _responses(lake.spark, options)
-        loaded = bronze.ingest(lake, source, options.table, schema, options.mode)
+        loaded = bronze.ingest(
+            lake, source, options.table, schema, options.mode, id_fields=options.id_fields
+        )
     print(f"Loaded {loaded} rows into {lake.bronze(options.table)}")
 
 
@@ -122,6 +124,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--files", help="a folder of files that each hold one JSON array")
     source.add_argument("--lines", help="a folder of JSON Lines files, which are always appended")
     command.add_argument("--fields", help="posts, comments, profiles or DDL; inferred by default")
+    command.add_argument("--id-fields", nargs="+", default=[], help="fields that must be integers")
     command.add_argument("--mode", choices=bronze.WRITE_MODES, default="append")
 
     command = add("silver", _silver)
