@@ -99,6 +99,13 @@ def test_a_reload_replaces_its_days_and_leaves_the_files_of_the_others(spark, la
     assert files_of(lake, 1) | files_of(lake, 4) == others
 
 
+def test_a_reload_refuses_a_table_that_is_not_partitioned_by_day(spark, lake):
+    lake.bronze("posts").append(posts(spark, (1, 7, "", "", 1)))
+    with pytest.raises(SchemaConflictError, match="not partitioned"):
+        maintenance.reload_days(lake, page(spark, 2, on=2), "posts", POST, *[day(2).date()] * 2)
+    assert stored_ids(lake) == [1]
+
+
 def test_a_purge_rewrites_only_old_days_that_lose_rows(spark, lake):
     rows = [(1, 1), (1, 5), (1, 6), (2, 2), (2, 2), (3, 3)]
     lake.bronze("posts").append(posts(spark, *((key, None, "", "", n) for key, n in rows)), BY_DAY)

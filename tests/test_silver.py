@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.frames import frame, posts
+from tests.frames import frame, posts, responses
 from tierline.operators.split import UnknownColumnError
 from tierline.plans.silver import SplitCounts, read_split, refine, run_configured_jobs
+from tierline.plans.workflow import refine_every_endpoint
 from tierline.queries.silver import configured_jobs
 
 
@@ -87,3 +88,10 @@ def test_configured_jobs_count_what_a_loop_over_the_rows_counts(spark, odd_folde
     jobs = [job for job in brute_force.read_rows(odd_folder, "job_configs") if job["enabled"]]
     expected = [(job["job_id"], job["table_name"], *outcome(job)) for job in jobs]
     assert_same_rows(configured_jobs(spark, odd_folder), expected)
+
+
+def test_without_a_schema_the_fields_of_earlier_runs_stay_required(spark, lake):
+    for number, record in enumerate([{"id": 1, "b": 1}, {"id": 2, "a": 1}], start=1):
+        refine_every_endpoint(lake, responses(spark, ("things", [record], number)))
+    quarantined = lake.silver("things_quarantine").read().select("id", "error_reason")
+    assert_same_rows(quarantined, [(1, "a is NULL"), (2, "b is NULL")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,6 +62,8 @@ class Table:
         if not self.exists():
             self.create(schema, partition_by)
             return
+        if partition_by and self._partition_columns() != list(partition_by):
+            raise SchemaConflictError(f"{self} is not partitioned by just {list(partition_by)}")
         stored = {field.name.lower(): field.dataType.simpleString() for field in self.read().schema}
         for field in schema:
             incoming = field.dataType.simpleString()
@@ -70,8 +73,6 @@ class Table:
                     f"from {stored[field.name.lower()]} to {incoming}"
                 )
         added = StructType([field for field in schema if field.name.lower() not in stored])
-        if set(added.names) & set(partition_by):
-            raise SchemaConflictError(f"{self} is not partitioned by {', '.join(partition_by)}")
         if added:
             self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({added.toNullable().toDDL()})")
 
@@ -130,6 +131,11 @@ class Table:
         entry = {"key": key, "value": value}
         self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES (:key = :value)", entry)
 
+    def _partition_columns(self) -> list[str]:
+        lines = (row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self}").collect())
+        section = takewhile(bool, dropwhile(lambda line: line != "# Partition Information", lines))
+        return [line for line in section if not line.startswith("# ")]
+
     def _create(self, schema: StructType, storage: str, **arguments: str) -> None:
         create_schema = f"CREATE SCHEMA IF NOT EXISTS {'.'.join(quoted(self.namespace))}"
         if self.namespace_location:

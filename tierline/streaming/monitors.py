@@ -37,7 +37,8 @@ def watch_quality(
     """Keep volume and invalid rows per sliding window in the gold table ``<table>_quality``.
 
     There is no watermark, so late rows still count. The state is a few numbers per window: it
-    grows with the calendar, not with the data.
+    grows with the calendar, not with the data. Spark opens one state store per shuffle partition,
+    so start this job in a session that has few.
     """
     table = lake.gold(f"{table_name}_quality")
 

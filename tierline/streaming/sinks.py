@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,12 +37,15 @@ class Sinks:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``handle(batch, increment_id)``. An interrupted batch returns with the same id."""
-        origin = hashlib.sha256(f"{self.checkpoint}/{name}".encode()).hexdigest()[:8]
+        # A query's id is stored in its checkpoint, so it changes exactly when the numbers restart.
+        query_id: Future[str] = Future()
 
         def run(batch: DataFrame, number: int) -> None:
-            handle(batch, f"{origin}-{number:09d}")
+            handle(batch, f"{query_id.result()[:8]}-{number:09d}")
 
-        return self._writer(stream, name).outputMode(output_mode).foreachBatch(run).start()
+        query = self._writer(stream, name).outputMode(output_mode).foreachBatch(run).start()
+        query_id.set_result(query.id)
+        return query
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
