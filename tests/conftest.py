@@ -48,6 +48,11 @@ def odd_folder(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["odd_folder", "larger_folder"])
+def either_folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     with overridden(spark, AS_IF_LARGE):

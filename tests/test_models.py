@@ -12,8 +12,9 @@ import pytest
 from tests import brute_force
 from tests.comparison import tuples
 from tests.frames import comments, day, frame, posts
+from tests.odd_tables import write_tables
 from tierline.queries import gold, monitoring
-from tierline.reports import engagement, errors, models
+from tierline.reports import engagement, models
 from tierline.schemas import AUDIT
 
 
@@ -22,12 +23,27 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_failure_risk_ranks_later_runs_as_well_as_the_previous_outcome_does(spark, larger_folder):
-    runs = pd.read_parquet(f"{larger_folder}/audit_logs.parquet")
+@pytest.fixture
+def spells_folder(tmp_path) -> str:
+    """Runs that fail in spells, with odd names and statuses, and ends before their starts."""
+    draw, runs = random.Random(10), []
+    for layer, table in [("bronze", ""), ("bronze", "posts"), ("Bronze", "posts"), ("", "a b")]:
+        fails = False
+        for number in range(300):
+            fails = draw.random() < (0.8 if fails else 0.1)
+            status = "FAILED" if fails else draw.choice(["SUCCESS", "SUCCESS", "failed"])
+            runs.append((str(len(runs)), layer, table, status, None, day(number / 5), day(0), ""))
+    return write_tables(tmp_path, {"audit_logs": runs})
+
+
+@pytest.mark.parametrize("data", ["spells_folder", "larger_folder"])
+def test_failure_risk_ranks_later_runs_as_well_as_the_previous_outcome_does(spark, request, data):
+    folder = request.getfixturevalue(data)
+    runs = pd.read_parquet(f"{folder}/audit_logs.parquet")
     runs = runs.assign(fails=runs.status == "FAILED").sort_values(["start_time", "audit_id"])
     runs["previous"] = runs.groupby(["layer", "table_name"]).fails.shift(fill_value=False)
     trains = runs.start_time < monitoring.TRAIN_BEFORE
-    scored = monitoring.failure_risk(spark, larger_folder).toArrow().to_pandas().merge(runs)
+    scored = monitoring.failure_risk(spark, folder).toArrow().to_pandas().merge(runs)
 
     assert sorted(scored.audit_id) == sorted(runs.audit_id[~trains])
     assert (scored.failed == scored.fails).all() and scored.risk.between(0, 1).all()
@@ -52,12 +68,10 @@ def test_a_risk_depends_on_no_run_of_the_same_or_a_later_start(spark, either_siz
     assert risks_until_day_30(30, partitions=1) == risks_until_day_30(99, partitions=5)
 
 
-@pytest.mark.parametrize("data", ["odd_folder", "larger_folder"])
-def test_segments_are_tight_and_numbered_by_engagement(spark, request, data):
-    folder = request.getfixturevalue(data)
-    histories = (brute_force.read_rows(folder, f"bronze_{name}") for name in ("posts", "comments"))
+def test_segments_are_tight_and_numbered_by_engagement(spark, either_folder):
+    histories = (brute_force.read_rows(either_folder, f"bronze_{n}") for n in ("posts", "comments"))
     activity, _, received = brute_force.gold_counts(*histories)
-    rows = tuples(gold.engagement_segments(spark, folder))
+    rows = tuples(gold.engagement_segments(spark, either_folder))
     assert {row[:3] for row in rows} == {(u, n, received.get(u, 0)) for u, n in activity.items()}
 
     points, segments = np.log1p([row[1:3] for row in rows]), np.array([row[3] for row in rows])
@@ -66,7 +80,7 @@ def test_segments_are_tight_and_numbered_by_engagement(spark, request, data):
     assert set(segments) == {0, 1, 2, 3} and list(means[:, 1]) == sorted(means[:, 1])
     assert (distances.argmin(axis=1) == segments).all()
     assert distances.min(axis=1).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
-    assert tuples(gold.engagement_segments(spark, folder)) == rows
+    assert tuples(gold.engagement_segments(spark, either_folder)) == rows
 
 
 def test_fewer_distinct_points_make_fewer_segments(spark):
@@ -75,7 +89,7 @@ def test_fewer_distinct_points_make_fewer_segments(spark):
     assert tuples(segments.groupBy("segment").count()) == [(0, 4), (1, 1)]
 
 
-def test_error_families_recover_the_causes_behind_varied_messages(spark, either_size):
+def test_error_families_recover_the_causes_behind_varied_messages(spark, either_size, tmp_path):
     # These error messages and traces are made up for the test.
     causes = [
         "Disk quota of volume {word} was exceeded by {number} bytes",
@@ -93,8 +107,8 @@ def test_error_families_recover_the_causes_behind_varied_messages(spark, either_
         runs.append((str(number), "bronze", table, "FAILED", None, day(1), day(1), message))
     runs.append(("ok", "bronze", "posts", "SUCCESS", 1, day(1), day(1), ""))
 
-    members = defaultdict(list)
-    for row in errors.error_families(frame(spark, AUDIT, runs)).collect():
+    folder, members = write_tables(tmp_path, {"audit_logs": runs}), defaultdict(list)
+    for row in monitoring.error_families(spark, folder).collect():
         members[row.family_id, row.family_message].append(int(row.audit_id))
         assert row.family_failures == 40
     assert sorted(map(sorted, members.values())) == [list(range(n, 240, 6)) for n in range(6)]

@@ -13,20 +13,15 @@ from tierline.queries import audience, monitoring
 from tierline.reports import sketches
 
 
-@pytest.fixture(params=["odd_folder", "larger_folder"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def test_commenters_per_period(spark, folder):
+def test_commenters_per_period(spark, either_folder):
     seen = defaultdict(list)
-    for row in brute_force.read_rows(folder, "bronze_comments"):
+    for row in brute_force.read_rows(either_folder, "bronze_comments"):
         if commenter := (row["email"] or "").strip(" ").encode().lower():
             date = row["ingestion_date"]
             monday = date - timedelta(date.weekday())
             for period in [("day", date), ("week", monday), ("all", None)]:
                 seen[period].append(commenter)
-    estimates = audience.distinct_commenters(spark, folder).collect()
+    estimates = audience.distinct_commenters(spark, either_folder).collect()
     assert len(estimates) == len(seen)
     for grain, start, row_count, commenters in estimates:
         assert row_count == len(seen[grain, start])
@@ -50,9 +45,9 @@ def assert_finds_heavy_values(reported, values):
         assert abs(estimate - exact[value]) <= math.ceil(total / 400)
 
 
-def test_hot_posts(spark, folder):
-    posts = (row["postid"] for row in brute_force.read_rows(folder, "bronze_comments"))
-    assert_finds_heavy_values(audience.hot_posts(spark, folder), posts)
+def test_hot_posts(spark, either_folder):
+    posts = (row["postid"] for row in brute_force.read_rows(either_folder, "bronze_comments"))
+    assert_finds_heavy_values(audience.hot_posts(spark, either_folder), posts)
 
 
 def test_heavy_values_at_the_threshold_among_far_more_than_the_sketch_holds(spark):
@@ -62,12 +57,12 @@ def test_heavy_values_at_the_threshold_among_far_more_than_the_sketch_holds(spar
     assert_finds_heavy_values(sketches.heavy_hitters(rows, "value"), values)
 
 
-def test_duration_quantiles(spark, folder):
+def test_duration_quantiles(spark, either_folder):
     durations = defaultdict(list)
-    for run in brute_force.read_rows(folder, "audit_logs"):
+    for run in brute_force.read_rows(either_folder, "audit_logs"):
         if (seconds := (run["end_time"] - run["start_time"]).total_seconds()) >= 0:
             durations[run["layer"], run["status"]].append(seconds)
-    rows = monitoring.duration_quantiles(spark, folder).collect()
+    rows = monitoring.duration_quantiles(spark, either_folder).collect()
     assert len(rows) == len(durations)
     for layer, status, runs, *estimates in rows:
         ordered = sorted(durations[layer, status])

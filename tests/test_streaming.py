@@ -97,8 +97,8 @@ def test_a_closed_day_is_published_once_and_its_late_rows_are_kept_whole(spark,
     assert_same_rows(counts.open_days.read(), [(day(number).date(), 1) for number in (2, 3, 4)])
 
 
-def test_late_row_routing_equals_a_loop_over_the_deliveries(spark, larger_folder):
-    rows = brute_force.read_rows(larger_folder, "bronze_comments")
+def test_late_row_routing_equals_a_loop_over_the_deliveries(spark, either_folder):
+    rows = brute_force.read_rows(either_folder, "bronze_comments")
     days = [row["ingestion_date"] for row in rows]
     cuts = [len(days) * part // LATE_ROW_DELIVERIES for part in range(LATE_ROW_DELIVERIES + 1)]
     counted, late, first_open = Counter(), Counter(), min(days)
@@ -108,4 +108,4 @@ def test_late_row_routing_equals_a_loop_over_the_deliveries(spark, larger_folder
         first_open = max(days[:end]) - timedelta(2)
     expected = [(each, counted[each], late[each], each < first_open) for each in set(days)]
     assert late
-    assert_same_rows(late_row_routing(spark, larger_folder), expected)
+    assert_same_rows(late_row_routing(spark, either_folder), expected)

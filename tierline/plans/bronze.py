@@ -31,6 +31,7 @@ MAX_ENDPOINTS = 10_000
 # With more endpoints than this, sorting the responses out once beats scanning them for each.
 MAX_RESCANS = 6
 
+# The error messages of loads and fetches in the audit table.
 NO_DATA = "No data fetched from API"
 NOT_RECORDS = "The response is not an array of objects"
 BAD_ID = "An id or another declared field in the response has the wrong type"

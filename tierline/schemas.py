@@ -104,6 +104,7 @@ PROFILE = StructType(
     ]
 )
 
+# The columns of the audit table.
 AUDIT = (
     StructType()
     .add("audit_id", StringType())
