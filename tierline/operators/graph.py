@@ -111,10 +111,11 @@ def pagerank(
     pooled = [union_all([first, mean]), *(edges.union(stays) for edges in later)]
     prepared = side_by_side(spark, *(partial(_prepared, edges) for edges in pooled))
 
-    pool_key = _null_safe(pool.cast(nodes.schema["node"].dataType))
-    scores = spark.range(1).select(pool_key.alias("node"), F.lit(1.0).alias("score"))
+    # All score starts in the pool, so the very first hop just follows the pool's edges.
+    (opening, _), *steps = prepared * iterations
+    scores = opening.where("node.id IS NULL").select("target", "weight").toDF("node", "score")
     received = F.sum(F.col("score") * F.col("weight"))
-    for job in batched(prepared * iterations, HOPS_PER_JOB):
+    for job in batched(steps, HOPS_PER_JOB):
         for edges, hubs in job:
             flows = salted_join(edges, scores, ["node"], hubs, ["target"])
             scores = flows.groupBy("target").agg(received).toDF("node", "score")
