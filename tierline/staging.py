@@ -11,11 +11,13 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.names import quoted
+from tierline.locations import Location
 from tierline.session import preferring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,6 +29,8 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives any of them."""
@@ -61,7 +65,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(folder)
-    return stored.select(*quoted(rows.columns)) if partition_by else stored
+    stored = stored.select(*quoted(rows.columns)) if partition_by else stored
+    _STAGED_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete what ``materialize`` wrote for frames that nothing reads again. Others are ignored."""
+    for frame in frames:
+        if folder := _STAGED_FOLDERS.pop(frame, None):
+            Location(frame.sparkSession, folder).discard()
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
