@@ -19,6 +19,10 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether anything exists that fits this path, taken as a glob."""
+        return len(self._store.globStatus(self._path) or []) > 0
+
     def names(self) -> list[str]:
         """What a folder holds, without the entries that Spark's readers skip."""
         entries = self._store.listStatus(self._path) if self.exists() else []
@@ -28,7 +32,9 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename to a path that is not in use."""
         self._store.mkdirs(target._path.getParent())
-        if target.exists() or not self._store.rename(self._path, target._path):
+        moved = not target.exists() and self._store.rename(self._path, target._path)
+        # If someone else has just made the target, the rename has put this folder inside it.
+        if not moved or (target / self._path.getName()).exists():
             raise FileExistsError(f"Could not move {self.uri} to {target.uri}")
 
     def discard(self) -> None:
