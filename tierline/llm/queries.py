@@ -1,4 +1,8 @@
-"""Every operator with its production parameters, ready to run: ``query(spark, folder)``."""
+"""Every operator with its production parameters, ready to run: ``query(spark, folder)``.
+
+A constant ``<NAME>_SQL`` beside a query states the same result in plain DuckDB SQL, or those of
+its columns that SQL can state; the tests compare the two.
+"""
 
 from __future__ import annotations
 
@@ -6,30 +10,183 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.jaccard_join import similarity_classes
+from tierline.llm.language_id import identify_languages, train_language_model
+from tierline.llm.mixing import mix_sources
+from tierline.llm.nearest import top_k_inner_products
+from tierline.llm.packing import pack_documents
+from tierline.llm.quality import calibrate, judge_quality, measure_quality
 from tierline.llm.substring_dedup import remove_repeated_passages
 from tierline.llm.suffix_dedup import remove_repeated_strings
+from tierline.llm.tokenizing import TextEncoder
+from tierline.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tierline.sources.data_folder import DataFolder
+from tierline.staging import materialize
+
+SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_SPACING = 50
+
+# Words that mark the hosts of gambling, adult, pharmacy, spam and advertising sites.
+_UNWANTED_HOST_WORDS = ("casino", "bets", "adult", "porn", "pills", "spam", "ads")
+
+URL_RULES = (
+    UrlRule.site(ALLOW, "org", "/"),
+    UrlRule.site(BLOCK, "example.org", "/es/"),
+    UrlRule.site(BLOCK, "example.org", "/en/1"),
+    UrlRule.site(ALLOW, "com", "/fr/"),
+    UrlRule.site(BLOCK, "com", "/de/"),
+    *(
+        UrlRule(BLOCK, f"*{before}{word}{after}**")
+        for word in _UNWANTED_HOST_WORDS
+        for before in ".-"
+        for after in ".-"
+    ),
+)
+
+_WORDS_SQL = r"""words AS (
+    SELECT doc_id, source, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents)"""
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to runs of 50 words that an earlier one has, and what it keeps."""
-    cleaned = remove_repeated_passages(_documents(spark, folder), window=50)
+    cleaned = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"), window=50)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH {_WORDS_SQL},
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER next AS passage, count(*) OVER next AS length
+    FROM placed
+    WINDOW next AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+repeats AS (
+    SELECT doc_id, place FROM windows WHERE length = 50
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place FROM repeats),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept
+    FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(kept, '')) AS kept_sha256
+FROM words LEFT JOIN kept USING (doc_id)
+"""
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of each document, where 85 % of shared four-word shingles make a link."""
+    """The class of each document, where a similarity of 0.85 in four-word shingles makes a link."""
     return similarity_classes(_documents(spark, folder), words=4, similarity=0.85)
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used: by the longest site rule, or else by the words of its host."""
+    judged = judge_urls(DataFolder(spark, folder).read("pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules(site, prefix, verdict) AS (VALUES
+    ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
+parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, site || prefix AS rule,
+    coalesce(verdict, if(
+        regexp_matches(host, '(^|[.-])({"|".join(_UNWANTED_HOST_WORDS)})[.-]'), 'block', 'allow'
+    )) AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+"""
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the held-out quarter of them."""
+    documents = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_language_model(documents.where(~held_out))
+    predicted = identify_languages(documents.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to strings of 100 bytes that occur earlier, and what it keeps."""
-    cleaned = remove_repeated_strings(_documents(spark, folder), length=100)
+    cleaned = remove_repeated_strings(_documents(spark, folder).select("doc_id", "text"), length=100)
     spans = F.size("removed_spans").cast("long").alias("n_spans")
     digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_bytes", "n_removed", spans, digest)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five of all others with the greatest inner product."""
+    vectors = DataFolder(spark, folder).read("embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return top_k_inner_products(queries, vectors, k=5, scale=256)
+
+
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % {QUERY_SPACING} = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of each document, and whether the cutoffs of its language keep it."""
+    texts = _documents(spark, folder).select("doc_id", "lang", "text")
+    measured = materialize(measure_quality(texts).drop("text"))
+    judged = judge_quality(measured, calibrate(measured, DataFolder(spark, folder).read("labels")))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", *base, "kept", "rejected_by")
+
+
+QUALITY_MEASURES_SQL = rf"""
+WITH {_WORDS_SQL},
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words),
+triples AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
+repeats AS (
+    SELECT doc_id, place FROM triples WHERE run IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+repeated AS (
+    SELECT doc_id, count(DISTINCT place) AS covered
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeats) GROUP BY doc_id),
+lined AS (
+    SELECT *, list_filter(split(text, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')) AS lines
+    FROM words)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(covered, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM lined LEFT JOIN repeated USING (doc_id)
+"""
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix as large as the corpus takes."""
+    return mix_sources(_documents(spark, folder), SOURCE_WEIGHTS, share=1.0, max_epochs=3).usage()
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
+    pieces = pack_documents(_documents(spark, folder), TextEncoder.from_file(), capacity=1024)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return DataFolder(spark, folder).read("documents")

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from tierline.llm.arrays import offsets_of, portions, ranges, scrambled
 
 # A word is a run of anything but ASCII white space.
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Arrays of several numbers per word or byte stay small if texts are taken in slices of this size.
