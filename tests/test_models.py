@@ -8,11 +8,13 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import tuples
 from tests.frames import comments, day, frame, posts
 from tests.odd_tables import write_tables
+from tierline.operators.learning import Factor, NotConvergedError, fit_logistic, kmeans
 from tierline.queries import gold, monitoring
 from tierline.reports import engagement, models
 from tierline.schemas import AUDIT
@@ -112,3 +114,12 @@ def test_error_families_recover_the_causes_behind_varied_messages(spark, either_
         members[row.family_id, row.family_message].append(int(row.audit_id))
         assert row.family_failures == 40
     assert sorted(map(sorted, members.values())) == [list(range(n, 240, 6)) for n in range(6)]
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    rows = spark.range(3_000).selectExpr("id % 5 = 0 AS label", "id % 3 AS level")
+    with pytest.raises(NotConvergedError):
+        fit_logistic(rows, "label", [Factor(F.col("level"), 3)], max_iterations=1)
+    one_grid_cell = spark.range(50).selectExpr("if(id = 0, 1e5, id) AS x", "0d AS y", "1 AS weight")
+    with pytest.raises(NotConvergedError):
+        kmeans(one_grid_cell, 4, max_iterations=1)

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 GRID_CELLS_PER_AXIS = 256
 KMEANS_STARTS = 10
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 
 Point = tuple[float, float]
 
 
+class NotConvergedError(ArithmeticError):
+    """A fit was still moving after its last permitted iteration."""
+
+
 def nearest_centre(centres: Sequence[Point]) -> Column:
     """``distance, cluster``: the centre that is closest to the columns ``x, y``, by its index."""
     candidates = (
@@ -32,11 +36,12 @@ def nearest_centre(centres: Sequence[Point]) -> Column:
     return F.array_min(F.array(*candidates))
 
 
-def kmeans(points: DataFrame, k: int) -> list[Point]:
+def kmeans(points: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS) -> list[Point]:
     """The centres of ``k`` non-empty clusters of ``x, y, weight``, by rising y, then x.
 
     There are fewer only if there are fewer distinct points. The best of several solutions on a
-    grid seeds Lloyd's algorithm, which then needs few passes over the points themselves.
+    grid seeds Lloyd's algorithm, which then needs few passes over the points themselves. Centres
+    that haven't come to rest after ``max_iterations`` of those raise ``NotConvergedError``.
     """
     ((extent,),) = points.agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"))).collect()
     if extent is None:
@@ -47,11 +52,11 @@ def kmeans(points: DataFrame, k: int) -> list[Point]:
     cells = np.array(sorted(cells.select("x", "y", "weight").collect()))
 
     centres = _best_centres(cells[:, :2], cells[:, 2], min(k, len(cells)))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         before, centres = centres, _moved_centres(points, centres, k)
         if len(before) == len(centres) and np.allclose(before, centres, rtol=0, atol=width / 1e4):
-            break
-    return centres
+            return centres
+    raise NotConvergedError(f"The centres still move after {max_iterations} iterations")
 
 
 def _centre_of_mass() -> list[Column]:
@@ -118,11 +123,16 @@ class Factor(NamedTuple):
 
 
 def fit_logistic(
-    rows: DataFrame, label: str, factors: Sequence[Factor], penalty: float = 1.0
+    rows: DataFrame,
+    label: str,
+    factors: Sequence[Factor],
+    penalty: float = 1.0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Column:
     """A ridge-penalized logistic regression, as an expression for the probability of ``label``.
 
-    The product of the factors' levels bounds what is collected.
+    The product of the factors' levels bounds what is collected. Weights that haven't come to rest
+    after ``max_iterations`` raise ``NotConvergedError``.
     """
     levels = [factor.level() for factor in factors]
     cells = rows.groupBy(F.array(*levels)).agg(F.count("*"), F.count_if(label))
@@ -134,7 +144,7 @@ def fit_logistic(
         design[index, [0, *(offsets[:-1] + cell.levels)]] = 1
     trials = np.array([cell.trials for cell in cells], dtype=float)
     positives = np.array([cell.positives for cell in cells], dtype=float)
-    weights = _newton(design, trials, positives, penalty).tolist()
+    weights = _newton(design, trials, positives, penalty, max_iterations).tolist()
 
     effects = (
         F.get(F.lit(weights[start:end]), level)
@@ -144,13 +154,13 @@ def fit_logistic(
 
 
 def _newton(
-    design: np.ndarray, trials: np.ndarray, positives: np.ndarray, penalty: float
+    design: np.ndarray, trials: np.ndarray, positives: np.ndarray, penalty: float, steps: int
 ) -> np.ndarray:
     """Minimize the penalized binomial loss. The intercept comes first and is barely penalized."""
     ridge = np.full(design.shape[1], penalty)
     ridge[0] = 1e-3
     weights = np.zeros(design.shape[1])
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(steps):
         chance = 1 / (1 + np.exp(-design @ weights))
         slope = design.T @ (trials * chance - positives) + ridge * weights
         curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.diag(ridge)
@@ -158,5 +168,5 @@ def _newton(
         longest = np.abs(step).max()
         weights -= step / max(1.0, longest)
         if longest < 1e-9:
-            break
-    return weights
+            return weights
+    raise NotConvergedError(f"The weights still move after {steps} iterations")
