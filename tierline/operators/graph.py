@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierline.operators.skew import HotKeys, lookup_join, salted_join
 from tierline.operators.unions import union_all
 from tierline.session import side_by_side
-from tierline.staging import materialize, materialize_and_count
+from tierline.staging import materialize, materialize_and_count, release
 
 HOPS_PER_JOB = 10
 
@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame, max_remainder: int = 10_000) -> DataF
     edges = materialize(_simplified(edges))
     while True:
         merges, nodes = materialize_and_count(_first_neighbours(edges, len(passes)))
-        edges, remaining = materialize_and_count(_simplified(_contracted(edges, merges, nodes)))
+        smaller, remaining = materialize_and_count(_simplified(_contracted(edges, merges, nodes)))
+        release(edges)
+        edges = smaller
         passes.append((merges, nodes))
         if remaining <= max_remainder:
             break
@@ -116,10 +118,14 @@ def pagerank(
     scores = opening.where("node.id IS NULL").select("target", "weight").toDF("node", "score")
     received = F.sum(F.col("score") * F.col("weight"))
     for job in batched(steps, HOPS_PER_JOB):
+        earlier = scores
         for edges, hubs in job:
             flows = salted_join(edges, scores, ["node"], hubs, ["target"])
             scores = flows.groupBy("target").agg(received).toDF("node", "score")
         scores = materialize(scores)
+        release(earlier)
+    if steps:
+        release(*(edges for edges, _ in prepared))
 
     scores = scores.select("node.id", "score").toDF("node", "score")
     even_share = scores.where("node IS NULL").select(F.sum("score") / node_count).scalar()

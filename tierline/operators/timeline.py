@@ -123,8 +123,8 @@ class Timeline:
             fold.merge(F.col(f"inherited.{name}"), F.col(f"own.{name}")).alias(name)
             for name, fold in folds.items()
         )
-        # Only keys that cross a cut inherit anything: at most two rows for each of the pieces.
-        inherited = F.broadcast(_inherited(pieces, folds))
+        # Summaries can hold long texts, so Spark decides by their measured size how to join them.
+        inherited = _inherited(pieces, folds)
         return pieces.join(inherited, ["key", "piece"], "left").select("row.*", *merged)
 
     def _scan_each_piece(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:

@@ -15,7 +15,7 @@ from tierline.operators.temporal import as_of_join
 from tierline.operators.timeline import greatest
 from tierline.reports.counts import authors, comments_per_post
 from tierline.session import side_by_side
-from tierline.staging import materialize
+from tierline.staging import materialize, materialize_and_count
 
 
 def with_comment_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -90,12 +90,13 @@ def ranking(engagement: DataFrame) -> DataFrame:
 
     Users aren't sorted, only their distinct totals. Those add up to at most the number n of
     comments, so there are fewer than sqrt(2n): 1.5 million for a trillion comments. That bounds
-    both the window and the broadcast.
+    the window.
     """
     from_top, everybody = Window.orderBy(F.desc("comments_received")), Window.partitionBy()
     users, received = F.col("count"), F.col("comments_received")
     comments = F.sum(users * received)
-    standings = (
+    engagement = materialize(engagement)
+    standings, totals = materialize_and_count(
         engagement.groupBy(received)
         .count()
         .select(
@@ -105,7 +106,9 @@ def ranking(engagement: DataFrame) -> DataFrame:
             (comments.over(from_top) / comments.over(everybody)).alias("cumulative_share"),
         )
     )
-    ranked = engagement.join(F.broadcast(standings), "comments_received")
+    ranked = lookup_join(
+        engagement, standings, ["comments_received"], scatter_by=["userid"], lookup_rows=totals
+    )
     return ranked.select("userid", *standings.columns)
 
 
