@@ -53,8 +53,10 @@ def _same(got, wanted) -> bool:
     return got == wanted
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, empty: bool = False) -> None:
+    """Two empty results prove nothing, so they pass only where they are expected."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
+    assert (len(expected) == 0) == empty, f"The SQL gives {len(expected)} rows"
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

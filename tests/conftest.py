@@ -33,14 +33,20 @@ def lake(spark) -> Lakehouse:
     return Lakehouse.scratch(spark)
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
