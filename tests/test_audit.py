@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from tierline.operators.split import UnknownColumnError
 from tierline.plans import audit
 from tierline.plans.workflow import run_history
 from tierline.schemas import AUDIT
+from tierline.session import side_by_side
 
 
 def test_a_run_is_logged_with_its_times_under_an_unused_id(lake):
@@ -81,3 +83,28 @@ def test_a_restarted_workflow_repeats_no_task_that_succeeded(spark, lake):
             (2, "gold", "SUCCESS", 1),
         ],
     )
+
+
+def test_writers_that_share_only_the_stored_table_lose_no_row(spark, lake):
+    def write(name: str) -> None:
+        own = replace(lake, spark=spark.newSession())
+        for count in range(4):
+            audit.log_run(own, "silver", name, "SUCCESS", day(1), day(2), count)
+
+    side_by_side(spark, *(partial(write, name) for name in "abcdef"))
+    stored = lake.audit.read().select("table_name", "record_count")
+    assert_same_rows(stored, [(name, count) for name in "abcdef" for count in range(4)])
+
+
+def test_a_load_that_was_written_but_not_audited_adds_nothing_on_restart(spark, lake, monkeypatch):
+    def refuse(*_):
+        raise OSError("no space")
+
+    fetched = responses(spark, ("posts", [{"id": 1}], 1), ("comments", [{"id": 1}], 1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(audit, "log_run", refuse)
+        run_workflow(lake, fetched, run_id="nightly")
+    run_workflow(lake, fetched, run_id="nightly")
+    assert lake.bronze("posts").read().count() == lake.bronze("comments").read().count() == 1
+    loads = lake.audit.read().where("layer = 'bronze'").select("status", "record_count")
+    assert_same_rows(loads, [("SUCCESS", 1)] * 2)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.frames import day, posts, responses
 from tierline.plans import bronze, maintenance
 from tierline.plans.bronze import BY_DAY, NO_DATA, NoDataError
 from tierline.schemas import POST
-from tierline.sources.tables import SchemaConflictError
+from tierline.sources.widening import SchemaConflictError
 
 
 def page(spark, *ids, on=1, **more):
@@ -65,6 +66,28 @@ def test_new_fields_become_columns_but_a_new_type_is_refused(spark, lake):
     assert_same_rows(stored, [(1, None, None), (2, ["a"], 3)])
 
 
+def test_a_declared_table_gains_a_field_with_its_first_value_and_type(spark, lake):
+    def load(key, **more):
+        bronze.ingest(lake, page(spark, key, **more), "posts", POST, keep_new_fields=True)
+
+    load(1, likes=None, tags=None, o={"a": "x", "b": None})
+    old_files = files_of(lake, 1)
+    load(2, likes=3, tags=["a"], o={"A": 1, "b": {"c": True}})
+    with pytest.raises(SchemaConflictError, match="'o.a' .* from string to bigint"):
+        load(3, o={"a": 5})
+    stored = lake.bronze("posts").read().select("id", "likes", "tags", "o.a", "o.b.c")
+    assert_same_rows(stored, [(1, None, None, "x", None), (2, 3, ["a"], None, True)])
+    assert old_files < files_of(lake, 1)
+
+
+def test_an_endpoint_that_is_too_wide_fails_alone_and_is_audited(spark, lake):
+    pages = responses(spark, ("wide", [dict.fromkeys("abcd", 1)], 1), ("posts", [{"id": 1}], 1))
+    endpoints = bronze.ingest_every_endpoint(lake, pages, max_columns=3)
+    assert [endpoint.name for endpoint in endpoints] == ["posts"]
+    refusal = ("FAILED", None, "The records have more than 3 top-level fields")
+    assert_same_rows(outcomes(lake), [refusal, ("SUCCESS", 1, "")])
+
+
 def test_every_one_of_many_endpoints_gets_its_own_table(spark, lake):
     names = ["posts", "Posts", "", "a/b", *(f"t{number}" for number in range(bronze.MAX_RESCANS))]
     pages = responses(spark, ("empty", [], 1), *((name, [{"from": name}], 1) for name in names))
@@ -114,3 +137,26 @@ def test_a_purge_rewrites_only_old_days_that_lose_rows(spark, lake):
     assert deleted == [2, 0]
     assert stored_ids(lake) == [1, 1, 2, 3]
     assert files_of(lake, 3) | files_of(lake, 5) == others
+
+
+def test_compaction_merges_closed_days_once_and_changes_no_row(spark, lake):
+    rows, table = posts(spark, (1, 7, "", "", 1), (None, 7, "", "", 2)), lake.bronze("posts")
+    for _ in range(3):
+        table.append(rows, BY_DAY)
+    open_files = files_of(lake, 2)
+    rewritten = [maintenance.compact(lake, "posts", day(2).date()) for _ in range(2)]
+    assert rewritten == [{day(1).date()}, set()]
+    assert len(files_of(lake, 1)) == 1 and files_of(lake, 2) == open_files
+    assert_same_rows(table.read(), rows.union(rows).union(rows))
+
+
+def test_compaction_cuts_a_day_far_above_the_target_into_files_near_it(spark, lake):
+    ids = F.expr("explode(sequence(1L, 20000L))")
+    rows = posts(spark, (0, 7, "", "", 1)).withColumn("id", ids)
+    table = lake.bronze("posts")
+    table.append(rows.withColumn("body", F.sha2(F.col("id").cast("string"), 256)), BY_DAY)
+    for expected in ({day(1).date()}, set()):
+        assert maintenance.compact(lake, "posts", day(2).date(), 200_000) == expected
+    sizes = table.read().groupBy("_metadata.file_path", "_metadata.file_size").count().collect()
+    assert all(150_000 < size < 250_000 for _, size, _ in sizes)
+    assert sum(count for *_, count in sizes) == 20_000

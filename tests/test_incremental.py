@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.frames import comments, frame, posts
+from tests.settings import overridden
+from tierline.plans.bronze import BY_DAY
 from tierline.plans.gold import read_gold
 from tierline.plans.gold_refresh import refresh_gold
-from tierline.plans.silver import read_split
+from tierline.plans.silver import read_latest, read_split, refine
 from tierline.plans.silver_merge import merge_increment
+from tierline.plans.workflow import rebuild
 from tierline.schemas import COMMENT, POST, stamped
 from tierline.sources.tables import Table
 
@@ -22,7 +25,7 @@ from tierline.sources.tables import Table
 @contextmanager
 def crashing_at(table_name: str):
     """Let the rewrite of one table fail, while the tables that change with it are rewritten."""
-    rewrite = Table.replace_partitions
+    rewrite = Table.rewrite
 
     def unless_chosen(table, *arguments):
         if table.name == table_name:
@@ -30,7 +33,7 @@ def crashing_at(table_name: str):
         return rewrite(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_partitions", unless_chosen)
+        patch.setattr(Table, "rewrite", unless_chosen)
         yield
 
 
@@ -77,12 +80,37 @@ def test_a_late_valid_row_does_not_bring_back_a_quarantined_key(spark, lake):
     )
 
 
-def test_an_increment_rewrites_only_its_buckets_and_can_widen_the_table(spark, lake):
-    far_apart = posts(spark, *((run << 16, 7, "", "", 1) for run in range(20)))
-    merge_increment(lake, "posts", far_apart, "first")
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_one_key_among_dense_ids_rewrites_few_rows_and_can_widen_the_table(spark, lake, partitions):
+    one = posts(spark, (0, 7, "", "", 1))
+    lake.bronze("posts").append(one.withColumn("id", F.expr("explode(sequence(1L, 100000L))")))
     clean = lake.silver("posts_clean")
-    files = set(clean.read().inputFiles())
-    liked = posts(spark, (0, 8, "", "", 2)).withColumn("likes", F.lit(1))
-    merge_increment(lake, "posts", liked, "second")
-    assert len(files) > 4 and len(files - set(clean.read().inputFiles())) == 1
-    assert_same_rows(clean.read().groupBy("userid", "likes").count(), [(7, None, 19), (8, 1, 1)])
+    with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+        refine(lake, "posts")
+        files = set(clean.read().inputFiles())
+        liked = posts(spark, (50_000, 8, "", "", 2)).withColumn("likes", F.lit(1))
+        merge_increment(lake, "posts", liked, "second")
+    assert spark.read.parquet(*set(clean.read().inputFiles()) - files).count() < 7_000
+    assert_same_rows(clean.read().groupBy("userid", "likes").count(), [(7, None, 99_999), (8, 1, 1)])
+
+
+def test_increments_and_batch_runs_take_turns_on_the_same_tables(spark, lake):
+    turns = [
+        ([(1, 7, "", "", 1), (2, 7, "", "", 1)], [(1, 1, "", 1), (2, 1, "", 1)]),
+        ([(2, None, "", "", 5)], [(3, 1, "", 2), (4, 2, "", 2)]),
+        ([(2, 8, "too late", "", 3), (3, 9, "", "", 3)], [(1, 3, "", 3), (5, 1, None, 3)]),
+    ]
+    for number, (new_posts, new_comments) in enumerate(turns):
+        increments = {"posts": posts(spark, *new_posts), "comments": comments(spark, *new_comments)}
+        for name, rows in increments.items():
+            lake.bronze(name).append(rows, BY_DAY)
+        if number == 1:
+            rebuild(lake)
+        else:
+            refresh_gold(lake, *increments.values(), str(number))
+    activity, per_post, engagement = read_gold(lake)
+    assert_same_rows(activity, [(7, 1), (9, 1)])
+    assert_same_rows(per_post, [(1, 2), (2, 1), (3, 1)])
+    assert_same_rows(engagement, [(7, 2), (9, 1)])
+    quarantined = read_latest(lake, "comments").where("destination = 'quarantine'")
+    assert_same_rows(quarantined.select("id"), [(5,)])

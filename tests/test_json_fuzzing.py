@@ -107,7 +107,7 @@ def test_no_mix_of_values_loses_a_record_or_a_value_to_inference(spark):
     counted = [(name, *entry) for name, kinds in kinds_seen.items() for entry in kinds.items()]
     assert_same_rows(schema_drift(pages).select("field_name", "json_kind", "records"), counted)
 
-    schema = record_schema(observe_field_types(pages)["things"])
+    schema = record_schema(observe_field_types(pages))
     records = ParsedResponses(pages, schema).records()
     filled = records.select(F.count("*"), *(F.count(quote(name)) for name in schema.names))
     kinds_in_order = (kinds_seen[json_name(field)] for field in schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from itertools import batched
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -66,8 +67,20 @@ def test_exactly_the_responses_without_a_cause_load(fetched):
     assert_same_rows(loaded, [(n,) for n, (_, _, cause) in enumerate(CAUSES) if not cause])
 
 
-def test_a_payload_is_parsed_once(fetched):
-    assert plan_of(ParsedResponses(fetched, POST).records()).count("from_json(") == 1
+def test_a_payload_is_parsed_once_and_again_only_for_the_spelling_of_numbers(fetched):
+    parses = plan_of(ParsedResponses(fetched, POST).records()).split("from_json(")[1:]
+    assert ["CASE WHEN exists(" in parse.splitlines()[0] for parse in parses] == [False, True]
+    only_ids = ParsedResponses(fetched, StructType([POST["id"]]))
+    assert plan_of(only_ids.records()).count("from_json(") == 1
+
+
+def test_numbers_in_text_fields_keep_their_digits_at_any_depth(spark):
+    line = r'{"id": 7, "name": 1.10, "email": "5 \"x\\", "body": {"1e2": [-0, 1e400, "2.50"]}}'
+    parsed = parse_lines(frame(spark, "raw_line string", [(line,)]), COMMENT, F.lit(day(1)))
+    expected = [(7, "1.10", '5 "x\\', '{"1e2":[-0,1e400,"2.50"]}')]
+    assert_same_rows(parsed.select("id", "name", "email", "body"), expected)
+    _, records = inferred(spark, '[{"o": {"mixed": [0.0001, "a"], "real": 0.50}}]')
+    assert_same_rows(records, [({"mixed": ["0.0001", "a"], "real": 0.5},)])
 
 
 def test_text_is_unescaped_and_other_values_become_their_json(spark):
@@ -86,7 +99,7 @@ def test_blank_lines_are_skipped_and_corrupt_ones_kept_whole(spark):
 
 def inferred(spark, *payloads, stored=None):
     pages = responses(spark, *(("things", payload, 1) for payload in payloads))
-    schema = record_schema(observe_field_types(pages)["things"], stored=stored)
+    schema = record_schema(observe_field_types(pages), stored=stored)
     return schema, ParsedResponses(pages, schema).records().drop("ingestion_time", "ingestion_date")
 
 
@@ -109,6 +122,14 @@ def test_fields_that_cannot_be_columns_keep_their_values_under_other_names(spark
     assert_same_rows(records, [(1, 2, 3, 4, 5)])
 
 
+def test_an_object_keyed_by_data_becomes_a_map_and_keeps_every_value(spark):
+    objects = ({"by": {"user": {str(number): number}}} for number in range(10**5))
+    schema, records = inferred(spark, *batched(objects, 500))
+    assert schema.simpleString() == "struct<by:struct<user:map<string,string>>>"
+    entries = records.select(F.explode("by.user")).where("key = value")
+    assert entries.distinct().count() == 10**5
+
+
 def test_stored_types_are_kept_where_the_new_values_fit(spark):
     stored = StructType.fromDDL("a double, b string, c bigint, d struct<x: bigint, y: string>")
     schema, _ = inferred(spark, [{"a": 1, "b": 2, "c": None, "d": {"x": 3}}], stored=stored)

@@ -6,12 +6,15 @@ import re
 
 import pytest
 
-from tests.frames import plan_of
+from tests.frames import plan_of, posts
 from tests.settings import overridden
-from tierline.queries import gold, history, monitoring
+from tierline.operators.graph import connected_components
+from tierline.queries import gold, history, monitoring, silver, workflows
 from tierline.schemas import POST
 from tierline.sources.data_folder import DataFolder
 from tierline.sources.responses import ParsedResponses, for_table
+from tierline.streaming import layers
+from tierline.streaming.sinks import Sinks
 
 
 @pytest.fixture(autouse=True)
@@ -59,3 +62,31 @@ def test_reports_shuffle_no_more_than_they_must(spark, sample_folder, query, shu
     steps = operators(plan_of(query(spark, sample_folder)))
     assert steps.count("Exchange") == shuffles
     assert not [step for step in steps if re.search("Cartesian|NestedLoop|Python|Pandas", step)]
+
+
+@pytest.mark.parametrize("query", [silver.configured_jobs, workflows.refine_any_endpoint])
+def test_a_report_on_many_tables_has_no_plan_that_grows_with_them(spark, sample_folder, query):
+    assert "Union" not in operators(plan_of(query(spark, sample_folder)))
+
+
+@pytest.mark.parametrize("query", [gold.engagement_ranking, history.post_versions])
+def test_nothing_is_broadcast_without_a_check_of_its_size(spark, odd_folder, as_if_large, query):
+    assert "BroadcastExchange" not in operators(plan_of(query(spark, odd_folder)))
+
+
+def test_resends_are_combined_before_the_shuffle_and_without_python(spark, lake, monkeypatch):
+    plans, stage = [], layers.materialize_and_count
+    monkeypatch.setattr(Sinks, "for_each_batch", lambda _, rows, __, handle: handle(rows, "batch"))
+    monkeypatch.setattr(
+        layers, "materialize_and_count", lambda rows: plans.append(plan_of(rows)) or stage(rows)
+    )
+    layers.drop_resends(lake, "versions", posts(spark, (1, 7, "", "", 1)), Sinks("unused"))
+    assert "partial_first" in plans[0] and not re.search("Python|Arrow", plans[0])
+
+
+def test_contracting_a_graph_keeps_only_its_last_edges(spark, tmp_path):
+    with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        chain = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
+        assert connected_components(chain, max_remainder=5).count() == 41
+    staged = [spark.read.parquet(str(folder)).columns for folder in tmp_path.glob("*/stage-*")]
+    assert len(staged) > 3 and staged.count(["a", "b"]) == 1

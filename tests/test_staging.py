@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tierline.session import side_by_side
-from tierline.staging import collect_at_most, materialize_and_count, shared_folder
+from tierline.session import preferring, side_by_side
+from tierline.staging import in_chunks, materialize_and_count, release, shared_folder
 
 
 def test_rows_are_staged_in_the_folder_that_the_session_names(spark):
@@ -26,10 +27,27 @@ def test_a_cluster_never_stages_on_one_machine():
         shared_folder(cluster("file:/home/someone/warehouse"))
 
 
-def test_too_many_rows_to_collect_are_an_error(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 3 things"):
-        collect_at_most(spark.range(4), 3, "things")
+def test_chunks_hold_every_row(spark):
+    chunks = [[row.id for row in chunk] for chunk in in_chunks(spark.range(7), size=3)]
+    assert chunks == [[0, 1, 2], [3, 4, 5], [6]]
+
+
+def test_only_a_staged_frame_itself_releases_its_files(spark):
+    stored, _ = materialize_and_count(spark.range(5))
+    file = Path(stored.inputFiles()[0].removeprefix("file://"))
+    release(stored.where("id > 0"), spark.read.parquet(str(file)))
+    assert file.exists()
+    release(stored)
+    assert not file.exists()
+
+
+def test_a_preferred_setting_lasts_until_its_last_user_is_done(spark):
+    first, second = (preferring(spark, {"spark.tierline.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.tierline.example") == "on"
+    assert spark.conf.get("spark.tierline.example", None) is None
 
 
 def test_jobs_side_by_side_all_end_before_an_error_is_raised(spark):

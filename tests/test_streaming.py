@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -12,11 +12,17 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.frames import comments, day, frame, posts, responses
+from tierline.plans import maintenance
+from tierline.plans.bronze import ingest
 from tierline.plans.gold import COMMENTS_PER_POST, read_counts
-from tierline.queries.streams import LATE_ROW_DELIVERIES, late_row_routing
-from tierline.schemas import AUDIT
+from tierline.plans.silver import refine
+from tierline.queries.streams import late_row_routing
+from tierline.schemas import AUDIT, POST
 from tierline.sources.landing import stream_lines
+from tierline.sources.tables import Table
 from tierline.streaming import layers, monitors
+from tierline.streaming.lateness import DailyCounts
+from tierline.streaming.replay import Replay
 from tierline.streaming.sinks import Sinks
 
 
@@ -49,14 +55,48 @@ def test_a_batch_that_dies_after_its_write_is_not_audited_twice(spark, lake, del
     assert_same_rows(lake.bronze("posts").read().select("id"), [(1,)])
 
 
-def test_a_version_is_passed_on_once_with_its_state_on_disk(spark, lake, deliver):
-    job = partial(layers.drop_resends, lake, "versions")
-    deliver(job, posts(spark, (1, 7, "", None, 1), (1, 7, None, "", 1)))
+def test_a_version_is_passed_on_once_even_if_its_batch_dies(spark, lake, deliver, monkeypatch):
+    job, append = partial(layers.drop_resends, lake, "versions"), Table.append
+
+    def lose_digests(table, *arguments, **options):
+        if table.name.endswith("digests"):
+            raise OSError("lost the connection")
+        return append(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", lose_digests)
+        deliver(job, posts(spark, (1, 7, "", None, 1), (1, 7, "", None, 1), (1, 7, None, "", 1)))
     query = deliver(job, posts(spark, (1, 7, "", None, 400), (1, 7, "", "", 400)))
     stored = lake.bronze("versions").read().select("title", "body", "ingestion_time")
     assert_same_rows(stored, [("", None, day(1)), (None, "", day(1)), ("", "", day(400))])
-    assert "rocksdb" in query.lastProgress.json
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not query.lastProgress.stateOperators
+
+
+def test_batch_jobs_work_on_streamed_bronze_and_break_ties_alike(spark, lake, deliver):
+    def post(key: int, title: str) -> dict:
+        return {"id": key, "userId": 7, "title": title, "body": ""}
+
+    pages = [("posts", [post(1, "z"), post(1, "a")], 1), ("posts", [post(2, "streamed")], 2)]
+    deliver(partial(layers.ingest_responses, lake), responses(spark, *pages))
+    ingest(lake, responses(spark, ("posts", [post(3, "loaded")], 3)), "posts", POST)
+    again = responses(spark, ("posts", [post(2, "reloaded")], 2))
+    maintenance.reload_days(lake, again, "posts", POST, day(2).date(), day(2).date())
+    assert maintenance.purge_superseded(lake, "posts", day(9).date()) == 1
+    refine(lake, "posts")
+    clean = lake.silver("posts_clean").read().select("id", "title")
+    assert_same_rows(clean, [(1, "z"), (2, "reloaded"), (3, "loaded")])
+
+
+def test_a_delivery_takes_as_many_batches_as_its_bytes_need(spark, tmp_path):
+    spark.range(40, numPartitions=4).write.parquet(str(tmp_path / "table"))
+    sizes = []
+
+    def job(stream, sinks):
+        return sinks.for_each_batch(stream, "sizes", lambda batch, _: sizes.append(batch.count()))
+
+    table = spark.read.parquet(str(tmp_path / "table"))
+    Replay(spark, job, bytes_per_batch=1).feed(table, deliveries=2)
+    assert sizes == [10] * 4
 
 
 def test_landed_files_reach_all_three_layers(spark, lake, tmp_path):
@@ -89,23 +129,38 @@ def test_a_late_failure_unites_two_bursts_and_raises_one_alert(spark, lake, deli
 
 
 def test_a_closed_day_is_published_once_and_its_late_rows_are_kept_whole(spark, lake, deliver):
-    counts = monitors.DailyCounts(lake, "comments")
+    counts = DailyCounts(lake, "comments")
     for days in ([1, 3], [1, 4], [1, 2]):
-        deliver(counts.start, comments(spark, *((None, 1, None, number) for number in days)))
+        rows = comments(spark, *((None, 1, None, number) for number in days))
+        deliver(counts.start, rows.coalesce(1))
     assert_same_rows(counts.final_days.read().drop("run_id"), [(day(1).date(), 2)])
     assert_same_rows(counts.late_rows.read().drop("run_id"), comments(spark, (None, 1, None, 1)))
-    assert_same_rows(counts.open_days.read(), [(day(number).date(), 1) for number in (2, 3, 4)])
-
-
-def test_late_row_routing_equals_a_loop_over_the_deliveries(spark, either_folder):
-    rows = brute_force.read_rows(either_folder, "bronze_comments")
-    days = [row["ingestion_date"] for row in rows]
-    cuts = [len(days) * part // LATE_ROW_DELIVERIES for part in range(LATE_ROW_DELIVERIES + 1)]
-    counted, late, first_open = Counter(), Counter(), min(days)
-    for start, end in zip(cuts, cuts[1:]):
-        for each in days[start:end]:
-            (late if each < first_open else counted)[each] += 1
-        first_open = max(days[:end]) - timedelta(2)
-    expected = [(each, counted[each], late[each], each < first_open) for each in set(days)]
+    assert_same_rows(counts.open_days(), [(day(number).date(), 1) for number in (2, 3, 4)])
+
+
+def test_a_far_future_row_closes_no_day_and_a_real_gap_does_not_stall_them(spark, lake, deliver):
+    counts = DailyCounts(lake, "comments")
+    for days in ([4_000, 1, 2, 300, 1], [4_000, 1, 100, 2, 101, 2]):
+        rows = comments(spark, *((None, 1, None, number) for number in days))
+        deliver(counts.start, rows.coalesce(1))
+    closed = [(1, 3, 0, True), (2, 2, 1, True)]
+    still_open = [(100, 1, 0, False), (101, 1, 0, False), (300, 1, 0, False), (4_000, 2, 0, False)]
+    expected = [(day(number).date(), *facts) for number, *facts in closed + still_open]
+    assert_same_rows(counts.summary(), expected)
+
+
+@pytest.mark.parametrize(
+    "data, deliveries", [("larger_folder", 1), ("larger_folder", 5), ("odd_folder", 3)]
+)
+def test_late_row_routing_equals_a_loop_over_the_rows(spark, request, data, deliveries):
+    folder = request.getfixturevalue(data)
+    counted, late, seen, first_open = Counter(), Counter(), set(), date.min
+    for row in brute_force.read_rows(folder, "bronze_comments"):
+        each = row["ingestion_date"]
+        (late if each < first_open else counted)[each] += 1
+        if each not in seen and any(each - timedelta(back) in seen for back in range(1, 15)):
+            first_open = max(first_open, each - timedelta(2))
+        seen.add(each)
+    expected = [(each, counted[each], late[each], each < first_open) for each in seen]
     assert late
-    assert_same_rows(late_row_routing(spark, either_folder), expected)
+    assert_same_rows(late_row_routing(spark, folder, deliveries), expected)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 from tests.settings import overridden
+from tierline.locations import Location
 from tierline.sources.keyed_tables import KeyedTable
-from tierline.sources.tables import SchemaConflictError
+from tierline.sources.widening import SchemaConflictError
 
 
 @pytest.fixture
@@ -77,7 +80,64 @@ def test_rows_are_inserted_updated_and_deleted_by_key(spark, table, either_size)
     assert_same_rows(keyed.read(), expected)
 
 
-def test_a_keyed_table_keeps_the_buckets_that_it_was_created_with(spark, table):
-    schema = spark.range(0).schema
-    KeyedTable(table, schema, ["id"], bucket_count=3)
-    assert KeyedTable(table, schema, ["id"]).bucket_count == 3
+def test_a_growing_key_range_is_cut_and_loses_no_row(spark, table):
+    first, sizes = 2**60 + 1, [1_500, 1_500, 30_000, 9_000]
+    for number, size in enumerate(sizes):
+        rows = spark.range(first + sum(sizes[:number]), first + sum(sizes[:number]) + size)
+        keyed = KeyedTable(table, rows.schema, ["id"])
+        keyed.replace(keyed.keys_of(rows), rows)
+    everything = spark.range(first, first + sum(sizes))
+    assert len(table.partitions()) > 8
+    assert keyed.matching(everything).distinct().count() == table.read().count() == sum(sizes)
+
+
+def test_a_keyed_table_refuses_another_key_and_a_write_without_its_layout(spark, table):
+    rows = frame(spark, "id long, other long", [(1, 2)])
+    KeyedTable(table, rows.schema, ["id"]).overwrite(rows)
+    with pytest.raises(SchemaConflictError, match="other"):
+        KeyedTable(table, rows.schema, ["other"]).matching(rows)
+    with pytest.raises(SchemaConflictError, match="not partitioned"):
+        table.overwrite(rows)
+
+
+@pytest.mark.parametrize("layout", [[], ["part"]], ids=["plain", "partitioned"])
+def test_a_failed_overwrite_leaves_the_old_rows(spark, table, layout):
+    rows = spark.range(10).withColumn("part", F.col("id") % 3)
+    table.overwrite(rows, layout)
+    failing = rows.withColumn("id", F.expr("if(id = 9, raise_error('lost'), id + 100)"))
+    with pytest.raises(PySparkException, match="lost"):
+        table.overwrite(failing, layout)
+    assert_same_rows(table.read(), rows)
+    assert table.overwrite(table.read().where("id = 4"), layout) == 1
+    assert_same_rows(spark.read.parquet(f"{table.namespace_location}/things*"), [(4, 1)])
+
+
+def test_a_load_that_died_halfway_is_completed_and_never_repeated(spark, table, monkeypatch):
+    rows = spark.range(6).withColumn("part", F.col("id") % 3)
+    table.append(rows.where("id = 1"), ["part"])
+    merge_into = Location.merge_into
+
+    def dying(folder, target):
+        if folder.uri.endswith("part=1"):
+            raise OSError("lost the connection")
+        merge_into(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "merge_into", dying)
+        table.append(rows, ["part"], load_id="night/1")
+    assert [table.append(rows, ["part"], load_id="night/1") for _ in range(2)] == [6, 6]
+    assert_same_rows(table.read(), rows.union(rows.where("id = 1")))
+
+
+@pytest.mark.parametrize("layout", [[], ["part"]], ids=["plain", "partitioned"])
+def test_nested_fields_are_added_without_rewriting_but_keep_their_types(spark, table, layout):
+    def rows(member: str, value: dict):
+        return frame(spark, f"o struct<items: array<struct<{member}>>>, part int", [(value, 1)])
+
+    table.append(rows("a: int", {"items": [{"a": 1}]}), layout)
+    old_files = set(table.read().inputFiles())
+    table.append(rows("b: string", {"items": [{"b": "x"}]}), layout)
+    with pytest.raises(SchemaConflictError, match="'o.items.a' .* from int to string"):
+        table.append(rows("a: string", {"items": []}), layout)
+    assert old_files < set(table.read().inputFiles())
+    assert_same_rows(table.read().select(F.inline("o.items")), [(1, None), (None, "x")])

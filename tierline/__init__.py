@@ -7,11 +7,12 @@ from tierline.plans.gold import aggregate
 from tierline.plans.gold_refresh import refresh_gold
 from tierline.plans.silver import refine
 from tierline.plans.silver_merge import merge_increment
-from tierline.plans.workflow import run_workflow
+from tierline.plans.workflow import Source, run_sources, run_workflow
 from tierline.session import build_session
 
 __all__ = [
     "Lakehouse",
+    "Source",
     "SplitRules",
     "aggregate",
     "build_session",
@@ -19,5 +20,6 @@ __all__ = [
     "merge_increment",
     "refine",
     "refresh_gold",
+    "run_sources",
     "run_workflow",
 ]

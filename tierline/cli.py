@@ -5,17 +5,20 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierline.lakehouse import Lakehouse
 from tierline.operators.split import SplitRules
-from tierline.plans import bronze, gold, silver, workflow
+from tierline.plans import bronze, gold, maintenance, removal, silver, workflow
 from tierline.queries import all_queries
 from tierline.schemas import COMMENT, POST, PROFILE
 from tierline.session import build_session
+from tierline.sources.fetch import Getter, fetch_urls, http_get
 from tierline.sources.landing import read_saved_responses
+from tierline.sources.responses import from_urls
 
 DECLARED_SCHEMAS = {"posts": POST, "comments": COMMENT, "profiles": PROFILE}
 
@@ -31,9 +34,12 @@ LAKEHOUSE_OPTIONS = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A failed job has been audited by the time its error ends the process."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, get: Getter = http_get) -> None:
+    """Run one command. A failed job has been audited by the time its error ends the process.
+
+    ``get`` fetches a page; pass your own for authentication or retries.
+    """
+    options = _parser().parse_args(arguments, Namespace(get=get))
     options.command(options)
 
 
@@ -46,7 +52,7 @@ def _bronze(options: Namespace) -> None:
             raise SystemExit("--lines needs --fields")
         loaded = bronze.ingest_landing_folder(lake, options.lines, options.table, schema)
     else:
-        source = options.url or _responses(lake.spark, options)
+        source = _responses(lake.spark, options)
         loaded = bronze.ingest(
             lake, source, options.table, schema, options.mode, id_fields=options.id_fields
         )
@@ -66,13 +72,50 @@ def _gold(options: Namespace) -> None:
 
 
 def _workflow(options: Namespace) -> None:
-    """Take fetched posts and comments through all three layers."""
+    """Take sources through all three layers: those named, or stored posts and comments."""
+    keys, required = ({name: rest for name, *rest in own} for own in (options.key, options.required))
+    urls = {name: rest for name, *rest in options.source}
+    if not (urls or options.responses) or not all([*urls.values(), *keys.values()]):
+        raise SystemExit("Give stored responses or sources, a URL per source and a column per key")
+    if unknown := (keys.keys() | required.keys()) - urls.keys():
+        raise SystemExit(f"No --source is called {', '.join(sorted(unknown))}")
     lake = _lakehouse(options)
-    responses = lake.spark.read.parquet(options.responses)
-    for table in workflow.run_workflow(lake, responses, run_id=options.run_id):
+    stored = lake.spark.read.parquet(options.responses) if options.responses else None
+
+    def source(name: str) -> workflow.Source:
+        if stored is None:
+            responses = fetch_urls(lake.spark, name, urls[name], options.get)
+        else:
+            responses = from_urls(stored, name, urls[name])
+        return workflow.Source.inferred(name, responses, keys.get(name, ["id"]), required.get(name))
+
+    tables = options.posts_table, options.comments_table
+    if urls:
+        result = workflow.run_sources(lake, list(map(source, urls)), *tables, options.run_id)
+    else:
+        result = workflow.run_workflow(lake, stored, *tables, run_id=options.run_id)
+    for table in result:
         table.show()
 
 
+def _compact(options: Namespace) -> None:
+    """Merge the small files in the closed days of a bronze table."""
+    lake, target = _lakehouse(options), options.target_mb << 20
+    print(f"Rewrote {len(maintenance.compact(lake, options.table, options.before, target))} days")
+
+
+def _rollback(options: Namespace) -> None:
+    """Take the rows of failed loads out of a bronze table, and repair silver."""
+    rules = SplitRules(options.key, options.required, validate_first=options.validate_first)
+    print(f"Removed {removal.roll_back_failed_loads(_lakehouse(options), options.table, rules)} rows")
+
+
+def _erase(options: Namespace) -> None:
+    """Erase accounts and what they wrote from every layer."""
+    lake = _lakehouse(options)
+    print(f"Erased {removal.erase_accounts(lake, lake.spark.read.parquet(options.requests))} rows")
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made job or report on a folder of Parquet tables."""
     result = all_queries()[options.name](build_session(), options.folder)
@@ -99,6 +142,8 @@ def _record_schema(fields: str | None) -> StructType | None:
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.url:
+        return fetch_urls(spark, options.table, options.url, options.get)
     if options.files:
         return read_saved_responses(spark, options.files, options.table)
     return spark.read.parquet(options.responses)
@@ -127,11 +172,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("--id-fields", nargs="+", default=[], help="fields that must be integers")
     command.add_argument("--mode", choices=bronze.WRITE_MODES, default="append")
 
-    command = add("silver", _silver)
-    command.add_argument("table")
-    command.add_argument("--key", nargs="+", default=["id"], help="default: id")
-    command.add_argument("--required", nargs="*", help="default: all columns")
-    command.add_argument("--validate-first", action="store_true")
+    def add_with_rules(name: str, run: Callable[[Namespace], None]) -> ArgumentParser:
+        command = add(name, run)
+        command.add_argument("table")
+        command.add_argument("--key", nargs="+", default=["id"], help="default: id")
+        command.add_argument("--required", nargs="*", help="default: all columns")
+        command.add_argument("--validate-first", action="store_true")
+        return command
+
+    command = add_with_rules("silver", _silver)
     command.add_argument("--run-id", help="repeat an id to replace the rows of that run")
 
     command = add("gold", _gold)
@@ -139,9 +188,28 @@ def _parser() -> ArgumentParser:
     command.add_argument("--comments-table", default="comments_clean")
 
     command = add("workflow", _workflow)
-    command.add_argument("responses", help="a Parquet table of fetched responses")
+    command.add_argument("responses", nargs="?", help="a Parquet table to use instead of fetching")
+    for flag, values, purpose in (
+        ("--source", "URL", "a table and its pages, or the endings of their stored URLs"),
+        ("--key", "COLUMN", "a table and its key; default: id"),
+        ("--required", "COLUMN", "a table and its required columns; default: all"),
+    ):
+        listed = {"action": "append", "nargs": "+", "default": [], "metavar": ("TABLE", values)}
+        command.add_argument(flag, help=purpose, **listed)
+    command.add_argument("--posts-table", default="posts", help="what gold takes as posts")
+    command.add_argument("--comments-table", default="comments", help="what gold takes as comments")
     command.add_argument("--run-id", help="repeat an id to restart that run where it failed")
 
+    command = add("compact", _compact)
+    command.add_argument("table")
+    command.add_argument("--before", type=date.fromisoformat, required=True, help="the first open day")
+    command.add_argument("--target-mb", type=int, default=128, help="default: %(default)s")
+
+    add_with_rules("rollback", _rollback)
+
+    command = add("erase", _erase)
+    command.add_argument("requests", help="a Parquet table with the column userid")
+
     command = add("query", _query, on_lake=False)
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("folder")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,12 +36,25 @@ def _is_of_kind(value: Column, *kinds: str) -> Column:
 
 def json_kind(value: Column) -> Column:
     """'null', 'boolean', 'integer' (64 bits), 'decimal', 'string', 'array' or 'object'."""
-    kinds = (F.when(_is_of_kind(value, kind), kind) for kind in _TYPE_NAMES)
-    return F.coalesce(*kinds, F.lit("null"))
+    beginnings = (
+        f"'{name[:_TELLING_LETTERS]}', '{kind}'" for kind, own in _TYPE_NAMES.items() for name in own
+    )
+    beginning = F.substring(F.schema_of_variant(value), 1, _TELLING_LETTERS)
+    return F.coalesce(F.expr(f"map({', '.join(beginnings)})")[beginning], F.lit("null"))
 
 
-def is_integer_or_null(value: Column) -> Column:
-    return F.isnull(value) | F.is_variant_null(value) | _is_of_kind(value, "integer")
+def fits(value: Column, data_type: DataType) -> Column:
+    """Whether every part of the value that the type names is absent, null or of the right kind."""
+    if isinstance(data_type, StructType):
+        members = value.try_cast("map<string, variant>")
+        inner = (fits(members[own.name], own.dataType) for own in data_type)
+        is_right = reduce(and_, inner, members.isNotNull())
+    elif isinstance(data_type, ArrayType):
+        items = value.try_cast("array<variant>")
+        is_right = items.isNotNull() & F.forall(items, lambda item: fits(item, data_type.elementType))
+    else:
+        is_right = _is_of_kind(value, *_kinds_of(data_type))
+    return F.isnull(value) | F.is_variant_null(value) | is_right
 
 
 def typed_or_null(value: Column, data_type: DataType) -> Column:
@@ -53,8 +69,8 @@ def typed_or_null(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         items = value.try_cast("array<variant>")
         return F.transform(items, lambda item: typed_or_null(item, data_type.elementType))
-    fits = _is_of_kind(value, *_kinds_of(data_type))
-    return F.when(fits, value.try_cast(data_type.simpleString()))
+    is_right = _is_of_kind(value, *_kinds_of(data_type))
+    return F.when(is_right, value.try_cast(data_type.simpleString()))
 
 
 def _kinds_of(data_type: DataType) -> list[str]:

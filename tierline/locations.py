@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,22 +30,34 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_folder(self) -> None:
+        self._store.mkdirs(self._path)
+
     def move_to(self, target: Location) -> None:
-        """Rename to a path that is not in use."""
-        self._store.mkdirs(target._path.getParent())
-        moved = not target.exists() and self._store.rename(self._path, target._path)
+        """Rename to an unused path in a folder that exists."""
+        store, name = self._store, self.uri.rpartition("/")[2]
+        moved = not store.exists(target._path) and store.rename(self._path, target._path)
         # If someone else has just made the target, the rename has put this folder inside it.
-        if not moved or (target / self._path.getName()).exists():
+        if not moved or store.exists((target / name)._path):
             raise FileExistsError(f"Could not move {self.uri} to {target.uri}")
 
+    def merge_into(self, target: Location) -> None:
+        """Move what this folder holds into another, joining subfolders of the same name."""
+        for name in self.names():
+            entry, place = self / name, target / name
+            if self._store.exists(place._path):
+                entry.merge_into(place)
+            elif not self._store.rename(entry._path, place._path):
+                raise OSError(f"Could not move {entry.uri} to {place.uri}")
+
     def discard(self) -> None:
         """Delete a scratch folder that the caller itself has named and written."""
         self._store.delete(self._path, True)
 
-    @property
+    @cached_property
     def _path(self) -> Any:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
-    @property
+    @cached_property
     def _store(self) -> Any:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

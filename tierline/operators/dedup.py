@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tierline.functions.names import quote, quoted, unused_name
 from tierline.functions.rows import has_order, sortable
 from tierline.operators.skew import HotKeys
-from tierline.schemas import INGESTION_TIME
+from tierline.schemas import INGESTION_TIME, lineage_among
 from tierline.session import shuffle_partitions
 
 # The piece in which the winners of all other pieces of a key meet.
@@ -26,8 +26,9 @@ _FINAL = -1
 def recency_columns(
     columns: Sequence[str], keys: Sequence[str], tie_break: Sequence[str] = ()
 ) -> list[str]:
-    """The columns that rank the rows of one key, most significant first."""
-    by_name = sorted(columns, key=lambda name: (name.lower(), name))
+    """The columns that rank the rows of one key, most significant first. Lineage comes last."""
+    lineage = lineage_among(columns)
+    by_name = sorted(columns, key=lambda name: (name in lineage, name.lower(), name))
     others = [name for name in [*tie_break, *by_name] if name not in keys]
     return list(dict.fromkeys([INGESTION_TIME, *others]))
 

@@ -62,6 +62,11 @@ class HotKeys:
         hot = {slot: ceil(count / piece_rows) for slot, count in biggest_first if count > hot_rows}
         return cls(keys, slots, hot)
 
+    @classmethod
+    def none(cls, keys: Sequence[Column | str]) -> HotKeys:
+        """In place of a census of rows that are known to be few."""
+        return cls(keys, 1, {})
+
     def __bool__(self) -> bool:
         return bool(self.pieces_by_slot)
 

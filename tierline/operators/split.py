@@ -12,7 +12,7 @@ from tierline.functions.names import quoted, unused_name
 from tierline.functions.rows import first_null_reason, none_null
 from tierline.operators.dedup import latest_per_key, mark_latest, recency_columns
 from tierline.operators.skew import HotKeys
-from tierline.schemas import INGESTION_TIME, source_columns
+from tierline.schemas import INGESTION_TIME, lineage_among, source_columns
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -53,8 +53,15 @@ class SplitRules:
 
     def check(self, columns: Sequence[str]) -> None:
         """Raise ``UnknownColumnError`` unless the rules fit a table with these columns."""
-        named = [INGESTION_TIME, *self.keys, *self.tie_break, *(self.required or ())]
-        require_columns(columns, named)
+        require_columns(columns, [INGESTION_TIME, *self._named])
+
+    def lineage(self, columns: Sequence[str]) -> list[str]:
+        """The columns that only tell where a row came from, unless these rules name them."""
+        return [name for name in lineage_among(columns) if name not in self._named]
+
+    @property
+    def _named(self) -> list[str]:
+        return [*self.keys, *self.tie_break, *(self.required or ())]
 
     def reasons(self, columns: Sequence[str]) -> dict[str, str]:
         """The error reason for each required column of a table with these columns."""
@@ -98,12 +105,13 @@ def split(
 ) -> Split:
     """Label all rows in one pass.
 
-    ``carried`` names bookkeeping columns: they aren't validated and only decide between rows that
-    are equal otherwise. Pass ``hot`` if the hot keys are known.
+    ``carried`` names bookkeeping columns. Like those of lineage, they aren't validated and only
+    decide between rows that are equal otherwise. Pass ``hot`` if the hot keys are known.
     """
+    carried = [*rules.lineage(rows.columns), *carried]
     columns = [name for name in rows.columns if name not in carried]
     rules.check(columns)
-    ranking = recency_columns(columns, rules.keys, rules.tie_break)
+    ranking = [*recency_columns(columns, rules.keys, rules.tie_break), *carried]
     is_judged = unused_name("is_judged", rows.columns)
 
     screened = rules.screened_columns(columns)

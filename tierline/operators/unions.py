@@ -20,6 +20,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def labelled_union(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """``union_all`` with a first column ``label`` that says which frame a row came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,9 +13,6 @@ from pyspark.sql import DataFrame
 from tierline.lakehouse import Lakehouse
 from tierline.schemas import AUDIT, FAILED, SUCCESS
 
-# Concurrent appends to one file-based table would share, and clean up, one staging folder.
-_APPEND_LOCK = threading.Lock()
-
 
 @dataclass
 class Run:
@@ -31,11 +27,10 @@ def create_audit_table(lake: Lakehouse) -> None:
         lake.audit.create(AUDIT)
 
 
-def append_audit_rows(lake: Lakehouse, rows: DataFrame) -> int:
-    """Append rows that have the eight audit columns."""
-    with _APPEND_LOCK:
-        create_audit_table(lake)
-        return lake.audit.insert(rows.select(*AUDIT.names))
+def append_audit_rows(lake: Lakehouse, rows: DataFrame, load_id: str | None = None) -> int:
+    """Append rows that have the eight audit columns. Any number of writers may do so at once."""
+    create_audit_table(lake)
+    return lake.audit.insert(rows.select(*AUDIT.names), load_id)
 
 
 def log_run(
@@ -51,9 +46,8 @@ def log_run(
     """Append one audit row under a new id."""
     audit_id = f"{lake.audit_prefix}{uuid.uuid4()}"
     row = (audit_id, layer, table_name, status, record_count, start_time, end_time, error_message)
-    with _APPEND_LOCK:
-        create_audit_table(lake)
-        lake.audit.insert_values(dict(zip(AUDIT.names, row, strict=True)))
+    columns = ", ".join(f":{name} AS {name}" for name in AUDIT.names)
+    append_audit_rows(lake, lake.spark.sql(f"SELECT {columns}", dict(zip(AUDIT.names, row))))
 
 
 @contextmanager

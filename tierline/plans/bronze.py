@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tierline.functions.names import storable_name
 from tierline.lakehouse import Lakehouse
@@ -17,17 +18,16 @@ from tierline.plans.audit import append_audit_rows, audited
 from tierline.schemas import BRONZE, FAILED, INGESTION_DATE, SUCCESS, stamped
 from tierline.session import side_by_side
 from tierline.sources.fetch import fetch_urls
-from tierline.sources.inference import observe_field_types, record_schema
+from tierline.sources.inference import MAX_COLUMNS, observe_field_types, record_schema
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines, read_lines
 from tierline.sources.responses import ParsedResponses, diagnose, for_table
 from tierline.sources.tables import Table, clustered
-from tierline.staging import cached, collect_at_most, materialize
+from tierline.staging import cached, in_chunks, materialize, materialize_and_count
 
 BY_DAY = (INGESTION_DATE,)
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 FETCH_OUTCOMES = "fetch_outcomes"
 
-MAX_ENDPOINTS = 10_000
 # With more endpoints than this, sorting the responses out once beats scanning them for each.
 MAX_RESCANS = 6
 
@@ -36,6 +36,8 @@ NO_DATA = "No data fetched from API"
 NOT_RECORDS = "The response is not an array of objects"
 BAD_ID = "An id or another declared field in the response has the wrong type"
 
+logger = logging.getLogger(__name__)
+
 
 class NoDataError(ValueError):
     """None of the responses held loadable records."""
@@ -52,9 +54,12 @@ def ingest(
     mode: str = "append",
     *,
     endpoint: str | None = None,
-    keep_new_fields: bool = False,
+    keep_new_fields: bool | Collection[str] = False,
     id_fields: Sequence[str] = (),
+    id_columns: Sequence[str] = (),
     lineage: bool = False,
+    load_id: str | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> int:
     """Load one endpoint into a bronze table of ``lake``, and return the number of rows loaded.
 
@@ -62,9 +67,13 @@ def ingest(
     schema: the fields to keep. Without one, it is inferred from all records.
     mode: a Spark write mode. A load that finds no data fails and overwrites nothing.
     endpoint: the ``table_name`` of the responses to use, if the table is called differently.
-    keep_new_fields: infer and keep the fields that ``schema`` doesn't declare.
+    keep_new_fields: infer and keep the fields that ``schema`` doesn't declare: all, or those
+        named. Each is added to the table, at any depth, by the first load that has a value for it.
     id_fields: JSON fields that reject their response unless they are 64-bit integers or null.
+    id_columns: those of the ``id_fields`` that get a column even if no record has them.
     lineage: keep each record's response and its position in it.
+    load_id: makes an append repeatable. Running the same id again adds no row.
+    max_columns: the widest table that may be inferred.
     """
     endpoint = table_name if endpoint is None else endpoint
     table = lake.bronze(table_name)
@@ -74,11 +83,14 @@ def ingest(
             source = fetch_urls(lake.spark, endpoint, urls)
         responses = for_table(source, endpoint)
         if schema is None or keep_new_fields:
-            observed = observe_field_types(responses, id_fields).get(endpoint, {})
+            observed = dict.fromkeys(id_columns, LongType())
+            observed |= observe_field_types(responses, id_fields, max_columns)
+            if isinstance(keep_new_fields, Collection):
+                observed = {name: observed[name] for name in observed if name in keep_new_fields}
             schema = record_schema(observed, schema, _stored_schema(table))
         parsed = ParsedResponses(responses, schema, id_fields)
         try:
-            run.record_count = _load(table, parsed.records(lineage), mode)
+            run.record_count = _load(table, parsed.records(lineage), mode, load_id)
         except NoDataError as error:
             causes = parsed.verdicts().groupBy("cause").count()
             error.add_note(f"Responses by cause: {dict(causes.collect())}")
@@ -96,53 +108,51 @@ class LoadedEndpoint:
 
 
 def ingest_every_endpoint(
-    lake: Lakehouse, responses: DataFrame, id_fields: Sequence[str] = (), lineage: bool = False
+    lake: Lakehouse,
+    responses: DataFrame,
+    id_fields: Sequence[str] = (),
+    lineage: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> list[LoadedEndpoint]:
-    """Append each endpoint to its own bronze table, under an inferred schema.
+    """Append each of any number of endpoints to its own bronze table, under an inferred schema.
 
-    An endpoint without any loadable response is audited as FAILED and left out of the result.
+    An endpoint that fails, for lack of data or any other reason, is audited as FAILED, is left out
+    of the result and doesn't stop the others.
     """
-    observed, endpoints = side_by_side(
-        lake.spark,
-        partial(observe_field_types, responses, id_fields),
-        partial(_by_endpoint, responses),
-    )
+    names, count = materialize_and_count(responses.select("table_name").distinct())
+    responses_of = _filed_by_endpoint(responses) if count > MAX_RESCANS else lambda _: responses
 
     def load(name: str) -> LoadedEndpoint | None:
-        table = lake.bronze(storable_name(name))
+        table, own = lake.bronze(storable_name(name)), for_table(responses_of(name), name)
         try:
             with audited(lake, BRONZE, table.name) as run:
-                if name not in observed:
-                    raise NoDataError
-                schema = record_schema(observed[name], stored=_stored_schema(table))
-                records = ParsedResponses(endpoints[name], schema, id_fields).records(lineage)
+                observed = observe_field_types(own, id_fields, max_columns)
+                schema = record_schema(observed, stored=_stored_schema(table))
+                records = ParsedResponses(own, schema, id_fields).records(lineage)
                 run.record_count = _load(table, records, "append")
-        except NoDataError:
+        except Exception as error:
+            logger.warning("Loading the endpoint %r failed: %s", name, error)
             return None
         return LoadedEndpoint(name, table.name, schema)
 
-    loaded = side_by_side(lake.spark, *(partial(load, name) for name in endpoints))
-    return [endpoint for endpoint in loaded if endpoint]
+    loaded = []
+    for chunk in in_chunks(names):
+        loaded += side_by_side(lake.spark, *(partial(load, name) for (name,) in chunk))
+    return sorted(filter(None, loaded), key=lambda endpoint: endpoint.name)
 
 
-def _by_endpoint(responses: DataFrame) -> dict[str, DataFrame]:
-    distinct = responses.select("table_name").distinct()
-    names = sorted(name for (name,) in collect_at_most(distinct, MAX_ENDPOINTS, "endpoints"))
-    if len(names) <= MAX_RESCANS:
-        return {name: for_table(responses, name) for name in names}
+def _filed_by_endpoint(responses: DataFrame) -> Callable[[str], DataFrame]:
+    """Store the responses so that each endpoint reads little more than its own."""
     filed = responses.withColumn("name_hash", F.hash("table_name"))
     staged = materialize(clustered(filed, "name_hash"), partition_by=["name_hash"])
-    return {
-        name: for_table(staged.where(F.col("name_hash") == F.hash(F.lit(name))), name)
-        for name in names
-    }
+    return lambda name: staged.where(F.col("name_hash") == F.hash(F.lit(name)))
 
 
 def _stored_schema(table: Table) -> StructType | None:
     return table.read().schema if table.exists() else None
 
 
-def _load(table: Table, records: DataFrame, mode: str) -> int:
+def _load(table: Table, records: DataFrame, mode: str, load_id: str | None = None) -> int:
     if mode not in WRITE_MODES:
         raise ValueError(f"Unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}")
     if mode == "overwrite":
@@ -153,7 +163,7 @@ def _load(table: Table, records: DataFrame, mode: str) -> int:
         if mode == "ignore":
             return 0
         raise FileExistsError(f"{table} already exists")
-    loaded = table.append(records, BY_DAY)
+    loaded = table.append(records, BY_DAY, load_id)
     if not loaded:
         raise NoDataError
     return loaded

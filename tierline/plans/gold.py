@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, LongType, StructType
 
 from tierline.lakehouse import Lakehouse
 from tierline.plans.audit import audited
 from tierline.reports import counts
 from tierline.schemas import GOLD
 from tierline.session import side_by_side
+from tierline.sources.keyed_tables import KeyedTable, outdate
+from tierline.staging import cached
 
 GOLD_AGGREGATION = "gold_aggregation"
+COUNT_CHANGES = "count_changes"
 
 
 class CountTable(NamedTuple):
@@ -40,19 +45,36 @@ def aggregate(
 ) -> GoldTables:
     """Overwrite the three gold tables from two silver tables, and return them as stored.
 
-    The comments are scanned once: engagement is derived from the stored counts per post.
+    The comments are scanned once: engagement is derived from the counts per post.
     """
-    activity, per_post, engagement = (lake.gold(table.name) for table in COUNT_TABLES)
+
+    def store(table: CountTable, totals: DataFrame) -> int:
+        return stored_counts(lake, table, totals.schema[0].dataType).overwrite(totals)
+
+    def compute_and_store(table: CountTable, totals: DataFrame) -> int:
+        with cached(totals):
+            return store(table, totals)
+
     with audited(lake, GOLD, GOLD_AGGREGATION) as run:
         posts, comments = lake.silver(posts_table).read(), lake.silver(comments_table).read()
-        by_user, by_post = counts.posts_per_user(posts), counts.comments_per_post(comments)
-        run.record_count, _ = side_by_side(
-            lake.spark, lambda: activity.overwrite(by_user), lambda: per_post.overwrite(by_post)
-        )
-        engagement.overwrite(counts.comments_per_author(posts, per_post.read()))
+        outdate(lake.gold(COUNT_CHANGES))
+        with cached(counts.comments_per_post(comments)) as by_post:
+            by_author = counts.comments_per_author(posts, by_post)
+            run.record_count, *_ = side_by_side(
+                lake.spark,
+                partial(compute_and_store, USER_ACTIVITY, counts.posts_per_user(posts)),
+                partial(store, COMMENTS_PER_POST, by_post),
+                partial(compute_and_store, USER_ENGAGEMENT, by_author),
+            )
     return read_gold(lake)
 
 
+def stored_counts(lake: Lakehouse, table: CountTable, key: DataType = LongType()) -> KeyedTable:
+    """A gold table in the layout that batch runs and increments share."""
+    schema = StructType().add(table.key, key).add(table.total, LongType())
+    return KeyedTable(lake.gold(table.name), schema, [table.key])
+
+
 def read_gold(lake: Lakehouse) -> GoldTables:
     return GoldTables(*(read_counts(lake, table) for table in COUNT_TABLES))
 

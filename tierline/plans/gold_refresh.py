@@ -2,7 +2,7 @@
 
 Silver is merged first, and what entered or left its clean tables is added to or taken from the
 stored totals. The result equals a full rebuild. After a failure, apply the same rows under the same
-increment id again before any others.
+increment id again before any others, or rebuild both layers.
 """
 
 from __future__ import annotations
@@ -12,24 +12,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from tierline.lakehouse import Lakehouse
 from tierline.operators.unions import union_all
 from tierline.plans.audit import audited
 from tierline.plans.gold import (
     COMMENTS_PER_POST,
+    COUNT_CHANGES,
     COUNT_TABLES,
     GOLD_AGGREGATION,
     USER_ACTIVITY,
     USER_ENGAGEMENT,
     CountTable,
+    stored_counts,
 )
 from tierline.plans.silver_merge import CleanChanges, merge_increment
-from tierline.reports.counts import authors
 from tierline.schemas import GOLD
 from tierline.session import side_by_side
-from tierline.sources.keyed_tables import KeyedTable, journaled
+from tierline.sources.keyed_tables import journaled
+from tierline.staging import measured
 
 
 def refresh_gold(
@@ -53,27 +54,57 @@ def refresh_gold(
 
 
 def _new_totals(posts: CleanChanges, comments: CleanChanges, counts: _StoredCounts) -> DataFrame:
-    """The totals of all three tables that the changes alter.
+    """The totals of all three tables that the changes alter, those that fall to 0 included.
 
-    An author's engagement changes in two ways: comments come or go on posts that are now theirs,
-    and posts come or go with the comments that they had before.
+    Each post that changed, or whose comments did, is taken from its earlier author with the
+    comments that it had, and given to its present author with those that it has now.
     """
-    by_post = comments.signed("postid")
-    by_owner = posts.signed("id", "userid").withColumnRenamed("id", "postid")
-    activity, per_post, commented, earlier_counts = side_by_side(
-        by_post.sparkSession,
-        partial(counts.new_totals, USER_ACTIVITY, by_owner),
-        partial(counts.new_totals, COMMENTS_PER_POST, by_post),
-        partial(posts.table.matching, by_post.withColumnRenamed("postid", "id")),
-        partial(counts.tables[COMMENTS_PER_POST].matching, by_owner),
+    bookings = (
+        "false, postid, 0, comments_now - comments_before, comments_now",
+        "true, author_before, -1, -comments_before, 0",
+        "true, author_now, 1, comments_now, 0",
     )
-    through_comments = _net(by_post, "postid").join(authors(commented), "postid")
-    through_posts = by_owner.join(earlier_counts, "postid")
-    by_author = through_comments.select("userid", "change").union(
-        through_posts.selectExpr("userid", "change * total_comments")
+    entry = "struct<is_user boolean, key long, posts long, comments long, total_comments long>"
+    listed = F.array(*(F.expr(f"struct({booking})").cast(entry) for booking in bookings))
+    entries = _changed_posts(posts, comments, counts).select(F.inline(listed))
+    user_tables = (counts.tables[table].read() for table in (USER_ACTIVITY, USER_ENGAGEMENT))
+    users = union_all(user_tables).withColumnRenamed("userid", "key")
+    summed = ("posts", "comments", "total_posts", "total_comments", "comments_received")
+    return (
+        union_all([entries.where("key IS NOT NULL"), users.withColumn("is_user", F.lit(True))])
+        .groupBy("is_user", "key")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in summed))
+        .where("posts != 0 OR comments != 0")
+        .selectExpr(
+            "if(is_user, key, NULL) AS userid",
+            "if(is_user, NULL, key) AS postid",
+            "if(posts != 0, total_posts + posts, NULL) AS total_posts",
+            "if(is_user, NULL, total_comments) AS total_comments",
+            "if(is_user AND comments != 0, comments_received + comments, NULL) AS comments_received",
+        )
+    )
+
+
+def _changed_posts(posts: CleanChanges, comments: CleanChanges, counts: _StoredCounts) -> DataFrame:
+    """The author and the number of comments of every post concerned, before and now."""
+    per_post = counts.tables[COMMENTS_PER_POST]
+    moved = posts.signed("id", "userid").toDF("postid", "userid", "move")
+    changes = union_all([comments.signed("postid"), moved])
+    extents = measured(
+        changes.selectExpr("postid", "postid AS id"),
+        posts=posts.table.extent(),
+        counts=per_post.extent(),
+    )
+    authors = posts.table.read(extents["posts"].ranges).selectExpr("id AS postid", "userid AS now")
+    keys = per_post.keys_of(changes, extents["counts"])
+    stored = keys.pick(union_all([authors, per_post.read(keys.ranges)]))
+    facts = (
+        "if(count(move) = 0, max(now), max(if(move < 0, userid, NULL))) AS author_before",
+        "max(now) AS author_now",
+        "coalesce(max(total_comments), 0) AS comments_before",
+        "coalesce(max(total_comments), 0) + coalesce(sum(change), 0) AS comments_now",
     )
-    engagement = counts.new_totals(USER_ENGAGEMENT, by_author, prune=False)
-    return union_all([activity, per_post, engagement])
+    return union_all([changes, stored]).groupBy("postid").agg(*map(F.expr, facts))
 
 
 def refresh_comments_per_post(lake: Lakehouse, new_comments: DataFrame, increment_id: str) -> None:
@@ -83,14 +114,19 @@ def refresh_comments_per_post(lake: Lakehouse, new_comments: DataFrame, incremen
         partial(merge_increment, lake, "comments", new_comments, increment_id),
         partial(_StoredCounts, lake, [COMMENTS_PER_POST]),
     )
-    with audited(lake, GOLD, GOLD_AGGREGATION) as run:
-        new_totals = partial(counts.new_totals, COMMENTS_PER_POST, comments.signed("postid"))
-        run.record_count = counts.store(increment_id, new_totals)
 
+    def new_totals() -> DataFrame:
+        changes = comments.signed("postid")
+        return (
+            union_all([changes, counts.tables[COMMENTS_PER_POST].matching(changes)])
+            .groupBy("postid")
+            .agg(F.sum("total_comments").alias("before"), F.sum("change").alias("change"))
+            .where("change != 0")
+            .selectExpr("postid", "coalesce(before, 0) + change AS total_comments")
+        )
 
-def _net(changes: DataFrame, key: str) -> DataFrame:
-    """One row per key whose changes don't cancel out."""
-    return changes.groupBy(key).agg(F.sum("change").alias("change")).where("change != 0")
+    with audited(lake, GOLD, GOLD_AGGREGATION) as run:
+        run.record_count = counts.store(increment_id, new_totals)
 
 
 class _StoredCounts:
@@ -98,26 +134,8 @@ class _StoredCounts:
 
     def __init__(self, lake: Lakehouse, tables: Sequence[CountTable]):
         self._spark = lake.spark
-        self._journal = lake.gold("count_changes")
-        self.tables = {}
-        for table in tables:
-            schema = StructType().add(table.key, LongType()).add(table.total, LongType())
-            self.tables[table] = KeyedTable(lake.gold(table.name), schema, [table.key])
-
-    def new_totals(self, table: CountTable, changes: DataFrame, prune: bool = True) -> DataFrame:
-        """The totals that the column ``change`` alters, those that fall to 0 included.
-
-        ``prune`` evaluates the changes once more, to find the buckets that needn't be read.
-        """
-        stored, changes = self.tables[table], changes.select(table.key, "change")
-        buckets = stored.keys_of(changes).buckets if prune else None
-        return (
-            union_all([stored.read(buckets), changes])
-            .groupBy(table.key)
-            .agg(F.sum(table.total).alias("before"), F.sum("change").alias("change"))
-            .where("change != 0")
-            .selectExpr(table.key, f"coalesce(before, 0) + change AS {table.total}")
-        )
+        self._journal = lake.gold(COUNT_CHANGES)
+        self.tables = {table: stored_counts(lake, table) for table in tables}
 
     def store(self, increment_id: str, new_totals: Callable[[], DataFrame]) -> int:
         """Store the totals, remove the keys that fell to 0, and count both.

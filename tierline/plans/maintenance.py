@@ -1,10 +1,11 @@
-"""Corrections to the bronze history. Each rewrites only the days that change."""
+"""Upkeep of the bronze history. Each rewrites only the days that change."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
-from math import inf
+from itertools import accumulate
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from tierline.operators.unions import union_all
 from tierline.plans.audit import audited
 from tierline.schemas import BRONZE, INGESTION_COLUMNS, INGESTION_DATE, INGESTION_TIME
 from tierline.sources.responses import ParsedResponses, for_table
-from tierline.sources.tables import clustered
+from tierline.sources.tables import Table, clustered
 from tierline.staging import cached
 
+TARGET_FILE_BYTES = 128 << 20
+
 
 def reload_days(
     lake: Lakehouse,
@@ -81,3 +84,54 @@ def _contenders(
     is_later = F.col(INGESTION_DATE) > last_rival
     later = history.where(is_later).select(*quoted({*keys, *INGESTION_COLUMNS}))
     return union_all([history.where(~is_later), later])
+
+
+def compact(
+    lake: Lakehouse, table_name: str, before: date, target_bytes: int = TARGET_FILE_BYTES
+) -> set[date]:
+    """Rewrite the days before the cutoff whose files are far from the target size; name them.
+
+    No row changes, and a day keeps its old files until all new ones are written. Merged files are
+    smaller than their parts were, so a day that is then still scattered gets another pass.
+    """
+    table, rewritten = lake.bronze(table_name), {}
+    with audited(lake, BRONZE, f"{table_name}_compaction") as run:
+        while due := {
+            day: files
+            for day, files in _files_wanted(table, before, target_bytes).items()
+            if files < rewritten.get(day, inf)
+        }:
+            table.replace_partitions(_dealt_into_files(table.read(), due), INGESTION_DATE, due)
+            rewritten |= due
+        run.record_count = len(rewritten)
+    return set(rewritten)
+
+
+def describe_files(history: DataFrame) -> DataFrame:
+    """The ``files``, ``bytes`` and ``rows`` of every day. It reads no column of the files."""
+    file = (F.col(f"_metadata.{name}") for name in ("file_path", "file_size"))
+    files = history.groupBy(INGESTION_DATE, *file).count()
+    days = files.groupBy(INGESTION_DATE).agg(F.count("*"), F.sum("file_size"), F.sum("count"))
+    return days.toDF(INGESTION_DATE, "files", "bytes", "rows")
+
+
+def _files_wanted(table: Table, before: date, target_bytes: int) -> dict[date, int]:
+    """For the days whose average file is under half or over twice the target: how many to have."""
+    days = describe_files(table.read().where(F.col(INGESTION_DATE) < before)).collect()
+    return {
+        day: wanted
+        for day, files, size, rows in days
+        if (wanted := min(ceil(size / target_bytes), rows)) != files
+        and not target_bytes / 2 <= size / files <= 2 * target_bytes
+    }
+
+
+def _dealt_into_files(history: DataFrame, files_by_day: dict[date, int]) -> DataFrame:
+    """The rows of these days, in one task for each file to be written."""
+    firsts = accumulate(files_by_day.values(), initial=0)
+    tasks = (f"DATE'{day}', array({at}, {n})" for (day, n), at in zip(files_by_day.items(), firsts))
+    own = F.expr(f"map({', '.join(tasks)})")[F.col(INGESTION_DATE)]
+    task = own[0] + F.pmod(F.hash("_metadata.file_path") + F.col("_metadata.row_index"), own[1])
+    chosen = history.where(F.col(INGESTION_DATE).isin(*files_by_day))
+    dealt = chosen.select(F.struct("*").alias("row"), task.cast("int").alias("task"))
+    return dealt.repartitionById(sum(files_by_day.values()), "task").select("row.*")

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.functions.names import quoted, storable_name, unused_name
 from tierline.lakehouse import Lakehouse
@@ -28,10 +29,15 @@ from tierline.operators.unions import labelled_union
 from tierline.plans.audit import audited
 from tierline.schemas import INGESTION_DATE, RUN_ID, SILVER
 from tierline.session import side_by_side
+from tierline.sources.keyed_tables import KeyedTable, outdate
 from tierline.sources.tables import Table
-from tierline.staging import cached, collect_at_most
+from tierline.staging import cached, in_chunks
 
-MAX_CONFIGURED_JOBS = 10_000
+CHANGES = "changes"
+
+# The run whose quarantine partition goes with the clean table, and its name before any batch run.
+_CURRENT_RUN_PROPERTY = "tierline.currentRun"
+_ONLY_INCREMENTS = "increments"
 
 # Rules that require only the identifying columns, with the reason given for each.
 POST_KEY_RULES = SplitRules(
@@ -68,6 +74,28 @@ def set_aside(table: Table, rows: DataFrame, run_id: str) -> int:
     return table.replace_partition(rows, unused_name(RUN_ID, rows.columns), run_id)
 
 
+def current_run(lake: Lakehouse, table_name: str) -> str:
+    """The id of the last run that was completed. Increments keep its quarantine up to date."""
+    table = silver_table(lake, table_name, QUARANTINE)
+    return table.exists() and table.get_property(_CURRENT_RUN_PROPERTY) or _ONLY_INCREMENTS
+
+
+def latest_rows_table(
+    lake: Lakehouse,
+    table_name: str,
+    destination: str,
+    history: StructType,
+    keys: Sequence[str],
+    run_id: str,
+) -> KeyedTable:
+    """The clean table, or the quarantine of one run, in the layout that increments change too."""
+    table = silver_table(lake, table_name, destination)
+    if destination == CLEAN:
+        return KeyedTable(table, history, keys)
+    with_reason = StructType([*history, StructField(label_names(history.names)[1], StringType())])
+    return KeyedTable(table, with_reason, keys, {unused_name(RUN_ID, with_reason.names): run_id})
+
+
 def refine(
     lake: Lakehouse,
     table_name: str,
@@ -78,36 +106,44 @@ def refine(
     as_of: date | None = None,
     target: str | None = None,
     run_id: str | None = None,
+    deleted: DataFrame | None = None,
 ) -> SplitCounts:
     """Split a bronze table into ``<table>_clean``, ``_quarantine`` and ``_duplicates``.
 
     The clean table is overwritten. The other two accumulate, with one partition per ``run_id``;
     running the same id again replaces that partition, so a retry adds nothing. The history is
-    ranked once for all three tables, and the clean table is touched only after that has succeeded.
+    ranked once for all three tables. If the clean table can't be written, it keeps its rows.
 
     key_column: the column or columns that identify a record; by default ``rules.keys``, or id.
     columns: keep only these columns.
     as_of: read no later day of the history.
     target: the name to use for the silver tables instead of ``table_name``.
+    deleted: keys to leave out of the clean table.
     """
     if key_column is not None:
         rules = replace(rules, keys=[key_column] if isinstance(key_column, str) else key_column)
-    run_id = run_id or new_run_id()
+    run_id, target = run_id or new_run_id(), target or table_name
 
     def write(destination: str) -> int:
-        table, rows = silver_table(lake, target or table_name, destination), parts.part(destination)
-        return table.overwrite(rows) if destination == CLEAN else set_aside(table, rows, run_id)
+        rows = parts.part(destination)
+        if destination == DUPLICATES:
+            log = silver_table(lake, target, DUPLICATES)
+            return set_aside(log, rows, run_id) if rules.keep_duplicates else 0
+        if destination == CLEAN and deleted is not None:
+            rows = rows.join(deleted, list(rules.keys), "anti")
+        table = latest_rows_table(lake, target, destination, history.schema, rules.keys, run_id)
+        return table.overwrite(rows)
 
     with audited(lake, SILVER, table_name) as run:
-        parts = split(_read_history(lake.bronze(table_name), columns, as_of), rules)
+        history = _read_history(lake.bronze(table_name), columns, as_of)
+        parts = split(history, rules)
+        outdate(silver_table(lake, target, CHANGES))
         with cached(parts.rows):
-            quarantined = write(QUARANTINE)
-            run.record_count, superseded = side_by_side(
-                lake.spark,
-                lambda: write(CLEAN),
-                lambda: write(DUPLICATES) if rules.keep_duplicates else 0,
-            )
-    return SplitCounts(run.record_count, quarantined, superseded)
+            writes = (partial(write, destination) for destination in DESTINATIONS)
+            counts = SplitCounts(*side_by_side(lake.spark, *writes))
+        silver_table(lake, target, QUARANTINE).set_property(_CURRENT_RUN_PROPERTY, run_id)
+        run.record_count = counts.clean
+    return counts
 
 
 def _read_history(table: Table, columns: Sequence[str] | None, as_of: date | None) -> DataFrame:
@@ -130,6 +166,14 @@ def read_split(lake: Lakehouse, table_name: str) -> DataFrame:
     return labelled_union(destination, stored)
 
 
+def read_latest(lake: Lakehouse, table_name: str) -> DataFrame:
+    """The latest row of every key as stored, with its ``destination``: clean or quarantine."""
+    clean, invalid = (silver_table(lake, table_name, name).read() for name in (CLEAN, QUARANTINE))
+    run = unused_name(RUN_ID, clean.columns)
+    current = invalid.where(F.col(run) == current_run(lake, table_name)).drop(run)
+    return labelled_union(label_names(clean.columns)[0], {CLEAN: clean, QUARANTINE: current})
+
+
 @dataclass(frozen=True)
 class SilverJob:
     """One row of a job table."""
@@ -153,10 +197,6 @@ def run_configured_jobs(lake: Lakehouse, configs: DataFrame) -> dict[SilverJob,
     enabled = configs.where("enabled").selectExpr(
         "job_id", "table_name", "coalesce(key_column, 'id')", "required_columns"
     )
-    jobs = [
-        SilverJob(job_id, name, SplitRules((key,), None if required is None else tuple(required)))
-        for job_id, name, key, required in collect_at_most(enabled, MAX_CONFIGURED_JOBS, "jobs")
-    ]
 
     def attempt(job: SilverJob) -> SplitCounts | None:
         try:
@@ -165,4 +205,11 @@ def run_configured_jobs(lake: Lakehouse, configs: DataFrame) -> dict[SilverJob,
             logger.warning("Silver job %s failed: %s", job.job_id, error)
             return None
 
-    return dict(zip(jobs, side_by_side(lake.spark, *(partial(attempt, job) for job in jobs))))
+    outcomes = {}
+    for chunk in in_chunks(enabled):
+        jobs = [
+            SilverJob(number, name, SplitRules((key,), None if needed is None else tuple(needed)))
+            for number, name, key, needed in chunk
+        ]
+        outcomes |= zip(jobs, side_by_side(lake.spark, *(partial(attempt, job) for job in jobs)))
+    return outcomes

@@ -14,11 +14,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.functions.names import quoted, unused_name
 from tierline.lakehouse import Lakehouse
-from tierline.operators.skew import HotKeys
+from tierline.operators.skew import HotKeys, fits_broadcast
 from tierline.operators.split import (
     CLEAN,
     DUPLICATES,
@@ -30,11 +29,11 @@ from tierline.operators.split import (
 )
 from tierline.operators.unions import labelled_union, union_all
 from tierline.plans.audit import audited
-from tierline.plans.silver import set_aside, silver_table
+from tierline.plans.silver import CHANGES, current_run, latest_rows_table, set_aside, silver_table
 from tierline.schemas import SILVER
 from tierline.session import side_by_side
 from tierline.sources.keyed_tables import KeyedTable, journaled
-from tierline.staging import cached
+from tierline.staging import measured
 
 
 @dataclass(frozen=True)
@@ -61,11 +60,11 @@ def merge_increment(
     required: Sequence[str] | Mapping[str, str] | None = None,
     keep_duplicates: bool = False,
 ) -> CleanChanges:
-    """Merge bronze rows into ``<table>_clean`` and ``<table>_quarantine``.
+    """Merge bronze rows into ``<table>_clean`` and the last run's part of ``<table>_quarantine``.
 
-    Together the two tables hold the latest row of every key. A quarantined row is what keeps an
+    Together the two hold the latest row of every key. A quarantined row is what keeps an
     older, valid row that arrives late from bringing its key back. Only the stored rows of the
-    increment's keys are ranked again, and only buckets in which something changes are rewritten.
+    increment's keys are ranked again, and only key ranges in which something changes are rewritten.
 
     With ``keep_duplicates``, every superseded row is appended to ``<table>_duplicates``. The audit
     row counts the rows that entered the clean table.
@@ -88,23 +87,21 @@ class _SilverMerge:
         self._rules = rules
         self._origin = unused_name("origin", increment.columns)
         self._destination, self._reason = label_names(increment.columns)
-        with_reason = StructType([*increment.schema, StructField(self._reason, StringType())])
-        clean = KeyedTable(self._table(CLEAN), increment.schema, rules.keys)
-        invalid = KeyedTable(self._table(QUARANTINE), with_reason, rules.keys, clean.bucket_count)
-        self._current = {CLEAN: clean, QUARANTINE: invalid}
+        layout = increment.schema, rules.keys, current_run(lake, table_name)
+        self._current = {
+            name: latest_rows_table(lake, table_name, name, *layout) for name in (CLEAN, QUARANTINE)
+        }
 
     def apply(self, increment_id: str, keep_duplicates: bool) -> CleanChanges:
         enters_clean = F.col(self._destination) == CLEAN
         extents = {name: table.extent(self._touches(name)) for name, table in self._current.items()}
-        # The keys are read three times, and a micro-batch would bring all its columns each time.
-        with cached(self._increment.select(*quoted(self._rules.keys))) as new_keys:
-            moves, facts = journaled(
-                self._table("changes"),
-                increment_id,
-                partial(self._find_moves, new_keys, keep_duplicates),
-                entered=F.count_if(enters_clean),
-                **extents,
-            )
+        moves, facts = journaled(
+            self._table(CHANGES),
+            increment_id,
+            partial(self._find_moves, keep_duplicates),
+            entered=F.count_if(enters_clean),
+            **extents,
+        )
         arrivals = Split(moves.drop(self._origin), self._destination, self._reason)
         touching = {name: moves.where(self._touches(name)) for name in self._current}
 
@@ -129,13 +126,14 @@ class _SilverMerge:
     def _touches(self, name: str) -> Column:
         return F.expr(f"'{name}' IN ({self._origin}, {self._destination})")
 
-    def _find_moves(self, new_keys: DataFrame, keep_duplicates: bool) -> DataFrame:
-        hot, keys = side_by_side(
-            self._spark,
-            partial(HotKeys.find, new_keys, quoted(self._rules.keys)),
-            partial(self._current[CLEAN].keys_of, new_keys),
-        )
-        stored = {name: table.read(keys.buckets) for name, table in self._current.items()}
+    def _find_moves(self, keep_duplicates: bool) -> DataFrame:
+        key = quoted(self._rules.keys)
+        new_keys = self._increment.select(*key)
+        extents = measured(new_keys, **{name: own.extent() for name, own in self._current.items()})
+        keys = self._current[CLEAN].keys_of(new_keys, extents[CLEAN])
+        fits_one_task = fits_broadcast(self._spark, keys.row_count)
+        hot = HotKeys.none(key) if fits_one_task else HotKeys.find(new_keys, key)
+        stored = {name: table.read(extents[name].ranges) for name, table in self._current.items()}
         incumbents = keys.pick(labelled_union(self._origin, stored).drop(self._reason))
         contenders = union_all([incumbents, self._increment])
         # The origin breaks the last tie, so a stored row isn't replaced by a copy of itself.

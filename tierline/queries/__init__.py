@@ -20,6 +20,7 @@ TOPICS = (
     "gold",
     "workflows",
     "streams",
+    "upkeep",
     "history",
     "quality",
     "monitoring",

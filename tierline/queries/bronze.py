@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from tierline.functions.names import quote, tagged_name
+from tierline.functions.names import quote
 from tierline.lakehouse import Lakehouse
-from tierline.operators.unions import labelled_union, no_rows
 from tierline.plans import bronze, maintenance
 from tierline.plans.bronze import BY_DAY, NoDataError
-from tierline.queries.shared import responses_to_parse
+from tierline.queries.shared import for_every_endpoint, responses_to_parse
 from tierline.queries.sql_fragments import (
     COMMENT_FIELDS,
     POST_FIELDS,
@@ -25,6 +24,7 @@ from tierline.queries.sql_fragments import (
 from tierline.reports import fetches
 from tierline.schemas import COMMENT, ID_FIELDS, POST, PROFILE, json_name
 from tierline.sources.data_folder import DataFolder
+from tierline.sources.inference import stored_field
 
 
 def _load_declared(
@@ -89,15 +89,12 @@ def ingest_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Every endpoint loaded without a schema: the stored columns, their types and their fill."""
     lake = Lakehouse.scratch(spark)
     endpoints = bronze.ingest_every_endpoint(lake, responses_to_parse(DataFolder(spark, folder)))
-    reports = {
-        endpoint.name: _stored_columns(lake.bronze(endpoint.table_name).read(), endpoint.schema)
-        for endpoint in endpoints
-        if endpoint.schema
-    }
-    if not reports:
-        described = "table_name string, column_name string, data_type string"
-        return no_rows(spark, f"{described}, table_rows bigint, filled_rows bigint")
-    return labelled_union("table_name", reports)
+    return for_every_endpoint(
+        lake,
+        [endpoint for endpoint in endpoints if endpoint.schema],
+        lambda endpoint: _stored_columns(lake.bronze(endpoint.table_name).read(), endpoint.schema),
+        "column_name string, data_type string, table_rows bigint, filled_rows bigint",
+    )
 
 
 def _stored_columns(rows: DataFrame, fields: StructType) -> DataFrame:
@@ -252,9 +249,10 @@ def widen_history(
             bronze.ingest(lake, responses, "posts", POST, keep_new_fields=True, id_fields=ids)
     posts = lake.bronze("posts").read()
 
-    def added(field: str, data_type: str) -> Column:
-        stored = (F.col(name) for name in (field, tagged_name(field)) if name in posts.columns)
-        return next(stored, F.lit(None)).try_cast(data_type).alias(field)
+    def added(field: str, type_if_absent: str) -> Column:
+        stored = stored_field(posts, field)
+        is_absent = posts.select(stored).dtypes[0][1] == "void"
+        return (stored.cast(type_if_absent) if is_absent else stored).alias(field)
 
     return posts.select(*data.posts.columns, added("category", "string"), added("likes", "bigint"))
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierline.lakehouse import Lakehouse
 from tierline.operators.skew import spread
 from tierline.operators.unions import labelled_union
+from tierline.plans.bronze import LoadedEndpoint
 from tierline.plans.gold import GoldTables
 from tierline.session import side_by_side
 from tierline.sources.data_folder import DataFolder
@@ -35,6 +38,23 @@ def for_posts_and_comments(data: DataFolder, report: Callable[[DataFrame], DataF
     return labelled_union("table_name", {"posts": posts, "comments": comments})
 
 
+def for_every_endpoint(
+    lake: Lakehouse,
+    endpoints: Sequence[LoadedEndpoint],
+    report: Callable[[LoadedEndpoint], DataFrame],
+    columns: str,
+) -> DataFrame:
+    """The same report on any number of endpoints. They meet in a table, not in one growing plan."""
+    reports = lake.config("endpoint_report")
+    reports.create(StructType.fromDDL(f"table_name string, {columns}"))
+
+    def add(endpoint: LoadedEndpoint) -> None:
+        reports.insert(report(endpoint).withColumn("table_name", F.lit(endpoint.name)))
+
+    side_by_side(lake.spark, *(partial(add, endpoint) for endpoint in endpoints))
+    return reports.read()
+
+
 def stacked(gold: GoldTables) -> DataFrame:
     """The three gold tables as ``gold_table, key_id, total``."""
     tables = {name: rows.toDF("key_id", "total") for name, rows in gold._asdict().items()}

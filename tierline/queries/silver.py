@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import astuple
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.lakehouse import Lakehouse
-from tierline.operators.split import CLEAN, DUPLICATES, QUARANTINE, SplitRules
-from tierline.operators.unions import union_all
+from tierline.operators.split import CLEAN, SplitRules
 from tierline.plans import silver
 from tierline.plans.silver_merge import merge_increment
 from tierline.queries.shared import lake_with_history
@@ -172,26 +171,14 @@ def configured_jobs(spark: SparkSession, folder: str) -> DataFrame:
     data = DataFolder(spark, folder)
     lake = lake_with_history(data, "posts", "comments", "profiles")
     outcomes = silver.run_configured_jobs(lake, data.job_configs)
-    done = [job for job, counts in outcomes.items() if counts]
-    stored = (
-        silver.read_split(lake, job.target).select(F.lit(job.job_id).alias("job_id"), "destination")
-        for job in done
-    )
-    enabled = data.job_configs.where("enabled").select("job_id", "table_name")
-    is_done = F.col("job_id").isin([job.job_id for job in done])
-    counted = {"clean_rows": CLEAN, "quarantine_rows": QUARANTINE, "duplicate_rows": DUPLICATES}
-    return (
-        union_all([enabled.withColumn("destination", F.lit("")), *stored])
-        .groupBy("job_id")
-        .agg(
-            F.max("table_name").alias("table_name"),
-            F.when(is_done, SUCCESS).otherwise(FAILED).alias("status"),
-            *(
-                F.when(is_done, F.count_if(F.col("destination") == destination)).alias(name)
-                for name, destination in counted.items()
-            ),
-        )
-    )
+    rows = [
+        (job.job_id, job.table_name, SUCCESS, *astuple(counts))
+        if counts
+        else (job.job_id, job.table_name, FAILED, None, None, None)
+        for job, counts in outcomes.items()
+    ]
+    counted = "clean_rows bigint, quarantine_rows bigint, duplicate_rows bigint"
+    return spark.createDataFrame(rows, f"job_id bigint, table_name string, status string, {counted}")
 
 
 def incremental_upsert(
@@ -200,11 +187,11 @@ def incremental_upsert(
     late_from: date = date(2025, 4, 1),
     late_until: date = date(2025, 4, 15),
 ) -> DataFrame:
-    """The clean comments, built from increments of which one comes late and is applied twice."""
-    history, lake = DataFolder(spark, folder).comments, Lakehouse.scratch(spark)
-    day = F.col("ingestion_date")
+    """The clean comments of a batch run, after increments of which one is late and comes twice."""
+    lake = lake_with_history(DataFolder(spark, folder), "comments")
+    silver.refine(lake, "comments", as_of=late_from - timedelta(1))
+    history, day = lake.bronze("comments").read(), F.col("ingestion_date")
     increments = {
-        "initial": day < late_from,
         "recent": day > late_until,
         "late": day.between(late_from, late_until),
         "late-again": day.between(late_from, late_until),

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.lakehouse import Lakehouse
 from tierline.operators.split import DUPLICATES
 from tierline.operators.unions import labelled_union
+from tierline.plans.bronze import BY_DAY
 from tierline.plans.gold import COMMENTS_PER_POST, read_counts, read_gold
 from tierline.plans.silver import read_split
+from tierline.plans.workflow import rebuild
 from tierline.queries.sql_fragments import (
     COMMENT_FIELDS,
     SILVER_TABLES,
@@ -19,14 +22,12 @@ from tierline.queries.sql_fragments import (
     records_sql,
     silver_sql,
 )
-from tierline.schemas import ID_FIELDS, INGESTION_COLUMNS, POST
+from tierline.schemas import ID_FIELDS, INGESTION_COLUMNS, LINEAGE_COLUMNS, POST
 from tierline.sources.data_folder import DataFolder
-from tierline.sources.responses import LINEAGE_COLUMNS
+from tierline.staging import materialize
 from tierline.streaming import layers, monitors
-from tierline.streaming.replay import replay
-
-# A row can be late only against earlier batches, so more deliveries find more of them.
-LATE_ROW_DELIVERIES = 5
+from tierline.streaming.lateness import DailyCounts
+from tierline.streaming.replay import Replay, replay
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,15 +87,64 @@ def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and comments received per author, kept current from two streams."""
     data, lake = DataFolder(spark, folder), Lakehouse.scratch(spark)
     replay(partial(layers.keep_gold_current, lake), data.posts, data.comments)
+    return _totals_per_user(lake)
+
+
+def _totals_per_user(lake: Lakehouse) -> DataFrame:
     gold = read_gold(lake)
     return gold.user_activity.join(gold.user_engagement, "userid", "left").fillna(0)
 
 
-USER_ENGAGEMENT_SQL = f"""
-    WITH {SILVER_TABLES}
+_TOTALS_PER_USER = """
     SELECT p.userid, count(DISTINCT p.id) AS total_posts, count(c.id) AS comments_received
     FROM posts p LEFT JOIN comments c ON c.postid = p.id GROUP BY 1"""
 
+USER_ENGAGEMENT_SQL = f"WITH {SILVER_TABLES} {_TOTALS_PER_USER}"
+
+
+def handover(
+    spark: SparkSession,
+    folder: str,
+    skipped_from: date = date(2025, 3, 21),
+    streamed_from: date = date(2025, 4, 1),
+    resumed_from: date = date(2025, 4, 16),
+) -> DataFrame:
+    """Gold after each of four turns on the same tables: batch, stream, backfill, stream again."""
+    data, lake = DataFolder(spark, folder), Lakehouse.scratch(spark)
+    stream = Replay(spark, partial(layers.keep_gold_current, lake, land=True))
+
+    def by_batch(days: Column) -> DataFrame:
+        lake.bronze("posts").append(data.posts.where(days), BY_DAY)
+        lake.bronze("comments").append(data.comments.where(days), BY_DAY)
+        rebuild(lake)
+        return materialize(_totals_per_user(lake))
+
+    def by_stream(days: Column) -> DataFrame:
+        stream.feed(data.posts.where(days), data.comments.where(days), deliveries=2)
+        return materialize(_totals_per_user(lake))
+
+    day = F.col("ingestion_date")
+    phases = {
+        1: by_batch(day < skipped_from),
+        2: by_stream((day >= streamed_from) & (day < resumed_from)),
+        3: by_batch((day >= skipped_from) & (day < streamed_from)),
+        4: by_stream(day >= resumed_from),
+    }
+    return labelled_union("phase", phases)
+
+
+def _phase_sql(phase: int, delivered: str) -> str:
+    tables = (f"(FROM bronze_{name} WHERE {delivered})" for name in ("posts", "comments"))
+    return f"SELECT {phase} AS phase, * FROM (WITH {silver_sql(*tables)} {_TOTALS_PER_USER})"
+
+
+HANDOVER_SQL = f"""
+    {_phase_sql(1, "ingestion_date < '2025-03-21'")}
+    UNION ALL {_phase_sql(2, """ingestion_date < '2025-03-21'
+                                OR ingestion_date BETWEEN '2025-04-01' AND '2025-04-15'""")}
+    UNION ALL {_phase_sql(3, "ingestion_date < '2025-04-16'")}
+    UNION ALL {_phase_sql(4, "true")}"""
+
 
 def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Comments per post, kept current through all three layers as JSON lines land."""
@@ -148,11 +198,13 @@ FAILURE_BURSTS_SQL = """
     GROUP BY layer, table_name, burst HAVING count(*) >= 3"""
 
 
-def late_row_routing(spark: SparkSession, folder: str) -> DataFrame:
+def late_row_routing(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """Per day: the comment rows counted in time, those diverted as late, and whether it is final.
 
-    Rows arrive in the order in which they are stored.
+    Rows arrive in the order in which they are stored. The number of deliveries changes nothing.
     """
-    counts = monitors.DailyCounts(Lakehouse.scratch(spark), "comments")
-    replay(counts.start, DataFolder(spark, folder).comments, deliveries=LATE_ROW_DELIVERIES)
+    counts = DailyCounts(Lakehouse.scratch(spark), "comments")
+    stored_at = F.struct("_metadata.file_path", "_metadata.row_index")
+    comments = DataFolder(spark, folder).comments.withColumn("stored_at", stored_at)
+    replay(partial(counts.start, arrival="stored_at"), comments, deliveries=deliveries)
     return counts.summary()

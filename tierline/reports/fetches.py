@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from tierline.functions.times import utc_date
 from tierline.functions.variants import json_kind
-from tierline.operators.timeline import Timeline, nearest
+from tierline.operators.timeline import Timeline, ahead, nearest
+from tierline.schemas import ID_FIELDS
 from tierline.sources.json_text import with_json
 from tierline.sources.responses import answer, diagnose, with_untyped_records
 
@@ -55,6 +56,34 @@ def pages_to_refetch(responses: DataFrame) -> DataFrame:
     )
 
 
+def vanished_records(responses: DataFrame) -> DataFrame:
+    """The ids that some response held, but that the last loaded response of no page does.
+
+    Each has the ``url`` and time of its last sighting, and is ``deleted_at`` that page's next load.
+    A fetch that fails deletes nothing, and an id that came back or moved to another page stays.
+    """
+    page, order = ["table_name", "url"], ["fetched_at", "response_id"]
+    ids = F.expr("array_distinct(transform(records, record -> bigint(record['id']))) AS ids")
+    loaded = with_untyped_records(responses, ID_FIELDS).select(*page, *order, ids)
+    next_load = ahead(nearest(F.col("fetched_at")))
+    sighting = F.struct(*order, "url", "next_load")
+    return (
+        Timeline(responses, page, order)
+        .scan(loaded, next_load=next_load)
+        .withColumn("id", F.explode(F.array_compact("ids")))
+        .groupBy("table_name", "id")
+        .agg(F.max(sighting).alias("last"), F.every(F.isnotnull("next_load")).alias("is_gone"))
+        .where("is_gone")
+        .selectExpr(
+            "table_name",
+            "id",
+            "last.url",
+            "last.fetched_at AS last_seen_at",
+            "last.next_load AS deleted_at",
+        )
+    )
+
+
 def schema_drift(responses: DataFrame) -> DataFrame:
     """When each field of each endpoint was seen with each JSON kind, and if it came or went."""
     same_table = Window.partitionBy("table_name")

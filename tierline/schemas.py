@@ -21,6 +21,9 @@ INGESTION_TIME = "ingestion_time"
 INGESTION_DATE = "ingestion_date"
 INGESTION_COLUMNS = (INGESTION_TIME, INGESTION_DATE)
 
+# The response that brought a record, and the record's position in it.
+LINEAGE_COLUMNS = ("response_id", "record_no")
+
 # Tables that accumulate have one partition per run, so that a replay can replace its own rows.
 RUN_ID = "run_id"
 
@@ -60,6 +63,11 @@ def source_columns(columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name not in INGESTION_COLUMNS]
 
 
+def lineage_among(columns: Sequence[str]) -> tuple[str, ...]:
+    """The lineage columns, if a table has them."""
+    return LINEAGE_COLUMNS if set(LINEAGE_COLUMNS) <= set(columns) else ()
+
+
 def content_columns(columns: Sequence[str], key: str) -> list[str]:
     """The columns in which two versions of a record can differ."""
     return [name for name in source_columns(columns) if name != key]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,15 +19,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default type, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # As with declared fields, the last of two equal names in a JSON object counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording where each column expression was written takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An incremental job runs more plans per batch than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+_PREFERRED: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -42,17 +42,25 @@ def build_session(
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings for a moment, except those on which the session has made its own choice.
 
-    This is for the ones that Spark reads once, when a stream is started or a frame is cached.
+    This is for the ones that Spark reads once, when a frame is cached or a write begins. A setting
+    that several threads prefer stays until the last of them is done.
     """
     with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
+        own = [
+            name for name in settings if _PREFERRED[spark, name] or not spark.conf.get(name, None)
+        ]
+        for name in own:
+            _PREFERRED[spark, name] += 1
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for name in own:
+                _PREFERRED[spark, name] -= 1
+                if not _PREFERRED[spark, name]:
+                    del _PREFERRED[spark, name]
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,9 +1,11 @@
-"""Strict JSON parsing inside the JVM, with one parse per text."""
+"""Strict JSON parsing inside the JVM, with one parse for nearly every text."""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from tierline.functions.names import unused_name
 from tierline.functions.variants import typed_or_null
 from tierline.schemas import is_lenient, json_name
 
@@ -31,6 +34,11 @@ _STRICT = {
 # No text can know this name, so none can close the envelope early.
 _SEAL = secrets.token_hex(6)
 
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+_SEALED_NUMBER = rf'"?<{_SEAL}:([^>]*)>"?'
+# How the JSON text of a number, or of anything that can hold one, begins.
+_OPENINGS = list('0123456789-[{"')
+
 
 def with_json(
     rows: DataFrame, name: str, text: Column, data_type: DataType, renamed: DataType | None = None
@@ -42,6 +50,9 @@ def with_json(
 
     ``renamed`` is the same type with other field names, for names that differ only in case.
     """
+    if "variant" in data_type.simpleString():
+        # As with declared fields, the last of two equal names in a JSON object counts.
+        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def envelope(content: DataType) -> StructType:
         parts = MapType(StringType(), ArrayType(content))
@@ -61,6 +72,80 @@ def with_json(
     return once.withColumn(name, F.expr(content_if_intact))
 
 
+def with_exact_json(
+    rows: DataFrame, name: str, text: Column, data_type: DataType, renamed: DataType
+) -> DataFrame:
+    """``with_json``, where numbers in text fields keep the digits that they were written with.
+
+    Spark passes them through a double. So the few texts that may have one are parsed again, with
+    every number disguised as a string.
+    """
+    parsed = with_json(rows, name, text, data_type, renamed)
+    if not _has_text(renamed):
+        return parsed
+    spelled = unused_name("spelled", parsed.columns)
+    disguised = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"<{_SEAL}:$2>"')
+    if_needed = F.when(_may_hold_number(F.col(name), renamed), disguised)
+    as_text = (_reshaped(own, lambda _: StringType()) for own in (data_type, renamed))
+    exact = _respelled(F.col(name), F.col(spelled), renamed)
+    chosen = F.when(F.isnull(spelled), F.col(name)).otherwise(exact)
+    return with_json(parsed, spelled, if_needed, *as_text).withColumn(name, chosen).drop(spelled)
+
+
+def _has_text(data_type: DataType) -> bool:
+    return "string" in data_type.simpleString()
+
+
+def _may_hold_number(value: Column, data_type: DataType) -> Column:
+    match data_type:
+        case StringType():
+            return F.substring(value, 1, 1).isin(_OPENINGS)
+        case ArrayType():
+            return F.exists(value, lambda item: _may_hold_number(item, data_type.elementType))
+        case MapType():
+            return _may_hold_number(F.map_values(value), ArrayType(data_type.valueType))
+        case StructType():
+            texts = (own for own in data_type if _has_text(own.dataType))
+            inner = (_may_hold_number(value[own.name], own.dataType) for own in texts)
+            return reduce(or_, inner, F.lit(False))
+    return F.lit(False)
+
+
+def _respelled(value: Column, spelled: Column, data_type: DataType) -> Column:
+    """The value with the texts of its twin, whose numbers are taken out of their disguise."""
+    match data_type:
+        case StringType():
+            return F.regexp_replace(spelled, _SEALED_NUMBER, "$1")
+        case ArrayType(elementType=inner) if _has_text(inner):
+            return F.zip_with(value, spelled, lambda item, twin: _respelled(item, twin, inner))
+        case MapType(valueType=StringType()):
+            return F.transform_values(spelled, lambda _, twin: _respelled(twin, twin, StringType()))
+        case StructType() if _has_text(data_type):
+            members = (
+                _respelled(value[own.name], spelled[own.name], own.dataType).alias(own.name)
+                for own in data_type
+            )
+            return F.when(value.isNotNull(), F.struct(*members))
+    return value
+
+
+def _reshaped(
+    data_type: DataType,
+    leaf: Callable[[DataType], DataType] = lambda same: same,
+    name: Callable[[StructField], str] = lambda field: field.name,
+) -> DataType:
+    """A type of the same shape, with other plain types or other field names."""
+    match data_type:
+        case ArrayType():
+            return ArrayType(_reshaped(data_type.elementType, leaf, name))
+        case MapType():
+            return MapType(data_type.keyType, _reshaped(data_type.valueType, leaf, name))
+        case StructType():
+            inner = ((name(own), _reshaped(own.dataType, leaf, name)) for own in data_type)
+            return StructType([StructField(*own) for own in inner])
+    return leaf(data_type)
+
+
 class RecordFormat:
     """How JSON objects become the columns of ``schema``.
 
@@ -75,7 +160,9 @@ class RecordFormat:
         }
         types |= {name: LongType() for name in id_fields if name not in types}
         self._member = {name: f"field_{index}" for index, name in enumerate(types)}
-        self.as_written = StructType([StructField(name, kind) for name, kind in types.items()])
+        self.as_written = StructType(
+            [StructField(name, _reshaped(kind, name=json_name)) for name, kind in types.items()]
+        )
         self.as_parsed = StructType(
             [StructField(self._member[name], kind) for name, kind in types.items()]
         )

@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil, isqrt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
-from tierline.functions.names import quoted
+from tierline.functions.names import column, quoted
+from tierline.functions.rows import sortable
 from tierline.operators.skew import fits_broadcast
 from tierline.operators.unions import union_all
-from tierline.session import shuffle_partitions
-from tierline.sources.tables import Table, clustered
-
-KEY_BUCKET = "key_bucket"
-
-_RUN_LENGTH_PER_BUCKET = 8_192
-_BUCKETS_PROPERTY = "tierline.buckets"
+from tierline.sources.tables import KEY_RANGE, Table, clustered
+from tierline.sources.widening import SchemaConflictError
+from tierline.staging import measured
+
+# A table of n rows aims at ranges of 16 * sqrt(n): 4,000 rows of 60,000, or 16 million of a trillion.
+MIN_RANGE_ROWS = 1_024
+_RANGE_ROWS_PER_ROOT = 16
+# One write cuts a range into at most so many. Those that are still too big are cut when they change.
+_MAX_CUTS = 1_024
+
+_LOWEST = -(1 << 63)
+_INSERTS_PER_TASK = 100_000
+_LAYOUT_PROPERTY = "tierline.orderedBy"
 _INCREMENT_PROPERTY = "tierline.increment"
 
 
 @dataclass(frozen=True)
 class KeySet:
-    """Rows of key columns, with the buckets they fall into and their number. Null matches null."""
+    """Rows of key columns, with the ranges they fall into and their number. Null matches null."""
 
     rows: DataFrame
-    buckets: Collection[int]
+    ranges: Collection[int]
     row_count: int
 
     @property
@@ -52,82 +61,145 @@ class KeySet:
 
 
 class KeyedTable:
-    """A table partitioned by key bucket.
+    """A table whose partitions are ranges of an integer key, or of the hash of any other keys.
 
-    A change reads and rewrites only the buckets of its keys. If the key set is small, no stored row
-    is shuffled; otherwise both sides are.
+    A partition is named after the lowest value that it takes, and is cut up when it has grown too
+    big. A change reads and rewrites only the ranges of its keys; sources hand out ids in rising
+    order, so new and recent records lie in few. If the key set is small, no stored row is shuffled.
 
-    A table keeps the ``bucket_count`` that it was created with. The default is the number of
-    shuffle partitions, which follows the size of the cluster.
+    within: values of outer partition columns. The rest of the table is then left alone.
     """
 
     def __init__(
-        self, table: Table, schema: StructType, keys: Sequence[str], bucket_count: int | None = None
+        self,
+        table: Table,
+        schema: StructType,
+        keys: Sequence[str],
+        within: Mapping[str, str] | None = None,
     ):
-        bucket_field = StructField(KEY_BUCKET, IntegerType())
-        table.accommodate(StructType([*schema, bucket_field]), [KEY_BUCKET])
-        stored_count = table.get_property(_BUCKETS_PROPERTY)
-        self.bucket_count = int(stored_count or bucket_count or shuffle_partitions(table.spark))
-        self._is_new = stored_count is None
-        if self._is_new:
-            table.set_property(_BUCKETS_PROPERTY, str(self.bucket_count))
-        self._bucket = _bucket([schema[key] for key in keys], self.bucket_count)
-        self._keys = quoted(keys)
-        self._table = table
+        self._table, self._keys, self._within = table, quoted(keys), dict(within or {})
+        self._place = _place([schema[key] for key in keys])
+        self._layout = [*self._within, KEY_RANGE]
+        outer = (StructField(name, StringType()) for name in self._within)
+        declared = StructType([*schema, *outer, StructField(KEY_RANGE, LongType())])
+        self._stored_ranges = [] if table.accommodate(declared, self._layout) else self._ranges()
 
     def extent(self, among: Column | None = None) -> Column:
-        """An aggregate over rows with this table's keys: their ``buckets`` and ``row_count``."""
-        bucket = self._bucket if among is None else F.when(among, self._bucket)
-        return F.struct(F.collect_set(bucket).alias("buckets"), F.count(bucket).alias("row_count"))
+        """An aggregate over rows with this table's keys: their ``ranges`` and ``row_count``."""
+        if self._stored_ranges and self._table.get_property(_LAYOUT_PROPERTY) != self._ordered_by:
+            raise SchemaConflictError(f"{self._table} was not written by the key {self._ordered_by}")
+        own = self._range_among(self._stored_ranges)
+        own = own if among is None else F.when(among, own)
+        return F.struct(F.collect_set(own).alias("ranges"), F.count(own).alias("row_count"))
 
     def keys_of(self, rows: DataFrame, extent: Row | None = None) -> KeySet:
         """The keys of the rows. Passing their ``extent``, if it is known, saves a job."""
-        if extent is None:
-            ((extent,),) = rows.select(self.extent()).collect()
-        return KeySet(rows.select(*self._keys), extent.buckets, extent.row_count)
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The stored rows of the given buckets, or of all."""
-        stored = self._table.read().limit(0) if self._is_new else self._table.read()
-        if buckets is not None:
-            stored = stored.where(F.col(KEY_BUCKET).isin(*buckets))
-        return stored.drop(KEY_BUCKET)
+        keys = rows.select(*self._keys)
+        extent = extent or measured(keys, extent=self.extent())["extent"]
+        return KeySet(keys, extent.ranges, extent.row_count)
+
+    def read(self, ranges: Collection[int] | None = None) -> DataFrame:
+        """The stored rows of the given ranges, or of all."""
+        stored = self._table.read(with_key_range=True)
+        for name, value in self._within.items():
+            stored = stored.where(column(name) == value)
+        wanted = set(self._stored_ranges if ranges is None else ranges) & set(self._stored_ranges)
+        in_ranges = f"{KEY_RANGE} IN ({', '.join(map(str, wanted))})" if wanted else "false"
+        return stored.where(in_ranges).drop(*self._layout)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their key with one of ``rows``."""
         keys = self.keys_of(rows)
-        return keys.pick(self.read(keys.buckets))
+        return keys.pick(self.read(keys.ranges))
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace all rows, and count the new ones. Their keys are read twice, so cache them."""
+        return self._write_in_even_ranges(rows, self._stored_ranges)
 
     def replace(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the stored rows of ``keys`` and insert ``rows``, whose keys must be among them.
 
         Repeating this changes nothing.
         """
-        if not keys.buckets:
+        if not keys.ranges:
+            return
+        kept = keys.remove(self.read(keys.ranges))
+        room = 2 * len(keys.ranges) * self._usual_range_rows
+        if keys.row_count > room:
+            self._write_in_even_ranges(union_all([kept, rows]), keys.ranges)
             return
-        kept = keys.remove(self.read(keys.buckets)).withColumn(KEY_BUCKET, self._bucket)
-        inserted = rows.withColumn(KEY_BUCKET, self._bucket)
         if keys.is_small:
-            merged = union_all([kept, clustered(inserted, KEY_BUCKET)])
-        else:
-            merged = clustered(union_all([kept, inserted]), KEY_BUCKET)
-        self._is_new = False
-        self._table.replace_partitions(merged, KEY_BUCKET, keys.buckets)
-
+            rows = rows.coalesce(ceil(keys.row_count / _INSERTS_PER_TASK))
+        merged = union_all([kept, rows])
+        if self._write(merged, keys.ranges, cuts=(), shuffle=not keys.is_small) > room:
+            self._write_in_even_ranges(self.read(keys.ranges), keys.ranges)
 
-def _bucket(keys: Sequence[StructField], bucket_count: int) -> Column:
-    """Integer ids fill the buckets in turn, one run of consecutive ids each; other keys are hashed.
+    @property
+    def _ordered_by(self) -> str:
+        return ", ".join(self._keys).lower()
 
-    Sources hand out ids in rising order, so new and recent records then lie in few buckets. Runs
-    grow with the number of buckets: 8 buckets hold half a million ids before any gets a second
-    run, and 8,000 hold half a trillion.
-    """
-    names = quoted(key.name for key in keys)
+    @property
+    def _usual_range_rows(self) -> int:
+        """The size at which a table has as many ranges as this one."""
+        return max(MIN_RANGE_ROWS, _RANGE_ROWS_PER_ROOT**2 * len(self._stored_ranges))
+
+    def _ranges(self) -> list[int]:
+        outer = tuple(self._within.values())
+        return sorted(int(own[-1]) for own in self._table.partitions() if own[:-1] == outer)
+
+    def _range_among(self, bounds: Collection[int]) -> Column:
+        """The greatest bound that isn't above a row's place, by binary search."""
+        bounds = sorted({_LOWEST, *bounds})
+        if len(bounds) == 1:
+            return F.lit(_LOWEST)
+        listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
+        steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(listed, found + step) <= self._place, found + step).otherwise(found)
+
+        return F.get(listed, F.aggregate(steps, F.lit(0), advance))
+
+    def _write_in_even_ranges(self, rows: DataFrame, stale: Collection[int]) -> int:
+        fractions = F.expr(f"array({', '.join(f'{n / _MAX_CUTS}D' for n in range(_MAX_CUTS))})")
+        by_range = rows.groupBy(self._range_among(self._stored_ranges).alias("lowest"))
+        census = by_range.agg(
+            F.count("*").alias("size"), F.percentile_approx(self._place, fractions).alias("places")
+        )
+        if_too_big = F.when(F.col("size") > 2 * self._usual_range_rows, F.col("places"))
+        census = census.withColumn("places", if_too_big).collect()
+
+        untouched = len(set(self._stored_ranges) - set(stale)) * self._usual_range_rows
+        table_rows = untouched + sum(size for _, size, _ in census)
+        range_rows = max(MIN_RANGE_ROWS, _RANGE_ROWS_PER_ROOT * isqrt(table_rows))
+        bounds, cuts = [_LOWEST, *self._stored_ranges], set()
+        for lowest, size, places in census:
+            parts = min(size // range_rows, _MAX_CUTS) if places else 1
+            chosen = (places[_MAX_CUTS * part // parts] for part in range(1, parts))
+            # Percentiles are rounded like doubles, which must not cut into another range.
+            cuts |= {cut for cut in chosen if bounds[bisect_right(bounds, cut) - 1] == lowest}
+        return self._write(rows, stale, cuts, shuffle=len(census) + len(cuts) > 1)
+
+    def _write(
+        self, rows: DataFrame, stale: Collection[int], cuts: Collection[int], shuffle: bool
+    ) -> int:
+        placed = rows.withColumn(KEY_RANGE, self._range_among([*self._stored_ranges, *cuts]))
+        placed = clustered(placed, KEY_RANGE) if shuffle else placed
+        placed = placed.withColumns({name: F.lit(value) for name, value in self._within.items()})
+        stored = set(stale) & set(self._stored_ranges)
+        count = self._table.rewrite(
+            placed, self._layout, [(*self._within.values(), str(lowest)) for lowest in stored]
+        )
+        if stored == set(self._stored_ranges):
+            self._table.set_property(_LAYOUT_PROPERTY, self._ordered_by)
+        self._stored_ranges = self._ranges()
+        return count
+
+
+def _place(keys: Sequence[StructField]) -> Column:
     if len(keys) == 1 and isinstance(keys[0].dataType, IntegralType):
-        place = F.expr(f"coalesce({names[0]}, 0) div {_RUN_LENGTH_PER_BUCKET * bucket_count}")
-    else:
-        place = F.hash(*names)
-    return F.pmod(place, bucket_count).cast("int")
+        return F.coalesce(column(keys[0].name).cast("long"), F.lit(_LOWEST))
+    return F.xxhash64(*map(sortable, keys))
 
 
 def journaled(
@@ -139,13 +211,16 @@ def journaled(
     can't be computed again, so a retry with the same id reads them from the journal instead. The
     journal holds the most recent increment only.
     """
-    aggregates = [fact.alias(name) for name, fact in facts.items()]
-    if journal.exists():
-        if journal.get_property(_INCREMENT_PROPERTY) == increment_id:
-            changes = journal.read()
-            return changes, changes.select(*aggregates).first().asDict()
-        journal.set_property(_INCREMENT_PROPERTY, "")
-    observation = Observation()
-    journal.overwrite(compute().observe(observation, *aggregates))
+    if journal.exists() and journal.get_property(_INCREMENT_PROPERTY) == increment_id:
+        return journal.read(), measured(journal.read(), **facts)
+    outdate(journal)
+    observation, aggregates = Observation(), (fact.alias(name) for name, fact in facts.items())
+    journal.overwrite_scratch(compute().observe(observation, *aggregates))
     journal.set_property(_INCREMENT_PROPERTY, increment_id)
     return journal.read(), observation.get
+
+
+def outdate(journal: Table) -> None:
+    """Keep a journal from being replayed, because its tables are about to be changed otherwise."""
+    if journal.exists():
+        journal.set_property(_INCREMENT_PROPERTY, "")

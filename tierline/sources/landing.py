@@ -8,20 +8,25 @@ from pyspark.sql.types import StructType
 
 from tierline.functions.text import is_blank
 from tierline.schemas import INGESTION_COLUMNS
-from tierline.sources.json_text import RecordFormat, with_json
+from tierline.sources.json_text import RecordFormat, with_exact_json
 from tierline.sources.responses import ingestion_stamps
 
 CORRUPT_RECORD = "corrupt_record"
 
+# Jobs cache a batch, so a backlog must not become one.
+BYTES_PER_BATCH = 16 << 30
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``raw_line`` of every line of every file below the folder. Big files are split."""
     return spark.read.text(folder, recursiveFileLookup=True).toDF("raw_line")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """A stream of ``landed_at, raw_line`` from the files that keep arriving below the folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
     lines = reader.text(folder, recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_modification_time AS landed_at", "value AS raw_line")
 
@@ -33,7 +38,7 @@ def parse_lines(lines: DataFrame, schema: StructType, clock: Column) -> DataFram
     """
     record, line = RecordFormat(schema), F.col("raw_line")
     filled = lines.where(~is_blank(line))
-    return with_json(filled, "record", line, record.as_written, record.as_parsed).select(
+    return with_exact_json(filled, "record", line, record.as_written, record.as_parsed).select(
         *record.columns("record"),
         *ingestion_stamps(clock),
         F.when(F.isnull("record"), line).alias(CORRUPT_RECORD),

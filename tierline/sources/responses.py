@@ -13,14 +13,12 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType, VariantType
 
 from tierline.functions.times import utc_date
-from tierline.functions.variants import is_integer_or_null
-from tierline.schemas import ID_FIELDS, INGESTION_DATE, INGESTION_TIME
-from tierline.sources.json_text import RecordFormat, with_json
-
-LINEAGE_COLUMNS = ("response_id", "record_no")
+from tierline.functions.variants import fits
+from tierline.schemas import ID_FIELDS, INGESTION_DATE, INGESTION_TIME, json_name
+from tierline.sources.json_text import RecordFormat, with_exact_json, with_json
 
 _GAP = r"[ \t\r\n]*+"
 _EMPTY_JSON = rf"\A{_GAP}(null|\[{_GAP}\]|\{{{_GAP}\}}){_GAP}\z"
@@ -40,6 +38,13 @@ def for_table(responses: DataFrame, table_name: str) -> DataFrame:
     return responses.where(F.col("table_name") == table_name)
 
 
+def from_urls(responses: DataFrame, table_name: str, urls: Sequence[str]) -> DataFrame:
+    """Stored responses for a table: those whose URL, before any ``?``, ends like one of these."""
+    address = F.substring_index("url", "?", 1)
+    is_wanted = F.exists(F.lit(list(urls)), lambda ending: F.endswith(address, ending))
+    return responses.where(is_wanted).withColumn("table_name", F.lit(table_name))
+
+
 class ParsedResponses:
     """Responses parsed under a schema. Cache ``rows`` to get records and verdicts from one parse.
 
@@ -50,7 +55,7 @@ class ParsedResponses:
         self._format = RecordFormat(schema, id_fields)
         types = ArrayType(self._format.as_written), ArrayType(self._format.as_parsed)
         if_rejected = F.when(_holds_records("records"), None).otherwise(answer())
-        parsed = with_json(responses, "records", answer(), *types)
+        parsed = with_exact_json(responses, "records", answer(), *types)
         self.rows = parsed.withColumn("rejected", if_rejected).drop("payload")
 
     def records(self, lineage: bool = False) -> DataFrame:
@@ -103,12 +108,24 @@ def with_untyped_records(responses: DataFrame, id_fields: Sequence[str] = ()) ->
     """The responses that load, with ``records``: one map from field name to VARIANT per object."""
 
     def ids_fit(record: Column) -> Column:
-        return reduce(and_, (is_integer_or_null(record[name]) for name in id_fields))
+        return reduce(and_, (fits(record[name], LongType()) for name in id_fields))
 
-    untyped = ArrayType(MapType(StringType(), VariantType()))
-    loading = with_json(responses, "records", answer(), untyped).where(_holds_records("records"))
+    parsed = with_json(responses, "records", answer(), ArrayType(VariantType()))
+    as_maps = "transform(records, record -> try_cast(record AS map<string, variant>))"
+    # As in the parse itself, a generator keeps the filters from repeating this work.
+    objects = parsed.withColumn("records", F.explode(F.array(F.expr(as_maps))))
+    loading = objects.where(_holds_records("records"))
     return loading.where(F.forall("records", ids_fit)) if id_fields else loading
 
 
+def with_fitting_records(responses: DataFrame, expected: StructType) -> DataFrame:
+    """The responses that load and in which no expected field, at any depth, is of another kind."""
+
+    def is_right(record: Column) -> Column:
+        return reduce(and_, (fits(record[json_name(own)], own.dataType) for own in expected))
+
+    return with_untyped_records(responses).where(F.forall("records", is_right)).drop("records")
+
+
 def _holds_records(array: str) -> Column:
     return F.expr(f"size({array}) > 0 AND forall({array}, record -> record IS NOT NULL)")

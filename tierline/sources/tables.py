@@ -1,24 +1,33 @@
-"""Catalog tables that are created on first use and widen when rows bring new columns."""
+"""Catalog tables that are created on first use and widen when rows bring new fields."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile, takewhile
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierline.functions.names import column, quote, quoted
+from tierline.functions.names import column, quote, quoted, tagged_name
+from tierline.locations import Location
 from tierline.operators.unions import no_rows
+from tierline.sources.widening import SchemaConflictError, widened
 
 FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
+# The partition column of tables that are changed by key. It is no part of their rows.
+KEY_RANGE = "tierline_key_range"
 
-class SchemaConflictError(ValueError):
-    """A write doesn't fit the columns or the layout of the stored table."""
+# The values of a partition's columns, as text.
+Partition = tuple[str, ...]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -26,11 +35,18 @@ def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *quoted(partition_by)) if partition_by else rows
 
 
+def partition_of(partition_by: Sequence[str]) -> Column:
+    """The ``Partition`` of a row."""
+    values = (f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in quoted(partition_by))
+    return F.expr(f"array({', '.join(values)})")
+
+
 @dataclass(frozen=True)
 class Table:
     """One table. Every write matches columns by name and returns the number of rows written.
 
-    The number is observed during the write, so it costs no second pass.
+    The number is observed during the write, so it costs no second pass. A write that fails in a
+    task leaves the rows as they were, unless its method says otherwise.
     """
 
     spark: SparkSession
@@ -45,8 +61,9 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(str(self))
 
-    def read(self) -> DataFrame:
-        return self.spark.table(str(self))
+    def read(self, with_key_range: bool = False) -> DataFrame:
+        stored = self.spark.table(str(self))
+        return stored if with_key_range else stored.drop(KEY_RANGE)
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table if it is absent. An existing table keeps its rows."""
@@ -57,72 +74,122 @@ class Table:
         """Register existing Parquet data as this table, without copying it."""
         self._create(schema, "USING parquet LOCATION :path", path=path)
 
-    def accommodate(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create the table or add the columns it lacks. Stored files are left as they are."""
+    def accommodate(self, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
+        """Create the table, and say so, or add the fields it lacks. No stored file is rewritten."""
         if not self.exists():
             self.create(schema, partition_by)
-            return
-        if partition_by and self._partition_columns() != list(partition_by):
+            return True
+        layout = self.partition_columns()
+        if layout != list(partition_by or (name for name in layout if name in schema.names)):
             raise SchemaConflictError(f"{self} is not partitioned by just {list(partition_by)}")
-        stored = {field.name.lower(): field.dataType.simpleString() for field in self.read().schema}
-        for field in schema:
-            incoming = field.dataType.simpleString()
-            if stored.get(field.name.lower(), incoming) != incoming:
-                raise SchemaConflictError(
-                    f"Refusing to change the type of column {field.name!r} of {self} "
-                    f"from {stored[field.name.lower()]} to {incoming}"
-                )
-        added = StructType([field for field in schema if field.name.lower() not in stored])
-        if added:
-            self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({added.toNullable().toDDL()})")
-
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        stored = self.read(with_key_range=True).schema
+        wider = widened(stored, schema, str(self))
+        if wider[: len(stored)].simpleString() != stored.simpleString():
+            self._redeclare(StructType([field for field in wider if field.name not in layout]))
+        elif added := wider[len(stored) :]:
+            self.spark.sql(f"ALTER TABLE {self} ADD COLUMNS ({added.toDDL()})")
+        return False
+
+    def append(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), load_id: str | None = None
+    ) -> int:
+        """Add rows. A ``load_id`` adds them only once, however often it is run or interrupted.
+
+        Appends with different ids, or to a table without partitions, may come from several
+        applications at once.
+        """
         self.accommodate(rows.schema, partition_by)
-        return self.insert(clustered(rows, *partition_by))
-
-    def insert(self, rows: DataFrame) -> int:
-        """Append rows, as they lie, to a table that already has their columns."""
-        return self._insert(f"INTO {self}", rows)
-
-    def insert_values(self, values: Mapping[str, Any]) -> None:
-        """Append one row to a table that already has its columns, whose names are plain."""
-        names, markers = ", ".join(values), ", ".join(f":{name}" for name in values)
-        self.spark.sql(f"INSERT INTO {self} ({names}) VALUES ({markers})", dict(values))
+        return self.insert(clustered(rows, *partition_by), load_id)
+
+    def insert(self, rows: DataFrame, load_id: str | None = None) -> int:
+        """``append`` rows, as they lie, to a table that already has their columns."""
+        if load_id is not None:
+            return self._insert_once(rows, load_id)
+        if not self._is_plain_files or self.partition_columns():
+            return self._insert(f"INTO {self}", rows)
+        # Spark's own appends to one folder share, and clean up, one staging folder in it.
+        home = self._location()
+        draft = home / f"_draft-{uuid.uuid4().hex}"
+        try:
+            count = self._write_files(rows, draft)
+            draft.merge_into(home)
+        finally:
+            draft.discard()
+        self._refresh()
+        return count
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        self.accommodate(rows.schema, partition_by)
-        return self._insert(self._overwriting("static"), clustered(rows, *partition_by))
+        if self.accommodate(rows.schema, partition_by) or not self._is_plain_files:
+            return self._insert(self._overwriting("static"), clustered(rows, *partition_by))
+        if layout := self.partition_columns():
+            return self.rewrite(clustered(rows, *layout), layout, self.partitions())
+
+        # Spark empties a folder before it writes to it, so readers use a full copy meanwhile.
+        home = self._location()
+        draft = Location(self.spark, f"{home.uri}-{uuid.uuid4().hex[:12]}")
+        try:
+            count = self._write_files(rows, draft)
+        except Exception:
+            draft.discard()
+            raise
+        self._point_at(draft)
+        self.read().write.save(home.uri, self.format, mode="overwrite")
+        self._point_at(home)
+        draft.discard()
+        return count
+
+    def overwrite_scratch(self, rows: DataFrame) -> int:
+        """``overwrite`` with a single write, which leaves the table empty if it fails."""
+        self.accommodate(rows.schema)
+        return self._insert(self._overwriting("static"), rows)
 
     def replace_partition(self, rows: DataFrame, partition: str, value: str) -> int:
         """Make the rows, which lack the column ``partition``, the whole content of that partition.
 
-        This is an append that can be replayed: it replaces its own rows, even with none.
+        This is an append that can be replayed: it replaces its own rows, even with none. A replay
+        that fails leaves the partition empty.
         """
         schema = StructType([*rows.schema, StructField(partition, StringType())])
         self.accommodate(schema, [partition])
-        return self._fill_partition(rows, partition, value)
+        return self._fill_partition(rows, [partition], (value,))
 
     def replace_partitions(self, rows: DataFrame, partition: str, values: Iterable[Any]) -> int:
-        """Rewrite exactly the given partitions; those that get no row end up empty.
-
-        The rows may be computed from this table, since Spark swaps the files in on commit.
-        They are written as they lie, so cluster them first unless they already are.
-        """
+        """``rewrite`` exactly the given partitions; those that get no row end up empty."""
         chosen = set(values)
         self.accommodate(rows.schema, [partition])
         if not chosen:
             return 0
-        filled = Observation()
         inside = rows.where(column(partition).isin(*chosen))
-        count = self._swap_in(inside.observe(filled, F.collect_set(quote(partition)).alias("all")))
-        for value in chosen - set(filled.get["all"]):
-            self._fill_partition(no_rows(self.spark, rows.drop(partition).schema), partition, value)
+        return self.rewrite(inside, [partition], [(str(value),) for value in chosen])
+
+    def rewrite(
+        self, rows: DataFrame, partition_by: Sequence[str], stale: Iterable[Partition]
+    ) -> int:
+        """Replace the partitions that the rows fall into, and drop the other ``stale`` ones.
+
+        The rows may be computed from this table, since Spark swaps the files in on commit.
+        They are written as they lie, so cluster them first unless they already are.
+        """
+        filled = Observation()
+        partitions = F.collect_set(partition_of(partition_by)).alias("all")
+        count = self._swap_in(rows.observe(filled, partitions))
+        for emptied in set(stale) - set(map(tuple, filled.get["all"])):
+            # Dropping alone would leave the files of an external table behind.
+            nothing = no_rows(self.spark, rows.drop(*partition_by).schema)
+            self._fill_partition(nothing, partition_by, emptied)
+            if self._is_plain_files:
+                clause, values = _partition_clause(partition_by, emptied)
+                self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {clause}", values)
         return count
 
-    def overwrite_own_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
-        """Replace the partitions that the rows fall into, and no others."""
-        self.accommodate(rows.schema, partition_by)
-        return self._swap_in(clustered(rows, *partition_by))
+    def partition_columns(self) -> list[str]:
+        lines = (row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self}").collect())
+        section = takewhile(bool, dropwhile(lambda line: line != "# Partition Information", lines))
+        return [line for line in section if not line.startswith("# ")]
+
+    def partitions(self) -> list[Partition]:
+        paths = (path for (path,) in self.spark.sql(f"SHOW PARTITIONS {self}").collect())
+        return [tuple(unquote(part.split("=")[1]) for part in path.split("/")) for path in paths]
 
     def get_property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(key)
@@ -131,10 +198,22 @@ class Table:
         entry = {"key": key, "value": value}
         self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES (:key = :value)", entry)
 
-    def _partition_columns(self) -> list[str]:
-        lines = (row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self}").collect())
-        section = takewhile(bool, dropwhile(lambda line: line != "# Partition Information", lines))
-        return [line for line in section if not line.startswith("# ")]
+    @property
+    def _is_plain_files(self) -> bool:
+        """Whether this is one of Spark's own file tables, which have no transactions."""
+        catalog = self.namespace[:-1] or (self.spark.catalog.currentCatalog(),)
+        return catalog == ("spark_catalog",) and self.format.lower() in FILE_FORMATS
+
+    def _location(self) -> Location:
+        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self}").collect()
+        return Location(self.spark, {line.col_name: line.data_type for line in lines}["Location"])
+
+    def _point_at(self, folder: Location) -> None:
+        self.spark.sql(f"ALTER TABLE {self} SET LOCATION :path", {"path": folder.uri})
+        self._refresh()
+
+    def _refresh(self) -> None:
+        self.spark.catalog.refreshTable(str(self))
 
     def _create(self, schema: StructType, storage: str, **arguments: str) -> None:
         create_schema = f"CREATE SCHEMA IF NOT EXISTS {'.'.join(quoted(self.namespace))}"
@@ -143,14 +222,72 @@ class Table:
         else:
             self.spark.sql(create_schema)
         columns = schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({columns}) {storage}", arguments)
+        try:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({columns}) {storage}", arguments)
+        except AnalysisException:
+            # Another writer can create the table between Spark's check and its attempt.
+            if not self.exists():
+                raise
+
+    def _redeclare(self, data_columns: StructType) -> None:
+        """SQL can't add a nested field to a file table, but its catalog entry can be changed."""
+        if not self._is_plain_files:
+            raise SchemaConflictError(f"Add the new nested fields to {self} with ALTER TABLE first")
+        session = self.spark._jsparkSession
+        name = session.sessionState().sqlParser().parseTableIdentifier(
+            ".".join(quoted([self.namespace[-1], self.name]))
+        )
+        declared = session.parseDataType(data_columns.json())
+        session.sessionState().catalog().alterTableDataSchema(name, declared)
+        self._refresh()
+
+    def _insert_once(self, rows: DataFrame, load_id: str) -> int:
+        """Write the load to a hidden folder, name that after the load, and move its files in.
+
+        The emptied folder stays as a receipt. A second attempt only moves what is left in it.
+        """
+        if not self._is_plain_files:
+            raise ValueError(f"Only tables of plain files take a load id, and {self} is none")
+        home, layout = self._location(), self.partition_columns()
+        draft = home / "_loads" / f"_draft-{uuid.uuid4().hex}"
+        receipt = home / "_loads" / tagged_name(load_id)
+        if not receipt.exists():
+            try:
+                (draft / "_rows" / str(self._write_files(rows, draft, layout))).make_folder()
+                draft.move_to(receipt)
+            finally:
+                draft.discard()
+        self._add_partitions(receipt, layout)
+        receipt.merge_into(home)
+        self._refresh()
+        return int(*(receipt / "_rows").names())
+
+    def _add_partitions(self, folder: Location, layout: Sequence[str]) -> None:
+        """Declare the partitions that a folder of this table's layout holds."""
+        paths = [()]
+        for _ in layout:
+            paths = [(*path, name) for path in paths for name in (folder / "/".join(path)).names()]
+        clauses, values = [], {}
+        for number, path in enumerate(filter(None, paths)):
+            partition = tuple(unquote(name.split("=")[1]) for name in path)
+            clause, own = _partition_clause(layout, partition, f"value_{number}")
+            clauses.append(clause)
+            values |= own
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(clauses)}", values)
+
+    def _write_files(self, rows: DataFrame, folder: Location, layout: Sequence[str] = ()) -> int:
+        def save(counted: DataFrame) -> None:
+            counted.write.save(folder.uri, self.format, partitionBy=list(layout) or None)
+
+        return self._write(rows.to(self.read(with_key_range=True).schema), save)
 
     def _overwriting(self, mode: str) -> str:
         return f"OVERWRITE {self} WITH ('partitionOverwriteMode' = '{mode}')"
 
-    def _fill_partition(self, rows: DataFrame, partition: str, value: Any) -> int:
-        target = f"{self._overwriting('static')} PARTITION ({quote(partition)} = :value)"
-        return self._insert(target, rows, value=value)
+    def _fill_partition(self, rows: DataFrame, layout: Sequence[str], partition: Partition) -> int:
+        clause, values = _partition_clause(layout, partition)
+        return self._insert(f"{self._overwriting('static')} {clause}", rows, **values)
 
     def _swap_in(self, rows: DataFrame) -> int:
         """Overwrite the partitions that the rows fall into.
@@ -158,12 +295,15 @@ class Table:
         Only Spark's own file tables take the mode from the statement. Any other would take the
         session's, and by default lose all its other partitions.
         """
-        catalog = self.namespace[:-1] or (self.spark.catalog.currentCatalog(),)
-        if catalog == ("spark_catalog",) and self.format.lower() in FILE_FORMATS:
+        if self._is_plain_files:
             return self._insert(self._overwriting("dynamic"), rows)
         return self._write(rows, lambda counted: counted.writeTo(str(self)).overwritePartitions())
 
     def _insert(self, target: str, rows: DataFrame, **arguments: Any) -> int:
+        if any("struct<" in data_type for _, data_type in rows.dtypes):
+            # Matching by name fills in missing columns, but not missing fields within one.
+            stored, names = self.read(with_key_range=True), quoted(rows.columns)
+            rows = rows.to(stored.select(*names).schema)
         statement, session = f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows.sparkSession
         return self._write(rows, lambda counted: session.sql(statement, arguments, rows=counted))
 
@@ -172,5 +312,15 @@ class Table:
         write(rows.observe(written, F.expr("count(*) AS rows")))
         if rows.sparkSession is not self.spark:
             # A micro-batch has its own session, and each session caches file listings.
-            self.spark.catalog.refreshTable(str(self))
+            self._refresh()
         return written.get["rows"]
+
+
+def _partition_clause(
+    layout: Sequence[str], partition: Partition, stem: str = "value"
+) -> tuple[str, dict[str, str]]:
+    """SQL that names a partition, and the arguments for its markers."""
+    markers = [f"{stem}_{number}" for number in range(len(layout))]
+    pairs = (f"{quote(name)} = :{marker}" for name, marker in zip(layout, markers))
+    values = (None if value == _NULL_PARTITION else value for value in partition)
+    return f"PARTITION ({', '.join(pairs)})", dict(zip(markers, values))

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
+from itertools import batched
 from typing import Any
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
@@ -99,9 +100,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a result that steers a job. More than ``limit`` are an error, never cut off."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"Refusing to work on more than {limit} {what} in one run")
-    return collected
+def measured(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
+    """Aggregates over all rows, taken in a single job without a shuffle."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    observed.write.format("noop").mode("overwrite").save()
+    return observation.get
+
+
+def in_chunks(rows: DataFrame, size: int = 1_000) -> Iterator[tuple[Row, ...]]:
+    """All rows of a result that steers a job, fetched as they are needed."""
+    return batched(rows.toLocalIterator(), size)

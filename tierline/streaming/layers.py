@@ -1,12 +1,13 @@
-"""Bronze, silver and gold, kept current from streams. No row is ever too late for these jobs."""
+"""Bronze, silver and gold, kept current from streams. No row is ever too late for these jobs.
+
+They write the same tables as the batch jobs do, so the two can take turns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,30 +17,22 @@ from tierline.functions.names import unused_name
 from tierline.functions.rows import fingerprint
 from tierline.functions.runs import failed
 from tierline.lakehouse import Lakehouse
+from tierline.operators.skew import fits_broadcast
 from tierline.operators.unions import union_all
 from tierline.plans.audit import append_audit_rows, create_audit_table
-from tierline.plans.bronze import corrupt_table, fetch_outcomes
+from tierline.plans.bronze import BY_DAY, corrupt_table, fetch_outcomes
 from tierline.plans.gold_refresh import refresh_comments_per_post, refresh_gold
 from tierline.plans.silver import set_aside
 from tierline.plans.silver_merge import merge_increment
-from tierline.schemas import COMMENT, ID_FIELDS, INGESTION_DATE, POST, RUN_ID, source_columns
-from tierline.session import preferring, side_by_side
+from tierline.schemas import COMMENT, ID_FIELDS, POST, source_columns
+from tierline.session import side_by_side
 from tierline.sources.landing import corrupt_lines, good_records, parse_lines
 from tierline.sources.responses import ParsedResponses, for_table
-from tierline.sources.tables import Table
-from tierline.staging import cached
+from tierline.staging import cached, materialize, materialize_and_count, release
 from tierline.streaming.sinks import Sinks
 
 POSTS_AND_COMMENTS = {"posts": POST, "comments": COMMENT}
 
-# State that never expires would outgrow the executors' heaps, where Spark keeps it by default.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def ingest_responses(
     lake: Lakehouse,
@@ -49,67 +42,53 @@ def ingest_responses(
 ) -> StreamingQuery:
     """Append each endpoint's records to its bronze table, and audit responses that don't load."""
     create_audit_table(lake)
-    may_be_replay = True
 
     def load(batch: DataFrame, increment_id: str) -> None:
-        nonlocal may_be_replay
         loads = (
-            partial(_load_endpoint, lake, batch, name, schema, increment_id, may_be_replay)
+            partial(_load_endpoint, lake, batch, name, schema, increment_id)
             for name, schema in endpoints.items()
         )
         side_by_side(lake.spark, *loads)
-        # Only the first batch after a start can have been written before.
-        may_be_replay = False
 
     wanted = responses.where(F.col("table_name").isin(*endpoints))
     return sinks.for_each_batch(wanted, "bronze", load)
 
 
 def _load_endpoint(
-    lake: Lakehouse,
-    batch: DataFrame,
-    name: str,
-    schema: StructType,
-    increment_id: str,
-    may_be_replay: bool,
+    lake: Lakehouse, batch: DataFrame, name: str, schema: StructType, increment_id: str
 ) -> None:
     parsed = ParsedResponses(for_table(batch, name), schema, ID_FIELDS)
     failures = fetch_outcomes(parsed.verdicts()).where(failed())
-    if may_be_replay:
-        logged = for_table(lake.audit.read(), name).where(failed())
-        failures = failures.join(logged, "audit_id", "anti")
     with cached(parsed.rows):
         side_by_side(
             lake.spark,
-            partial(_append_by_day, lake.bronze(name), parsed.records(lineage=True), increment_id),
-            partial(append_audit_rows, lake, failures),
+            partial(lake.bronze(name).append, parsed.records(lineage=True), BY_DAY, increment_id),
+            partial(append_audit_rows, lake, failures, f"{increment_id}-{name}"),
         )
 
 
-def _append_by_day(table: Table, rows: DataFrame, increment_id: str) -> None:
-    """Within a day every batch has its own partition, so a replay replaces its earlier rows."""
-    run_id = unused_name(RUN_ID, rows.columns)
-    marked = rows.withColumn(run_id, F.lit(increment_id))
-    table.overwrite_own_partitions(marked, [INGESTION_DATE, run_id])
-
-
 def drop_resends(lake: Lakehouse, table_name: str, rows: DataFrame, sinks: Sinks) -> StreamingQuery:
     """Append each distinct version of a record to a bronze table when it is first seen.
 
-    The state holds one digest per version instead of its text. Streaming deduplication doesn't
-    combine rows before its shuffle, so copies are first thinned out in the task that reads them.
+    ``<table>_digests`` holds one digest per version instead of its text. Copies within a batch are
+    combined before the shuffle, and a small batch is checked without shuffling the stored digests.
     """
     version = unused_name("version", rows.columns)
+    digested = rows.withColumn(version, fingerprint(source_columns(rows.columns)))
+    history, seen = lake.bronze(table_name), lake.bronze(f"{table_name}_digests")
+    seen.accommodate(digested.select(version).schema)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[version]), batch[version]))
+    def pass_on(batch: DataFrame, increment_id: str) -> None:
+        distinct, count = materialize_and_count(batch.dropDuplicates([version]))
+        known = seen.read()
+        if fits_broadcast(lake.spark, count):
+            known = known.join(F.broadcast(distinct.select(version)), version, "semi")
+        fresh = materialize(distinct.join(known, version, "anti"))
+        history.append(fresh.drop(version), BY_DAY, increment_id)
+        seen.append(fresh.select(version), load_id=increment_id)
+        release(distinct, fresh)
 
-    digested = rows.withColumn(version, fingerprint(source_columns(rows.columns)))
-    thinned = digested.mapInArrow(thin_out, digested.schema)
-    first_seen = thinned.dropDuplicates([version]).drop(version)
-    with preferring(rows.sparkSession, _STATE_ON_DISK):
-        return sinks.append(first_seen, lake.bronze(table_name))
+    return sinks.for_each_batch(digested, table_name, pass_on)
 
 
 def keep_silver_current(
@@ -121,16 +100,23 @@ def keep_silver_current(
 
 
 def keep_gold_current(
-    lake: Lakehouse, posts: DataFrame, comments: DataFrame, sinks: Sinks
+    lake: Lakehouse, posts: DataFrame, comments: DataFrame, sinks: Sinks, land: bool = False
 ) -> StreamingQuery:
     """Keep silver and the three gold tables current from streams of bronze posts and comments.
 
-    Both streams feed one query, so gold has a single writer and always matches both sides.
+    Both streams feed one query, so gold has a single writer and always matches both sides. With
+    ``land``, the rows are first appended to the bronze tables.
     """
 
     def refresh(batch: DataFrame, increment_id: str) -> None:
         new_comments = batch.where("comment IS NOT NULL").select("comment.*")
         with cached(batch.where("post IS NOT NULL").select("post.*")) as new_posts:
+            if land:
+                side_by_side(
+                    lake.spark,
+                    partial(lake.bronze("posts").append, new_posts, BY_DAY, increment_id),
+                    partial(lake.bronze("comments").append, new_comments, BY_DAY, increment_id),
+                )
             refresh_gold(lake, new_posts, new_comments, increment_id)
 
     sides = [posts.selectExpr("struct(*) AS post"), comments.selectExpr("struct(*) AS comment")]
@@ -145,7 +131,7 @@ def refine_landed_comments(lake: Lakehouse, lines: DataFrame, sinks: Sinks) -> S
         with cached(parsed):
             side_by_side(
                 lake.spark,
-                partial(_append_by_day, history, good_records(parsed), increment_id),
+                partial(history.append, good_records(parsed), BY_DAY, increment_id),
                 partial(set_aside, corrupt, corrupt_lines(parsed), increment_id),
                 partial(refresh_comments_per_post, lake, good_records(parsed), increment_id),
             )

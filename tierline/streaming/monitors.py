@@ -1,13 +1,10 @@
-"""Streaming monitors of data quality, failures and late rows."""
+"""Streaming monitors of data quality and failures."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructType
 
 from tierline.functions.names import quote
 from tierline.functions.rows import none_null
@@ -15,7 +12,7 @@ from tierline.functions.runs import SOURCE, failed
 from tierline.functions.times import MICROS_PER_HOUR, micros_between
 from tierline.lakehouse import Lakehouse
 from tierline.plans.silver import set_aside
-from tierline.schemas import INGESTION_DATE, INGESTION_TIME, source_columns
+from tierline.schemas import INGESTION_TIME, source_columns
 from tierline.session import side_by_side
 from tierline.sources.keyed_tables import KeyedTable, journaled
 from tierline.streaming.sinks import Sinks
@@ -136,73 +133,3 @@ def long_bursts(lake: Lakehouse, min_failures: int = ALERT_FAILURES) -> DataFram
     """The current state of the bursts that have raised an alert, open ones included."""
     bursts = lake.gold(FAILURE_BURSTS).read().where(F.col("failures") >= min_failures)
     return bursts.select(*SOURCE, "first_failure", "last_failure", "failures")
-
-
-class DailyCounts:
-    """Rows per day, published once and for all, with later rows kept for a backfill.
-
-    A day closes when the stream has reached a day more than ``lateness_days`` after it. A watermark
-    would do the same but drop the late rows; here they go to the bronze table ``<table>_late``.
-    """
-
-    _TALLY = StructType().add(INGESTION_DATE, DateType()).add("row_count", LongType())
-
-    def __init__(self, lake: Lakehouse, table_name: str, lateness_days: int = 2):
-        self._spark = lake.spark
-        self._lateness = timedelta(lateness_days)
-        self._journal = lake.gold(f"{table_name}_daily_changes")
-        self.open_days = lake.gold(f"{table_name}_daily_open")
-        self.final_days = lake.gold(f"{table_name}_daily_final")
-        self.late_rows = lake.bronze(f"{table_name}_late")
-
-    def start(self, rows: DataFrame, sinks: Sinks) -> StreamingQuery:
-        self.open_days.accommodate(self._TALLY)
-        return sinks.for_each_batch(rows, self.final_days.name, self._route)
-
-    def summary(self) -> DataFrame:
-        """Per day: the rows counted, the rows diverted, and whether the count is final."""
-        final = self.final_days.read().selectExpr(
-            INGESTION_DATE, "row_count", "0 AS late", "true AS closed"
-        )
-        still_open = self.open_days.read().selectExpr(INGESTION_DATE, "row_count", "0", "false")
-        late = self.late_rows.read().selectExpr(INGESTION_DATE, "0", "1", "true")
-        return (
-            final.union(still_open)
-            .union(late)
-            .groupBy(INGESTION_DATE)
-            .agg(
-                F.sum("row_count").alias("counted_rows"),
-                F.sum("late").alias("late_rows"),
-                F.every("closed").alias("is_final"),
-            )
-        )
-
-    def _route(self, batch: DataFrame, increment_id: str) -> None:
-        def tally() -> DataFrame:
-            counted = self.open_days.read().withColumn("was_open", F.lit(True))
-            arriving = batch.selectExpr(INGESTION_DATE, "1L", "false")
-            return (
-                counted.union(arriving)
-                .groupBy(INGESTION_DATE)
-                .agg(F.sum("row_count").alias("row_count"), F.bool_or("was_open").alias("was_open"))
-            )
-
-        days, newest = journaled(
-            self._journal,
-            increment_id,
-            tally,
-            before=F.max(F.when(F.col("was_open"), F.col(INGESTION_DATE))),
-            now=F.max(INGESTION_DATE),
-        )
-        was_closed, is_closed = self._closed(newest["before"]), self._closed(newest["now"])
-        counts = days.where(~was_closed).drop("was_open")
-        side_by_side(
-            self._spark,
-            lambda: set_aside(self.late_rows, batch.where(was_closed), increment_id),
-            lambda: set_aside(self.final_days, counts.where(is_closed), increment_id),
-            lambda: self.open_days.overwrite(counts.where(~is_closed)),
-        )
-
-    def _closed(self, newest: date | None) -> Column:
-        """The days that are closed once the stream has reached the day ``newest``."""
-        return F.col(INGESTION_DATE) < newest - self._lateness if newest else F.lit(False)

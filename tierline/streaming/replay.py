@@ -2,74 +2,95 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.session import side_by_side
+from tierline.sources.landing import BYTES_PER_BATCH
 from tierline.staging import new_folder
 from tierline.streaming.sinks import Sinks
 
 MIN_ROWS_PER_FILE = 2_500
 
+Job = Callable[..., StreamingQuery]
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3) -> None:
-    """Run the job ``start(*streams, sinks)`` over whole Parquet tables, delivered in parts.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+def replay(start: Job, *tables: DataFrame, deliveries: int = 3) -> None:
+    """Run the job ``start(*streams, sinks)`` over whole Parquet tables, delivered in parts."""
+    Replay(tables[0].sparkSession, start).feed(*tables, deliveries=deliveries)
+
+
+class Replay:
+    """A job that stops after each delivery, and resumes from its checkpoint for the next.
+
+    A delivery of more than ``bytes_per_batch`` takes several batches.
     """
-    spark = tables[0].sparkSession
-    folders = side_by_side(spark, *(partial(_write_parts, table, deliveries) for table in tables))
-    sinks = Sinks(new_folder(spark, "progress"))
-    for delivered in range(1, deliveries + 1):
-        # The stream sees all parts so far. Only its checkpoint tells it which files are new.
-        parts = "{" + ",".join(map(str, range(delivered))) + "}"
-        streams = (
-            spark.readStream.schema(table.schema).parquet(f"{folder}/{parts}")
-            for table, folder in zip(tables, folders)
-        )
-        start(*streams, sinks).awaitTermination()
-
-
-def _write_parts(table: DataFrame, count: int) -> str:
-    """Copy equally long stretches of the table, in stored order, to numbered subfolders."""
+
+    def __init__(self, spark: SparkSession, start: Job, bytes_per_batch: int = BYTES_PER_BATCH):
+        self._spark, self._start, self._bytes_per_batch = spark, start, bytes_per_batch
+        self._inbox, self._sinks = new_folder(spark, "inbox"), Sinks(new_folder(spark, "progress"))
+        self._delivered = 0
+
+    def feed(self, *tables: DataFrame, deliveries: int = 3) -> None:
+        """Deliver more rows, from one table per stream of the job, in equally long stretches."""
+        folders = [f"{self._inbox}/{number}" for number in range(len(tables))]
+        parts = range(self._delivered, self._delivered + deliveries)
+        side_by_side(self._spark, *(partial(_write_parts, *own, parts) for own in zip(tables, folders)))
+        for part in parts:
+            # The stream sees all parts so far. Only its checkpoint tells it which files are new.
+            so_far = "{" + ",".join(map(str, range(part + 1))) + "}"
+            streams = (
+                self._spark.readStream.schema(table.schema)
+                .option("maxBytesPerTrigger", self._bytes_per_batch)
+                .parquet(f"{folder}/{so_far}")
+                for table, folder in zip(tables, folders)
+            )
+            self._start(*streams, self._sinks).awaitTermination()
+        self._delivered += deliveries
+
+
+def _write_parts(table: DataFrame, folder: str, parts: range) -> None:
+    """Copy consecutive stretches of the table, in stored order, to numbered subfolders."""
     spark = table.sparkSession
-    folder = new_folder(spark, "inbox")
-    rows_by_file = dict(table.groupBy("_metadata.file_path").count().collect())
-    rows_per_core = ceil(sum(rows_by_file.values()) / count / spark.sparkContext.defaultParallelism)
+    stretches, row_count = _stretches(table, len(parts))
+    rows_per_core = ceil(row_count / len(parts) / spark.sparkContext.defaultParallelism)
 
     def write(number: int, stretch: Column) -> None:
         writer = table.where(stretch).write
         writer.option("maxRecordsPerFile", max(rows_per_core, MIN_ROWS_PER_FILE))
         writer.parquet(f"{folder}/{number}")
 
-    parts = enumerate(_stretches(rows_by_file, count))
-    side_by_side(spark, *(partial(write, number, stretch) for number, stretch in parts))
-    return folder
-
+    side_by_side(spark, *(partial(write, *part) for part in zip(parts, stretches)))
 
-def _stretches(rows_by_file: Mapping[str, int], count: int) -> list[Column]:
-    """Predicates that cut a table into consecutive parts. Each reads only its own files."""
-    if not rows_by_file:
-        return [F.lit(False)] * count
-    files = sorted(rows_by_file)
-    first_rows = list(accumulate(map(rows_by_file.get, files), initial=0))
 
-    def position(table_row: int) -> tuple[str, int]:
-        index = min(bisect_right(first_rows, table_row), len(files)) - 1
-        return files[index], table_row - first_rows[index]
+def _stretches(table: DataFrame, count: int) -> tuple[list[Column], int]:
+    """Predicates that cut a table into parts, each of which reads only its own files; and its size.
 
+    Only the cuts leave the executors. Within a file, the rows that a filter leaves are taken to be
+    spread evenly.
+    """
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    cuts = [position(first_rows[-1] * part // count) for part in range(count + 1)]
-    return [
-        file.between(first_file, last_file)
-        & ((file > first_file) | (row >= first_row))
-        & ((file < last_file) | (row < end_row))
-        for (first_file, first_row), (last_file, end_row) in pairwise(cuts)
-    ]
+    files = table.groupBy(file).agg(F.count("*"), F.min(row), F.max(row) + 1)
+    files = files.toDF("file", "rows", "first", "end").withColumns(
+        {
+            "before": F.sum("rows").over(Window.orderBy("file")) - F.col("rows"),
+            "total": F.sum("rows").over(Window.partitionBy()),
+        }
+    )
+    starts = (
+        files.selectExpr("*", f"explode(sequence(0, {count - 1})) AS part")
+        .selectExpr("*", f"total * part div {count} - before AS skipped")
+        .where("skipped >= 0 AND skipped < rows")
+        .selectExpr("file", "first + skipped * (end - first) div rows AS row", "total")
+        .collect()
+    )
+    if not starts:
+        return [F.lit(False)] * count, 0
+    reached = [(file > cut.file) | (file == cut.file) & (row >= cut.row) for cut in sorted(starts)]
+    return [own & ~later for own, later in pairwise([*reached, F.lit(False)])], starts[0].total

@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tierline.sources.tables import Table
-
 
 @dataclass(frozen=True)
 class Sinks:
@@ -24,11 +22,6 @@ class Sinks:
     checkpoint: str
     interval: str | None = None
 
-    def append(self, stream: DataFrame, table: Table) -> StreamingQuery:
-        """Append to a table exactly once. No other job may write to that table."""
-        table.accommodate(stream.schema)
-        return self._writer(stream, table.name).format(table.format).toTable(str(table))
-
     def for_each_batch(
         self,
         stream: DataFrame,
