@@ -44,7 +44,7 @@ def test_windows_are_added_until_none_overflows(lengths):
 
 def test_sequences_unpack_to_the_ids_of_every_document(spark, tiny_tasks, encoder, plain_ids):
     corpus = repetitive_texts() | {999: prose(1, 20_000)}
-    given = documents(spark, corpus).withColumns({"partition": F.lit(0), "ids": F.lit("own")})
+    given = documents(spark, corpus).withColumns({"sequence_id": F.lit(0), "ids": F.lit("own")})
     packed = pack_documents(given, encoder, capacity=96, separator=7)
     pieces = packed.collect()
     lengths = sequence_lengths(pieces)
@@ -78,5 +78,6 @@ def test_the_query_packs_all_ids_tightly_without_a_shuffle(spark, sample_folder,
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))
     lengths = sequence_lengths(pieces)
     assert lengths.total() == sum(map(len, ids.values())) and max(lengths.values()) <= 1024
-    assert lengths.total() > 0.95 * 1024 * len(lengths)
+    assert lengths.total() > 0.97 * 1024 * len(lengths)
+    assert all(piece.length == piece.doc_tokens for piece in pieces if piece.doc_tokens <= 1024)
     assert "Exchange" not in plan_of(result)

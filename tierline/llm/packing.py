@@ -1,8 +1,9 @@
 """Packing tokenised documents into training sequences, by Karmarkar-Karp multiway differencing.
 
-A document is cut only where it is longer than a window: it fills whole windows and leaves one
-shorter piece. The short pieces of a few thousand documents are then split evenly over the fewest
-windows that hold them. That happens in the task that read them, so nothing is shuffled.
+A document is cut only if it is longer than a window. It then fills whole windows, and its rest
+becomes a short piece and a very short one: differencing needs some of those to even out the loads.
+The short pieces of a few thousand documents are split evenly over the fewest windows that hold
+them. That happens in the task that read them, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id lo
 _ID_BYTES = 4
 _SEQUENCES_PER_PARTITION = 1 << 33
 _LEAST_GROWTH = 0.005
+_FILLERS_PER_WINDOW = 8
 
 
 def pack_documents(
@@ -117,11 +119,20 @@ def differenced(lengths: np.ndarray, windows: int) -> np.ndarray:
     return arrays.dense_ranks(joins)
 
 
+def _cut(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document, the start and the length of every piece."""
+    filler_limit = ceil(capacity / _FILLERS_PER_WINDOW)
+    fillers = np.where(counts > capacity, counts % capacity % filler_limit, 0)
+    per_document = -((fillers - counts) // capacity) + (fillers > 0)
+    owner = arrays.owners(per_document)
+    starts = np.minimum(capacity * arrays.ranges(0, per_document), (counts - fillers)[owner])
+    offsets = arrays.offsets_of(counts)
+    return owner, starts, np.diff(offsets[owner] + starts, append=offsets[-1])
+
+
 def _placed_pieces(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The document of every piece, and its columns, with sequences numbered from 0."""
-    per_document = -(-counts // capacity)
-    owner, starts = arrays.owners(per_document), capacity * arrays.ranges(0, per_document)
-    lengths = np.minimum(counts[owner] - starts, capacity)
+    owner, starts, lengths = _cut(counts, capacity)
     is_full = lengths == capacity
     sequences = np.cumsum(is_full) - 1
     sequences[~is_full] = is_full.sum() + fill_windows(lengths[~is_full], capacity)
