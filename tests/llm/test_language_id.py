@@ -79,6 +79,7 @@ def test_held_out_documents_are_identified(spark, larger_folder):
     truth = spark.read.parquet(f"{larger_folder}/documents.parquet").select("doc_id", "lang")
     rows = queries.predicted_languages(spark, larger_folder).join(truth, "doc_id").collect()
     held_out = [row for row in rows if row.held_out]
-    assert len(rows) == truth.count() and math.isclose(len(held_out) / len(rows), 0.25, abs_tol=0.05)
+    assert len(rows) == truth.count()
+    assert math.isclose(len(held_out) / len(rows), 0.25, abs_tol=0.05)
     assert sum(row.lang_pred == row.lang for row in held_out) >= 0.98 * len(held_out)
     assert all(0 <= row.score <= 1 for row in rows)

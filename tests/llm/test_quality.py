@@ -55,7 +55,8 @@ def test_chosen_cutoffs_keep_their_promise_over_many_holdouts():
     for _ in range(100):
         scores = np.concatenate([rng.random(500), 0.9 + rng.random(2_000) / 10])
         exceeded = np.searchsorted(ladder, scores)[:, None].tolist()
-        cells = pa.table({"exceeded": exceeded, "good": np.arange(2_500) < 500, "count": [1] * 2_500})
+        good = np.arange(len(scores)) < 500
+        cells = pa.table({"exceeded": exceeded, "good": good, "count": [1] * len(scores)})
         chosen, _ = quality._choose_cutoffs(cells, {"rule": ladder}, 0.05, 0.05 / len(ladder))
         rates.append(1 - chosen.get("rule", 1))
     assert np.mean(np.array(rates) > 0.05) <= 0.05 and np.median(rates) > 0.01
@@ -63,7 +64,8 @@ def test_chosen_cutoffs_keep_their_promise_over_many_holdouts():
 
 def test_each_stratum_gets_cutoffs_of_its_own(spark):
     groups = [("prose", 0, 1, 300), ("prose", 40, 0, 30), ("code", 40, 1, 300), ("code", 60, 0, 30)]
-    groups += [("rare", 0, 1, 10), (None, 60, 0, 10), ("prose", 20, None, 1), ("prose", 21, None, 1)]
+    groups += [("rare", 0, 1, 10), (None, 60, 0, 10)]
+    groups += [("prose", 20, None, 1), ("prose", 21, None, 1)]
     rows = [group[:3] for group in groups for _ in range(group[3])]
     texts = [(n, distinct_words(100, symbols), lang) for n, (lang, symbols, _) in enumerate(rows)]
     labels = frame(spark, LABEL, [(n, label) for n, (*_, label) in enumerate(rows)] + [(0, 0)])

@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import repetitive_texts, stored_texts
 from tierline.llm.tokenizing import TextEncoder
 
-PARTS = [*" \n\t\r\x0b\x1c\x00\x7f\x85\u00a0\u2003\u3000.,'<1sé漢🙂", "the", "ll", "\n\n", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x0b\x1c\x00\x7f\x85\u00a0\u2003\u3000.,'<1sé漢🙂"]
+PARTS += ["the", "ll", "\n\n", "<|endoftext|>"]
 
 
 def each_text(encoder: TextEncoder, texts: list[str | None]) -> list[list[int]]:

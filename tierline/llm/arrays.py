@@ -12,7 +12,7 @@ _HALF_WORD = np.uint64(32)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where pieces of these lengths start when they are laid end to end, and where the last ends."""
+    """Where pieces of these lengths start if they are laid end to end, and where they end."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])
     return offsets
@@ -131,7 +131,7 @@ def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers in few bytes: as wide as the greatest, and compressed by byte position."""
+    """Non-negative integers, as wide as the greatest and compressed by byte position."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)

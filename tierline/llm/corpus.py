@@ -30,7 +30,7 @@ class Corpus:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Corpus:
-        """Rows without an id are no documents. Of rows with one id, the greatest text stands for it."""
+        """Rows without an id are no documents. Of rows with one id, the greatest text counts."""
         rows = rows.where("doc_id IS NOT NULL")
         row_count, count, size = rows.select(
             F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))

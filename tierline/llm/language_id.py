@@ -34,6 +34,8 @@ _MAX_WORD_LENGTH = 40
 _FLOOR_BELOW_RAREST = np.log(4)
 _BATCHES_PER_COUNT = 10
 
+_Evidence = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
 
 def train_language_model(documents: DataFrame, max_features: int = 1_000_000) -> LanguageModel:
     """Count the words and n-grams of every ``text`` under its ``lang``.
@@ -120,7 +122,7 @@ class LanguageModel:
             likelihoods[row] = np.bincount(text_of_token, in_order, len(tokens.per_text))
         return likelihoods
 
-    def _evidence(self, tokens: _Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def _evidence(self, tokens: _Tokens) -> Iterator[_Evidence]:
         """For each step of the backoff, the tokens that it scores, their features and weights."""
         unknown = np.arange(len(tokens.words))
         for length in _GRAM_LENGTHS:

@@ -160,7 +160,8 @@ def _blocks(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     """
     shelves = _SHELVES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     lot, size = F.xxhash64("doc_id", F.lit(seed)), F.col("size")
-    shelved = sizes.where(size > 0).withColumn("shelf", F.shiftright(lot, 64 - shelves.bit_length()))
+    shelf = F.shiftright(lot, 64 - shelves.bit_length())
+    shelved = sizes.where(size > 0).withColumn("shelf", shelf)
     totals = shelved.groupBy("origin", "shelf").agg(F.sum("size").alias("size"))
     shelf_start = _before(size, Window.partitionBy("origin").orderBy("shelf"))
     starts = totals.select("origin", "shelf", shelf_start.alias("shelf_start"))

@@ -14,13 +14,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm import arrays
 from tierline.llm.corpus import bucket_count, task_bytes
 from tierline.session import shuffle_partitions
-from tierline.staging import materialize_and_measure
 
 MERGE_FAN_IN = 16
 
@@ -30,6 +29,8 @@ _BYTES_PER_COMPONENT = 8
 _LONGS = np.iinfo(np.int64)
 _NO_CANDIDATE = _LONGS.min
 
+_Vectors = tuple[np.ndarray, np.ndarray]
+
 
 def top_k_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int = 5, scale: float = 256.0
@@ -47,20 +48,17 @@ def top_k_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    (queries, query_bytes), (candidates, candidate_bytes) = (
-        _stored_as_integers(vectors, scale) for vectors in (queries, candidates)
-    )
-    blocks = max(1, ceil(query_bytes / task_bytes(spark)))
-    shards = bucket_count(spark, candidate_bytes)
+    blocks = max(1, ceil(_bytes_as_longs(queries) / task_bytes(spark)))
+    shards = bucket_count(spark, _bytes_as_longs(candidates))
 
     def dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+        placed = _usable(vectors).withColumn(own, F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         # The work is far greater than the bytes suggest, so these partitions mustn't be merged.
         return copied.repartition(shuffle_partitions(spark), "block", "shard")
 
     def search(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
-        best = _best_in_shard(block, shard, k)
+        best = _best_in_shard(_as_integers(block, scale), _as_integers(shard, scale), k)
         return best.append_column("shard", pa.repeat(key[1], len(best)))
 
     by_block = dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
@@ -80,31 +78,42 @@ def top_k_inner_products(
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "-col.loss AS score")
 
 
-def _stored_as_integers(vectors: DataFrame, scale: float) -> tuple[DataFrame, int]:
-    """``vec_id, vector`` of the usable rows, and their bytes."""
+def _bytes_as_longs(vectors: DataFrame) -> int:
+    ((numbers,),) = vectors.select(F.sum(F.array_size("embedding") + 1)).collect()
+    return _BYTES_PER_COMPONENT * (numbers or 0)
 
-    def is_finite(component: Column) -> Column:
-        return F.abs(component.cast("double")) < float("inf")
 
-    usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
-    vector = F.transform("embedding", lambda component: F.floor(component.cast("double") * scale))
-    unique = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    stored, numbers = materialize_and_measure(
-        unique.agg(F.max(vector).alias("vector")), F.sum(F.size("vector") + 1)
-    )
-    return stored, _BYTES_PER_COMPONENT * (numbers or 0)
+def _usable(vectors: DataFrame) -> DataFrame:
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), "embedding")
+
 
+def _as_integers(vectors: pa.Table, scale: float) -> _Vectors:
+    """The distinct ids in order, and their scaled vectors as rows that are filled with zeros."""
+    ids = vectors["vec_id"].to_numpy()
+    lengths = pc.list_value_length(vectors["embedding"]).to_numpy()
+    components = pc.list_flatten(vectors["embedding"]).to_numpy().astype(np.float64)
+    matrix = np.zeros((len(ids), lengths.max(initial=0)), np.int64)
+    scaled = np.floor(scale * components).clip(-_LONG_LIMIT, np.nextafter(_LONG_LIMIT, 0))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = scaled
 
-def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    width = min(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (block, shard))
-    queries, candidates = _matrix(block["vector"], width), _matrix(shard["vector"], width)
+    order = np.argsort(ids)
+    if not arrays.changes(ids[order]).all():
+        order = np.lexsort([*~matrix.T[::-1], ids])
+        order = order[arrays.changes(ids[order])]
+    return ids[order], matrix[order]
 
-    best_ids, best = np.full((2, len(block), k), _NO_CANDIDATE)
-    for row in range(0, len(block), _TILE_QUERIES):
+
+def _best_in_shard(block: _Vectors, shard: _Vectors, k: int) -> pa.Table:
+    (query_ids, queries), (ids, candidates) = block, shard
+    width = min(queries.shape[1], candidates.shape[1])
+    queries, candidates = queries[:, :width], candidates[:, :width]
+
+    best_ids, best = np.full((2, len(queries), k), _NO_CANDIDATE)
+    for row in range(0, len(queries), _TILE_QUERIES):
         rows = slice(row, row + _TILE_QUERIES)
-        for column in range(0, len(shard), _TILE_CANDIDATES):
+        for column in range(0, len(candidates), _TILE_CANDIDATES):
             columns = slice(column, column + _TILE_CANDIDATES)
             tile = _products(queries[rows], candidates[columns])
             tile[query_ids[rows, None] == ids[columns]] = _NO_CANDIDATE
@@ -119,15 +128,6 @@ def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids, "vec_id": best_ids[found], "score": best[found]})
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows, cut or filled with zeros to the width."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width), np.int64)
-    components = pc.list_flatten(vectors).to_numpy()
-    matrix[np.arange(width) < lengths[:, None]] = components[arrays.ranges(0, lengths) < width]
-    return matrix
-
-
 def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Exact inner products: in doubles, which is much faster, wherever those hold every sum."""
     left, right = queries.astype(np.float64), candidates.astype(np.float64)

@@ -162,7 +162,7 @@ def judge_quality(measured: DataFrame, calibration: Calibration) -> DataFrame:
         return F.array(*(F.lit(cutoffs.by_rule.get(rule.name, float("inf"))) for rule in RULES))
 
     by_stratum = [part for name, cutoffs in own.items() for part in (F.lit(name), limits(cutoffs))]
-    limit = F.coalesce(F.create_map(*by_stratum)[stratum], limits(pooled)) if own else limits(pooled)
+    limit = F.coalesce(F.create_map(*by_stratum)[stratum] if own else F.lit(None), limits(pooled))
     reason = F.coalesce(
         F.when(F.col("base_failed"), "base"),
         *(F.when(rule.score > limit[number], rule.name) for number, rule in enumerate(RULES)),
@@ -187,7 +187,7 @@ def binomial_upper_bound(failures: int, trials: int, error: float) -> float:
 def _choose_cutoffs(
     cells: pa.Table, ladders: Mapping[str, tuple[float, ...]], budget: float, error: float
 ) -> tuple[dict[str, float], float]:
-    """Keep taking the affordable cutoff that newly rejects the most bad documents over good ones."""
+    """Keep taking the affordable cutoff that newly rejects most bad documents over good ones."""
     exceeded = np.array(cells["exceeded"].to_pylist())
     good, counts = cells["good"].to_numpy(), cells["count"].to_numpy()
     options = []

@@ -50,7 +50,8 @@ _WORDS_SQL = r"""words AS (
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to runs of 50 words that an earlier one has, and what it keeps."""
-    cleaned = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"), window=50)
+    texts = _documents(spark, folder).select("doc_id", "text")
+    cleaned = remove_repeated_passages(texts, window=50)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
@@ -116,7 +117,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to strings of 100 bytes that occur earlier, and what it keeps."""
-    cleaned = remove_repeated_strings(_documents(spark, folder).select("doc_id", "text"), length=100)
+    texts = _documents(spark, folder).select("doc_id", "text")
+    cleaned = remove_repeated_strings(texts, length=100)
     spans = F.size("removed_spans").cast("long").alias("n_spans")
     digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_bytes", "n_removed", spans, digest)
@@ -131,8 +133,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 NEAREST_VECTORS_SQL = f"""
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % {QUERY_SPACING} = 0)
@@ -155,7 +157,8 @@ QUALITY_MEASURES_SQL = rf"""
 WITH {_WORDS_SQL},
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words),
 triples AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
     FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
 repeats AS (
     SELECT doc_id, place FROM triples WHERE run IS NOT NULL
@@ -164,7 +167,8 @@ repeated AS (
     SELECT doc_id, count(DISTINCT place) AS covered
     FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeats) GROUP BY doc_id),
 lined AS (
-    SELECT *, list_filter(split(text, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')) AS lines
+    SELECT *, list_filter(
+        split(text, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')) AS lines
     FROM words)
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -185,7 +189,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
     pieces = pack_documents(_documents(spark, folder), TextEncoder.from_file(), capacity=1024)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

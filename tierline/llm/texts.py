@@ -74,7 +74,7 @@ class Texts:
         return Texts(kept.data, self.offsets - gone_before)
 
     def whole_characters(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Widen ordered, disjoint ranges of bytes so that they cut no character and stay disjoint."""
+        """Widen ordered, disjoint ranges so that they cut no character and stay disjoint."""
         inside = np.append(self.is_continuation(), False)
         inside[self.offsets] = False
         for _ in range(_MAX_CONTINUATION_BYTES):

@@ -65,15 +65,15 @@ class TokenLedger:
         self._spark, self._folder = spark, Location(spark, folder)
 
     def totals(self) -> DataFrame:
-        """``source, lang, tokenizer, documents, tokens`` of the last commit, without empty groups."""
+        """``source, lang, tokenizer, documents, tokens`` as committed, without empty groups."""
         return self._totals_after(len(self._folder.names()))
 
     def insert(self, batch_id: str, counts: DataFrame) -> bool:
-        """Book new documents, or known ones under another tokenizer. It reads no earlier entries."""
+        """Book new documents, or known ones under another tokenizer. It reads no old entries."""
         return self.apply(batch_id, added=counts)
 
     def revise(self, batch_id: str, counts: DataFrame) -> bool:
-        """Replace what is booked for these documents and tokenizers, under any source and language."""
+        """Replace what is booked for these documents and tokenizers, in whatever group."""
         commits = len(self._folder.names())
         booked = self._booked(counts.select("doc_id", "tokenizer"))
         return self._commit(batch_id, commits, counts, booked)
@@ -93,7 +93,7 @@ class TokenLedger:
     def _commit(
         self, batch_id: str, commits: int, added: DataFrame | None, taken_back: DataFrame | None
     ) -> bool:
-        """Raises ``FileExistsError`` if another writer came first; the batch can then be retried."""
+        """Raises ``FileExistsError`` if another writer came first; then retry the batch."""
         batch = f"batch-{tagged_name(batch_id)}"
         if (self._folder / "[0-9]*" / batch).matches_any():
             return False
@@ -116,7 +116,8 @@ class TokenLedger:
     def _totals_after(self, commits: int) -> DataFrame:
         if not commits:
             return no_rows(self._spark, _TOTALS)
-        return self._spark.read.schema(_TOTALS).parquet((self._commit_folder(commits) / "totals").uri)
+        totals = self._commit_folder(commits) / "totals"
+        return self._spark.read.schema(_TOTALS).parquet(totals.uri)
 
     def _booked(self, keys: DataFrame) -> DataFrame:
         """The net entries that match the keys."""

@@ -45,7 +45,7 @@ class TextEncoder:
         return f"{self.name}@{hashlib.sha256(self.definition.encode()).hexdigest()[:12]}"
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
-        """The ids that the tokenizer gives each whole text, without special tokens. Null has none."""
+        """The ids that the tokenizer gives each whole text, adding no special tokens."""
         chunks, counts = [], [np.zeros(0, np.int64)]
         for rows in slices(texts):
             part = Texts.of(texts[rows])
@@ -79,10 +79,8 @@ class TextEncoder:
             and isinstance(model := tokenizer.model, models.BPE)
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and vocabulary.keys() >= set(splitter.alphabet())
-            and not any(
-                token.lstrip or token.rstrip or token.single_word or re.search(r"[\s.,]", str(token))
-                for token in added.values()
-            )
+            and not any(own.lstrip or own.rstrip or own.single_word for own in added.values())
+            and not any(re.search(r"[\s.,]", str(own)) for own in added.values())
         )
         if not plain:
             return None
