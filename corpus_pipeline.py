@@ -7,6 +7,8 @@ brought up to date. Empty input gives empty output.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tierline.llm.quality import calibrate, judge_quality, measure_quality
 from tierline.llm.queries import SOURCE_WEIGHTS
 from tierline.llm.suffix_dedup import remove_repeated_strings
 from tierline.llm.tokenizing import TextEncoder
+from tierline.session import build_session
 from tierline.sources.data_folder import DataFolder
 from tierline.staging import materialize, release
 
@@ -87,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _carrying_rows(docs: DataFrame, *needed: str) -> DataFrame:
-    """The needed columns, and the whole ``row``, where no column that is added can replace its own."""
+    """The needed columns, and the whole ``row``, whose own no added column can replace."""
     return docs.select(*needed, F.struct(*quoted(docs.columns)).alias("row"))
 
 
@@ -95,3 +98,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
