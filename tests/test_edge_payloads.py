@@ -65,6 +65,7 @@ def test_the_last_of_two_equal_names_counts(plain, tmp_path, query, columns, exp
 
 def test_a_field_that_is_null_in_its_first_load_gets_the_type_of_its_first_value(plain, tmp_path):
     first, second = '[{"id": 1, "likes": null}]', '[{"id": 2, "likes": 3}]'
-    result = bronze.widen_history(plain, folder_with(tmp_path, ("posts", first, 1), ("posts", second, 40)))
+    folder = folder_with(tmp_path, ("posts", first, 1), ("posts", second, 40))
+    result = bronze.widen_history(plain, folder)
     assert result.dtypes[-2:] == [("category", "string"), ("likes", "bigint")]
     assert_same_rows(result.select("id", "category", "likes"), [(1, None, None), (2, None, 3)])

@@ -91,7 +91,8 @@ def test_one_key_among_dense_ids_rewrites_few_rows_and_can_widen_the_table(spark
         liked = posts(spark, (50_000, 8, "", "", 2)).withColumn("likes", F.lit(1))
         merge_increment(lake, "posts", liked, "second")
     assert spark.read.parquet(*set(clean.read().inputFiles()) - files).count() < 7_000
-    assert_same_rows(clean.read().groupBy("userid", "likes").count(), [(7, None, 99_999), (8, 1, 1)])
+    expected = [(7, None, 99_999), (8, 1, 1)]
+    assert_same_rows(clean.read().groupBy("userid", "likes").count(), expected)
 
 
 def test_increments_and_batch_runs_take_turns_on_the_same_tables(spark, lake):

@@ -54,7 +54,7 @@ def test_a_rollback_brings_earlier_versions_back_even_after_a_crash(spark, lake,
 
 
 def test_an_erased_account_is_in_no_file_even_after_a_crash(spark, lake, monkeypatch):
-    accounts = with_stamps([(666, " Gone@example.test", 1), (666, "", 1), (7, "kept@example.test", 2)])
+    accounts = with_stamps([(666, " Gone@example.test", 1), (666, "", 1), (7, "k@example.test", 2)])
     lake.bronze("profiles").append(frame(spark, PROFILE, accounts), BY_DAY)
     old_posts = [(1, 666, "gone", "", 1), (1, 7, "gone", "", 2), (2, 7, "", "", 1)]
     old_posts += [(None, 666, "gone", "", 3), (None, 7, "", "", 2)]

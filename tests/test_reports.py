@@ -34,7 +34,11 @@ def test_a_table_is_stale_only_after_more_than_72_hours(spark):
     report = runs.freshness(frame(spark, AUDIT, history))
     assert_same_rows(
         report.select("table_name", "last_status", "runs_since_success", "stale"),
-        [("on time", "SUCCESS", 0, False), ("overdue", "FAILED", 1, True), ("never", "FAILED", 1, True)],
+        [
+            ("on time", "SUCCESS", 0, False),
+            ("overdue", "FAILED", 1, True),
+            ("never", "FAILED", 1, True),
+        ],
     )
 
 

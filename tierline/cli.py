@@ -73,8 +73,8 @@ def _gold(options: Namespace) -> None:
 
 def _workflow(options: Namespace) -> None:
     """Take sources through all three layers: those named, or stored posts and comments."""
-    keys, required = ({name: rest for name, *rest in own} for own in (options.key, options.required))
-    urls = {name: rest for name, *rest in options.source}
+    by_table = options.source, options.key, options.required
+    urls, keys, required = ({name: values for name, *values in listed} for listed in by_table)
     if not (urls or options.responses) or not all([*urls.values(), *keys.values()]):
         raise SystemExit("Give stored responses or sources, a URL per source and a column per key")
     if unknown := (keys.keys() | required.keys()) - urls.keys():
@@ -107,7 +107,8 @@ def _compact(options: Namespace) -> None:
 def _rollback(options: Namespace) -> None:
     """Take the rows of failed loads out of a bronze table, and repair silver."""
     rules = SplitRules(options.key, options.required, validate_first=options.validate_first)
-    print(f"Removed {removal.roll_back_failed_loads(_lakehouse(options), options.table, rules)} rows")
+    removed = removal.roll_back_failed_loads(_lakehouse(options), options.table, rules)
+    print(f"Removed {removed} rows")
 
 
 def _erase(options: Namespace) -> None:
@@ -202,7 +203,7 @@ def _parser() -> ArgumentParser:
 
     command = add("compact", _compact)
     command.add_argument("table")
-    command.add_argument("--before", type=date.fromisoformat, required=True, help="the first open day")
+    command.add_argument("--before", type=date.fromisoformat, required=True, help="first open day")
     command.add_argument("--target-mb", type=int, default=128, help="default: %(default)s")
 
     add_with_rules("rollback", _rollback)

@@ -37,7 +37,9 @@ def _is_of_kind(value: Column, *kinds: str) -> Column:
 def json_kind(value: Column) -> Column:
     """'null', 'boolean', 'integer' (64 bits), 'decimal', 'string', 'array' or 'object'."""
     beginnings = (
-        f"'{name[:_TELLING_LETTERS]}', '{kind}'" for kind, own in _TYPE_NAMES.items() for name in own
+        f"'{name[:_TELLING_LETTERS]}', '{kind}'"
+        for kind, names in _TYPE_NAMES.items()
+        for name in names
     )
     beginning = F.substring(F.schema_of_variant(value), 1, _TELLING_LETTERS)
     return F.coalesce(F.expr(f"map({', '.join(beginnings)})")[beginning], F.lit("null"))
@@ -51,7 +53,8 @@ def fits(value: Column, data_type: DataType) -> Column:
         is_right = reduce(and_, inner, members.isNotNull())
     elif isinstance(data_type, ArrayType):
         items = value.try_cast("array<variant>")
-        is_right = items.isNotNull() & F.forall(items, lambda item: fits(item, data_type.elementType))
+        all_fit = F.forall(items, lambda item: fits(item, data_type.elementType))
+        is_right = items.isNotNull() & all_fit
     else:
         is_right = _is_of_kind(value, *_kinds_of(data_type))
     return F.isnull(value) | F.is_variant_null(value) | is_right

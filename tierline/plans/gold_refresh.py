@@ -80,7 +80,7 @@ def _new_totals(posts: CleanChanges, comments: CleanChanges, counts: _StoredCoun
             "if(is_user, NULL, key) AS postid",
             "if(posts != 0, total_posts + posts, NULL) AS total_posts",
             "if(is_user, NULL, total_comments) AS total_comments",
-            "if(is_user AND comments != 0, comments_received + comments, NULL) AS comments_received",
+            "if(is_user AND comments != 0, comments_received + comments, NULL) comments_received",
         )
     )
 

@@ -32,7 +32,7 @@ from tierline.staging import materialize, materialize_and_count, measured
 
 DELETIONS = "source_deletions"
 
-# Given the rows of a table and the name for a new column, it adds that column, null for rows to keep.
+# Adds a column of the given name to the rows of a table, which is null for those to keep.
 Marker = Callable[[DataFrame, str], DataFrame]
 
 # Set while a bronze table has lost rows that silver may still have.

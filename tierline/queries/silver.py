@@ -177,8 +177,9 @@ def configured_jobs(spark: SparkSession, folder: str) -> DataFrame:
         else (job.job_id, job.table_name, FAILED, None, None, None)
         for job, counts in outcomes.items()
     ]
-    counted = "clean_rows bigint, quarantine_rows bigint, duplicate_rows bigint"
-    return spark.createDataFrame(rows, f"job_id bigint, table_name string, status string, {counted}")
+    columns = """job_id bigint, table_name string, status string,
+        clean_rows bigint, quarantine_rows bigint, duplicate_rows bigint"""
+    return spark.createDataFrame(rows, columns)
 
 
 def incremental_upsert(

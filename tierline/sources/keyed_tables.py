@@ -20,10 +20,10 @@ from tierline.sources.tables import KEY_RANGE, Table, clustered
 from tierline.sources.widening import SchemaConflictError
 from tierline.staging import measured
 
-# A table of n rows aims at ranges of 16 * sqrt(n): 4,000 rows of 60,000, or 16 million of a trillion.
+# A table of n rows aims at ranges of 16 * sqrt(n): 4,000 of 60,000, or 16 million of a trillion.
 MIN_RANGE_ROWS = 1_024
 _RANGE_ROWS_PER_ROOT = 16
-# One write cuts a range into at most so many. Those that are still too big are cut when they change.
+# One write cuts a range into at most so many. Any that are still too big are cut later.
 _MAX_CUTS = 1_024
 
 _LOWEST = -(1 << 63)
@@ -87,7 +87,7 @@ class KeyedTable:
     def extent(self, among: Column | None = None) -> Column:
         """An aggregate over rows with this table's keys: their ``ranges`` and ``row_count``."""
         if self._stored_ranges and self._table.get_property(_LAYOUT_PROPERTY) != self._ordered_by:
-            raise SchemaConflictError(f"{self._table} was not written by the key {self._ordered_by}")
+            raise SchemaConflictError(f"{self._table} was not written by {self._ordered_by}")
         own = self._range_among(self._stored_ranges)
         own = own if among is None else F.when(among, own)
         return F.struct(F.collect_set(own).alias("ranges"), F.count(own).alias("row_count"))

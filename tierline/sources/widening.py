@@ -22,7 +22,8 @@ def widened(stored: DataType, incoming: DataType, table: str, path: str = "") ->
         case ArrayType(), ArrayType():
             return ArrayType(widened(stored.elementType, incoming.elementType, table, path))
         case MapType(), MapType() if stored.keyType == incoming.keyType:
-            return MapType(stored.keyType, widened(stored.valueType, incoming.valueType, table, path))
+            values = widened(stored.valueType, incoming.valueType, table, path)
+            return MapType(stored.keyType, values)
         case _ if stored.simpleString() == incoming.simpleString():
             return stored
     raise SchemaConflictError(

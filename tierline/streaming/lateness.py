@@ -20,10 +20,11 @@ from tierline.staging import materialize_and_count, release
 from tierline.streaming.sinks import Sinks
 
 _DAYS = f"{INGESTION_DATE} date, row_count long, is_plausible boolean, is_closed boolean"
+_FILE_ORDER = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
 
 
 class DailyCounts:
-    """Rows per day, published once and for all, with later rows in the bronze table ``<table>_late``.
+    """Rows per day, published once and for all, with later rows in bronze ``<table>_late``.
 
     A day closes when the first row of a day more than ``lateness_days`` after it arrives. Each row
     is judged by the rows that arrived before it, so it doesn't matter how the stream is cut into
@@ -46,10 +47,9 @@ class DailyCounts:
     def start(self, rows: DataFrame, sinks: Sinks, arrival: str | None = None) -> StreamingQuery:
         """``arrival`` names a column that orders a batch and isn't stored. By default files do."""
         self._days.accommodate(StructType.fromDDL(_DAYS))
-        in_files = (f"_metadata.{name}" for name in ("file_modification_time", "file_path", "row_index"))
         arrivals = rows.select(
             INGESTION_DATE,
-            F.struct(*(quoted([arrival]) if arrival else in_files)).alias("arrival"),
+            F.struct(*(quoted([arrival]) if arrival else _FILE_ORDER)).alias("arrival"),
             F.struct(*quoted(name for name in rows.columns if name != arrival)).alias("row"),
         )
         return sinks.for_each_batch(arrivals, self.final_days.name, self._route)
@@ -97,6 +97,7 @@ class DailyCounts:
             partial(set_aside, self.final_days, closing, increment_id),
             partial(self._days.overwrite, days.drop("was_closed", "closes_at")),
         )
+        release(calendar)
 
     def _calendar(self, batch: DataFrame) -> DataFrame:
         """Every day seen so far, with the arrival in this batch that ``closes_at`` it, if any does.

@@ -41,7 +41,8 @@ class Replay:
         """Deliver more rows, from one table per stream of the job, in equally long stretches."""
         folders = [f"{self._inbox}/{number}" for number in range(len(tables))]
         parts = range(self._delivered, self._delivered + deliveries)
-        side_by_side(self._spark, *(partial(_write_parts, *own, parts) for own in zip(tables, folders)))
+        copies = (partial(_write_parts, *own, parts) for own in zip(tables, folders))
+        side_by_side(self._spark, *copies)
         for part in parts:
             # The stream sees all parts so far. Only its checkpoint tells it which files are new.
             so_far = "{" + ",".join(map(str, range(part + 1))) + "}"
