@@ -78,9 +78,8 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
         return links(join, pairs)
 
     monkeypatch.setattr(jaccard_join._Join, "links", counting)
-    corpus = {doc_id: edited(prose(1, 300), doc_id, 1) for doc_id in range(600)}
-    classes = similarity_classes(documents(spark, corpus))
-    assert_same_rows(classes.groupBy("component_id").count(), [(0, 600)])
+    corpus = {doc_id: edited(prose(1, 300), doc_id, doc_id % 12) for doc_id in range(600)}
+    assert_same_rows(similarity_classes(documents(spark, corpus)), brute_force(corpus, 5, 80))
     assert sum(compared) < 5 * 600
 
 

@@ -4,9 +4,10 @@ Shingles are 64-bit hashes, which gives them a global order. That order is cut i
 every document's set with it. The overlap of a pair is counted in each fragment on its own, so no
 task needs a whole set, and the partial overlaps are summed per pair.
 
-Which pairs to count follows from the prefix filter: with the rarest shingles of the order's first
-part put in front, two similar sets must share one of their first few shingles. Nothing is sampled
-or capped, and equal sets are joined only once.
+Which pairs to count follows from the prefix filter: two similar sets must share one of their few
+rarest shingles. Most sets have so many shingles of their own in the first part of the order that
+they are ruled out by counting that part alone. Nothing is sampled or capped, and equal sets are
+joined only once.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tierline.operators.graph import connected_components
 from tierline.operators.skew import HotKeys, lookup_join, salted_join, with_key_aggregates
 from tierline.staging import materialize, materialize_and_count, release
 
-# Shingles are counted in a part of the order that is this much larger than a prefix needs.
+# Shingles are first counted in a part of the order that is this much larger than a prefix needs.
 _COUNTED_PER_PREFIX = Fraction(5, 3)
 _LEAST_HASH, _HASH_COUNT = -(1 << 63), 1 << 64
 
@@ -79,7 +80,7 @@ def similar_pairs(
 
     The second frame has ``doc_id, n_shingles, representative``: the smallest id with the same set,
     under which its links are listed. Links and odd rows are as in ``similarity_classes``, which is
-    the better choice for large groups of near copies: their links grow with the square of their size.
+    the better choice for large groups of near copies, whose links grow with the square of a group.
     """
     with freeing_shuffles(documents.sparkSession):
         join = _Join(documents, _Shingling(words, Fraction(str(similarity)), fragments))
@@ -89,7 +90,7 @@ def similar_pairs(
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
-    """Of each of the ``similarity_classes``, the document with the smallest id, with all columns."""
+    """Of each of the ``similarity_classes``, the whole row with the smallest id."""
     documents = Corpus.of(documents).documents
     classes = similarity_classes(documents, **options)
     dropped, count = materialize_and_count(classes.where("doc_id != component_id").select("doc_id"))
@@ -109,7 +110,7 @@ class _Shingling:
 
     @property
     def last_counted(self) -> int:
-        """The end of that part of the order in which rare shingles go first."""
+        """The end of that part of the order which is counted for all sets."""
         share = min(_COUNTED_PER_PREFIX * (1 - self.similarity), 1)
         return _LEAST_HASH + int(share * (_HASH_COUNT - 1))
 
@@ -133,7 +134,7 @@ class _Shingling:
         return sets
 
     def heads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each set's size and digest, and those shingles that may belong to its prefix."""
+        """Each set's size and digest, and its head: the counted shingles, or else a prefix."""
         last_counted = self.last_counted
         for doc_ids, texts in sliced_documents(batches):
             sets = self.sets(texts)
@@ -184,16 +185,16 @@ class _Join:
         sets = materialize(heads.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same))
         self.members = materialize(_members(heads, sets))
         release(heads)
-        self._prefixes = materialize(self._shared_prefixes(sets))
+        wanted, count = materialize_and_count(self._hopeful(sets))
         release(sets)
-        self._hot = HotKeys.find(self._prefixes, ["shingle"])
-        wanted, count = materialize_and_count(self._prefixes.select("doc_id").distinct())
         texts = lookup_join(texts, wanted, ["doc_id"], "semi", scatter_by=[], lookup_rows=count)
         self._segments = materialize(
             texts.mapInArrow(
                 shingling.segments, "doc_id long, fragment long, size long, segment array<long>"
             )
         )
+        self._prefixes = materialize(self._shared_prefixes(wanted))
+        self._hot = HotKeys.find(self._prefixes, ["shingle"])
 
     def close(self) -> None:
         release(self._prefixes, self._segments)
@@ -263,25 +264,33 @@ class _Join:
         part, whole = self._shingling.similarity.as_integer_ratio()
         return overlap * whole >= (sizes - overlap) * part
 
-    def _shared_prefixes(self, sets: DataFrame) -> DataFrame:
+    def _hopeful(self, sets: DataFrame) -> DataFrame:
+        """``doc_id, size`` of the sets that could be similar to one, going by their heads."""
+        shared = _shared(sets, "head").groupBy("doc_id").count()
+        sizes = sets.select("doc_id", "size", F.size("head").alias("head"))
+        most = F.col("size") - F.col("head") + F.col("count")
+        hopeful = shared.join(sizes, "doc_id").where(self._suffices(most, most + F.col("size")))
+        return hopeful.select("doc_id", "size")
+
+    def _shared_prefixes(self, sizes: DataFrame) -> DataFrame:
         """``shingle, doc_id, size, left``: a shingle of a prefix, and how many follow, itself too.
 
         Shingles that only one set has come first and pair with nothing, so the others are placed
-        by counting back from the end of the head.
+        by counting back from the commonest.
         """
-        holders = sets.select("doc_id", F.explode("head").alias("shingle"))
-        counted = with_key_aggregates(holders, ["shingle"], scatter_by=["doc_id"], sets=F.count("*"))
-        is_counted = F.col("shingle") <= self._shingling.last_counted
-        backwards = Window.partitionBy("doc_id").orderBy(
-            F.when(is_counted, F.col("sets")).desc_nulls_first(), F.desc("shingle")
-        )
-        placed = counted.where((F.col("sets") > 1) | ~is_counted)
-        placed = placed.withColumn("left_in_head", F.row_number().over(backwards))
-        beyond = (F.col("size") - F.size("head")).alias("beyond_head")
-        placed = placed.where("sets > 1").join(sets.select("doc_id", "size", beyond), "doc_id")
-        left = F.col("left_in_head") + F.col("beyond_head")
-        in_prefix = self._suffices(left, left + F.col("size"))
-        return placed.where(in_prefix).select("shingle", "doc_id", "size", left.alias("left"))
+        backwards = Window.partitionBy("doc_id").orderBy(F.desc("sets"), F.desc("shingle"))
+        shared = _shared(self._segments, "segment")
+        placed = shared.withColumn("left", F.row_number().over(backwards))
+        left = F.col("left").cast("long")
+        prefixes = placed.join(sizes, "doc_id").where(self._suffices(left, left + F.col("size")))
+        return prefixes.select("shingle", "doc_id", "size", left.alias("left"))
+
+
+def _shared(sets: DataFrame, shingles: str) -> DataFrame:
+    """``doc_id, shingle, sets`` for the shingles of an array column that several sets have."""
+    holders = sets.select("doc_id", F.explode(shingles).alias("shingle"))
+    counted = with_key_aggregates(holders, ["shingle"], scatter_by=["doc_id"], sets=F.count("*"))
+    return counted.where("sets > 1")
 
 
 def _members(heads: DataFrame, sets: DataFrame) -> DataFrame:
