@@ -86,14 +86,15 @@ def _bytes_as_longs(vectors: DataFrame) -> int:
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
-    return usable.select(F.col("vec_id").cast("long"), "embedding")
+    # Both sides can come from one frame, and a cogroup loses the columns that they have in common.
+    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
 def _as_integers(vectors: pa.Table, scale: float) -> _Vectors:
     """The distinct ids in order, and their scaled vectors as rows that are filled with zeros."""
     ids = vectors["vec_id"].to_numpy()
-    lengths = pc.list_value_length(vectors["embedding"]).to_numpy()
-    components = pc.list_flatten(vectors["embedding"]).to_numpy().astype(np.float64)
+    lengths = pc.list_value_length(vectors["vector"]).to_numpy()
+    components = pc.list_flatten(vectors["vector"]).to_numpy().astype(np.float64)
     matrix = np.zeros((len(ids), lengths.max(initial=0)), np.int64)
     scaled = np.floor(scale * components).clip(-_LONG_LIMIT, np.nextafter(_LONG_LIMIT, 0))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = scaled
