@@ -65,7 +65,7 @@ def test_sequences_unpack_to_the_ids_of_every_document(spark, tiny_tasks, encode
 def test_every_row_is_packed_whatever_its_id(spark, encoder):
     given = documents(spark, [(1, "hello"), (1, "hello"), (None, None)]).coalesce(1)
     pieces = pack_documents(given, encoder).select("doc_id", "length", "sequence_id", "offset")
-    assert_same_rows(pieces, [(1, 2, 0, 0), (1, 2, 0, 2), (None, 1, 0, 4)])
+    assert_same_rows(pieces, [(None, 1, 0, 0), (1, 2, 0, 1), (1, 2, 0, 3)])
     assert pack_documents(documents(spark, {}), encoder).isEmpty()
 
 

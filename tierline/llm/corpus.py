@@ -49,6 +49,11 @@ class Corpus:
     def texts(self) -> DataFrame:
         return self.documents.select(F.col("doc_id").cast("long"), "text")
 
+    @property
+    def texts_in_order(self) -> DataFrame:
+        """For tasks whose output depends on their batches, which must be the same in a retry."""
+        return self.texts.sortWithinPartitions("doc_id")
+
 
 def task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))

@@ -42,7 +42,7 @@ def pack_documents(
     which pieces share one depends on the partitioning of the input.
 
     A null or empty text is the separator alone. Every row is packed as a document of its own, also
-    with a null or repeated id. Equal lengths keep their order. Other columns are ignored, and no
+    with a null or repeated id. Equal lengths go by their ids. Other columns are ignored, and no
     rows give none.
     """
     if capacity < 1:
@@ -63,6 +63,8 @@ def pack_documents(
                 yield from _with_ids(table, owner, encoded, counts, separator)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    # A task that is run again must fill the same sequences, in whatever order its rows come.
+    texts = texts.sortWithinPartitions("doc_id", "text")
     sequence_id = F.spark_partition_id() * _SEQUENCES_PER_PARTITION + F.col("sequence_id")
     return texts.mapInArrow(pack, PIECE).withColumn("sequence_id", sequence_id)
 

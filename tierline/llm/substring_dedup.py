@@ -68,7 +68,7 @@ def remove_repeated_passages(
 
     with freeing_shuffles(spark):
         cutter = replace(cutter, hot=_hot_minimisers(corpus, cutter, slice_bytes))
-        sent = corpus.texts.mapInArrow(send, PARCEL)
+        sent = corpus.texts_in_order.mapInArrow(send, PARCEL)
         spans = materialize(sent.groupBy("bucket").applyInArrow(search, PARCEL))
     return rewrite_documents(
         corpus.documents, spans, homes, _without_words, "n_words long, n_removed long"

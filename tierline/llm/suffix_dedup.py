@@ -144,7 +144,8 @@ def _copied_and_contested(corpus: Corpus, length: int, homes: int, block_bytes:
             certain=states == _COPY,
         )
 
-    return corpus.texts.mapInArrow(send, PARCEL).groupBy("bucket").applyInArrow(judge, PARCEL)
+    sent = corpus.texts_in_order.mapInArrow(send, PARCEL)
+    return sent.groupBy("bucket").applyInArrow(judge, PARCEL)
 
 
 def _pieces(
