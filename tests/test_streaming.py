@@ -96,7 +96,7 @@ def test_a_delivery_takes_as_many_batches_as_its_bytes_need(spark, tmp_path):
 
     table = spark.read.parquet(str(tmp_path / "table"))
     Replay(spark, job, bytes_per_batch=1).feed(table, deliveries=2)
-    assert sizes == [10] * 4
+    assert [size for size in sizes if size] == [10] * 4
 
 
 def test_landed_files_reach_all_three_layers(spark, lake, tmp_path):

@@ -199,7 +199,7 @@ class KeyedTable:
 def _place(keys: Sequence[StructField]) -> Column:
     if len(keys) == 1 and isinstance(keys[0].dataType, IntegralType):
         return F.coalesce(column(keys[0].name).cast("long"), F.lit(_LOWEST))
-    return F.xxhash64(*map(sortable, keys))
+    return F.xxhash64(F.lit(0), *map(sortable, keys))
 
 
 def journaled(
