@@ -5,7 +5,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, stored_texts, words_of
+from tierline.llm import queries
 from tierline.staging import materialize
 
 
@@ -21,7 +23,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, larger_fold
         (3, f"{other} {passage}", None, "b"),
         (4, f"{passage}\n{third}", "en", None),
         (5, long_text, "en", "b"),
-        (6, third.replace(" ", "### "), "en", "a"),
+        (6, "buy it now " * 40, "en", "a"),
         (7, None, None, None),
         (8, "", "en", "a"),
         (None, third, "en", "a"),
@@ -50,6 +52,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, larger_fold
     assert packed == sum(len(plain_ids(row.text)) + 1 for row in mixed)
 
 
+def test_the_first_stage_drops_what_the_calibrated_rules_reject(spark, larger_folder):
+    docs = spark.read.parquet(f"{larger_folder}/documents.parquet")
+    verdicts = queries.quality_verdicts(spark, larger_folder)
+    assert not verdicts.where("NOT base_failed AND NOT kept").isEmpty()
+    kept = corpus_pipeline.keep_good_documents(spark, docs, larger_folder)
+    assert_same_rows(kept, docs.join(verdicts.where("kept"), "doc_id", "semi"))
+
+
 def test_empty_input_passes_every_stage(spark, sample_folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, {}), sample_folder).isEmpty()

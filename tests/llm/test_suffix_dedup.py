@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.frames import frame
-from tests.llm.corpora import Texts, documents, prose, repetitive_texts, spans_of, stored_texts
+from tests.llm.corpora import (
+    Texts,
+    documents,
+    edited,
+    prose,
+    repetitive_texts,
+    spans_of,
+    stored_texts,
+)
 from tierline.llm import queries
 from tierline.llm.suffix_array import BLOCK, SuffixSorter
 from tierline.llm.suffix_dedup import remove_repeated_strings
@@ -38,6 +46,13 @@ def test_it_removes_what_a_plain_search_removes(spark, tiny_tasks, length, conde
     assert_same_rows(result.select(RESULT), brute_force(corpus, length))
 
 
+def test_variants_that_meet_only_across_tasks_are_all_sorted(spark, tiny_tasks):
+    rng, originals = random.Random(2), [prose(seed, 12) for seed in range(150)]
+    corpus = {n: edited(rng.choice(originals), n, rng.randrange(3)) for n in range(700)}
+    result = remove_repeated_strings(documents(spark, corpus), length=15)
+    assert_same_rows(result.select(RESULT), brute_force(corpus, 15))
+
+
 def test_the_query_matches_a_plain_search(spark, sample_folder):
     expected = [
         (doc_id, size, removed, len(spans), hashlib.sha256(kept).hexdigest())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.names import unused_name
+from tierline.functions.names import tagged_name, unused_name
 from tierline.llm.arrays import merged_spans
 from tierline.llm.parcels import contents, parcels, records_of
 
@@ -60,6 +60,10 @@ def rewrite_documents(
     """
     new = StructType.fromDDL(f"{added}, removed_spans {SPANS_TYPE}")
     documents = documents.drop(*new.names)
+    names = [*documents.columns, *new.names]
+    # A cogroup can't pass on a column that has a dot in its name.
+    others = (name for name in documents.columns if name not in ("doc_id", "text"))
+    documents = documents.withColumnsRenamed({name: tagged_name(name) for name in others})
 
     def visit(_: int, table: pa.Table, found: np.ndarray) -> pa.Table:
         rows, starts, ends = merged_by_row(table["doc_id"].to_numpy(), found[found["certain"]])
@@ -71,7 +75,7 @@ def rewrite_documents(
         return pa.table(dict(zip(table.column_names, table.columns)) | changed)
 
     schema = StructType([*documents.schema, *new])
-    return meet_documents(documents, spans, homes, visit, schema)
+    return meet_documents(documents, spans, homes, visit, schema).toDF(*names)
 
 
 def merged_by_row(
