@@ -225,7 +225,7 @@ class _Rows(random.Random):
             (
                 number,
                 name,
-                f"https://api.example.test/{self.choice([0, len(payload or '') % 40])}",
+                page_url(self.choice([0, len(payload or "") % 40])),
                 self.one_of([200] * 8 + [399, 400]),
                 self.choice(INSTANTS),
                 payload,
@@ -260,6 +260,11 @@ class _Rows(random.Random):
         )
 
 
+def page_url(number: int) -> str:
+    path = ["posts", "reactions", "posts/archive"][number % 3]
+    return f"https://api.example.test/{path}?page={number}&back=/posts"
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]], files: int = 2) -> str:
     """Write every input table as a few Parquet files. Tables that aren't given are empty."""
     for name, columns in SCHEMAS.items():

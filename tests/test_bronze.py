@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.frames import day, posts, responses
 from tierline.plans import bronze, maintenance
 from tierline.plans.bronze import BY_DAY, NO_DATA, NoDataError
+from tierline.queries import upkeep
 from tierline.schemas import POST
 from tierline.sources.widening import SchemaConflictError
 
@@ -160,3 +161,9 @@ def test_compaction_cuts_a_day_far_above_the_target_into_files_near_it(spark, la
     sizes = table.read().groupBy("_metadata.file_path", "_metadata.file_size").count().collect()
     assert all(150_000 < size < 250_000 for _, size, _ in sizes)
     assert sum(count for *_, count in sizes) == 20_000
+
+
+def test_the_compacted_history_has_all_rows_and_one_file_per_closed_day(spark, odd_folder):
+    days = upkeep.compaction(spark, odd_folder)
+    assert_matches_sql(days.select(days.columns[:4]), upkeep.COMPACTED_DAYS_SQL, odd_folder)
+    assert_same_rows(days.select(F.max("files_before") > 1, F.max("files_after")), [(True, 1)])

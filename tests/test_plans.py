@@ -84,9 +84,9 @@ def test_resends_are_combined_before_the_shuffle_and_without_python(spark, lake,
     assert "partial_first" in plans[0] and not re.search("Python|Arrow", plans[0])
 
 
-def test_contracting_a_graph_keeps_only_its_last_edges(spark, tmp_path):
-    with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        chain = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
-        assert connected_components(chain, max_remainder=5).count() == 41
+def test_contracting_a_graph_keeps_only_its_last_edges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tierline.staging.shared_folder", lambda _: str(tmp_path))
+    chain = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(chain, max_remainder=5).count() == 41
     staged = [spark.read.parquet(str(folder)).columns for folder in tmp_path.glob("*/stage-*")]
     assert len(staged) > 3 and staged.count(["a", "b"]) == 1

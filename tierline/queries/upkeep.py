@@ -62,6 +62,12 @@ def compaction(
     return counted.join(scattered, INGESTION_DATE).join(files("files_after"), INGESTION_DATE)
 
 
+COMPACTED_DAYS_SQL = """
+    SELECT ingestion_date, ingestion_date < '2025-04-24' AS closed, count(*) AS row_count,
+           count(DISTINCT bronze_comments) AS distinct_rows
+    FROM bronze_comments GROUP BY ALL"""
+
+
 def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """The posts and comments that lose rows when failed loads are rolled back, and their states."""
     data, lake = DataFolder(spark, folder), Lakehouse.scratch(spark)
