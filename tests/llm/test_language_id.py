@@ -39,7 +39,7 @@ def test_a_known_word_decides_before_its_n_grams_and_long_n_grams_before_short_o
         ("by_two", 2, "a ", -1.0),
         ("by_one", 1, "a", -1.0),
     )
-    predicted = model.predict(pa.array(["ABC!", "abcd", "abd", "za", "zaz", "zzz"]))
+    predicted = model.predict(pa.chunked_array([["ABC!", "abcd", "abd"], ["za", "zaz", "zzz"]]))
     best = ["by_word", "by_four", "by_three", "by_two", "by_one", "by_four"]
     assert predicted["lang_pred"].to_pylist() == best
     assert predicted["score"] == pytest.approx([4 / 8] * 5 + [1 / 5])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierline.functions.names import unused_name
-from tierline.llm.texts import SLICE_BYTES, slices
+from tierline.llm.corpus import in_small_batches
+from tierline.llm.texts import SLICE_BYTES, regrouped
 
 
 def with_derived(
     rows: DataFrame,
     text: Column | str,
-    derive: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]],
+    derive: Callable[[pa.ChunkedArray], Mapping[str, np.ndarray | pa.Array]],
     added: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
@@ -27,13 +28,12 @@ def with_derived(
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
-    def derived(texts: pa.Array) -> pa.Array:
-        parts = [
-            pa.RecordBatch.from_pydict(derive(texts[part]), arrow_schema)
-            for part in slices(texts, slice_bytes)
-        ]
-        return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
+    def derived(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for group in regrouped((pa.record_batch({"text": part}) for part in texts), slice_bytes):
+            yield pa.RecordBatch.from_pydict(derive(group["text"]), arrow_schema).to_struct_array()
 
     bundle = unused_name("derived", rows.columns + schema.names)
     fields = {name: F.col(bundle)[name] for name in schema.names}
-    return rows.withColumn(bundle, derived(text)).withColumns(fields).drop(bundle)
+    # A generator keeps the optimizer from running Python again for every filter on its result.
+    once = F.explode(F.array(derived(text)))
+    return in_small_batches(rows).withColumn(bundle, once).withColumns(fields).drop(bundle)

@@ -18,6 +18,7 @@ TASK_BYTES_SETTING = "spark.tierline.taskBytes"
 DEFAULT_TASK_BYTES = 16 << 20
 
 _SMALLEST_SHARE_OF_A_TASK = 1 / 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Corpus:
 
     @property
     def texts(self) -> DataFrame:
-        return self.documents.select(F.col("doc_id").cast("long"), "text")
+        return in_small_batches(self.documents.select(F.col("doc_id").cast("long"), "text"))
 
     @property
     def texts_in_order(self) -> DataFrame:
@@ -59,6 +60,17 @@ def task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few megabytes at a time, unless it has made its own choice.
+
+    A batch is copied several times outside the heap. Spark reads the setting when it runs a plan,
+    so it stays set.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+    return rows
+
+
 def bucket_count(spark: SparkSession, size: float) -> int:
     """Enough buckets for each to fit into a task, and for small data to keep the cores busy."""
     tasks = size / task_bytes(spark)

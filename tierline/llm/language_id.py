@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tierline.llm import arrays
 from tierline.llm.columns import with_derived
-from tierline.llm.corpus import freeing_shuffles, task_bytes
-from tierline.llm.texts import Texts, slices
+from tierline.llm.corpus import freeing_shuffles, in_small_batches, task_bytes
+from tierline.llm.texts import Texts, regrouped
 from tierline.staging import materialize, materialize_and_measure, release
 
 UNDETERMINED = "und"
@@ -48,16 +48,14 @@ def train_language_model(documents: DataFrame, max_features: int = 1_000_000) ->
     spark, slice_bytes = documents.sparkSession, task_bytes(documents.sparkSession)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for part in slices(texts, slice_bytes):
-                    tokens = _Tokens.of(texts[part])
-                    counts = np.bincount(tokens.numbers)[tokens.token_of_word]
-                    langs = pa.repeat(lang, len(counts))
-                    yield from _summed(langs, _WHOLE_WORDS, tokens.words, counts)
-
-    labelled = documents.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
+        for group in regrouped(batches, slice_bytes):
+            for lang in group["lang"].unique():
+                tokens = _Tokens.of(group["text"].filter(pc.equal(group["lang"], lang)))
+                counts = np.bincount(tokens.numbers)[tokens.token_of_word]
+                yield from _summed(pa.repeat(lang, len(counts)), _WHOLE_WORDS, tokens.words, counts)
+
+    text = F.make_valid_utf8("text").alias("text")
+    labelled = in_small_batches(documents).select("lang", text).dropna()
     with freeing_shuffles(spark):
         words, languages = materialize_and_measure(
             _totals(labelled.mapInArrow(count_words, _COUNTS)), F.size(F.collect_set("lang"))
@@ -97,10 +95,10 @@ class LanguageModel:
                 own = pc.equal(table["lang"], lang).to_numpy()
                 self._gains[length, lang] = features.indices.to_numpy()[own], gains[own]
 
-    def predict(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    def predict(self, texts: pa.ChunkedArray) -> dict[str, np.ndarray | pa.Array]:
         """The best language of each text, and its share of the likelihood of all languages."""
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
-        decided = has_letter.to_numpy(zero_copy_only=False) & bool(self.languages)
+        decided = has_letter.to_numpy() & bool(self.languages)
         likelihoods = self._log_likelihoods(_Tokens.of(texts))
         odds = np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
         best = np.where(decided, likelihoods.argmax(axis=0), len(self.languages))
@@ -145,8 +143,8 @@ class _Tokens:
     token_of_word: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> _Tokens:
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+    def of(cls, texts: pa.ChunkedArray) -> _Tokens:
+        split = pc.ascii_split_whitespace(texts.combine_chunks().fill_null(""))
         tokens = split.flatten().dictionary_encode()
         parts = pc.split_pattern_regex(pc.utf8_lower(tokens.dictionary), r"[^\p{L}\p{M}]+")
         is_word = pc.not_equal(parts.flatten(), "")

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm import arrays
-from tierline.llm.corpus import task_bytes
-from tierline.llm.texts import SLICE_BYTES, Texts, slices
+from tierline.llm.corpus import in_small_batches, task_bytes
+from tierline.llm.texts import SLICE_BYTES, Texts, regrouped
 from tierline.llm.tokenizing import EncodedTexts, TextEncoder
 
 PIECE = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
@@ -47,24 +47,23 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one id")
-    group_bytes = 4 * task_bytes(documents.sparkSession)
+    group_bytes = task_bytes(documents.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        for batch in batches:
-            for rows in slices(batch["text"], group_bytes):
-                group = batch[rows]
-                encoded = encoder.encode(group["text"])
-                counts = encoded.counts() + 1
-                owner, pieces = _placed_pieces(counts, capacity)
-                pieces["sequence_id"] += used
-                used = int(pieces["sequence_id"].max()) + 1
-                table = pa.record_batch({"doc_id": group["doc_id"].take(owner), **pieces})
-                yield from _with_ids(table, owner, encoded, counts, separator)
+        for group in regrouped(batches, group_bytes):
+            encoded = encoder.encode(group["text"])
+            counts = encoded.counts() + 1
+            owner, pieces = _placed_pieces(counts, capacity)
+            pieces["sequence_id"] += used
+            used = int(pieces["sequence_id"].max()) + 1
+            doc_ids = group["doc_id"].combine_chunks().take(owner)
+            placed = pa.record_batch({"doc_id": doc_ids, **pieces})
+            yield from _with_ids(placed, owner, encoded, counts, separator)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     # A task that is run again must fill the same sequences, in whatever order its rows come.
-    texts = texts.sortWithinPartitions("doc_id", "text")
+    texts = in_small_batches(texts).sortWithinPartitions("doc_id", "text")
     sequence_id = F.spark_partition_id() * _SEQUENCES_PER_PARTITION + F.col("sequence_id")
     return texts.mapInArrow(pack, PIECE).withColumn("sequence_id", sequence_id)
 

@@ -206,7 +206,7 @@ def _choose_cutoffs(
     return chosen, spent
 
 
-def _measures(column: pa.Array) -> dict[str, np.ndarray]:
+def _measures(column: pa.ChunkedArray) -> dict[str, np.ndarray]:
     texts = Texts.of(column)
     words = texts.words()
 

@@ -19,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Arrays of several numbers per word or byte stay small if texts are taken in slices of this size.
 SLICE_BYTES = 1 << 20
 
+_SLICES_PER_GROUP = 8
 _MAX_CONTINUATION_BYTES = 3
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -142,10 +143,23 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of batches of any size, in tables with about ``size`` bytes of ``text``."""
+    group, filled = [], 0
+    for batch in batches:
+        for rows in slices(batch["text"], max(1, size // _SLICES_PER_GROUP)):
+            group.append(batch[rows])
+            filled += group[-1].nbytes
+            if filled >= size:
+                yield pa.Table.from_batches(group)
+                group, filled = [], 0
+    if group:
+        yield pa.Table.from_batches(group)
+
+
 def sliced_documents(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[tuple[np.ndarray, Texts]]:
     """The ids and texts of batches of ``doc_id, text``, about ``size`` bytes at a time."""
-    for batch in batches:
-        for rows in slices(batch["text"], size):
-            yield batch["doc_id"][rows].to_numpy(), Texts.of(batch["text"][rows])
+    for group in regrouped(batches, size):
+        yield group["doc_id"].to_numpy(), Texts.of(group["text"])

@@ -43,10 +43,10 @@ def count_tokens(documents: DataFrame, encoder: TextEncoder | None = None) -> Da
         counted = rows.withColumn("tokens", words.cast("long"))
     else:
 
-        def count(texts: pa.Array) -> dict[str, np.ndarray]:
+        def count(texts: pa.ChunkedArray) -> dict[str, np.ndarray]:
             return {"tokens": encoder.encode(texts).counts()}
 
-        slice_bytes = 2 * task_bytes(rows.sparkSession)
+        slice_bytes = task_bytes(rows.sparkSession)
         counted = with_derived(rows, F.make_valid_utf8("text"), count, "tokens long", slice_bytes)
     version = F.lit(encoder.version if encoder else WHITE_SPACE_TOKENIZER).alias("tokenizer")
     return counted.select("doc_id", "source", "lang", version, "tokens")

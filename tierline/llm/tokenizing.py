@@ -44,7 +44,7 @@ class TextEncoder:
         """A name that changes whenever the vocabulary or the rules do."""
         return f"{self.name}@{hashlib.sha256(self.definition.encode()).hexdigest()[:12]}"
 
-    def encode(self, texts: pa.Array) -> EncodedTexts:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> EncodedTexts:
         """The ids that the tokenizer gives each whole text, adding no special tokens."""
         chunks, counts = [], [np.zeros(0, np.int64)]
         for rows in slices(texts):

@@ -79,7 +79,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
         "verdict": pa.array([rule.verdict for rule in ranked]),
     }
 
-    def judge(canonical: pa.Array) -> dict[str, pa.Array]:
+    def judge(canonical: pa.ChunkedArray) -> dict[str, pa.Array]:
         winners = automaton.first_matches(Texts.of(canonical))
         return {name: values.take(winners) for name, values in outcomes.items()}
 
