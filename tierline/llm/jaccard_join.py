@@ -64,13 +64,9 @@ def similarity_classes(
             if count:
                 components, linked = _components(links.union(more_links))
         join.close()
-    components = components.withColumnRenamed("doc_id", "representative")
-    placed = lookup_join(
-        join.members, components, ["representative"], "left",
-        scatter_by=["doc_id"], lookup_rows=linked,
-    )
-    component = F.coalesce("component", "representative").alias("component_id")
-    return placed.select("doc_id", "n_shingles", component)
+        release(tried, others, links)
+    members = _with_components(join.members, "representative", components, linked)
+    return members.selectExpr("doc_id", "n_shingles", "component AS component_id")
 
 
 def similar_pairs(
@@ -194,6 +190,7 @@ class _Join:
             )
         )
         self._prefixes = materialize(self._shared_prefixes(wanted))
+        release(wanted)
         self._hot = HotKeys.find(self._prefixes, ["shingle"])
 
     def close(self) -> None:
@@ -227,7 +224,8 @@ class _Join:
         chosen = F.array(F.min_by(entry, F.struct(rarer_shingles, lot)), F.min_by(entry, lot))
         pivots = self._prefixes.groupBy("shingle").agg(chosen.alias("pivots"))
         pivots = pivots.select("shingle", F.explode(F.array_distinct("pivots")).alias("other"))
-        return self._pairs(self._prefixes, pivots, F.col("doc_id") != F.col("other.doc_id"))
+        met = salted_join(self._prefixes, pivots, ["shingle"], self._hot, ["doc_id"])
+        return _pairs(met.where(self._could_link).where("doc_id != other.doc_id"))
 
     def unconnected_pairs(self, components: DataFrame, linked: int) -> DataFrame:
         """The candidates in different components.
@@ -235,11 +233,7 @@ class _Join:
         One of the two lies outside the largest component that holds their shingle, so only such
         outsiders need to look for partners.
         """
-        placed = lookup_join(
-            self._prefixes, components, ["doc_id"], "left",
-            scatter_by=["shingle"], lookup_rows=linked,
-        )
-        entries = placed.withColumn("component", F.coalesce("component", "doc_id"))
+        entries = _with_components(self._prefixes, "doc_id", components, linked)
         shares = entries.groupBy("shingle", "component").count()
         largest = F.max_by("component", F.struct("count", "component")).alias("largest")
         largest = shares.groupBy("shingle").agg(largest, F.count("*").alias("components"))
@@ -248,17 +242,21 @@ class _Join:
         return self._across_components(mixed, mixed.where("component != largest"))
 
     def _across_components(self, entries: DataFrame, seekers: DataFrame) -> DataFrame:
+        """A seeker first finds the sizes and positions that could do, and only then who has them.
+
+        So it is never held against each member of a large group that is too far away.
+        """
+        kind = ["shingle", "size", "left"]
         other = F.struct("doc_id", "size", "left", "component").alias("other")
-        apart = F.col("component") != F.col("other.component")
-        return self._pairs(entries, seekers.select("shingle", other), apart)
+        seekers, kinds = seekers.select("shingle", other), entries.select(*kind).distinct()
+        met = salted_join(seekers, kinds, ["shingle"], self._hot, ["other"])
+        partners = met.where(self._could_link).join(entries, kind)
+        return _pairs(partners.where("component != other.component"))
 
-    def _pairs(self, entries: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        """Pairs that could still be similar if the shingle they share is their first."""
-        met = salted_join(entries, others, ["shingle"], self._hot, ["doc_id"])
-        most, sizes = F.least("left", "other.left"), F.col("size") + F.col("other.size")
-        ends = ("doc_id", "other.doc_id")
-        possible = met.where(wanted & self._suffices(most, sizes))
-        return possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    @property
+    def _could_link(self) -> Column:
+        """Whether an entry may be similar to the ``other`` if they share no earlier shingle."""
+        return self._suffices(F.least("left", "other.left"), F.col("size") + F.col("other.size"))
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         part, whole = self._shingling.similarity.as_integer_ratio()
@@ -286,6 +284,11 @@ class _Join:
         return prefixes.select("shingle", "doc_id", "size", left.alias("left"))
 
 
+def _pairs(entries: DataFrame) -> DataFrame:
+    ends = ("doc_id", "other.doc_id")
+    return entries.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
 def _shared(sets: DataFrame, shingles: str) -> DataFrame:
     """``doc_id, shingle, sets`` for the shingles of an array column that several sets have."""
     holders = sets.select("doc_id", F.explode(shingles).alias("shingle"))
@@ -309,3 +312,10 @@ def _components(links: DataFrame) -> tuple[DataFrame, int]:
     smallest = found.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup_join(found, smallest, ["component"], scatter_by=["node"], lookup_rows=count)
     return named.select("node", "smallest").toDF("doc_id", "component"), count
+
+
+def _with_components(rows: DataFrame, key: str, components: DataFrame, linked: int) -> DataFrame:
+    """Add the ``component`` of the document in the column ``key``. Without links, it is its own."""
+    lookup, others = components.toDF(key, "component"), rows.drop(key).columns
+    placed = lookup_join(rows, lookup, [key], "left", scatter_by=others, lookup_rows=linked)
+    return placed.withColumn("component", F.coalesce("component", key))
