@@ -91,6 +91,14 @@ def test_a_growing_key_range_is_cut_and_loses_no_row(spark, table):
     assert keyed.matching(everything).distinct().count() == table.read().count() == sum(sizes)
 
 
+def test_many_small_changes_leave_few_files(spark, table):
+    keyed = KeyedTable(table, spark.range(0).schema, ["id"])
+    for key in range(9):
+        keyed.replace(keyed.keys_of(spark.range(key, key + 1)), spark.range(key, key + 1))
+    assert_same_rows(table.read(), spark.range(9))
+    assert len(table.read().inputFiles()) <= 6
+
+
 def test_a_keyed_table_refuses_another_key_and_a_write_without_its_layout(spark, table):
     rows = frame(spark, "id long, other long", [(1, 2)])
     KeyedTable(table, rows.schema, ["id"]).overwrite(rows)

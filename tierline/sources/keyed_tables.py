@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
-from tierline.functions.names import column, quoted
+from tierline.functions.names import column, quoted, unused_name
 from tierline.functions.rows import sortable
 from tierline.operators.skew import fits_broadcast
 from tierline.operators.unions import union_all
@@ -28,6 +28,8 @@ _MAX_CUTS = 1_024
 
 _LOWEST = -(1 << 63)
 _INSERTS_PER_TASK = 100_000
+# Every small change adds a file to a range. It may have so many, and one more per so many rows.
+_FILES_PER_RANGE, _ROWS_PER_FILE = 6, 10_000
 _LAYOUT_PROPERTY = "tierline.orderedBy"
 _INCREMENT_PROPERTY = "tierline.increment"
 
@@ -125,13 +127,14 @@ class KeyedTable:
             return
         kept = keys.remove(self.read(keys.ranges))
         room = 2 * len(keys.ranges) * self._usual_range_rows
-        if keys.row_count > room:
+        if not keys.is_small or keys.row_count > room:
             self._write_in_even_ranges(union_all([kept, rows]), keys.ranges)
             return
-        if keys.is_small:
-            rows = rows.coalesce(ceil(keys.row_count / _INSERTS_PER_TASK))
-        merged = union_all([kept, rows])
-        if self._write(merged, keys.ranges, cuts=(), shuffle=not keys.is_small) > room:
+        merged = union_all([kept, rows.coalesce(ceil(keys.row_count / _INSERTS_PER_TASK))])
+        written = Observation()
+        count = self._write(_counting_files(self._placed(merged), written), keys.ranges)
+        most_files = _FILES_PER_RANGE * len(keys.ranges) + count // _ROWS_PER_FILE
+        if count > room or written.get["files"] > most_files:
             self._write_in_even_ranges(self.read(keys.ranges), keys.ranges)
 
     @property
@@ -178,13 +181,12 @@ class KeyedTable:
             chosen = (places[_MAX_CUTS * part // parts] for part in range(1, parts))
             # Percentiles are rounded like doubles, which must not cut into another range.
             cuts |= {cut for cut in chosen if bounds[bisect_right(bounds, cut) - 1] == lowest}
-        return self._write(rows, stale, cuts, shuffle=len(census) + len(cuts) > 1)
+        return self._write(clustered(self._placed(rows, cuts), KEY_RANGE), stale)
 
-    def _write(
-        self, rows: DataFrame, stale: Collection[int], cuts: Collection[int], shuffle: bool
-    ) -> int:
-        placed = rows.withColumn(KEY_RANGE, self._range_among([*self._stored_ranges, *cuts]))
-        placed = clustered(placed, KEY_RANGE) if shuffle else placed
+    def _placed(self, rows: DataFrame, cuts: Collection[int] = ()) -> DataFrame:
+        return rows.withColumn(KEY_RANGE, self._range_among([*self._stored_ranges, *cuts]))
+
+    def _write(self, placed: DataFrame, stale: Collection[int]) -> int:
         placed = placed.withColumns({name: F.lit(value) for name, value in self._within.items()})
         stored = set(stale) & set(self._stored_ranges)
         count = self._table.rewrite(
@@ -202,6 +204,13 @@ def _place(keys: Sequence[StructField]) -> Column:
     return F.xxhash64(F.lit(0), *map(sortable, keys))
 
 
+def _counting_files(placed: DataFrame, written: Observation) -> DataFrame:
+    """Observe about how many ``files`` the rows make: one per task and range."""
+    file = unused_name("file", placed.columns)
+    marked = placed.withColumn(file, F.xxhash64(F.spark_partition_id(), KEY_RANGE))
+    return marked.observe(written, F.approx_count_distinct(file).alias("files")).drop(file)
+
+
 def journaled(
     journal: Table, increment_id: str, compute: Callable[[], DataFrame], **facts: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
