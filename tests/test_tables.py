@@ -13,6 +13,7 @@ from tests.frames import frame
 from tests.settings import overridden
 from tierline.locations import Location
 from tierline.sources.keyed_tables import KeyedTable
+from tierline.sources.tables import Table
 from tierline.sources.widening import SchemaConflictError
 
 
@@ -149,3 +150,11 @@ def test_nested_fields_are_added_without_rewriting_but_keep_their_types(spark, t
         table.append(rows("a: string", {"items": []}), layout)
     assert old_files < set(table.read().inputFiles())
     assert_same_rows(table.read().select(F.inline("o.items")), [(1, None), (None, "x")])
+
+
+def test_a_format_that_owns_its_files_skips_a_repeat_of_its_last_load(spark, table, monkeypatch):
+    monkeypatch.setattr(Table, "_is_plain_files", False)
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    assert [table.append(rows, ["part"], load_id="night 1") for _ in range(2)] == [4, 4]
+    assert_same_rows(table.read(), rows)
+    assert sorted(table.partitions()) == [("0",), ("1",)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt
 from typing import Any
@@ -155,7 +155,7 @@ class KeyedTable:
         bounds = sorted({_LOWEST, *bounds})
         if len(bounds) == 1:
             return F.lit(_LOWEST)
-        listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
+        listed = _listed(bounds, "long")
         steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
 
         def advance(found: Column, step: Column) -> Column:
@@ -164,7 +164,7 @@ class KeyedTable:
         return F.get(listed, F.aggregate(steps, F.lit(0), advance))
 
     def _write_in_even_ranges(self, rows: DataFrame, stale: Collection[int]) -> int:
-        fractions = F.expr(f"array({', '.join(f'{n / _MAX_CUTS}D' for n in range(_MAX_CUTS))})")
+        fractions = _listed((part / _MAX_CUTS for part in range(_MAX_CUTS)), "double")
         by_range = rows.groupBy(self._range_among(self._stored_ranges).alias("lowest"))
         census = by_range.agg(
             F.count("*").alias("size"), F.percentile_approx(self._place, fractions).alias("places")
@@ -204,6 +204,11 @@ def _place(keys: Sequence[StructField]) -> Column:
     return F.xxhash64(F.lit(0), *map(sortable, keys))
 
 
+def _listed(numbers: Iterable[float], data_type: str) -> Column:
+    """A constant array that is one literal in the plan, however long it is."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{data_type}>")
+
+
 def _counting_files(placed: DataFrame, written: Observation) -> DataFrame:
     """Observe about how many ``files`` the rows make: one per task and range."""
     file = unused_name("file", placed.columns)

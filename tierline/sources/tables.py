@@ -28,6 +28,7 @@ KEY_RANGE = "tierline_key_range"
 Partition = tuple[str, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LAST_LOAD_PROPERTY = "tierline.lastLoad"
 
 
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -104,7 +105,8 @@ class Table:
     def insert(self, rows: DataFrame, load_id: str | None = None) -> int:
         """``append`` rows, as they lie, to a table that already has their columns."""
         if load_id is not None:
-            return self._insert_once(rows, load_id)
+            once = self._move_in_once if self._is_plain_files else self._insert_unless_last
+            return once(rows, load_id)
         if not self._is_plain_files or self.partition_columns():
             return self._insert(f"INTO {self}", rows)
         # Spark's own appends to one folder share, and clean up, one staging folder in it.
@@ -188,6 +190,9 @@ class Table:
         return [line for line in section if not line.startswith("# ")]
 
     def partitions(self) -> list[Partition]:
+        if not self._is_plain_files:
+            values = self.read(with_key_range=True).select(partition_of(self.partition_columns()))
+            return [tuple(partition) for (partition,) in values.distinct().collect()]
         paths = (path for (path,) in self.spark.sql(f"SHOW PARTITIONS {self}").collect())
         return [tuple(unquote(part.split("=")[1]) for part in path.split("/")) for path in paths]
 
@@ -241,13 +246,19 @@ class Table:
         session.sessionState().catalog().alterTableDataSchema(name, declared)
         self._refresh()
 
-    def _insert_once(self, rows: DataFrame, load_id: str) -> int:
+    def _insert_unless_last(self, rows: DataFrame, load_id: str) -> int:
+        """Other formats own their files, so only the last load is remembered, after its commit."""
+        count, _, last = (self.get_property(_LAST_LOAD_PROPERTY) or "").partition(" ")
+        if not count or last != load_id:
+            count = self.insert(rows)
+            self.set_property(_LAST_LOAD_PROPERTY, f"{count} {load_id}")
+        return int(count)
+
+    def _move_in_once(self, rows: DataFrame, load_id: str) -> int:
         """Write the load to a hidden folder, name that after the load, and move its files in.
 
         The emptied folder stays as a receipt. A second attempt only moves what is left in it.
         """
-        if not self._is_plain_files:
-            raise ValueError(f"Only tables of plain files take a load id, and {self} is none")
         home, layout = self._location(), self.partition_columns()
         draft = home / "_loads" / f"_draft-{uuid.uuid4().hex}"
         receipt = home / "_loads" / tagged_name(load_id)
