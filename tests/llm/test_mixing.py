@@ -88,6 +88,11 @@ def test_only_the_seed_changes_the_mix(spark):
         assert_same_rows(mix_sources(given, [1], block_words=16, seed=1).pieces, first)
 
 
+def test_the_slots_are_never_broadcast(spark):
+    given, *_ = numbered_corpus(spark)
+    assert "SortMergeJoin" in plan_of(mix_sources(given, [1]).pieces)
+
+
 def test_no_documents_or_no_words_give_an_empty_mix(spark):
     assert mix_sources(documents(spark, {}), [1]).usage().isEmpty()
     wordless = mix_sources(documents(spark, {1: None, 2: " "}), [1])

@@ -105,7 +105,8 @@ def mix_sources(
     sources = materialize(_targets(sizes, weights, share, max_epochs))
 
     slots = _slots(_shard_counts(sources, block_words, shard_blocks, seed), block_words, seed)
-    pieces = slots.join(_blocks(sizes, block_words, seed), ["origin", "block"])
+    # The slots grow out of one row per source, so Spark would take them for few and broadcast them.
+    pieces = slots.hint("merge").join(_blocks(sizes, block_words, seed), ["origin", "block"])
     # A source's last slot takes only as much of its block as the target leaves.
     length = F.least("length", F.col("words_left") - F.col("offset"))
     pieces = pieces.withColumn("length", length).where("length > 0")
