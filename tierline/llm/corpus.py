@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +24,25 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with a ``doc_id`` each, their number and the bytes of their texts."""
+    """Documents, each with a ``doc_id`` of its own."""
 
     documents: DataFrame
-    count: int
-    size: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Corpus:
         """Rows without an id are no documents. Of rows with one id, the greatest text counts."""
         rows = rows.where("doc_id IS NOT NULL")
-        row_count, count, size = rows.select(
-            F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))
-        ).first()
+        row_count, count = rows.select(F.count("*"), F.count_distinct("doc_id")).first()
         if count < row_count:
             whole = F.struct(*quoted(rows.columns))
             chosen = F.max_by(whole, F.struct("text", F.sha2(F.to_json(whole), 256)))
             rows = rows.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
-        return cls(rows, count, size or 0)
+        return cls(rows)
+
+    @cached_property
+    def size(self) -> int:
+        """The bytes of all texts."""
+        return self.documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
 
     @property
     def spark(self) -> SparkSession:
