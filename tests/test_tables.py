@@ -124,6 +124,7 @@ def test_a_failed_overwrite_leaves_the_old_rows(spark, table, layout):
 def test_a_load_that_died_halfway_is_completed_and_never_repeated(spark, table, monkeypatch):
     rows = spark.range(6).withColumn("part", F.col("id") % 3)
     table.append(rows.where("id = 1"), ["part"])
+    assert table.append(rows.where("id < 0"), ["part"], load_id="night/1") == 0
     merge_into = Location.merge_into
 
     def dying(folder, target):

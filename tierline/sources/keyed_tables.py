@@ -88,7 +88,8 @@ class KeyedTable:
 
     def extent(self, among: Column | None = None) -> Column:
         """An aggregate over rows with this table's keys: their ``ranges`` and ``row_count``."""
-        if self._stored_ranges and self._table.get_property(_LAYOUT_PROPERTY) != self._ordered_by:
+        stored_by = self._stored_ranges and self._table.get_property(_LAYOUT_PROPERTY)
+        if stored_by and stored_by != self._ordered_by:
             raise SchemaConflictError(f"{self._table} was not written by {self._ordered_by}")
         own = self._range_among(self._stored_ranges)
         own = own if among is None else F.when(among, own)

@@ -96,8 +96,8 @@ class Table:
     ) -> int:
         """Add rows. A ``load_id`` adds them only once, however often it is run or interrupted.
 
-        Appends with different ids, or to a table without partitions, may come from several
-        applications at once.
+        A load without rows doesn't use its id up. Appends with different ids, or to a table without
+        partitions, may come from several applications at once.
         """
         self.accommodate(rows.schema, partition_by)
         return self.insert(clustered(rows, *partition_by), load_id)
@@ -249,7 +249,7 @@ class Table:
     def _insert_unless_last(self, rows: DataFrame, load_id: str) -> int:
         """Other formats own their files, so only the last load is remembered, after its commit."""
         count, _, last = (self.get_property(_LAST_LOAD_PROPERTY) or "").partition(" ")
-        if not count or last != load_id:
+        if count in ("", "0") or last != load_id:
             count = self.insert(rows)
             self.set_property(_LAST_LOAD_PROPERTY, f"{count} {load_id}")
         return int(count)
@@ -264,7 +264,9 @@ class Table:
         receipt = home / "_loads" / tagged_name(load_id)
         if not receipt.exists():
             try:
-                (draft / "_rows" / str(self._write_files(rows, draft, layout))).make_folder()
+                if not (count := self._write_files(rows, draft, layout)):
+                    return 0
+                (draft / "_rows" / str(count)).make_folder()
                 draft.move_to(receipt)
             finally:
                 draft.discard()
