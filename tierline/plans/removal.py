@@ -35,8 +35,9 @@ DELETIONS = "source_deletions"
 # Adds a column of the given name to the rows of a table, which is null for those to keep.
 Marker = Callable[[DataFrame, str], DataFrame]
 
-# Set while a bronze table has lost rows that silver may still have.
-_REPAIR_PROPERTY = "tierline.silverIsStale"
+# Set while a bronze table has lost rows that the later layers may still reflect.
+_ROLLBACK_PROPERTY = "tierline.rollbackUnfinished"
+_ERASURE_PROPERTY = "tierline.erasureUnfinished"
 
 
 def delete_rows(
@@ -90,12 +91,12 @@ def roll_back_failed_loads(
         def keep_copy(rows: DataFrame) -> None:
             copied = removed.read().select(INGESTION_TIME).distinct()
             removed.append(rows.join(copied, INGESTION_TIME, "anti"), BY_DAY)
-            table.set_property(_REPAIR_PROPERTY, "true")
+            table.set_property(_ROLLBACK_PROPERTY, "true")
 
         run.record_count = delete_rows(table, mark, keep_copy) if count else 0
-    if table.get_property(_REPAIR_PROPERTY):
+    if table.get_property(_ROLLBACK_PROPERTY):
         refine(lake, table_name, rules=rules, run_id=current_run(lake, table_name))
-        table.set_property(_REPAIR_PROPERTY, "")
+        table.set_property(_ROLLBACK_PROPERTY, "")
     return run.record_count
 
 
@@ -121,6 +122,11 @@ def erase_accounts(
     Silver is then judged anew under the ``rules`` for each table, and gold is rebuilt. The profiles
     go last, because only they lead from an account to its comments.
     """
+
+    def repair(name: str) -> None:
+        own = (rules or {}).get(name, SplitRules())
+        refine(lake, name, rules=own, run_id=current_run(lake, name))
+
     profiles = lake.bronze("profiles")
     with audited(lake, BRONZE, "account_erasure") as run:
         users = materialize(requests.select("userid").dropna().distinct())
@@ -132,15 +138,13 @@ def erase_accounts(
             partial(_erase_records, lake, "posts", by_user),
             partial(_erase_records, lake, "comments", by_address),
         )
-        tables = map(lake.bronze, ("posts", "comments"))
-        if stale := [table for table in tables if table.get_property(_REPAIR_PROPERTY)]:
-            for table in stale:
-                own = (rules or {}).get(table.name, SplitRules())
-                refine(lake, table.name, rules=own, run_id=current_run(lake, table.name))
+        tables = [lake.bronze("posts"), lake.bronze("comments")]
+        if any(table.get_property(_ERASURE_PROPERTY) for table in tables):
+            side_by_side(lake.spark, *(partial(repair, table.name) for table in tables))
             _clear(lake.gold(COUNT_CHANGES))
             aggregate(lake)
-            for table in stale:
-                table.set_property(_REPAIR_PROPERTY, "")
+            for table in tables:
+                table.set_property(_ERASURE_PROPERTY, "")
         run.record_count = sum(counts) + delete_rows(profiles, by_user)
     return run.record_count
 
@@ -162,7 +166,7 @@ def _erase_records(lake: Lakehouse, table_name: str, by_author: Marker) -> int:
         return both.withColumn(doomed, F.coalesce(flag, doomed)).drop(flag)
 
     if count:
-        history.set_property(_REPAIR_PROPERTY, "true")
+        history.set_property(_ERASURE_PROPERTY, "true")
         _clear(silver_table(lake, table_name, CHANGES))
     side_by_side(lake.spark, *(partial(delete_rows, table, mark) for table in copies))
     return delete_rows(history, mark)
