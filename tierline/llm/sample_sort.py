@@ -1,7 +1,7 @@
 """Sorting keys that blocks hold across the cluster, and telling each block about its own keys.
 
-A block sends each distinct key once, so a frequent key overloads no task. It sends no positions:
-the answers come back in the order of its keys, which it can work out again.
+A block sends only the first of equal keys, so a frequent key overloads no task. The keys carry no
+positions: the answers come back in their order, along with a memo of where the block has which.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tierline.llm.arrays import dense_ranks
+from tierline.llm.arrays import dense_ranks, least_in_group, pack, unpack
 from tierline.llm.corpus import bucket_count
 from tierline.llm.parcels import PARCEL, contents, parcels
 
@@ -27,6 +27,9 @@ _SAMPLES_PER_RANGE = 24
 # What sorting takes per key, besides the key itself.
 _WORKING_BYTES = 16
 
+# The sender of a memo, which sorts before every range.
+_MEMO = -1
+
 
 class Order(Protocol):
     """Keys of ``width`` bytes for some positions of a block, and how they compare."""
@@ -42,12 +45,16 @@ class Order(Protocol):
 
 
 class Answers(NamedTuple):
-    """For each position with a key: its range, that range's answer, and whether the key is new."""
+    """For each position: the number of its key in the block, its range, and that range's answer."""
 
     positions: np.ndarray
+    keys: np.ndarray
     ranges: np.ndarray
     values: np.ndarray
-    first_in_block: np.ndarray
+
+    @property
+    def first_in_block(self) -> np.ndarray:
+        return self.positions == least_in_group(self.keys, self.positions)
 
 
 def sort_and_answer(
@@ -65,36 +72,45 @@ def sort_and_answer(
     """
     splitters = _splitters(blocks, order, key_count)
 
-    def distinct_keys(block: Block) -> tuple[np.ndarray, ...]:
-        positions = order.positions(block)
-        keys = order.keys(block, positions)
-        ranks, limits = np.split(order.ranks(np.concatenate([keys, splitters])), [len(keys)])
-        firsts = np.full(len(keys) + len(splitters), len(keys))
-        np.minimum.at(firsts, ranks, np.arange(len(keys)))
-        used = firsts < len(keys)
-        ranges = np.searchsorted(limits, np.flatnonzero(used))
-        return positions, keys, firsts[used], ranges, (np.cumsum(used) - 1)[ranks]
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
-            _, keys, firsts, ranges, _ = distinct_keys(block)
-            yield from parcels(ranges, keys.take(firsts, 0), sender=block["block"]).to_batches()
+            keys = order.keys(block, order.positions(block))
+            ranks, limits = np.split(order.ranks(np.concatenate([keys, splitters])), [len(keys)])
+            firsts = np.full(len(keys) + len(splitters), len(keys))
+            np.minimum.at(firsts, ranks, np.arange(len(keys)))
+            used = firsts < len(keys)
+            ranges, distinct = np.searchsorted(limits, np.flatnonzero(used)), firsts[used]
+            yield from parcels(ranges, keys.take(distinct, 0), sender=block["block"]).to_batches()
+            yield _memo(~block["block"], pack((np.cumsum(used) - 1)[ranks]))
 
     def reply(key: tuple, asked: pa.Table) -> pa.Table:
+        bucket = key[0].as_py()
+        if bucket < 0:
+            return pa.table(_memo(~bucket, asked["records"][0].as_py()))
         keys, counts = contents(asked["records"], np.dtype((np.uint8, (order.width,))))
         senders = np.repeat(asked["sender"].to_numpy(), counts)
-        return parcels(senders, answer(keys).astype(np.uint32), sender=key[0].as_py())
+        return parcels(senders, answer(keys).astype(np.uint32), sender=bucket)
 
     def deliver(row: pa.Table, replies: pa.Table) -> pa.Table:
-        positions, _, firsts, ranges, distinct = distinct_keys(row.to_pylist()[0])
-        values, _ = contents(replies.sort_by("sender")["records"], np.uint32)
-        is_first = firsts[distinct] == np.arange(len(positions))
-        return receive(row, Answers(positions, ranges[distinct], values[distinct], is_first))
+        replies = replies.sort_by("sender")
+        numbers, replies = unpack(replies["records"][0].as_py()), replies[1:]
+        values, counts = contents(replies["records"], np.uint32)
+        ranges = np.repeat(replies["sender"].to_numpy(), counts)
+        positions = order.positions(row.to_pylist()[0])
+        return receive(row, Answers(positions, numbers, ranges[numbers], values[numbers]))
 
     replies = blocks.mapInArrow(ask, PARCEL).groupBy("bucket").applyInArrow(reply, PARCEL)
     return blocks.groupBy("block").cogroup(replies.groupBy("bucket")).applyInArrow(deliver, schema)
 
 
+def _memo(bucket: int, content: bytes) -> pa.RecordBatch:
+    """A parcel that passes through a bucket of its own, the complement of its block's number."""
+    no_texts = pa.nulls(1, pa.binary())
+    return pa.record_batch(
+        {"bucket": [bucket], "sender": [_MEMO], "records": [content], "texts": no_texts}
+    )
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for row in range(len(batch)):
@@ -102,7 +118,7 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def byte_ranks(keys: np.ndarray) -> np.ndarray:
-    """Dense ranks of the rows of a matrix of bytes. Each sort takes as many as fit beside a rank."""
+    """Dense ranks of rows of bytes. Each sort takes as many of them as fit beside a rank."""
     count, width = keys.shape
     padded = np.concatenate([keys.ravel(), np.zeros(width + 8, np.uint8)])
     ranks, done = np.zeros(count, np.int64), 0

@@ -44,6 +44,8 @@ _MAX_LENGTH = np.iinfo(_PIECE["strings"]).max
 
 # Work on a block takes this many times the bytes of its text.
 _WORKING_BYTES = 32
+# Hashing makes many passes over eight bytes per byte, which should stay in the processor's cache.
+_HASHED_AT_ONCE = 32 << 10
 
 
 def remove_repeated_strings(
@@ -87,7 +89,7 @@ def remove_repeated_strings(
     with freeing_shuffles(spark):
         pieces = no_rows(spark, PARCEL)
         if condense:
-            pieces = materialize(_copied_and_contested(corpus, length, homes, block_bytes))
+            pieces = materialize(_copied_and_contested(corpus, length, homes))
         blocks = meet_documents(corpus.texts, pieces, homes, gather, BLOCK)
         repeats = SuffixSorter(blocks, length).repeated_spans(homes)
     added = "n_bytes long, n_removed long, kept_bytes binary"
@@ -115,7 +117,7 @@ def _blocks(
         yield rows[block], starts[block], texts.excerpts(base + starts[block], base + ends[block])
 
 
-def _copied_and_contested(corpus: Corpus, length: int, homes: int, block_bytes: int) -> DataFrame:
+def _copied_and_contested(corpus: Corpus, length: int, homes: int) -> DataFrame:
     """Span parcels: certain for the copies of a piece, uncertain for the pieces to be sorted."""
     anchor = ceil(2 * length / 3)
     pieces_per_byte = 2 / (length - anchor + 2)
@@ -125,9 +127,10 @@ def _copied_and_contested(corpus: Corpus, length: int, homes: int, block_bytes:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in sliced_documents(batches, slice_bytes):
             for rows, starts, part in _blocks(texts, _whole(texts), length, 2 * slice_bytes):
+                blocks = _blocks(part, _whole(part), length, _HASHED_AT_ONCE)
                 found = [
                     _pieces(doc_ids[rows[inner]], starts[inner] + skipped, block, length, anchor)
-                    for inner, skipped, block in _blocks(part, _whole(part), length, block_bytes)
+                    for inner, skipped, block in blocks
                 ]
                 anchors, pieces = map(np.concatenate, zip(*found))
                 yield from _addressed(anchors, pieces, buckets).to_batches()
