@@ -11,6 +11,7 @@ from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -27,9 +28,6 @@ _SAMPLES_PER_RANGE = 24
 # What sorting takes per key, besides the key itself.
 _WORKING_BYTES = 16
 
-# The sender of a memo, which sorts before every range.
-_MEMO = -1
-
 
 class Order(Protocol):
     """Keys of ``width`` bytes for some positions of a block, and how they compare."""
@@ -81,15 +79,15 @@ def sort_and_answer(
             used = firsts < len(keys)
             ranges, distinct = np.searchsorted(limits, np.flatnonzero(used)), firsts[used]
             yield from parcels(ranges, keys.take(distinct, 0), sender=block["block"]).to_batches()
-            yield _memo(~block["block"], pack((np.cumsum(used) - 1)[ranks]))
+            yield _memo(block["block"], len(splitters) + 1, (np.cumsum(used) - 1)[ranks])
 
     def reply(key: tuple, asked: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
-        if bucket < 0:
-            return pa.table(_memo(~bucket, asked["records"][0].as_py()))
+        memos, asked = asked.filter(pc.field("sender") < 0), asked.filter(pc.field("sender") >= 0)
         keys, counts = contents(asked["records"], np.dtype((np.uint8, (order.width,))))
         senders = np.repeat(asked["sender"].to_numpy(), counts)
-        return parcels(senders, answer(keys).astype(np.uint32), sender=bucket)
+        answers = parcels(senders, answer(keys).astype(np.uint32), sender=key[0].as_py())
+        returned = memos.set_column(0, "bucket", pc.bit_wise_not(memos["sender"]))
+        return pa.concat_tables([answers, returned.cast(answers.schema)])
 
     def deliver(row: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("sender")
@@ -103,12 +101,10 @@ def sort_and_answer(
     return blocks.groupBy("block").cogroup(replies.groupBy("bucket")).applyInArrow(deliver, schema)
 
 
-def _memo(bucket: int, content: bytes) -> pa.RecordBatch:
-    """A parcel that passes through a bucket of its own, the complement of its block's number."""
-    no_texts = pa.nulls(1, pa.binary())
-    return pa.record_batch(
-        {"bucket": [bucket], "sender": [_MEMO], "records": [content], "texts": no_texts}
-    )
+def _memo(block: int, ranges: int, numbers: np.ndarray) -> pa.RecordBatch:
+    """A parcel that any range returns unopened. Its sender is negative: the block's complement."""
+    address = {"bucket": [block % ranges], "sender": [~block]}
+    return pa.record_batch(address | {"records": [pack(numbers)], "texts": [b""]})
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
