@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from tests.comparison import assert_same_rows
 from tests.frames import plan_of
 from tests.llm.corpora import documents, prose, repetitive_texts, stored_texts
 from tierline.llm import queries
-from tierline.llm.packing import assemble_sequences, differenced, fill_windows, pack_documents
+from tierline.llm.packing import (
+    assemble_sequences,
+    close_gaps,
+    differenced,
+    fill_windows,
+    pack_documents,
+)
 
 
 def loads(lengths: list[int], windows: int) -> list[int]:
@@ -42,10 +49,40 @@ def test_windows_are_added_until_none_overflows(lengths):
     assert all(0 < load <= 20 for load in np.bincount(windows, lengths))
 
 
-def test_sequences_unpack_to_the_ids_of_every_document(spark, tiny_tasks, encoder, plain_ids):
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=60), st.sampled_from([0, 0.02, 0.3, 1]))
+def test_closing_gaps_keeps_every_item_and_bounds_the_padding(lengths, max_padding):
+    before = fill_windows(np.array(lengths), 20)
+    items, parts, windows = close_gaps(np.array(lengths), before, 20, max_padding)
+    assert items.tolist() == sorted(items) and parts.min() > 0
+    assert np.bincount(items, parts).tolist() == lengths
+    filled = np.bincount(windows, parts)
+    padding = (20 - filled).sum()
+    assert all(0 < load <= 20 for load in filled)
+    assert padding < 20 or padding <= max_padding * (20 * len(filled))
+    if max_padding == 1:
+        assert windows.tolist() == before.tolist()
+
+
+def test_copies_of_over_half_a_window_are_cut_unless_padding_is_allowed(spark, encoder, plain_ids):
+    text = prose(1, 100)
+    size = len(plain_ids(text)) + 1
+    capacity, copies = size * 5 // 3, documents(spark, dict.fromkeys(range(300), text)).coalesce(1)
+    tight = pack_documents(copies, encoder, capacity).collect()
+    lengths = sequence_lengths(tight)
+    assert 300 * size == lengths.total() >= 0.98 * capacity * len(lengths)
+    assert sum(piece.length == size for piece in tight) == len(lengths)
+    whole = pack_documents(copies, encoder, capacity, max_padding=1).collect()
+    assert list(sequence_lengths(whole).values()) == [size] * 300
+
+
+@pytest.mark.parametrize("max_padding", [0, 0.02, 1])
+def test_sequences_unpack_to_the_ids_of_every_document(
+    spark, tiny_tasks, encoder, plain_ids, max_padding
+):
     corpus = repetitive_texts() | {999: prose(1, 20_000)}
     given = documents(spark, corpus).withColumns({"sequence_id": F.lit(0), "ids": F.lit("own")})
-    packed = pack_documents(given, encoder, capacity=96, separator=7)
+    packed = pack_documents(given, encoder, capacity=96, separator=7, max_padding=max_padding)
     pieces = packed.collect()
     lengths = sequence_lengths(pieces)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 96, 5).collect()}

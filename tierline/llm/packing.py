@@ -1,9 +1,12 @@
 """Packing tokenised documents into training sequences, by Karmarkar-Karp multiway differencing.
 
-A document is cut only if it is longer than a window. It then fills whole windows, and its rest
-becomes a short piece and a very short one: differencing needs some of those to even out the loads.
-The short pieces of a few thousand documents are split evenly over the fewest windows that hold
-them. That happens in the task that read them, so nothing is shuffled.
+A document that is longer than a window fills whole windows, and its rest becomes a short piece and
+a very short one: differencing needs some of those to even out the loads. The short pieces of a few
+thousand documents are split evenly over the fewest windows that hold them. That happens in the
+task that read them, so nothing is shuffled.
+
+Some lengths have no tight split, such as many copies of a text of just over half a window. Only
+then are shorter documents cut: those of the emptiest windows, to fill the gaps of the others.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ _FILLERS_PER_WINDOW = 8
 
 
 def pack_documents(
-    documents: DataFrame, encoder: TextEncoder, capacity: int = 1024, separator: int = 0
+    documents: DataFrame,
+    encoder: TextEncoder,
+    capacity: int = 1024,
+    separator: int = 0,
+    max_padding: float = 0.02,
 ) -> DataFrame:
     """One ``PIECE`` per run of a document's ids in a sequence of at most ``capacity`` ids.
 
@@ -41,12 +48,16 @@ def pack_documents(
     has no gaps. ``ids`` are unsigned 32-bit, little-endian. Sequence ids aren't consecutive, and
     which pieces share one depends on the partitioning of the input.
 
+    max_padding: the share of the sequences that may stay empty before documents that would fit into
+        one are cut. Documents that are packed together exceed it by less than one sequence. With 1,
+        such documents always stay whole.
+
     A null or empty text is the separator alone. Every row is packed as a document of its own, also
     with a null or repeated id. Equal lengths go by their ids. Other columns are ignored, and no
     rows give none.
     """
-    if capacity < 1:
-        raise ValueError("A sequence must hold at least one id")
+    if capacity < 1 or not 0 <= max_padding <= 1:
+        raise ValueError("A sequence must hold at least one id, and the padding lie in [0, 1]")
     group_bytes = task_bytes(documents.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +65,7 @@ def pack_documents(
         for group in regrouped(batches, group_bytes):
             encoded = encoder.encode(group["text"])
             counts = encoded.counts() + 1
-            owner, pieces = _placed_pieces(counts, capacity)
+            owner, pieces = _placed_pieces(counts, capacity, max_padding)
             pieces["sequence_id"] += used
             used = int(pieces["sequence_id"].max()) + 1
             doc_ids = group["doc_id"].combine_chunks().take(owner)
@@ -120,29 +131,58 @@ def differenced(lengths: np.ndarray, windows: int) -> np.ndarray:
     return arrays.dense_ranks(joins)
 
 
-def _cut(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document, the start and the length of every piece."""
+def close_gaps(
+    lengths: np.ndarray, windows: np.ndarray, capacity: int, max_padding: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pour the emptiest windows into the widest gaps, until padding is low or no more can go.
+
+    An item is cut where a gap ends. Returns the item, length and window of every part, in order.
+    """
+    loads = np.bincount(windows, lengths).astype(np.int64)
+    room = capacity * np.arange(len(loads), 0, -1)
+    padding = room - loads.sum()
+    surplus = np.count_nonzero((padding > max_padding * room) & (padding >= capacity))
+    emptied, kept = np.split(np.argsort(loads, kind="stable"), [surplus])
+
+    is_moved = np.isin(windows, emptied)
+    moved, staying = np.flatnonzero(is_moved), np.flatnonzero(~is_moved)
+    item_ends, gap_ends = np.cumsum(lengths[moved]), np.cumsum(capacity - loads[kept])
+    ends = np.union1d(item_ends, gap_ends[gap_ends < loads[emptied].sum()])
+
+    items = np.append(staying, moved[np.searchsorted(item_ends, ends)])
+    lengths = np.append(lengths[staying], np.diff(ends, prepend=0))
+    windows = np.append(windows[staying], kept[np.searchsorted(gap_ends, ends)])
+    order = np.argsort(items, kind="stable")
+    return items[order], lengths[order], arrays.dense_ranks(windows[order])
+
+
+def _cut(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the length of every piece."""
     filler_limit = ceil(capacity / _FILLERS_PER_WINDOW)
     fillers = np.where(counts > capacity, counts % capacity % filler_limit, 0)
     per_document = -((fillers - counts) // capacity) + (fillers > 0)
     owner = arrays.owners(per_document)
     starts = np.minimum(capacity * arrays.ranges(0, per_document), (counts - fillers)[owner])
     offsets = arrays.offsets_of(counts)
-    return owner, starts, np.diff(offsets[owner] + starts, append=offsets[-1])
+    return owner, np.diff(offsets[owner] + starts, append=offsets[-1])
 
 
-def _placed_pieces(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _placed_pieces(
+    counts: np.ndarray, capacity: int, max_padding: float
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The document of every piece, and its columns, with sequences numbered from 0."""
-    owner, starts, lengths = _cut(counts, capacity)
+    owner, lengths = _cut(counts, capacity)
     is_full = lengths == capacity
     sequences = np.cumsum(is_full) - 1
     sequences[~is_full] = is_full.sum() + fill_windows(lengths[~is_full], capacity)
+    cut_from, lengths, sequences = close_gaps(lengths, sequences, capacity, max_padding)
+    owner = owner[cut_from]
 
     order = np.argsort(sequences, kind="stable")
     laid_out = np.empty_like(lengths)
     laid_out[order] = arrays.offsets_of(lengths[order])[:-1]
     return owner, {
-        "start": starts,
+        "start": arrays.offsets_of(lengths)[:-1] - arrays.offsets_of(counts)[owner],
         "length": lengths,
         "doc_tokens": counts[owner],
         "sequence_id": sequences,
