@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.frames import comments, day, frame, posts, responses, with_stamps
+from tests.traffic import BODY_BYTES, bulky_posts, traffic
 from tierline.plans import removal
 from tierline.plans.audit import log_run
 from tierline.plans.bronze import BY_DAY, ingest
@@ -53,6 +54,17 @@ def test_a_rollback_brings_earlier_versions_back_even_after_a_crash(spark, lake,
     assert first_day < data_files(lake, "bronze")
 
 
+def test_a_rollback_shuffles_the_history_only_once(spark, lake):
+    good, failed = bulky_posts(spark, range(4_000), 1), bulky_posts(spark, range(40), 1.5)
+    lake.bronze("posts").append(good.union(failed), BY_DAY)
+    log_run(lake, "bronze", "posts", "FAILED", day(1.5), day(1.5))
+    refine(lake, "posts")
+    with traffic(spark) as moved:
+        assert removal.roll_back_failed_loads(lake, "posts") == 40
+    assert 0 < moved.shuffled_bytes < 1.3 * 4_000 * BODY_BYTES
+    assert_same_rows(lake.silver("posts_clean").read(), good)
+
+
 def test_an_erased_account_is_in_no_file_even_after_a_crash(spark, lake, monkeypatch):
     accounts = with_stamps([(666, " Gone@example.test", 1), (666, "", 1), (7, "k@example.test", 2)])
     lake.bronze("profiles").append(frame(spark, PROFILE, accounts), BY_DAY)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 from tests.settings import overridden
+from tests.traffic import BODY_BYTES, bulky_posts, traffic
 from tierline.locations import Location
 from tierline.sources.keyed_tables import KeyedTable
 from tierline.sources.tables import Table
@@ -38,6 +39,17 @@ def test_a_table_widens_without_rewriting_its_files(spark, lake, file_format):
     assert_same_rows(table.read().select("a", "tags", "part"), expected)
 
 
+def test_rows_from_files_are_shuffled_only_if_they_would_make_many_files(spark, lake, table):
+    history, rows = lake.bronze("posts"), bulky_posts(spark, range(1_000), 1)
+    with traffic(spark) as moved:
+        assert history.append(rows, ["ingestion_date"], from_files=True) == 1_000
+    assert moved.shuffled_bytes < 10 * BODY_BYTES
+    assert_same_rows(history.read(), rows)
+    scattered = spark.range(0, 100, 1, 20).withColumn("part", F.col("id") % 2)
+    assert table.append(scattered, ["part"], from_files=True) == 100
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_a_change_of_type_is_refused_before_anything_is_altered(spark, table):
     table.append(frame(spark, "a int", [(1,)]))
     with pytest.raises(SchemaConflictError, match="'a' .* from int to string"):

@@ -6,6 +6,7 @@ Only partitions that lose a row are rewritten. After a failure, run the same job
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from tierline.functions.names import quoted, unused_name
 from tierline.functions.text import commenter
 from tierline.lakehouse import Lakehouse
-from tierline.operators.skew import lookup_join
+from tierline.operators.screening import screen
+from tierline.operators.skew import fits_broadcast, lookup_join
 from tierline.operators.split import DESTINATIONS, SplitRules
 from tierline.operators.temporal import covering_interval_join
 from tierline.operators.unions import no_rows
@@ -40,26 +42,69 @@ _ROLLBACK_PROPERTY = "tierline.rollbackUnfinished"
 _ERASURE_PROPERTY = "tierline.erasureUnfinished"
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Rows to delete.
+
+    screen: marks at least those rows, and shuffles none.
+    confirm: marks exactly those rows. None if the screen does so already.
+    """
+
+    screen: Marker
+    confirm: Marker | None = None
+
+    @property
+    def mark(self) -> Marker:
+        return self.confirm or self.screen
+
+    def __or__(self, other: Selection) -> Selection:
+        confirm = _either(self.mark, other.mark) if self.confirm or other.confirm else None
+        return Selection(_either(self.screen, other.screen), confirm)
+
+    def divide(self, rows: DataFrame, layout: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """The selected rows, and the others: as they lay, or else clustered by ``layout``."""
+        flag, columns = unused_name("doomed", rows.columns), quoted(rows.columns)
+
+        def parts(marked: DataFrame) -> list[DataFrame]:
+            return [marked.where(test(flag)).select(*columns) for test in (F.isnotnull, F.isnull)]
+
+        suspects, cleared = parts(self.screen(rows, flag))
+        if not self.confirm:
+            return suspects, cleared
+        selected, acquitted = parts(self.confirm(suspects, flag))
+        return selected, cleared.unionByName(clustered(acquitted, *layout))
+
+
+def _either(first: Marker, second: Marker) -> Marker:
+    def mark(rows: DataFrame, flag: str) -> DataFrame:
+        other = unused_name("marked", [*rows.columns, flag])
+        both = second(first(rows, other), flag)
+        return both.withColumn(flag, F.coalesce(other, flag)).drop(other)
+
+    return mark
+
+
 def delete_rows(
-    table: Table, mark: Marker, keep_copy: Callable[[DataFrame], object] | None = None
+    table: Table, doomed: Selection, keep_copy: Callable[[DataFrame], object] | None = None
 ) -> int:
-    """Delete the marked rows of a table, and count them. ``keep_copy`` gets them beforehand."""
+    """Delete the selected rows of a table, and count them. ``keep_copy`` gets them beforehand.
+
+    The other rows of their partitions go from file to file, without a shuffle.
+    """
     stored, layout = table.read(with_key_range=True), table.partition_columns()
-    flag, columns = unused_name("doomed", stored.columns), quoted(stored.columns)
-    doomed = mark(stored, flag).where(F.isnotnull(flag))
-    places = doomed.select(partition_of(layout).cast("array<string>").alias("partition"))
+    selected, _ = doomed.divide(stored)
+    places = selected.select(partition_of(layout).cast("array<string>").alias("partition"))
     found = measured(places, rows=F.count("*"), partitions=F.collect_set("partition"))
     if not found["rows"]:
         return 0
     partitions = list(map(tuple, found["partitions"]))
     if layout:
         stored = stored.where(partition_of(layout).isin(*(F.lit(list(own)) for own in partitions)))
-    marked = mark(stored, flag)
+    selected, kept = doomed.divide(stored, layout)
     if keep_copy:
-        keep_copy(marked.where(F.isnotnull(flag)).select(*columns))
-    kept = marked.where(F.isnull(flag)).select(*columns)
+        keep_copy(selected)
     if layout:
-        table.rewrite(clustered(kept, *layout), layout, partitions)
+        table.rewrite(kept, layout, partitions)
     else:
         table.overwrite(kept)
     return found["rows"]
@@ -82,18 +127,14 @@ def roll_back_failed_loads(
         loads, count = materialize_and_count(_failed_loads(lake, table_name))
         removed.accommodate(table.read().schema, BY_DAY)
 
-        def mark(rows: DataFrame, flag: str) -> DataFrame:
-            failed = loads.withColumn(flag, F.lit(True))
-            return lookup_join(
-                rows, failed, [INGESTION_TIME], "left", scatter_by=[], lookup_rows=count
-            )
-
         def keep_copy(rows: DataFrame) -> None:
-            copied = removed.read().select(INGESTION_TIME).distinct()
-            removed.append(rows.join(copied, INGESTION_TIME, "anti"), BY_DAY)
+            copied = _among(removed.read().select(INGESTION_TIME), F.col(INGESTION_TIME))
+            _, missing = copied.divide(rows)
+            removed.append(missing, BY_DAY)
             table.set_property(_ROLLBACK_PROPERTY, "true")
 
-        run.record_count = delete_rows(table, mark, keep_copy) if count else 0
+        failed = _among_distinct(loads, count, F.col(INGESTION_TIME))
+        run.record_count = delete_rows(table, failed, keep_copy) if count else 0
     if table.get_property(_ROLLBACK_PROPERTY):
         refine(lake, table_name, rules=rules, run_id=current_run(lake, table_name))
         table.set_property(_ROLLBACK_PROPERTY, "")
@@ -131,8 +172,8 @@ def erase_accounts(
     with audited(lake, BRONZE, "account_erasure") as run:
         users = materialize(requests.select("userid").dropna().distinct())
         addresses = profiles.read().join(users, "userid", "semi").select(commenter("email"))
-        by_user = _marker(users, F.col("userid"))
-        by_address = _marker(addresses, commenter("email"))
+        by_user = _among(users, F.col("userid"))
+        by_address = _among(addresses, commenter("email"))
         counts = side_by_side(
             lake.spark,
             partial(_erase_records, lake, "posts", by_user),
@@ -149,32 +190,31 @@ def erase_accounts(
     return run.record_count
 
 
-def _erase_records(lake: Lakehouse, table_name: str, by_author: Marker) -> int:
+def _erase_records(lake: Lakehouse, table_name: str, by_author: Selection) -> int:
     """Delete the authors' rows, and all rows with their ids, wherever copies of them are kept."""
     history = lake.bronze(table_name)
     set_aside = (lake.bronze(f"{table_name}_{suffix}") for suffix in ("rolled_back", "late"))
     refined = (silver_table(lake, table_name, destination) for destination in DESTINATIONS)
     copies = [table for table in (*set_aside, *refined) if table.exists()]
 
-    flag = unused_name("is_theirs", history.read().columns)
-    theirs = by_author(history.read(), flag).where(F.isnotnull(flag)).select("id").distinct()
-    theirs, count = materialize_and_count(theirs)
-    by_id = _marker(theirs, F.col("id"))
-
-    def mark(rows: DataFrame, doomed: str) -> DataFrame:
-        both = by_id(by_author(rows, flag), doomed)
-        return both.withColumn(doomed, F.coalesce(flag, doomed)).drop(flag)
+    theirs, _ = by_author.divide(history.read())
+    ids, count = materialize_and_count(theirs.select("id").distinct())
+    doomed = by_author | _among(ids, F.col("id"))
 
     if count:
         history.set_property(_ERASURE_PROPERTY, "true")
         _clear(silver_table(lake, table_name, CHANGES))
-    side_by_side(lake.spark, *(partial(delete_rows, table, mark) for table in copies))
-    return delete_rows(history, mark)
+    side_by_side(lake.spark, *(partial(delete_rows, table, doomed) for table in copies))
+    return delete_rows(history, doomed)
+
 
+def _among(listed: DataFrame, value: Column) -> Selection:
+    """The rows whose value is in the one column of ``listed``. Null matches nothing."""
+    return _among_distinct(*materialize_and_count(listed.toDF("value").dropna().distinct()), value)
 
-def _marker(listed: DataFrame, value: Column) -> Marker:
-    """Marks the rows whose value is in the one column of ``listed``. Null matches nothing."""
-    listed, count = materialize_and_count(listed.toDF("value").dropna().distinct())
+
+def _among_distinct(listed: DataFrame, count: int, value: Column) -> Selection:
+    """``_among`` a stored and counted list that has no value twice."""
     size = count if listed.dtypes[0][1] != "string" else None
 
     def mark(rows: DataFrame, flag: str) -> DataFrame:
@@ -183,7 +223,9 @@ def _marker(listed: DataFrame, value: Column) -> Marker:
         keyed = rows.withColumn(key, value)
         return lookup_join(keyed, flagged, [key], "left", scatter_by=[], lookup_rows=size).drop(key)
 
-    return mark
+    if size is not None and fits_broadcast(listed.sparkSession, size):
+        return Selection(mark)
+    return Selection(lambda rows, flag: screen(rows, [value], listed, count, flag), mark)
 
 
 def _clear(journal: Table) -> None:

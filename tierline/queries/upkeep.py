@@ -74,7 +74,7 @@ def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
     append_audit_rows(lake, data.runs)
 
     def roll_back(name: str) -> DataFrame:
-        lake.bronze(name).append(data.read(f"bronze_{name}"), BY_DAY)
+        lake.bronze(name).append(data.read(f"bronze_{name}"), BY_DAY, from_files=True)
         refine(lake, name)
         before = materialize(read_latest(lake, name).selectExpr("id", "destination AS was"))
         removal.roll_back_failed_loads(lake, name)
