@@ -10,12 +10,13 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.frames import comments, day, frame, posts, responses, with_stamps
 from tests.traffic import BODY_BYTES, bulky_posts, traffic
+from tierline.operators.split import SplitRules
 from tierline.plans import removal
 from tierline.plans.audit import log_run
 from tierline.plans.bronze import BY_DAY, ingest
 from tierline.plans.gold import read_gold
 from tierline.plans.gold_refresh import refresh_gold
-from tierline.plans.silver import refine
+from tierline.plans.silver import read_split, refine
 from tierline.plans.workflow import rebuild
 from tierline.schemas import POST
 
@@ -99,6 +100,32 @@ def test_an_erased_account_is_in_no_file_even_after_a_crash(spark, lake, monkeyp
     assert data_files(lake, "bronze", "silver", "gold") == files
 
 
+def test_an_erasure_shuffles_the_history_once_and_writes_each_layer_once(spark, lake):
+    profiles = frame(spark, PROFILE, with_stamps([(7, "gone@example.test", 1)]))
+    history = bulky_posts(spark, range(4_000), 1)
+    lake.bronze("profiles").append(profiles, BY_DAY)
+    lake.bronze("posts").append(history, BY_DAY)
+    lake.bronze("comments").append(comments(spark, (1, 1, "", 1)), BY_DAY)
+    rebuild(lake)
+    with traffic(spark) as moved:
+        assert removal.erase_accounts(lake, profiles) == 81
+    assert 0 < moved.shuffled_bytes < 1.3 * 4_000 * BODY_BYTES
+    assert 0 < moved.written_bytes < 2.3 * 4_000 * BODY_BYTES
+    assert_same_rows(lake.silver("posts_clean").read(), history.where("userid != 7"))
+
+
+def test_an_erasure_reaches_duplicates_that_its_rules_do_not_write(spark, lake, as_if_large):
+    profiles = frame(spark, PROFILE, with_stamps([(7, "gone@example.test", 1)]))
+    versions = [(key, key, "", "", number) for key in (7, 8) for number in (1, 2)]
+    lake.bronze("profiles").append(profiles, BY_DAY)
+    lake.bronze("posts").append(posts(spark, *versions), BY_DAY)
+    lake.bronze("comments").append(comments(spark, (1, 1, "", 1)), BY_DAY)
+    refine(lake, "posts")
+    removal.erase_accounts(lake, profiles, {"posts": SplitRules(keep_duplicates=False)})
+    left = read_split(lake, "posts").select("userid", "destination")
+    assert_same_rows(left, [(8, "clean"), (8, "duplicates")])
+
+
 def test_only_ids_that_no_page_serves_any_more_leave_the_clean_table(spark, lake):
     def page(*ids):
         return [{"id": key, "userId": 7, "title": "", "body": ""} for key in ids]

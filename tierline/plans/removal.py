@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.names import quoted, unused_name
+from tierline.functions.names import column, quoted, unused_name
 from tierline.functions.text import commenter
 from tierline.lakehouse import Lakehouse
 from tierline.operators.screening import screen
 from tierline.operators.skew import fits_broadcast, lookup_join
-from tierline.operators.split import DESTINATIONS, SplitRules
+from tierline.operators.split import CLEAN, DESTINATIONS, QUARANTINE, SplitRules
 from tierline.operators.temporal import covering_interval_join
 from tierline.operators.unions import no_rows
 from tierline.plans.audit import audited
@@ -85,13 +85,20 @@ def _either(first: Marker, second: Marker) -> Marker:
 
 
 def delete_rows(
-    table: Table, doomed: Selection, keep_copy: Callable[[DataFrame], object] | None = None
+    table: Table,
+    doomed: Selection,
+    keep_copy: Callable[[DataFrame], object] | None = None,
+    within: Column | None = None,
 ) -> int:
     """Delete the selected rows of a table, and count them. ``keep_copy`` gets them beforehand.
 
     The other rows of their partitions go from file to file, without a shuffle.
+
+    within: a condition on partition columns. Other partitions are then left alone.
     """
     stored, layout = table.read(with_key_range=True), table.partition_columns()
+    if within is not None:
+        stored = stored.where(within)
     selected, _ = doomed.divide(stored)
     places = selected.select(partition_of(layout).cast("array<string>").alias("partition"))
     found = measured(places, rows=F.count("*"), partitions=F.collect_set("partition"))
@@ -164,9 +171,11 @@ def erase_accounts(
     go last, because only they lead from an account to its comments.
     """
 
+    def rules_for(name: str) -> SplitRules:
+        return (rules or {}).get(name, SplitRules())
+
     def repair(name: str) -> None:
-        own = (rules or {}).get(name, SplitRules())
-        refine(lake, name, rules=own, run_id=current_run(lake, name))
+        refine(lake, name, rules=rules_for(name), run_id=current_run(lake, name))
 
     profiles = lake.bronze("profiles")
     with audited(lake, BRONZE, "account_erasure") as run:
@@ -176,8 +185,8 @@ def erase_accounts(
         by_address = _among(addresses, commenter("email"))
         counts = side_by_side(
             lake.spark,
-            partial(_erase_records, lake, "posts", by_user),
-            partial(_erase_records, lake, "comments", by_address),
+            partial(_erase_records, lake, "posts", by_user, rules_for("posts")),
+            partial(_erase_records, lake, "comments", by_address, rules_for("comments")),
         )
         tables = [lake.bronze("posts"), lake.bronze("comments")]
         if any(table.get_property(_ERASURE_PROPERTY) for table in tables):
@@ -190,21 +199,42 @@ def erase_accounts(
     return run.record_count
 
 
-def _erase_records(lake: Lakehouse, table_name: str, by_author: Selection) -> int:
-    """Delete the authors' rows, and all rows with their ids, wherever copies of them are kept."""
-    history = lake.bronze(table_name)
-    set_aside = (lake.bronze(f"{table_name}_{suffix}") for suffix in ("rolled_back", "late"))
-    refined = (silver_table(lake, table_name, destination) for destination in DESTINATIONS)
-    copies = [table for table in (*set_aside, *refined) if table.exists()]
+def _erase_records(
+    lake: Lakehouse, table_name: str, by_author: Selection, rules: SplitRules
+) -> int:
+    """Delete the authors' rows, and all rows with their ids, wherever copies of them are kept.
 
+    If silver is due to be judged anew under the ``rules``, what that overwrites is left to it.
+    """
+    history = lake.bronze(table_name)
     theirs, _ = by_author.divide(history.read())
     ids, count = materialize_and_count(theirs.select("id").distinct())
     doomed = by_author | _among(ids, F.col("id"))
-
     if count:
         history.set_property(_ERASURE_PROPERTY, "true")
         _clear(silver_table(lake, table_name, CHANGES))
-    side_by_side(lake.spark, *(partial(delete_rows, table, doomed) for table in copies))
+    overwritten = ()
+    if history.get_property(_ERASURE_PROPERTY):
+        overwritten = DESTINATIONS if rules.keep_duplicates else (CLEAN, QUARANTINE)
+
+    def from_bronze(suffix: str) -> None:
+        if (table := lake.bronze(f"{table_name}_{suffix}")).exists():
+            delete_rows(table, doomed)
+
+    def from_silver(destination: str) -> None:
+        if not (table := silver_table(lake, table_name, destination)).exists():
+            return
+        if destination not in overwritten or not (layout := table.partition_columns()):
+            delete_rows(table, doomed)
+        elif destination != CLEAN:
+            is_current = column(layout[0]).eqNullSafe(current_run(lake, table_name))
+            delete_rows(table, doomed, within=~is_current)
+
+    side_by_side(
+        lake.spark,
+        *(partial(from_bronze, suffix) for suffix in ("rolled_back", "late")),
+        *(partial(from_silver, destination) for destination in DESTINATIONS),
+    )
     return delete_rows(history, doomed)
 
 

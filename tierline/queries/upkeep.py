@@ -122,7 +122,7 @@ def account_erasure(
     """Silver's rows per day before and after the accounts without a recent profile are erased."""
     data, lake = DataFolder(spark, folder), Lakehouse.scratch(spark)
     loads = (
-        partial(lake.bronze(name).append, data.read(f"bronze_{name}"), BY_DAY)
+        partial(lake.bronze(name).append, data.read(f"bronze_{name}"), BY_DAY, from_files=True)
         for name in (*_TABLES, "profiles")
     )
     side_by_side(spark, *loads)
