@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.frames import comments, frame, posts
 from tests.settings import overridden
+from tests.traffic import BODY_BYTES, bulky_posts, traffic
 from tierline.plans.bronze import BY_DAY
 from tierline.plans.gold import read_gold
 from tierline.plans.gold_refresh import refresh_gold
@@ -95,6 +96,16 @@ def test_one_key_among_dense_ids_rewrites_few_rows_and_can_widen_the_table(spark
     assert_same_rows(clean.read().groupBy("userid", "likes").count(), expected)
 
 
+def test_an_increment_too_large_to_broadcast_does_not_shuffle_the_stored_table(spark, lake):
+    old, edits = bulky_posts(spark, range(8_000), 1), bulky_posts(spark, range(0, 8_000, 20), 2)
+    merge_increment(lake, "posts", old, "first")
+    few = {"spark.tierline.maxBroadcastRows": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, few), traffic(spark) as moved:
+        merge_increment(lake, "posts", edits, "second")
+    assert 0 < moved.shuffled_bytes < 0.5 * 8_000 * BODY_BYTES
+    assert_same_rows(lake.silver("posts_clean").read(), old.where("id % 20 != 0").union(edits))
+
+
 def test_increments_and_batch_runs_take_turns_on_the_same_tables(spark, lake):
     turns = [
         ([(1, 7, "", "", 1), (2, 7, "", "", 1)], [(1, 1, "", 1), (2, 1, "", 1)]),

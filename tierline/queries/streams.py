@@ -114,8 +114,8 @@ def handover(
     stream = Replay(spark, partial(layers.keep_gold_current, lake, land=True))
 
     def by_batch(days: Column) -> DataFrame:
-        lake.bronze("posts").append(data.posts.where(days), BY_DAY)
-        lake.bronze("comments").append(data.comments.where(days), BY_DAY)
+        lake.bronze("posts").append(data.posts.where(days), BY_DAY, from_files=True)
+        lake.bronze("comments").append(data.comments.where(days), BY_DAY, from_files=True)
         rebuild(lake)
         return materialize(_totals_per_user(lake))
 

@@ -109,13 +109,16 @@ def keep_gold_current(
     """
 
     def refresh(batch: DataFrame, increment_id: str) -> None:
+        def append(name: str, rows: DataFrame) -> None:
+            lake.bronze(name).append(rows, BY_DAY, increment_id, from_files=True)
+
         new_comments = batch.where("comment IS NOT NULL").select("comment.*")
         with cached(batch.where("post IS NOT NULL").select("post.*")) as new_posts:
             if land:
                 side_by_side(
                     lake.spark,
-                    partial(lake.bronze("posts").append, new_posts, BY_DAY, increment_id),
-                    partial(lake.bronze("comments").append, new_comments, BY_DAY, increment_id),
+                    partial(append, "posts", new_posts),
+                    partial(append, "comments", new_comments),
                 )
             refresh_gold(lake, new_posts, new_comments, increment_id)
 
