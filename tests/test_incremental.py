@@ -106,6 +106,15 @@ def test_an_increment_too_large_to_broadcast_does_not_shuffle_the_stored_table(s
     assert_same_rows(lake.silver("posts_clean").read(), old.where("id % 20 != 0").union(edits))
 
 
+def test_no_task_scans_a_whole_increment_for_its_few_invalid_rows(spark, lake):
+    rows = bulky_posts(spark, range(8_000), 1, userid="if(id % 100 = 0, NULL, id)")
+    with traffic(spark) as moved:
+        merge_increment(lake, "posts", rows, "first")
+    assert 0 < moved.most_rows_scanned_by_a_task < 4_000
+    assert lake.silver("posts_quarantine").read().count() == 80
+    assert_same_rows(lake.silver("posts_clean").read(), rows.dropna())
+
+
 def test_increments_and_batch_runs_take_turns_on_the_same_tables(spark, lake):
     turns = [
         ([(1, 7, "", "", 1), (2, 7, "", "", 1)], [(1, 1, "", 1), (2, 1, "", 1)]),
