@@ -18,8 +18,8 @@ from tests.llm.corpora import (
     spans_of,
     stored_texts,
 )
-from tierline.llm import queries
-from tierline.llm.suffix_array import BLOCK, SuffixSorter
+from tierline.llm import queries, suffix_dedup
+from tierline.llm.suffix_array import BLOCK, WANTED, SuffixSorter
 from tierline.llm.suffix_dedup import remove_repeated_strings
 
 RESULT = ["doc_id", "n_bytes", "n_removed", "removed_spans", "kept_bytes"]
@@ -75,6 +75,46 @@ def test_suffixes_are_ranked_in_the_order_of_their_bytes(spark, tiny_tasks):
         assert prefix == next_prefix if rank == next_rank else prefix < next_prefix
 
 
+@pytest.mark.parametrize("depth", [4, 100, 130])
+def test_only_the_wanted_suffixes_are_ranked(spark, tiny_tasks, depth):
+    rng = random.Random(depth)
+    texts = [bytes(rng.choices(b"\x00a\xff", [1, 90, 1], k=600)) for _ in range(9)]
+    wanted = [[(n, n + 1), (40 + n, 42 + n), (100, 160 + n), (450, 600)] for n in range(8)] + [[]]
+    blocks = [
+        (n, [n], [0], [600], texts[n], [start for start, _ in spans], [end for _, end in spans])
+        for n, spans in enumerate(wanted)
+    ]
+    ranks = SuffixSorter(frame(spark, f"{BLOCK}, {WANTED}", blocks), depth).ranks().collect()
+    assert sorted((doc, start) for doc, start, _ in ranks) == [
+        (n, place)
+        for n, spans in enumerate(wanted)
+        for start, end in spans
+        for place in range(start, min(end, 600 - depth + 1))
+    ]
+    ranked = sorted((rank, texts[doc][start : start + depth]) for doc, start, rank in ranks)
+    for (rank, prefix), (next_rank, next_prefix) in pairwise(ranked):
+        assert prefix == next_prefix if rank == next_rank else prefix < next_prefix
+
+
+def test_strings_between_contested_pieces_are_not_sorted(spark, tiny_tasks, monkeypatch):
+    gathered = []
+
+    def sorter(blocks, depth):
+        gathered.append(blocks)
+        return SuffixSorter(blocks, depth)
+
+    monkeypatch.setattr(suffix_dedup, "SuffixSorter", sorter)
+    article = prose(1, 3_000)
+    corpus = {1: None, 2: article, 3: "", 4: edited(article, 1, 250), 5: "short", 6: None}
+    rows = [*corpus.items(), (None, article), (4, corpus[4]), (2, article[:500]), (5, None)]
+    result = remove_repeated_strings(documents(spark, rows))
+    assert_same_rows(result.select(RESULT), brute_force(corpus, 100))
+
+    (blocks,) = gathered
+    strings = sum(size - 99 for block in blocks.collect() for size in block.lengths)
+    assert 0 < SuffixSorter(blocks, 100).ranks().count() < 0.75 * strings
+
+
 def test_a_hundred_bytes_at_the_end_of_a_very_long_text_count_and_ninety_nine_do_not(spark):
     long_text = prose(1, 200_000).encode("ascii", "ignore").decode()
     corpus = {1: long_text, 2: "!" + long_text[-100:], 3: "?" + long_text[-99:]}

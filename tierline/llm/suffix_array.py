suffix_array_dedup: sort only the contested suffixes

Symptom: Removing repeated strings shuffles 11 times its input, 62 % of that in the suffix sorts.
Evidence: Overlapping pieces are joined into stretches, and every suffix of a stretch was sorted: 8.2 million on 0.10 GB, of which only 3.8 million are contested.
Fix: Blocks list the ranges of their contested suffixes, and each level of the recursion ranks only the positions that those need.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 699 -> 570 s, shuffle 8.48 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6027 -> 4116 s, shuffle 93.98 -> 54.45 GB, spill 0.00 -> 0.00 GB, read 73.00 -> 44.32 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 448 -> 337 s, shuffle 2.63 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,6 +30,8 @@ from tierline.staging import materialize, materialize_and_measure, release
 
 # Stretches of documents laid end to end in ``text``, ordered by document and start.
 BLOCK = "block long, doc_ids array<long>, starts array<long>, lengths array<long>, text binary"
+# Optional columns of a block: the ordered, disjoint ranges of ``text`` where suffixes are wanted.
+WANTED = "wanted_starts array<long>, wanted_ends array<long>"
 
 # Triples that fit into this many values are their own names.
 _MAX_UNSORTED_ALPHABET = 1 << 32
@@ -39,7 +41,10 @@ _ID_BYTES, _START_BYTES = 8, 4
 
 
 class SuffixSorter:
-    """Sorts the suffixes that have ``depth`` bytes left in their stretch by those bytes, once."""
+    """Sorts the suffixes that have ``depth`` bytes left in their stretch by those bytes, once.
+
+    If the blocks say which suffixes are wanted, the others are left out.
+    """
 
     def __init__(self, blocks: DataFrame, depth: int) -> None:
         self._blocks, size = materialize_and_measure(blocks, F.sum(F.octet_length("text")))
@@ -52,7 +57,7 @@ class SuffixSorter:
 
         def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in rows_of(batches):
-                positions = np.flatnonzero(_room(block, 0) >= depth)
+                positions = _suffixes(block, 0, depth)
                 columns = [*_origins(block, positions), ranked.symbols(block)[positions]]
                 yield pa.record_batch(columns, ["doc_id", "start", "rank"])
 
@@ -162,7 +167,7 @@ class _Prefixes:
         return self.depth * self.string.width
 
     def positions(self, block: Block) -> np.ndarray:
-        return np.flatnonzero(_room(block, self.string.level) >= self.depth)
+        return _suffixes(block, self.string.level, self.depth)
 
     def keys(self, block: Block, positions: np.ndarray) -> np.ndarray:
         return self.string.spelled(block, (positions, self.depth))[0]
@@ -208,7 +213,7 @@ class _Merge:
         return [1, 2 * symbol, (self.depth - self.ranked) * symbol, rank, rank]
 
     def positions(self, block: Block) -> np.ndarray:
-        return np.flatnonzero(_room(block, self.string.level) >= self.depth)
+        return _suffixes(block, self.string.level, self.depth)
 
     def keys(self, block: Block, positions: np.ndarray) -> np.ndarray:
         tail = (positions + self.ranked, self.depth - self.ranked)
@@ -286,6 +291,19 @@ def _room(block: Block, level: int) -> np.ndarray:
     return room
 
 
+def _suffixes(block: Block, level: int, depth: int) -> np.ndarray:
+    """The positions of a level with ``depth`` symbols left whose ranks a wanted suffix needs."""
+    size = sum(block["lengths"])
+    starts = np.array(block.get("wanted_starts", [0]), np.int64)
+    ends = np.array(block.get("wanted_ends", [size]), np.int64)
+    needed = arrays.covered(starts, ends, size)
+    for _ in range(level):
+        # A suffix is merged by the ranks of the sampled ones among its first three positions.
+        padded = np.concatenate([[False, False], needed])
+        needed = _sampled(needed | padded[1:-1] | padded[:-2])
+    return np.flatnonzero(needed & (_room(block, level) >= depth))
+
+
 def _origins(block: Block, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The document of every position of a block's text, and the position in that document."""
     doc_ids, starts, lengths = (

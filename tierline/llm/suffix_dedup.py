@@ -24,7 +24,7 @@ from tierline.llm import arrays
 from tierline.llm.corpus import Corpus, bucket_count, freeing_shuffles, task_bytes
 from tierline.llm.parcels import PARCEL, bucket_of, contents, parcels, records_of
 from tierline.llm.spans import meet_documents, merged_by_row, rewrite_documents, span_parcels
-from tierline.llm.suffix_array import BLOCK, SuffixSorter
+from tierline.llm.suffix_array import BLOCK, WANTED, SuffixSorter
 from tierline.llm.texts import Texts, sliced_documents
 from tierline.operators.unions import no_rows
 from tierline.staging import materialize
@@ -73,8 +73,15 @@ def remove_repeated_strings(
 
     def gather(home: int, table: pa.Table, spans: np.ndarray) -> pa.Table:
         doc_ids, texts = table["doc_id"].to_numpy(), Texts.of(table["text"])
-        wanted = merged_by_row(doc_ids, spans[~spans["certain"]]) if condense else _whole(texts)
-        parts = list(_blocks(texts, wanted, length, block_bytes))
+        stretches = suffixes = _whole(texts)
+        if condense:
+            contested = spans[~spans["certain"]]
+            stretches = merged_by_row(doc_ids, contested)
+            # Overlapping pieces share their bytes, but the strings between them aren't contested.
+            contested["end"] -= length - 1
+            suffixes = merged_by_row(doc_ids, contested)
+        parts = list(_blocks(texts, stretches, length, block_bytes))
+        wanted = [_within_block(suffixes, *part) for part in parts]
         numbers = pa.list_(pa.int64())
         return pa.table(
             {
@@ -83,6 +90,8 @@ def remove_repeated_strings(
                 "starts": pa.array([starts for _, starts, _ in parts], numbers),
                 "lengths": pa.array([part.lengths for _, _, part in parts], numbers),
                 "text": pa.array([part.data.tobytes() for _, _, part in parts], pa.binary()),
+                "wanted_starts": pa.array([starts for starts, _ in wanted], numbers),
+                "wanted_ends": pa.array([ends for _, ends in wanted], numbers),
             }
         )
 
@@ -90,7 +99,7 @@ def remove_repeated_strings(
         pieces = no_rows(spark, PARCEL)
         if condense:
             pieces = materialize(_copied_and_contested(corpus, length, homes))
-        blocks = meet_documents(corpus.texts, pieces, homes, gather, BLOCK)
+        blocks = meet_documents(corpus.texts, pieces, homes, gather, f"{BLOCK}, {WANTED}")
         repeats = SuffixSorter(blocks, length).repeated_spans(homes)
     added = "n_bytes long, n_removed long, kept_bytes binary"
     return rewrite_documents(corpus.documents, repeats.union(pieces), homes, _without_bytes, added)
@@ -117,6 +126,24 @@ def _blocks(
         yield rows[block], starts[block], texts.excerpts(base + starts[block], base + ends[block])
 
 
+def _within_block(
+    spans: tuple[np.ndarray, ...], rows: np.ndarray, starts: np.ndarray, block: Texts
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends in a block's bytes of what it holds of ordered, disjoint spans."""
+    span_rows, span_starts, span_ends = spans
+    span_starts, span_ends = (span_rows << 32) + span_starts, (span_rows << 32) + span_ends
+    starts = (rows << 32) + starts
+    firsts = np.searchsorted(span_ends, starts, side="right")
+    counts = np.searchsorted(span_starts, starts + block.lengths) - firsts
+    held, stretch = arrays.ranges(firsts, counts), arrays.owners(counts)
+
+    def placed(edges: np.ndarray) -> np.ndarray:
+        inside = np.clip(edges[held] - starts[stretch], 0, block.lengths[stretch])
+        return block.offsets[stretch] + inside
+
+    return placed(span_starts), placed(span_ends)
+
+
 def _copied_and_contested(corpus: Corpus, length: int, homes: int) -> DataFrame:
     """Span parcels: certain for the copies of a piece, uncertain for the pieces to be sorted."""
     anchor = ceil(2 * length / 3)
