@@ -5,6 +5,7 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
@@ -18,7 +19,8 @@ from tests.llm.corpora import (
     spans_of,
     stored_texts,
 )
-from tierline.llm import queries, suffix_dedup
+from tierline.llm import queries, suffix_array, suffix_dedup
+from tierline.llm.sample_sort import sort_and_answer
 from tierline.llm.suffix_array import BLOCK, WANTED, SuffixSorter
 from tierline.llm.suffix_dedup import remove_repeated_strings
 
@@ -39,6 +41,19 @@ def brute_force(corpus: Texts, length: int) -> list[tuple]:
     return rows
 
 
+@pytest.fixture
+def sorts(monkeypatch) -> list[DataFrame]:
+    """The result of every sort across the cluster that the test starts."""
+    started = []
+
+    def recorded(*arguments, **options) -> DataFrame:
+        started.append(sort_and_answer(*arguments, **options))
+        return started[-1]
+
+    monkeypatch.setattr(suffix_array, "sort_and_answer", recorded)
+    return started
+
+
 @pytest.mark.parametrize("length, condense", [(100, True), (100, False), (23, True), (3, True)])
 def test_it_removes_what_a_plain_search_removes(spark, tiny_tasks, length, condense):
     corpus = repetitive_texts()
@@ -115,6 +130,14 @@ def test_strings_between_contested_pieces_are_not_sorted(spark, tiny_tasks, monk
     assert 0 < SuffixSorter(blocks, 100).ranks().count() < 0.75 * strings
 
 
+@pytest.mark.parametrize("length, expected", [(10, 1), (100, 4), (107, 6)])
+def test_the_recursion_ends_where_another_level_would_send_more(spark, sorts, length, expected):
+    corpus = repetitive_texts()
+    result = remove_repeated_strings(documents(spark, corpus), length, condense=False)
+    assert_same_rows(result.select(RESULT), brute_force(corpus, length))
+    assert len(sorts) == expected
+
+
 def test_a_hundred_bytes_at_the_end_of_a_very_long_text_count_and_ninety_nine_do_not(spark):
     long_text = prose(1, 200_000).encode("ascii", "ignore").decode()
     corpus = {1: long_text, 2: "!" + long_text[-100:], 3: "?" + long_text[-99:]}

suffix_array_dedup: end the recursion where it stops paying

Symptom: Strings of 100 bytes take six sorts across the cluster, each with three shuffles.
Evidence: With ten symbols left, another level sent about eleven symbols per suffix in three sorts, where one sort of the ten symbols gives the same ranks.
Fix: The difference-cover recursion ends at a depth of ten symbols instead of four, which leaves four sorts for 100 bytes.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 699 -> 570 s, shuffle 8.48 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6027 -> 4116 s, shuffle 93.98 -> 54.45 GB, spill 0.00 -> 0.00 GB, read 73.00 -> 44.32 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 448 -> 337 s, shuffle 2.63 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -35,8 +35,9 @@ WANTED = "wanted_starts array<long>, wanted_ends array<long>"
 
 # Triples that fit into this many values are their own names.
 _MAX_UNSORTED_ALPHABET = 1 << 32
-# Up to this depth a suffix is no longer than a key of the merge, and is sorted as it is.
-_MAX_DIRECT_DEPTH = 4
+# Up to this depth a suffix is sorted as it is. Another level would send more symbols for it: six to
+# eight in the merge, two to name the triples, and two thirds of the sample's depth to rank them.
+_MAX_DIRECT_DEPTH = 10
 _ID_BYTES, _START_BYTES = 8, 4
 
 
