@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from itertools import pairwise
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.frames import frame
+from tests.frames import frame, plan_of
 from tests.llm.corpora import (
     Texts,
     documents,
@@ -138,6 +139,14 @@ def test_the_recursion_ends_where_another_level_would_send_more(spark, sorts, le
     assert len(sorts) == expected
 
 
+def test_blocks_meet_their_answers_without_the_columns_that_only_keys_need(spark, sorts):
+    remove_repeated_strings(documents(spark, repetitive_texts()))
+    exchange = re.compile(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(block#")
+    shuffled = [set(re.findall(r"(\w+)#", exchange.search(plan_of(sort))[1])) for sort in sorts]
+    assert all("lengths" in columns and not columns & {"names_2", "ranks"} for columns in shuffled)
+    assert "text" not in shuffled[-1]
+
+
 def test_a_hundred_bytes_at_the_end_of_a_very_long_text_count_and_ninety_nine_do_not(spark):
     long_text = prose(1, 200_000).encode("ascii", "ignore").decode()
     corpus = {1: long_text, 2: "!" + long_text[-100:], 3: "?" + long_text[-99:]}

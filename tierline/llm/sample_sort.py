suffix_array_dedup: drop spent columns before blocks are shuffled

Symptom: After every sort, whole blocks are shuffled to meet their new ranks.
Evidence: Spark can't prune the input of a cogroup, so old names and ranks, and at last the text, travelled only to be dropped: 82 MB of blocks on 0.10 GB, of which 34 MB are needed.
Fix: A sort is told which columns only its keys read, and leaves them out of that shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 699 -> 570 s, shuffle 8.48 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6027 -> 4116 s, shuffle 93.98 -> 54.45 GB, spill 0.00 -> 0.00 GB, read 73.00 -> 44.32 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 448 -> 337 s, shuffle 2.63 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,7 +6,7 @@ positions: the answers come back in their order, along with a memo of where the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
@@ -62,11 +62,13 @@ def sort_and_answer(
     answer: Callable[[np.ndarray], np.ndarray],
     receive: Callable[[pa.Table, Answers], pa.Table],
     schema: StructType | str,
+    dropped: Iterable[str] = (),
 ) -> DataFrame:
     """What ``receive`` makes of each row of stored ``blocks`` and the answers to its keys.
 
     The keys are dealt into ranges of the order, and ``answer`` gives a 32-bit number for each key
     of one range. ``key_count`` is at least the number of keys. Column ``block`` identifies a row.
+    The ``dropped`` columns may serve the keys, but aren't shuffled to meet the answers.
     """
     splitters = _splitters(blocks, order, key_count)
 
@@ -98,7 +100,8 @@ def sort_and_answer(
         return receive(row, Answers(positions, numbers, ranges[numbers], values[numbers]))
 
     replies = blocks.mapInArrow(ask, PARCEL).groupBy("bucket").applyInArrow(reply, PARCEL)
-    return blocks.groupBy("block").cogroup(replies.groupBy("bucket")).applyInArrow(deliver, schema)
+    senders = blocks.drop(*dropped).groupBy("block")
+    return senders.cogroup(replies.groupBy("bucket")).applyInArrow(deliver, schema)
 
 
 def _memo(block: int, ranges: int, numbers: np.ndarray) -> pa.RecordBatch:

@@ -76,10 +76,11 @@ class SuffixSorter:
             ends = starts + lengths + depth - 1
             return span_parcels(homes, doc_id=doc_ids, start=starts, end=ends, certain=True)
 
+        blocks, dropped = self._blocks, ["text", "ranks", "widest"]
         spans = materialize(
-            sort_and_answer(self._blocks, order, self._size, order.repeats, receive, PARCEL)
+            sort_and_answer(blocks, order, self._size, order.repeats, receive, PARCEL, dropped)
         )
-        release(self._blocks)
+        release(blocks)
         return spans
 
     def _suffix_order(self, string: _String, depth: int) -> Order:
@@ -113,7 +114,7 @@ class SuffixSorter:
         schema = StructType([*kept, *StructType.fromDDL(f"{column} binary, widest array<long>")])
         unsorted, count = self._blocks, self._size * (2 / 3) ** level
         self._blocks, widest = materialize_and_measure(
-            sort_and_answer(unsorted, order, count, order.ranks, receive, schema),
+            sort_and_answer(unsorted, order, count, order.ranks, receive, schema, replaced),
             F.array(F.max(F.col("widest")[0]), F.max(F.col("widest")[1])),
         )
         release(unsorted)
