@@ -21,7 +21,9 @@ from tests.llm.corpora import (
     stored_texts,
 )
 from tierline.llm import queries, suffix_array, suffix_dedup
+from tierline.llm.parcels import contents
 from tierline.llm.sample_sort import sort_and_answer
+from tierline.llm.spans import SPAN
 from tierline.llm.suffix_array import BLOCK, WANTED, SuffixSorter
 from tierline.llm.suffix_dedup import remove_repeated_strings
 
@@ -147,6 +149,19 @@ def test_blocks_meet_their_answers_without_the_columns_that_only_keys_need(spark
     assert "text" not in shuffled[-1]
 
 
+@pytest.mark.parametrize("step, certain", [("meet_documents", False), ("rewrite_documents", True)])
+def test_documents_meet_only_the_spans_that_a_step_reads(spark, monkeypatch, step, certain):
+    delivered, meet = [], getattr(suffix_dedup, step)
+
+    def recorded(texts, spans, *arguments):
+        delivered.extend(contents(spans.toArrow()["records"], SPAN)[0]["certain"])
+        return meet(texts, spans, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, step, recorded)
+    remove_repeated_strings(documents(spark, repetitive_texts()), length=10)
+    assert set(delivered) == {certain}
+
+
 def test_a_hundred_bytes_at_the_end_of_a_very_long_text_count_and_ninety_nine_do_not(spark):
     long_text = prose(1, 200_000).encode("ascii", "ignore").decode()
     corpus = {1: long_text, 2: "!" + long_text[-100:], 3: "?" + long_text[-99:]}

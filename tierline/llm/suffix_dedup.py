suffix_array_dedup: filter spans before they meet the documents

Symptom: All spans of copies and of contested pieces are shuffled twice.
Evidence: Gathering reads only contested spans and rewriting only those that repeat, but each dropped the others after its shuffle, of 82 and 84 MB on 0.51 GB.
Fix: The two kinds are stored in separate rows with a flag, and each step filters on it before its shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 699 -> 570 s, shuffle 8.48 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6027 -> 4116 s, shuffle 93.98 -> 54.45 GB, spill 0.00 -> 0.00 GB, read 73.00 -> 44.32 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 448 -> 337 s, shuffle 2.63 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -41,6 +41,8 @@ _PIECE = np.dtype(
     ]
 )
 _MAX_LENGTH = np.iinfo(_PIECE["strings"]).max
+# Span parcels that say whether they hold copies or contested pieces. None holds both.
+_JUDGED = f"{PARCEL}, copied boolean"
 
 # Work on a block takes this many times the bytes of its text.
 _WORKING_BYTES = 32
@@ -75,9 +77,9 @@ def remove_repeated_strings(
         doc_ids, texts = table["doc_id"].to_numpy(), Texts.of(table["text"])
         stretches = suffixes = _whole(texts)
         if condense:
-            contested = spans[~spans["certain"]]
-            stretches = merged_by_row(doc_ids, contested)
+            stretches = merged_by_row(doc_ids, spans)
             # Overlapping pieces share their bytes, but the strings between them aren't contested.
+            contested = spans.copy()
             contested["end"] -= length - 1
             suffixes = merged_by_row(doc_ids, contested)
         parts = list(_blocks(texts, stretches, length, block_bytes))
@@ -96,13 +98,15 @@ def remove_repeated_strings(
         )
 
     with freeing_shuffles(spark):
-        pieces = no_rows(spark, PARCEL)
+        pieces = no_rows(spark, _JUDGED)
         if condense:
             pieces = materialize(_copied_and_contested(corpus, length, homes))
-        blocks = meet_documents(corpus.texts, pieces, homes, gather, f"{BLOCK}, {WANTED}")
+        to_sort = pieces.where("NOT copied").drop("copied")
+        blocks = meet_documents(corpus.texts, to_sort, homes, gather, f"{BLOCK}, {WANTED}")
         repeats = SuffixSorter(blocks, length).repeated_spans(homes)
+    copies = pieces.where("copied").drop("copied")
     added = "n_bytes long, n_removed long, kept_bytes binary"
-    return rewrite_documents(corpus.documents, repeats.union(pieces), homes, _without_bytes, added)
+    return rewrite_documents(corpus.documents, repeats.union(copies), homes, _without_bytes, added)
 
 
 def _whole(texts: Texts) -> tuple[np.ndarray, ...]:
@@ -162,20 +166,24 @@ def _copied_and_contested(corpus: Corpus, length: int, homes: int) -> DataFrame:
                 anchors, pieces = map(np.concatenate, zip(*found))
                 yield from _addressed(anchors, pieces, buckets).to_batches()
 
-    def judge(bucket: pa.Table) -> pa.Table:
-        pieces, _ = contents(bucket["records"], _PIECE)
-        states = _states(arrays.dense_ranks(pieces["anchor"]), pieces)
-        pieces, states = pieces[states != _ALONE], states[states != _ALONE]
-        return span_parcels(
+    def judged(pieces: np.ndarray, copied: bool) -> pa.Table:
+        spans = span_parcels(
             homes,
             doc_id=pieces["doc_id"],
             start=pieces["start"],
             end=pieces["start"] + pieces["strings"] + (length - 1),
-            certain=states == _COPY,
+            certain=copied,
         )
+        return spans.append_column("copied", pa.repeat(copied, len(spans)))
+
+    def judge(bucket: pa.Table) -> pa.Table:
+        pieces, _ = contents(bucket["records"], _PIECE)
+        states = _states(arrays.dense_ranks(pieces["anchor"]), pieces)
+        copies, contested = pieces[states == _COPY], pieces[states == _CONTESTED]
+        return pa.concat_tables([judged(copies, copied=True), judged(contested, copied=False)])
 
     sent = corpus.texts_in_order.mapInArrow(send, PARCEL)
-    return sent.groupBy("bucket").applyInArrow(judge, PARCEL)
+    return sent.groupBy("bucket").applyInArrow(judge, _JUDGED)
 
 
 def _pieces(
